@@ -1,13 +1,13 @@
 """Plain SQL statements of what the named queries return, in DuckDB's dialect, against which they are tested.
 
 Each package keeps them in its ``sql`` folder, one file per result. They read the datasets of a data folder by
-name. A first line ``-- uses: a, b`` names other files that a statement reads as if they were tables.
+name. Lines such as ``-- uses: a, b`` name other files that a statement reads as if they were tables.
 """
 
 import re
 from pathlib import Path
 
-_USES = re.compile(r"\A-- uses: (.+)\n")
+_USES = re.compile(r"^-- uses: (.+)\n", re.MULTILINE)
 
 
 def expected_sql() -> dict[str, str]:
@@ -15,8 +15,7 @@ def expected_sql() -> dict[str, str]:
     texts = {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
     def needs(name: str) -> list[str]:
-        listed = _USES.match(texts[name])
-        direct = listed[1].split(", ") if listed else []
+        direct = [used for line in _USES.findall(texts[name]) for used in line.split(", ")]
         return list(dict.fromkeys(part for used in direct for part in [*needs(used), used]))
 
     def complete(name: str) -> str:
