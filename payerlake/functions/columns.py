@@ -1,9 +1,5 @@
 """Small conveniences for functions that accept a column or its name."""
 
-from collections.abc import Iterable
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,7 +13,3 @@ def as_column(value: ColumnOrName) -> Column:
 def quoted(name: str) -> str:
     """A column name as an SQL identifier, so that dots and spaces in it are not syntax."""
     return "`" + name.replace("`", "``") + "`"
-
-
-def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(and_, conditions)

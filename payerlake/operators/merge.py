@@ -10,10 +10,14 @@ from payerlake.functions.numbers import or_zero
 KEY_BUCKETS = 16_384
 
 
+def _unpacked(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    return rows.selectExpr(*[name if name in keys else f"_row.{name}" for name in columns])
+
+
 def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column]) -> DataFrame:
     others = [name for name in rows.columns if name not in keys]
     picked = rows.groupBy(*keys).agg(pick(F.struct(*others), F.struct(*order)).alias("_row"))
-    return picked.selectExpr(*[name if name in keys else f"_row.{name}" for name in rows.columns])
+    return _unpacked(picked, keys, rows.columns)
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -35,8 +39,14 @@ def absent_from(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataF
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Source rows replace the target rows of their key in every column, nulls included. Nothing is deleted."""
-    return source.select(*target.columns).unionByName(absent_from(target, source, keys))
+    """Source rows replace the target rows of their key in every column, nulls included. Nothing is deleted.
+
+    Keys are unique on both sides. One outer join reads each side once, and needs no shuffle of a bucketed one.
+    """
+    others = [name for name in target.columns if name not in keys]
+    old, new = (rows.select(*keys, F.struct(*others).alias(side)) for rows, side in [(target, "_old"), (source, "_new")])
+    winners = old.join(new, list(keys), "full").select(*keys, F.coalesce("_new", "_old").alias("_row"))
+    return _unpacked(winners, keys, target.columns)
 
 
 def with_new_keys(rows: DataFrame, column: str, identity: Sequence[str], taken: DataFrame) -> DataFrame:

@@ -108,6 +108,9 @@ def amount_at_most(field: str, other: str) -> Rule:
 
     def breached(cell: Cell, limit: Cell) -> Column:
         same_cents = (cell.value == limit.value) & (cell.text != limit.text)
-        return F.when(same_cents, _exact_size(cell.text) > _exact_size(limit.text)).otherwise(cell.value > limit.value)
+        # Inside `transform`, this long and seldom needed comparison stays out of the generated code, which the
+        # JVM stops compiling once it is too large.
+        size, most = (F.transform(F.array(amount.text), _exact_size) for amount in (cell, limit))
+        return F.when(same_cents, size > most).otherwise(cell.value > limit.value)
 
     return Rule("range", breached, f"Value error, {field} exceeds {other}", (other,))

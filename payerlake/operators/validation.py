@@ -5,8 +5,7 @@ A `Contract` lists `Field`s. Each field has a type and any number of `Rule`s, an
 `payerlake.operators.rules`.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -17,7 +16,6 @@ from pyspark.sql import functions as F
 from payerlake.functions.columns import quoted
 from payerlake.functions.numbers import or_zero, ratio
 from payerlake.functions.text import NULL_TOKENS, join_present, json_object, null_if_token
-from payerlake.runtime import cached
 
 Message = str | Callable[[Column], Column]
 
@@ -150,20 +148,24 @@ class Contract:
         return F.concat_ws("; ", *errors)
 
 
+def rejection_metrics() -> list[Column]:
+    """Aggregates over ``is_valid``, for a grouping or for `DataFrame.observe`, which costs no pass of its own."""
+    rows_in, rejected = F.count("*"), F.expr("count_if(NOT is_valid)")
+    rate = or_zero(ratio(rejected, rows_in))
+    return [rows_in.alias("rows_in"), rejected.alias("rows_rejected"), rate.alias("rejection_rate")]
+
+
 @dataclass(frozen=True)
 class Validation:
-    """Checked rows, and the ways to look at them. Each view keeps the input's other columns, its context."""
+    """Checked rows, and the ways to look at them. Each view keeps the input's other columns, its context.
+
+    Every view checks the rows anew, which costs less than caching them would.
+    """
 
     contract: Contract
     checked: DataFrame
     context: Sequence[str]
 
-    @contextmanager
-    def cached(self) -> Iterator["Validation"]:
-        """Check the rows only once for all the views used in a block."""
-        with cached(self.checked):
-            yield self
-
     def accepted(self) -> DataFrame:
         """The valid rows, typed."""
         values = [f"_value_{place} AS {quoted(name)}" for place, name in self._places]
@@ -197,10 +199,7 @@ class Validation:
 
     def rejection_rates(self, *by: str) -> DataFrame:
         """``rows_in``, ``rows_rejected`` and their ``rejection_rate``, which is 0 without rows."""
-        counts = self.checked.groupBy(*by).agg(
-            F.count("*").alias("rows_in"), F.expr("count_if(NOT is_valid) AS rows_rejected")
-        )
-        return counts.withColumn("rejection_rate", or_zero(ratio("rows_rejected", "rows_in")))
+        return self.checked.groupBy(*by).agg(*rejection_metrics())
 
     @property
     def _places(self) -> list[tuple[int, str]]:

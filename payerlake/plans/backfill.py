@@ -1,21 +1,20 @@
 """Catch up on many daily batches at once, with the claim facts that gated day-by-day runs would have left."""
 
 from collections.abc import Mapping
-from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payerlake.functions.dates import REPORTING_CALENDAR, Calendar
-from payerlake.operators.merge import last_per_key
+from payerlake.operators.merge import last_per_key, upsert
 from payerlake.plans import star
 from payerlake.plans.audit import Run
-from payerlake.plans.entities import ARRIVAL, CLAIMS, ENTITIES
+from payerlake.plans.entities import ARRIVAL, CLAIMS
 from payerlake.plans.quality import MAX_REJECTION_RATE, gate_outcomes
-from payerlake.plans.quarantine import quarantine
+from payerlake.plans.quarantine import all_rejects, quarantine
 from payerlake.plans.silver import merge_latest
 from payerlake.plans.warehouse import Warehouse
-from payerlake.runtime import materialize, run_together
+from payerlake.runtime import cached, run_together
 from payerlake.sources.table import Table, TableSpec
 
 GATE_LOG = TableSpec(
@@ -37,56 +36,38 @@ def backfill_claims(
     run: Run,
     threshold: float = MAX_REJECTION_RATE,
     calendar: Calendar = REPORTING_CALENDAR,
-) -> DataFrame:
+) -> None:
     """Merge all batches of raw claims into silver and gold. All three entities count for a batch's gate.
 
-    The work is a fixed number of passes however many days there are. Returns the facts, each with the
-    ``source_batch`` that delivered it; null if it was there before.
+    The work is a fixed number of passes however many days there are. Silver is written last, because gold is
+    derived from silver as it was before: a backfill that stops early can simply be started again.
     """
-    stored, facts, verdicts = warehouse.read("claims"), warehouse["fact_claims"], gate_log(warehouse)
-    with ExitStack() as caches:
-        checked = {e.name: caches.enter_context(e.contract.validate(raw[e.name]).cached()) for e in ENTITIES}
-        outcomes = gate_outcomes(checked, threshold).withColumn("run_id", F.lit(run.run_id))
-        publish_dates = _publish_dates(verdicts.read_commit(verdicts.upsert(outcomes)))
-        accepted = checked[CLAIMS.name].accepted()
-        published, *_ = run_together(
-            warehouse.spark,
-            [
-                lambda: materialize(_last_published(accepted, publish_dates, calendar), "published-claims"),
-                lambda: merge_latest(warehouse, CLAIMS, accepted),
-                lambda: quarantine(warehouse, run, *checked.values()),
-            ],
+    verdicts = gate_log(warehouse)
+    with cached(all_rejects(raw)) as rejects:
+        outcomes = gate_outcomes(raw, rejects, threshold).withColumn("run_id", F.lit(run.run_id))
+        recorded, _ = run_together(
+            warehouse.spark, [lambda: verdicts.upsert(outcomes), lambda: quarantine(warehouse, rejects, run)]
         )
-    if not publish_dates.isEmpty():
-        untouched = stored.where(calendar.holds("claim_date")).join(published, "claim_id", "left_anti")
-        delivered = published.where(calendar.holds("claim_date"))
-        facts.merge(star.claim_facts(delivered).unionByName(star.claim_facts(untouched)))
-    sources = published.where(calendar.holds("claim_date")).selectExpr("claim_id", "batch_date AS source_batch")
-    return facts.read().join(sources, "claim_id", "left")
+    accepted = CLAIMS.contract.validate(raw[CLAIMS.name]).accepted()
+    publish_dates = _publish_dates(verdicts.read_commit(recorded))
+    (first_publish,) = publish_dates.agg(F.min("publish_date")).first()
+    if first_publish:
+        rows = accepted.select(*CLAIMS.contract.field_names, *ARRIVAL).join(F.broadcast(publish_dates), "batch_date")
+        seen = last_per_key(rows, ["claim_id", "publish_date"], ARRIVAL)
+        # A row outside the calendar is never published, but if the very first publish saw it, neither is the
+        # stored row that it replaced.
+        counts = calendar.holds("claim_date") | (F.col("publish_date") == first_publish)
+        stored = warehouse.read("claims").select(*CLAIMS.contract.field_names, "batch_date")
+        claims = upsert(stored, last_per_key(seen.where(counts), ["claim_id"], ARRIVAL), ["claim_id"])
+        warehouse["fact_claims"].merge(star.claim_facts(claims.where(calendar.holds("claim_date"))))
+    merge_latest(warehouse, CLAIMS, accepted)
 
 
 def _publish_dates(outcomes: DataFrame) -> DataFrame:
-    """For each batch date, the first passing batch on or after it. The windows hold one row per day."""
-    ahead = Window.orderBy(F.desc("batch_date"))
+    """For each batch date, the first passing batch on or after it. There is one row per day."""
     passing = F.expr("if(first_failed_entity IS NULL, batch_date, NULL)")
     return (
         outcomes.where(F.col("entity") == CLAIMS.name)
-        .select(
-            "batch_date",
-            F.min(passing).over(ahead).alias("publish_date"),
-            F.min(passing).over(ahead.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("first"),
-        )
+        .select("batch_date", F.min(passing).over(Window.orderBy(F.desc("batch_date"))).alias("publish_date"))
         .where("publish_date IS NOT NULL")
-        .selectExpr("batch_date", "publish_date", "publish_date = first AS in_first_publish")
     )
-
-
-def _last_published(accepted: DataFrame, publish_dates: DataFrame, calendar: Calendar) -> DataFrame:
-    """The delivered row that stands for each claim in gold in place of its stored row.
-
-    Each passing batch sees the claim's latest row and publishes it if it lies in the calendar. A row outside
-    the calendar is kept here only if the very first passing batch saw it, as it then hid the stored row.
-    """
-    rows = accepted.select(*CLAIMS.contract.field_names, *ARRIVAL).join(F.broadcast(publish_dates), "batch_date")
-    seen = last_per_key(rows, ["claim_id", "publish_date"], ARRIVAL)
-    return last_per_key(seen.where(calendar.holds("claim_date") | F.col("in_first_publish")), ["claim_id"], ARRIVAL)

@@ -5,6 +5,7 @@ date is part of that, so a value that changes back on a later day is not mistake
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from payerlake.plans.entities import ARRIVAL, ENTITY_NAMES, Entity
 from payerlake.plans.warehouse import Warehouse
 from payerlake.runtime import cached
 from payerlake.sources.csv_files import read_csv_files
-from payerlake.sources.landing import probe_files
+from payerlake.sources.files import probe_files
 from payerlake.sources.table import Commit
 
 # The file log reports progress in chunks of this many records.
@@ -95,7 +96,7 @@ def replace_corrected(
     )
 
 
-def read_batch(warehouse: Warehouse, entity: Entity, batch_date) -> DataFrame:
+def read_batch(warehouse: Warehouse, entity: Entity, batch_date: date) -> DataFrame:
     """One entity's records of one batch date, across all files and runs. Only that partition is opened."""
     return expand(warehouse.bronze.read().where(F.col("batch_date") == batch_date), entity)
 

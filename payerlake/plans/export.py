@@ -20,6 +20,8 @@ def report_database(spark: SparkSession) -> Database:
         return Database(spark, url)
     if spark.conf.get("spark.master").split("[")[0] != "local":
         raise RuntimeError(f"set {DATABASE_URL_SETTING} to a JDBC URL that all executors can reach")
+    # Without this, Derby leaves a log file in the working directory.
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     return Database(spark, f"jdbc:derby:memory:reports_{uuid.uuid4().hex};create=true")
 
 

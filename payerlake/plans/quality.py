@@ -11,8 +11,7 @@ from payerlake.functions.numbers import or_zero, ratio
 from payerlake.functions.text import NULL_TOKENS, null_if_empty
 from payerlake.operators.constraints import breaching_rows, repeated_keys, with_parent_flag
 from payerlake.operators.history import current_versions
-from payerlake.operators.validation import Validation
-from payerlake.plans.entities import ENTITIES
+from payerlake.plans.entities import ENTITIES, Entity
 from payerlake.runtime import literal_rows
 from payerlake.sources.csv_files import header_names
 
@@ -20,29 +19,28 @@ from payerlake.sources.csv_files import header_names
 MAX_REJECTION_RATE = 0.10
 
 
-def gate_outcomes(validations: Mapping[str, Validation], threshold: float = MAX_REJECTION_RATE) -> DataFrame:
-    """One row per batch date and entity, also for an entity without rows on that date.
+def gate_outcomes(raw: Mapping[str, DataFrame], rejects: DataFrame, threshold: float = MAX_REJECTION_RATE) -> DataFrame:
+    """Set each batch's rejects against its raw rows: one row per date and entity, also for one without rows.
 
-    ``first_failed_entity`` follows the order of ``validations`` and is null if the batch may go on to gold.
+    ``first_failed_entity`` is null if the batch may go on to gold.
     """
-    verdicts = reduce(
-        DataFrame.unionByName,
-        [rows.checked.select("batch_date", F.lit(name).alias("entity"), "is_valid") for name, rows in validations.items()],
+    delivered = [raw[e.name].selectExpr("batch_date", f"'{e.contract.name}' AS delivered") for e in ENTITIES]
+    rows = reduce(DataFrame.unionByName, delivered).unionByName(
+        rejects.selectExpr("batch_date", "entity AS rejected"), allowMissingColumns=True
     )
 
-    def tally(name: str) -> Column:
-        own = F.col("entity") == name
-        rows_in, rejected = F.count_if(own), F.count_if(own & ~F.col("is_valid"))
+    def tally(entity: Entity) -> Column:
+        rows_in, rejected = (F.count_if(F.col(role) == entity.contract.name) for role in ("delivered", "rejected"))
         rate = or_zero(ratio(rejected, rows_in))
         return F.struct(
-            F.lit(name).alias("entity"),
+            F.lit(entity.name).alias("entity"),
             rows_in.alias("rows_in"),
             rejected.alias("rows_rejected"),
             rate.alias("rejection_rate"),
             (rate <= threshold).alias("passed"),
         )
 
-    batches = verdicts.groupBy("batch_date").agg(F.array(*[tally(name) for name in validations]).alias("entities"))
+    batches = rows.groupBy("batch_date").agg(F.array(*map(tally, ENTITIES)).alias("entities"))
     first_failed = "get(filter(entities, one -> NOT one.passed), 0).entity AS first_failed_entity"
     return batches.selectExpr("batch_date", "inline(entities)", first_failed)
 

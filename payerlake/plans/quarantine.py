@@ -1,5 +1,7 @@
 """Quarantine: rejected records with their reasons, and a way back for those that can be repaired."""
 
+from collections.abc import Mapping
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 
 from payerlake.functions.text import label_number, null_if_token
 from payerlake.operators.rules import AMOUNT, DATE
-from payerlake.operators.validation import Field, Validation
+from payerlake.operators.validation import Field
 from payerlake.plans.audit import Run
 from payerlake.plans.entities import ARRIVAL, ENTITIES, Entity
 from payerlake.plans.warehouse import Warehouse
@@ -15,27 +17,28 @@ from payerlake.runtime import materialize, run_together
 from payerlake.sources.table import Table, TableSpec
 
 
-def quarantine(warehouse: Warehouse, run: Run, *validations: Validation, label: str | None = None) -> None:
-    """Append the rejected rows that quarantine does not hold yet. A row is known by its entity and arrival."""
+def rejects_of(entity: Entity, raw: DataFrame) -> DataFrame:
+    """An entity's invalid raw rows in the shape that quarantine keeps."""
+    rejected = entity.contract.validate(raw).rejected()
+    return rejected.select(F.lit(entity.contract.name).alias("entity"), *ARRIVAL, "rejection_reason", "raw_record")
+
+
+def all_rejects(raw: Mapping[str, DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, [rejects_of(entity, raw[entity.name]) for entity in ENTITIES])
+
+
+def quarantine(warehouse: Warehouse, rejects: DataFrame, run: Run) -> int:
+    """Append the rejects that quarantine does not hold yet, and return their number."""
     table = warehouse["quarantine"]
-    rejects = reduce(
-        DataFrame.unionByName,
-        [
-            validation.rejected().select(
-                F.lit(validation.contract.name).alias("entity"), *ARRIVAL, "rejection_reason", "raw_record"
-            )
-            for validation in validations
-        ],
-    )
     stamps = {
         "quarantine_id": label_number(*table.spec.key),
         "run_id": F.lit(run.run_id),
         "quarantined_at": F.lit(run.started_at),
     }
-    table.append_new(rejects.distinct().withColumns(stamps), label)
+    return table.append_new(rejects.distinct().withColumns(stamps)).rows
 
 
-def replay_quarantine(warehouse: Warehouse, batch_date) -> DataFrame:
+def replay_quarantine(warehouse: Warehouse, batch_date: date) -> DataFrame:
     """Repair every quarantined record and validate it again as if delivered on ``batch_date``.
 
     Those that now pass move, typed, to their entity's `released_table`; the others stay. Returns each record's
@@ -87,7 +90,7 @@ def _repaired(field: Field) -> Column:
     return text
 
 
-def _try_again(opened: DataFrame, entity: Entity, batch_date) -> DataFrame:
+def _try_again(opened: DataFrame, entity: Entity, batch_date: date) -> DataFrame:
     repaired = opened.where(F.col("entity") == entity.contract.name).select(
         "held",
         "entity",

@@ -4,6 +4,7 @@ A job that writes gets a new warehouse in shared scratch space, and its result i
 """
 
 import logging
+import uuid
 from datetime import date
 from functools import reduce
 
@@ -16,20 +17,21 @@ from payerlake.functions.numbers import or_zero
 from payerlake.operators import rules
 from payerlake.operators.history import attribute_hash, classify_changes, history_issues
 from payerlake.operators.merge import last_per_key
-from payerlake.operators.validation import Contract, Field
+from payerlake.operators.validation import Contract, Field, rejection_metrics
 from payerlake.plans import bronze, gold, quality
 from payerlake.plans.audit import Run
 from payerlake.plans.backfill import backfill_claims
 from payerlake.plans.entities import ARRIVAL, CLAIMS, ENCOUNTERS, ENTITIES, ENTITY_NAMES, PATIENTS, Entity
 from payerlake.plans.export import export_gold, report_database
 from payerlake.plans.load_series import load_every_day, load_with_restarts, run_summaries, step_log
-from payerlake.plans.quarantine import quarantine, replay_quarantine
+from payerlake.plans.quarantine import all_rejects, quarantine, replay_quarantine
 from payerlake.plans.silver import load_silver
 from payerlake.plans.warehouse import Warehouse
 from payerlake.runtime import run_together
 from payerlake.sources.csv_files import read_csv_files
 from payerlake.sources.datasets import read_dataset
-from payerlake.sources.landing import LandingZone, probe_files
+from payerlake.sources.files import probe_files
+from payerlake.sources.landing import LandingZone
 
 log = logging.getLogger(__name__)
 
@@ -77,7 +79,7 @@ def daily_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claim facts after daily loads of which one was killed and restarted and one was repeated."""
     warehouse, zone = _ready_to_load(spark, data_dir)
     load_with_restarts(warehouse, zone)
-    return warehouse.read("fact_claims")
+    return warehouse.read("fact_claims").drop("batch_date")
 
 
 def warehouse_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,7 +156,9 @@ def null_normalize_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _validate_feed(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
-    return entity.contract.validate(inputs.feed(spark, data_dir, entity).drop("source_file")).outcomes()
+    """Whichever action computes the outcomes also reports the rejection rate to the session's query listeners."""
+    outcomes = entity.contract.validate(inputs.feed(spark, data_dir, entity).drop("source_file")).outcomes()
+    return outcomes.observe(f"validate_{entity.name}_{uuid.uuid4().hex}", *rejection_metrics())
 
 
 def validate_patients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,6 +176,17 @@ def validate_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     return _validate_feed(spark, data_dir, ENCOUNTERS)
 
 
+def rejection_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each feed's rows that is invalid, over all its batches."""
+    rates = [
+        entity.contract.validate(inputs.feed(spark, data_dir, entity))
+        .rejection_rates()
+        .select(F.lit(entity.name).alias("entity"), "*")
+        for entity in ENTITIES
+    ]
+    return reduce(DataFrame.unionByName, rates)
+
+
 def custom_contract(spark: SparkSession, data_dir: str, contract: Contract = STRICT_ENCOUNTER) -> DataFrame:
     """The errors that a caller's own contract finds in the encounter feed."""
     errors = contract.validate(inputs.feed(spark, data_dir, ENCOUNTERS)).field_errors()
@@ -180,8 +195,8 @@ def custom_contract(spark: SparkSession, data_dir: str, contract: Contract = STR
 
 def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the invalid rows of all three feeds, and read them back with their reasons."""
-    warehouse, raw = Warehouse.in_scratch(spark), inputs.all_raw_rows(spark, data_dir)
-    quarantine(warehouse, Run(), *[entity.contract.validate(raw[entity.name]) for entity in ENTITIES])
+    warehouse = Warehouse.in_scratch(spark)
+    quarantine(warehouse, all_rejects(inputs.all_raw_rows(spark, data_dir)), Run())
     held = warehouse.read("quarantine")
     return held.selectExpr("entity", "record_no AS row_id", "batch_date", "rejection_reason", "raw_record")
 
@@ -194,7 +209,7 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_gate(spark: SparkSession, data_dir: str, threshold: float = quality.MAX_REJECTION_RATE) -> DataFrame:
     """Each batch's rejection rates, and whether the batch may go on to gold."""
     raw = inputs.all_raw_rows(spark, data_dir)
-    return quality.gate_outcomes({e.name: e.contract.validate(raw[e.name]) for e in ENTITIES}, threshold)
+    return quality.gate_outcomes(raw, all_rejects(raw), threshold)
 
 
 def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,7 +258,9 @@ def silver_encounters_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_backfill_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claim facts after catching up on all batches of the feeds, each behind its quality gate."""
-    return backfill_claims(inputs.warehouse_with(spark, data_dir, "claims"), inputs.all_raw_rows(spark, data_dir), Run())
+    warehouse = inputs.warehouse_with(spark, data_dir, "claims")
+    backfill_claims(warehouse, inputs.all_raw_rows(spark, data_dir), Run())
+    return warehouse.read("fact_claims").withColumnRenamed("batch_date", "source_batch")
 
 
 def gold_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,7 +288,7 @@ def gold_fact_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = inputs.warehouse_with(spark, data_dir, "claims")
     gold.build_dim_date(warehouse)
     gold.build_fact_claims(warehouse)
-    return warehouse.read("fact_claims")
+    return warehouse.read("fact_claims").drop("batch_date")
 
 
 def gold_fact_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -279,7 +296,7 @@ def gold_fact_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = inputs.warehouse_with(spark, data_dir, "encounters")
     gold.build_dim_date(warehouse)
     gold.build_fact_encounters(warehouse)
-    return warehouse.read("fact_encounters")
+    return warehouse.read("fact_encounters").drop("batch_date")
 
 
 def gold_to_database(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from payerlake.sources.table import TableSpec
 
-# Where a silver or quarantined row came from; null in rows taken over from an earlier system.
+# Where a row came from; null in rows taken over from an earlier system. Facts keep only the batch date.
 _LINEAGE = "batch_date date, file_id bigint, record_no bigint"
 
 PATIENT_FIELDS = """
@@ -30,6 +30,7 @@ LAYERS = {
         "patients": TableSpec(
             f"surrogate_key bigint, {PATIENT_FIELDS}, {VERSION_COLUMNS}, attribute_hash string",
             key=("surrogate_key",),
+            bucketed=True,
         ),
         "claims": TableSpec(
             f"""
@@ -37,8 +38,11 @@ LAYERS = {
             procedure_code string, claim_amount decimal(12,2), approved_amount decimal(12,2),
             claim_status string, provider_id string, updated_at timestamp, {_LINEAGE}""",
             key=("claim_id",),
+            bucketed=True,
+        ),
+        "encounters": TableSpec(
+            f"{_ENCOUNTER_FACT}, updated_at timestamp, {_LINEAGE}", key=("encounter_id",), bucketed=True
         ),
-        "encounters": TableSpec(f"{_ENCOUNTER_FACT}, updated_at timestamp, {_LINEAGE}", key=("encounter_id",)),
     },
     "gold": {
         "dim_patient": TableSpec(
@@ -47,6 +51,7 @@ LAYERS = {
             plan_type string, zip_code string, chronic_condition_count int, is_chronic boolean,
             is_current boolean""",
             key=("patient_id",),
+            bucketed=True,
         ),
         "dim_date": TableSpec(
             """
@@ -58,10 +63,11 @@ LAYERS = {
             """
             claim_id string, patient_id string, claim_date date, diagnosis_code string, procedure_code string,
             claim_amount decimal(12,2), approved_amount decimal(12,2), denied_amount decimal(12,2),
-            claim_status string, provider_id string""",
+            claim_status string, provider_id string, batch_date date""",
             key=("claim_id",),
+            bucketed=True,
         ),
-        "fact_encounters": TableSpec(_ENCOUNTER_FACT, key=("encounter_id",)),
+        "fact_encounters": TableSpec(f"{_ENCOUNTER_FACT}, batch_date date", key=("encounter_id",), bucketed=True),
     },
     "audit": {
         "runs": TableSpec(

@@ -14,7 +14,7 @@ from payerlake.operators.history import attribute_hash, closed_versions, opened_
 from payerlake.operators.merge import last_per_key
 from payerlake.plans.audit import Run, StepCounts
 from payerlake.plans.entities import ARRIVAL, ENCOUNTERS, PATIENTS, Entity
-from payerlake.plans.quarantine import quarantine
+from payerlake.plans.quarantine import quarantine, rejects_of
 from payerlake.plans.warehouse import Warehouse
 from payerlake.runtime import cached, run_together
 
@@ -26,14 +26,19 @@ def load_silver(warehouse: Warehouse, entity: Entity, raw: DataFrame, run: Run)
 
     ``rows_out`` counts the patient versions opened, or the distinct claims or encounters upserted.
     """
-    with entity.contract.validate(raw).cached() as validation:
-        seen = validation.rejection_rates().first()
-        merge = _merge_history if entity.name == PATIENTS.name else merge_latest
-        _, rows_out = run_together(
-            warehouse.spark,
-            [lambda: quarantine(warehouse, run, validation), lambda: merge(warehouse, entity, validation.accepted())],
-        )
-    counts = StepCounts(seen.rows_in, rows_out, seen.rows_rejected)
+
+    def set_aside() -> int:
+        with cached(rejects_of(entity, raw)) as rejects:
+            count = rejects.count()
+            if count:
+                quarantine(warehouse, rejects, run)
+        return count
+
+    def merge() -> int:
+        into_silver = _merge_history if entity.name == PATIENTS.name else merge_latest
+        return into_silver(warehouse, entity, entity.contract.validate(raw).accepted())
+
+    counts = StepCounts(*run_together(warehouse.spark, [raw.count, merge, set_aside]))
     log.info("silver %s: %s, %.1f%% rejected", entity.name, counts, 100 * counts.rejection_rate)
     return counts
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from payerlake.functions import clinical
 from payerlake.functions.dates import REPORTING_CALENDAR, Calendar, completed_years
 from payerlake.operators.history import current_versions
-from payerlake.plans.schemas import LAYERS
 
 # The attributes of a member, each with the patient columns that it is made from.
 _MEMBER_SOURCES = {
@@ -57,10 +56,8 @@ def members(patients: DataFrame, as_of: date, attributes: Sequence[str] = tuple(
 
 
 def claim_facts(claims: DataFrame) -> DataFrame:
-    facts = claims.withColumn("denied_amount", clinical.denied_amount())
-    return facts.selectExpr(*LAYERS["gold"]["fact_claims"].schema.names)
+    return claims.withColumn("denied_amount", clinical.denied_amount()).drop("encounter_id", "updated_at")
 
 
 def encounter_facts(encounters: DataFrame) -> DataFrame:
-    facts = encounters.withColumn("length_of_stay_days", clinical.length_of_stay())
-    return facts.selectExpr(*LAYERS["gold"]["fact_encounters"].schema.names)
+    return encounters.withColumn("length_of_stay_days", clinical.length_of_stay()).drop("updated_at")

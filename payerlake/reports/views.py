@@ -57,8 +57,11 @@ VIEWS = {
 def register_views(spark: SparkSession, read: TableReader) -> None:
     """Make every view queryable by its name in this session. Nothing is computed until one is queried."""
     read = cache(read)
-    for name, view in VIEWS.items():
-        view.of(*map(read, view.tables)).createOrReplaceTempView(name)
+
+    def register(view: View) -> None:
+        view.of(*map(read, view.tables)).createOrReplaceTempView(view.name)
+
+    run_together(spark, [partial(register, view) for view in VIEWS.values()])
 
 
 def publish_views(spark: SparkSession, read: TableReader, folder: str) -> dict[str, Table]:

@@ -16,6 +16,8 @@ DEFAULTS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or fetch a session. No result of the library depends on these settings."""
+    """The active session as it is, or else a new one. No result of the library depends on its settings."""
+    if active := SparkSession.getActiveSession():
+        return active
     builder = SparkSession.builder.appName("payerlake").config(map={**DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -1,7 +1,7 @@
 """Read many CSV files as text, each by its own header and each all or nothing.
 
 Spark's CSV source binds every file to one schema by position, and cannot tell a cut-off file from a whole
-one. So files are read with its binary and text sources and cut up with regular expressions in the JVM.
+one. So files are read as plain text and cut up with regular expressions in the JVM.
 
 Commas separate cells, and LF, CRLF or CR ends a record. A cell that starts with a double quote may hold
 commas, line breaks and doubled quotes up to its closing quote; any other quote is an ordinary character.
@@ -17,11 +17,17 @@ from pyspark.sql import functions as F
 from payerlake.functions.numbers import or_zero
 from payerlake.functions.text import NULL_TOKENS, null_if_token
 from payerlake.runtime import materialize
+from payerlake.sources.files import fetch_files
 
 # A file up to this size is read by one task. A larger one is split, and handled in pieces of so many lines.
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
 PIECE_LINES = 2_000
 
+# How much of the small files one task takes on, where opening a file counts as so many bytes.
+MIN_TASK_BYTES = 1024 * 1024
+TASK_BYTES = 64 * 1024 * 1024
+OPENING_BYTES = 16 * 1024
+
 _QUOTED = r'(?:[^"]++|"")*+'
 _PLAIN = r"[^,\r\n]*+"
 _CELL = f'(?:"{_QUOTED}"?+)?+{_PLAIN}'
@@ -45,12 +51,13 @@ def read_csv_files(
     """
     present = files.where("file_size_bytes > 0")
     is_large = F.col("file_size_bytes") > whole_file_bytes
-    # One row per folder: a small part of the listing that Spark itself makes of these folders.
-    places = present.select(is_large, F.regexp_replace("path", "/[^/]*$", "")).distinct().collect()
-    small, large = ([_literal_path(folder) for size, folder in places if size == wanted] for wanted in (False, True))
-    parts = [_read_whole(present.where(~is_large), small, whole_file_bytes)]
-    if large:
-        parts.append(_read_split(present.where(is_large), large, whole_file_bytes, piece_lines))
+    # One total for all small files, and one for each folder that holds large ones.
+    by_place = present.groupBy(F.when(is_large, F.regexp_replace("path", "/[^/]*$", "")))
+    workload = dict(by_place.agg(F.sum(F.col("file_size_bytes") + OPENING_BYTES)).collect())
+    parts = [_read_whole(present.where(~is_large), workload.pop(None, 0))]
+    if workload:
+        folders = [_literal_path(folder) for folder in workload]
+        parts.append(_read_split(present.where(is_large), folders, whole_file_bytes, piece_lines))
     cells = F.transform("positions", lambda position: F.get("cells", position))
     payload = F.map_from_arrays("names", F.transform(cells, lambda cell: null_if_token(cell, null_tokens)))
     return reduce(DataFrame.unionByName, parts).select(
@@ -88,7 +95,8 @@ def _cells(record: Column) -> Column:
 def _with_verdict(files: DataFrame) -> DataFrame:
     """From a file's ``is_text``, ``unclosed``, ``header`` and ``widest`` record, its error and column layout."""
     error = """
-        CASE WHEN NOT is_text THEN 'the file is not UTF-8 text'
+        CASE WHEN is_text IS NULL THEN 'the file cannot be opened'
+             WHEN NOT is_text THEN 'the file is not UTF-8 text'
              WHEN unclosed THEN 'a quote is never closed; the file may be cut off'
              WHEN header IS NULL THEN 'the file has no header'
              WHEN widest > size(header) THEN concat('a record has ', widest, ' cells but the header ', size(header))
@@ -97,15 +105,14 @@ def _with_verdict(files: DataFrame) -> DataFrame:
     return named.selectExpr("*", "transform(names, name -> int(array_position(header, name)) - 1) AS positions")
 
 
-def _read_whole(files: DataFrame, folders: list[str], limit: int) -> DataFrame:
-    """Small files: each is checked and cut up within one row, with no shuffle."""
-    if folders:
-        contents = files.sparkSession.read.format("binaryFile").load(folders).where(f"_metadata.file_size <= {limit}")
-        texts = contents.selectExpr("path", "CAST(content AS STRING) AS text").join(files, "path")
-    else:
-        texts = files.limit(0).withColumn("text", F.lit(""))
-    kept = files.columns
-    cut = texts.select(*kept, F.is_valid_utf8("text").alias("is_text"), _records(_without_mark(F.col("text"))).alias("all"))
+def _read_whole(files: DataFrame, workload: int) -> DataFrame:
+    """Small files: only their paths are shuffled, and each is checked and cut up within one row."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, min(cores, workload // MIN_TASK_BYTES), workload // TASK_BYTES)
+    kept, text = files.columns, F.col("content").cast("string")
+    cut = fetch_files(files.repartition(tasks, "path")).select(
+        *kept, F.is_valid_utf8(text).alias("is_text"), _records(_without_mark(text)).alias("all")
+    )
     unclosed = F.try_element_at("all", F.lit(-1)).rlike(_ENDS_IN_QUOTES)
     shaped = cut.select(*kept, "is_text", unclosed.alias("unclosed"), F.transform("all", _cells).alias("records"))
     judged = _with_verdict(

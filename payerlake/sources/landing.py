@@ -12,12 +12,11 @@ from collections.abc import Sequence
 from datetime import date
 from typing import Protocol
 
-import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payerlake.runtime import literal_rows
+from payerlake.sources.files import write_files
 from payerlake.sources.folders import Folder
 
 EXPECTED_FILES = "file_id bigint, batch_date date, entity string, source_file string, path string"
@@ -40,30 +39,10 @@ class LandingZone:
         self._manifests = f"{self.folder.uri}/manifests"
 
     def deliver(self, deliveries: DataFrame) -> None:
-        """Unpack an archive of deliveries: executors write each non-null ``file_text`` as a file, byte for byte.
-
-        A task that is retried writes the same bytes to the same paths again.
-        """
-
-        def write_files(batches):
-            for batch in batches:
-                systems = {}
-                for uri, text in zip(batch["uri"].to_pylist(), batch["file_text"]):
-                    if not text.is_valid:
-                        continue
-                    parent, name = uri.rsplit("/", 1)
-                    if parent not in systems:
-                        system, folder = systems[parent] = pyarrow.fs.FileSystem.from_uri(parent)
-                        system.create_dir(folder)
-                    system, folder = systems[parent]
-                    with system.open_output_stream(f"{folder}/{name}") as stream:
-                        stream.write(text.as_buffer())
-                yield batch.drop_columns(["uri", "file_text"])
-
+        """Unpack an archive of deliveries: each non-null ``file_text`` lands as a file, and all are announced."""
         path = F.concat(F.lit(f"files/{uuid.uuid4().hex}/"), "batch_date", F.lit("/"), "file_id", F.lit(".csv"))
         addressed = deliveries.select("file_id", "batch_date", "entity", "source_file", path.alias("path"), "file_text")
-        written = addressed.withColumn("uri", _arrow_uri(self._absolute_path())).mapInArrow(write_files, EXPECTED_FILES)
-        written.write.mode("append").parquet(self._manifests)
+        write_files(addressed, self._absolute_path(), "file_text").write.mode("append").parquet(self._manifests)
 
     def expected_files(self, batch_date: date | None = None) -> DataFrame:
         """The files announced for one batch date, or for all."""
@@ -108,26 +87,3 @@ class DropFolder:
                 }
             )
         return literal_rows(self.spark, files, EXPECTED_FILES)
-
-
-def probe_files(expected: DataFrame) -> DataFrame:
-    """Add each file's ``file_size_bytes``, null if it is not there. Executors ask the file system."""
-
-    def measure(batches):
-        for batch in batches:
-            systems, sizes = {}, []
-            for uri in batch["uri"].to_pylist():
-                parent, name = uri.rsplit("/", 1)
-                if parent not in systems:
-                    systems[parent] = pyarrow.fs.FileSystem.from_uri(parent)
-                system, folder = systems[parent]
-                sizes.append(system.get_file_info(f"{folder}/{name}").size)
-            yield batch.drop_columns(["uri"]).append_column("file_size_bytes", pa.array(sizes, pa.int64()))
-
-    addressed = expected.withColumn("uri", _arrow_uri(F.col("path")))
-    return addressed.mapInArrow(measure, f"{expected.schema.toDDL()}, file_size_bytes bigint")
-
-
-def _arrow_uri(path: Column) -> Column:
-    """Arrow's spelling of a Hadoop path: local paths have no scheme, and S3 has only one."""
-    return F.regexp_replace(F.regexp_replace(path, "^file:/+", "/"), "^s3[an]:", "s3:")

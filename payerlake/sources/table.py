@@ -4,37 +4,44 @@ Parquet cannot be updated in place, and overwriting a path that is being read de
 ever adds a folder, a *commit*, which counts once Spark has left its ``_SUCCESS`` marker there. A write that
 stops half way changes nothing, and a DataFrame keeps showing the table as it was when it was read.
 
-An upsert writes only the incoming rows, so its cost follows the batch and not the table; reading leaves out
-the rows that they replace. A table has one writing application at a time. Nothing here deletes files.
+An upsert writes only the incoming rows, so its cost follows the batch and not the table. Reading leaves out the
+rows that they replace, with an anti-join that in a bucketed table shuffles none of the stored rows.
+
+A table has one writing application at a time. Nothing here deletes files.
 """
 
 import re
 import threading
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, replace
+from functools import cached_property, lru_cache
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from payerlake.operators.merge import absent_from, upsert
+from payerlake.sources.buckets import bucket_count, read_bucketed, save_bucketed
 from payerlake.sources.folders import Folder
 
 # Upserts that may pile up before the next one first folds them into a snapshot.
 COMPACT_AFTER = 16
 
-_COMMIT_NAME = re.compile(r"commit=(?P<number>\d+)\.(?P<kind>snapshot|append|upsert)\.\w+\.(?P<label>[\w-]+)")
+_COMMIT_NAME = re.compile(r"commit=(\d+)\.(snapshot|append|upsert)\.(\d+)\.\w+\.([\w-]+)")
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """``key`` names the non-null columns by which rows are replaced or recognised as already stored."""
+    """``key`` names the non-null columns by which rows are replaced or recognised as already stored.
+
+    A large table with few rows per key should be ``bucketed`` by it.
+    """
 
     columns: str
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    bucketed: bool = False
 
     @cached_property
     def schema(self) -> StructType:
@@ -43,26 +50,38 @@ class TableSpec:
 
 @dataclass(frozen=True, order=True)
 class Commit:
+    """``rows`` is the number of rows written, known only to the call that wrote them."""
+
     number: int
+    name: str
     kind: str
+    buckets: int
     label: str
-    name: str
     rows: int | None = None
-    """The number of rows written; known only to the call that wrote them."""
+
+    @classmethod
+    def named(cls, name: str) -> "Commit":
+        parts = _COMMIT_NAME.fullmatch(name)
+        if not parts:
+            raise ValueError(f"not the name of a commit: {name!r}")
+        return cls(int(parts[1]), name, parts[2], int(parts[3]), parts[4])
 
 
 class Table:
+    """Every write takes a ``label`` of letters, digits and dashes, and is skipped if a commit has that label."""
+
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
         self.spark = spark
         self.spec = spec
         self.folder = Folder(spark, path)
         self._numbering = threading.Lock()
         self._last_number = 0
+        # Commits never change, so the listing of their files can be kept.
+        self._scan = lru_cache(maxsize=8)(self._plan_scan)
 
     def commits(self) -> list[Commit]:
         """The finished writes, oldest first."""
-        names = (_COMMIT_NAME.match(path) for path in self.folder.find("commit=*/_SUCCESS"))
-        return sorted(Commit(int(name["number"]), name["kind"], name["label"], name[0]) for name in names if name)
+        return sorted(Commit.named(path.removesuffix("/_SUCCESS")) for path in self.folder.find("commit=*/_SUCCESS"))
 
     @property
     def version(self) -> int:
@@ -78,17 +97,14 @@ class Table:
 
     def read_commit(self, commit: Commit) -> DataFrame:
         """The rows that one write brought."""
-        return self._scan([commit]).where("_cleared IS NULL").selectExpr(*self.spec.schema.names)
+        return self._scan(commit).where("_cleared IS NULL").selectExpr(*self.spec.schema.names)
 
     def append(self, rows: DataFrame, label: str | None = None) -> Commit:
-        """Add rows. Like every write it is skipped if a commit has its ``label``, which makes a retry safe."""
         return self._write("append", rows, label)
 
-    def append_new(self, rows: DataFrame, label: str | None = None, stored: DataFrame | None = None) -> Commit:
-        """Add the rows whose key is not yet stored. ``stored`` can narrow the search to part of the table."""
-        if self.version:
-            rows = absent_from(rows, self.read() if stored is None else stored, self.spec.key)
-        return self.append(rows, label)
+    def append_new(self, rows: DataFrame, label: str | None = None) -> Commit:
+        """Add the rows whose key is not yet stored."""
+        return self.append(absent_from(rows, self.read(), self.spec.key) if self.version else rows, label)
 
     def upsert(self, rows: DataFrame, label: str | None = None, cleared: DataFrame | None = None) -> Commit:
         """Let rows replace all stored rows of their keys. The keys in ``cleared`` lose their stored rows too."""
@@ -106,56 +122,64 @@ class Table:
 
     def compact(self) -> Commit:
         """Rewrite the table as one snapshot. Folders with lower numbers are then no longer read."""
-        return self._write("snapshot", self._resolved().hint("rebalance", *self.spec.partition_by), keep_numbers=True)
+        rows = self._resolved() if self.spec.bucketed else self._resolved().hint("rebalance", *self.spec.partition_by)
+        return self._write("snapshot", rows)
 
     def _resolved(self, as_of: int | None = None, changed_after: int = 0) -> DataFrame:
         commits = [commit for commit in self.commits() if as_of is None or commit.number <= as_of]
         live = [commit for commit in _since_snapshot(commits) if commit.number > changed_after]
-        rows = self._scan(live)
+        rows = self._scan(*live)
         if changed_after:
             rows = rows.where(f"_commit > {changed_after}")
         upserts = [commit for commit in live[1:] if commit.kind == "upsert"]
         if upserts:
-            newer = self._scan(upserts).groupBy(*self.spec.key).agg(F.max("_commit").alias("_commit"))
-            replaced = " AND ".join([*[f"old.{key} = new.{key}" for key in self.spec.key], "old._commit < new._commit"])
-            rows = rows.alias("old").join(newer.alias("new"), F.expr(replaced), "left_anti")
+            newer = self._scan(*upserts).groupBy(*self.spec.key).agg(F.max("_commit").alias("_commit"))
+            replaced = [*[f"old.{key} = new.{key}" for key in self.spec.key], "old._commit < new._commit"]
+            rows = rows.alias("old").join(newer.alias("new"), F.expr(" AND ".join(replaced)), "left_anti")
         return rows.where("_cleared IS NULL")
 
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
+    def _plan_scan(self, *commits: Commit) -> DataFrame:
         if not commits:
             nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.spec.schema]
             return self.spark.sql(f"SELECT {', '.join(nulls)}, 0L AS _commit, true AS _cleared WHERE false")
-        reader = self.spark.read.schema(f"{self.spec.columns}, _commit bigint, _cleared boolean")
-        paths = [f"{self.folder.uri}/{commit.name}" for commit in commits]
-        return reader.option("basePath", self.folder.uri).parquet(*paths)
-
-    def _write(
-        self,
-        kind: str,
-        rows: DataFrame,
-        label: str | None = None,
-        cleared: DataFrame | None = None,
-        keep_numbers: bool = False,
-    ) -> Commit:
+        columns = f"{self.spec.columns}, _commit bigint, _cleared boolean"
+        root, names = self.folder.uri, [commit.name for commit in commits]
+        if commits[0].buckets:
+            return read_bucketed(self.spark, root + "/{" + ",".join(names) + "}", columns, self.spec.key, commits[0].buckets)
+        return self.spark.read.schema(columns).option("basePath", root).parquet(*[f"{root}/{name}" for name in names])
+
+    def _write(self, kind: str, rows: DataFrame, label: str | None = None, cleared: DataFrame | None = None) -> Commit:
         if label and (done := self.labelled(label)):
             return done
-        with self._numbering:
-            number = self._last_number = max(self._last_number, self.version) + 1
-        name = f"commit={number:08d}.{kind}.{uuid.uuid4().hex[:8]}.{label or '-'}"
-        if not _COMMIT_NAME.fullmatch(name):
-            raise ValueError(f"a label may hold only letters, digits, '_' and '-': {label!r}")
-        stamp = "_commit" if keep_numbers else f"{number}L AS _commit"
+        commit = self._next_commit(kind, label)
+        # Compacted rows keep the number of the commit that brought them.
+        stamp = "_commit" if "_commit" in rows.columns else f"{commit.number}L AS _commit"
         typed = [f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in self.spec.schema]
-        rows, written = rows.selectExpr(*typed, stamp), "count(*) AS written"
+        rows, written = rows.selectExpr(*typed, stamp), "count(*)"
         if cleared is not None:
             markers = cleared.selectExpr(*self.spec.key, stamp, "true AS _cleared")
-            rows, written = rows.unionByName(markers, allowMissingColumns=True), "count(*) - count(_cleared) AS written"
-        seen = Observation()
-        writer = rows.observe(seen, F.expr(written)).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
-            f"{self.folder.uri}/{name}", partitionBy=list(self.spec.partition_by) or None
-        )
-        return Commit(number, kind, label or "-", name, seen.get["written"])
+            rows, written = rows.unionByName(markers, allowMissingColumns=True), "count(*) - count(_cleared)"
+        if commit.buckets:
+            rows = rows.repartition(commit.buckets, *self.spec.key)
+        seen, path = Observation(), f"{self.folder.uri}/{commit.name}"
+        writer = rows.observe(seen, F.expr(f"{written} AS written")).write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        if commit.buckets:
+            save_bucketed(self.spark, writer, path, self.spec.key, commit.buckets)
+        else:
+            writer.parquet(path, partitionBy=list(self.spec.partition_by) or None)
+        return replace(commit, rows=seen.get["written"])
+
+    def _next_commit(self, kind: str, label: str | None) -> Commit:
+        """A name that no earlier attempt has used. Only a snapshot may change the number of buckets."""
+        with self._numbering:
+            commits = self.commits()
+            number = self._last_number = max([self._last_number, *[commit.number for commit in commits]]) + 1
+        if commits and kind != "snapshot":
+            buckets = commits[-1].buckets
+        else:
+            buckets = bucket_count(self.spark) if self.spec.bucketed else 0
+        return Commit.named(f"commit={number:08d}.{kind}.{buckets}.{uuid.uuid4().hex[:8]}.{label or '-'}")
 
 
 def _since_snapshot(commits: list[Commit]) -> list[Commit]:

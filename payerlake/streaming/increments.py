@@ -41,6 +41,6 @@ def stored_for(table: Table, incoming: DataFrame, keys: Sequence[str]) -> DataFr
 def newer_than_stored(table: Table, incoming: DataFrame) -> DataFrame:
     """The incoming rows, one per key, that were delivered after the stored one. That one is added as ``stored``."""
     keys = list(table.spec.key)
-    stored = stored_for(table, incoming, keys).select(*keys, F.struct("*").alias("stored"))
+    stored = table.read().select(*keys, F.struct("*").alias("stored"))
     is_later = F.struct(*ARRIVAL) > F.struct(*[f"stored.{name}" for name in ARRIVAL])
     return incoming.join(stored, keys, "left").where(F.isnull("stored.batch_date") | is_later)

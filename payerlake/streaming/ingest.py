@@ -1,5 +1,7 @@
 """Streams into bronze and silver: landed files, claim rows and patient rows."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -9,7 +11,7 @@ from payerlake.operators.history import versions_from
 from payerlake.plans import bronze
 from payerlake.plans.audit import Run
 from payerlake.plans.entities import ENTITIES, ENTITY_NAMES, PATIENTS, Entity
-from payerlake.plans.quarantine import quarantine
+from payerlake.plans.quarantine import all_rejects, quarantine, rejects_of
 from payerlake.plans.schemas import PATIENT_FIELDS, VERSION_COLUMNS
 from payerlake.plans.silver import latest_rows, patient_sightings
 from payerlake.plans.warehouse import Warehouse
@@ -18,11 +20,12 @@ from payerlake.sources.landing import LandingZone
 from payerlake.sources.table import Table, TableSpec
 from payerlake.streaming.increments import for_each_increment, newer_than_stored, stored_for
 
-PATIENT_HISTORY = TableSpec(f"{PATIENT_FIELDS}, {VERSION_COLUMNS}", key=("patient_id",))
+PATIENT_HISTORY = TableSpec(f"{PATIENT_FIELDS}, {VERSION_COLUMNS}", key=("patient_id",), bucketed=True)
 PATIENT_SIGHTINGS = TableSpec(
     f"""{PATIENT_FIELDS}, batch_date date, file_id bigint, record_no bigint, attribute_hash string,
     effective_from timestamp""",
     key=("patient_id", "batch_date"),
+    bucketed=True,
 )
 
 
@@ -33,7 +36,7 @@ def ingest_landed_files(warehouse: Warehouse, zone: LandingZone) -> DataStreamWr
         run = Run()
         bronze.load_files(warehouse, expected, run, label=label)
         inserted = warehouse.bronze.read_commit(warehouse.bronze.labelled(label))
-        quarantine(warehouse, run, *[entity.contract.validate(bronze.expand(inserted, entity)) for entity in ENTITIES])
+        quarantine(warehouse, all_rejects({entity.name: bronze.expand(inserted, entity) for entity in ENTITIES}), run)
 
     return for_each_increment(zone.arrivals().where(F.col("entity").isin(*ENTITY_NAMES)), warehouse, "landing", apply)
 
@@ -81,18 +84,22 @@ def maintain_patient_history(warehouse: Warehouse, raw: DataFrame) -> DataStream
     history = patient_history_table(warehouse)
 
     def apply(accepted: DataFrame, label: str) -> None:
-        sightings.upsert(newer_than_stored(sightings, patient_sightings(accepted)), label)
-        history.upsert(versions_from(stored_for(sightings, accepted, [PATIENTS.key]), PATIENTS.key), label)
+        news = sightings.read_commit(sightings.upsert(newer_than_stored(sightings, patient_sightings(accepted)), label))
+        history.upsert(versions_from(stored_for(sightings, news, [PATIENTS.key]), PATIENTS.key), label)
 
     return _for_each_accepted(raw, warehouse, PATIENTS, "patient-history", apply)
 
 
-def _for_each_accepted(raw: DataFrame, warehouse: Warehouse, entity: Entity, job_name: str, apply) -> DataStreamWriter:
+def _for_each_accepted(
+    raw: DataFrame, warehouse: Warehouse, entity: Entity, job_name: str, apply: Callable[[DataFrame, str], None]
+) -> DataStreamWriter:
+    """A job that quarantines each increment's invalid rows and hands the valid ones to ``apply``."""
+
     def validate(increment: DataFrame, label: str) -> None:
-        with entity.contract.validate(increment).cached() as validation:
-            run_together(
-                warehouse.spark,
-                [lambda: quarantine(warehouse, Run(), validation), lambda: apply(validation.accepted(), label)],
-            )
+        actions = [
+            lambda: quarantine(warehouse, rejects_of(entity, increment), Run()),
+            lambda: apply(entity.contract.validate(increment).accepted(), label),
+        ]
+        run_together(warehouse.spark, actions)
 
     return for_each_increment(raw, warehouse, job_name, validate)

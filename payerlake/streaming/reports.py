@@ -11,7 +11,6 @@ from payerlake.functions.text import null_if_token
 from payerlake.operators.merge import last_per_key
 from payerlake.plans.entities import ARRIVAL, CLAIMS
 from payerlake.plans.warehouse import Warehouse
-from payerlake.runtime import cached
 from payerlake.sources.table import Table, TableSpec
 from payerlake.streaming.increments import for_each_increment, newer_than_stored, stored_for
 
@@ -21,14 +20,18 @@ DENIAL_REPORT = TableSpec(
     denied_amount decimal(22,2)""",
     key=("month", "provider_id"),
 )
+_COUNTED_FIELDS = "claim_date date, provider_id string, claim_status string, claim_amount decimal(12,2)"
 COUNTED_CLAIMS = TableSpec(
-    """
-    claim_id string, claim_date date, provider_id string, claim_status string, claim_amount decimal(12,2),
+    f"""
+    claim_id string, {_COUNTED_FIELDS}, replaced struct<{_COUNTED_FIELDS}>,
     batch_date date, file_id bigint, record_no bigint""",
     key=("claim_id",),
+    bucketed=True,
 )
 CLAIM_MATCHES = TableSpec(
-    "row_id bigint, claim_id string, encounter_id string, matches bigint, wait_days int", key=("row_id",)
+    "row_id bigint, claim_id string, encounter_id string, matches bigint, wait_days int",
+    key=("row_id",),
+    bucketed=True,
 )
 ENCOUNTER_MENTIONS = TableSpec(
     "is_claim boolean, row_id bigint, batch_date date, encounter_id string, claim_id string", key=("is_claim", "row_id")
@@ -44,12 +47,13 @@ def maintain_denial_report(
 ) -> DataStreamWriter:
     """Keep `denial_report_table` current by subtracting each claim's old version and adding its new one.
 
-    The report is written before the claims that it counts. A job that stops in between finds the same changes
-    again, and skips the report's write by its label.
+    Each claim is written together with the version that it replaces, and the report is updated from that write.
+    So a job that stops in between finds the same changes again, and counts them once.
     """
     report = denial_report_table(warehouse)
     counted = warehouse.job_table("gold", "live_denial_claims", COUNTED_CLAIMS)
-    group, sums = list(DENIAL_REPORT.key), ["denied_claims", "total_claims", "denied_amount"]
+    counted_fields = COUNTED_CLAIMS.schema["replaced"].dataType.names
+    sums = ["denied_claims", "total_claims", "denied_amount"]
 
     def contribution(claims: DataFrame, sign: int) -> DataFrame:
         return claims.where(calendar.holds("claim_date")).select(
@@ -61,21 +65,21 @@ def maintain_denial_report(
         )
 
     def apply(increment: DataFrame, label: str) -> None:
-        accepted = CLAIMS.contract.validate(increment).accepted().select(*COUNTED_CLAIMS.schema.names)
-        with (
-            cached(last_per_key(accepted, ["claim_id"], ARRIVAL)) as latest,
-            cached(newer_than_stored(counted, latest)) as changes,
-        ):
-            deltas = contribution(changes, 1).unionByName(contribution(changes.select("stored.*"), -1))
-            totals = (
-                deltas.unionByName(stored_for(report, deltas, group).select(*group, *sums))
-                .groupBy(*group)
-                .agg(*[F.sum(name).alias(name) for name in sums])
-                .withColumn("denial_rate_pct", percent("denied_claims", "total_claims"))
-                .withColumn("denied_amount", F.expr("if(denied_claims > 0, denied_amount, NULL)"))
-            )
-            report.upsert(totals.where("total_claims > 0"), label, cleared=totals.where("total_claims = 0"))
-            counted.upsert(changes, label)
+        accepted = CLAIMS.contract.validate(increment).accepted().select("claim_id", *counted_fields, *ARRIVAL)
+        newer = newer_than_stored(counted, last_per_key(accepted, ["claim_id"], ARRIVAL))
+        replaced = F.when(F.isnotnull("stored"), F.struct(*[f"stored.{name}" for name in counted_fields]))
+        changes = counted.read_commit(counted.upsert(newer.withColumn("replaced", replaced), label))
+        deltas = contribution(changes, 1).unionByName(contribution(changes.select("replaced.*"), -1))
+        totals = (
+            deltas.withColumn("is_touched", F.lit(True))
+            .unionByName(report.read(), allowMissingColumns=True)
+            .groupBy(*DENIAL_REPORT.key)
+            .agg(F.max("is_touched").alias("is_touched"), *[F.sum(name).alias(name) for name in sums])
+            .where("is_touched")
+            .withColumn("denial_rate_pct", percent("denied_claims", "total_claims"))
+            .withColumn("denied_amount", F.expr("if(denied_claims > 0, denied_amount, NULL)"))
+        )
+        report.upsert(totals.where("total_claims > 0"), label, cleared=totals.where("total_claims = 0"))
 
     return for_each_increment(raw_claims, warehouse, "denial-report", apply)
 

@@ -65,3 +65,18 @@ def data_dir(request, data_folder) -> str:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def settings(spark):
+    """Give the session settings that it otherwise lacks, for the length of one test."""
+    changed = set()
+
+    def change(values: dict[str, str]) -> None:
+        changed.update(values)
+        for name, value in values.items():
+            spark.conf.set(name, value)
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)
