@@ -96,7 +96,7 @@ def status_transitions(raw_claims: DataFrame) -> DataFrame:
 
 def lag_triangle(accepted: DataFrame, stored_claims: DataFrame, calendar: Calendar = REPORTING_CALENDAR) -> DataFrame:
     """New claims by their month of service and the months it took until they were first delivered."""
-    first_seen = first_per_key(accepted.select("claim_id", *ARRIVAL, "claim_date", "claim_amount"), ["claim_id"], ARRIVAL)
+    first_seen = first_per_key(accepted, ["claim_id"], ARRIVAL)
     lag = month_index("batch_date") - month_index("claim_date")
     service_month = Window.partitionBy("service_month")
     so_far = F.sum("total_claimed").over(service_month.orderBy("lag_months"))
@@ -119,7 +119,7 @@ def cost_restatement(accepted: DataFrame, stored_claims: DataFrame, calendar: Ca
     def total(amount: str, condition: str, name: str) -> Column:
         return money_total_or_zero(F.expr(f"if({condition}, {amount}, NULL)")).alias(name)
 
-    latest = last_per_key(accepted.select("claim_id", *ARRIVAL, "claim_date", "approved_amount"), ["claim_id"], ARRIVAL)
+    latest = last_per_key(accepted, ["claim_id"], ARRIVAL)
     return (
         state(stored_claims, "before")
         .join(state(latest, "after"), "claim_id", "full")

@@ -11,7 +11,7 @@ from payerlake.functions.columns import ColumnOrName
 from payerlake.functions.dates import utc_date
 from payerlake.functions.numbers import money_total_or_zero, or_zero, ratio
 from payerlake.operators.graph import connected_components
-from payerlake.operators.history import current_versions
+from payerlake.operators.history import current_keys, current_versions
 from payerlake.operators.skew import with_group_value
 
 
@@ -21,13 +21,13 @@ def _condition_group(code: ColumnOrName) -> Column:
 
 def chronic_prevalence_cost(patients: DataFrame, fact_claims: DataFrame) -> DataFrame:
     """Per listed condition: its members, all their spend, and the part of it claimed for that condition."""
-    members = current_versions(patients, "patient_id", ["chronic_conditions"])
+    members = current_versions(patients, "patient_id")
     groups = F.array_remove(F.array_distinct(F.transform(listed_conditions(), _condition_group)), "")
     by_condition = fact_claims.groupBy("patient_id", _condition_group("diagnosis_code").alias("condition_group")).agg(
         F.sum("approved_amount").alias("for_condition")
     )
     overall = by_condition.groupBy("patient_id").agg(F.sum("for_condition").alias("overall"))
-    population = current_versions(patients, "patient_id").agg(F.count("*")).scalar()
+    population = current_keys(patients, "patient_id").agg(F.count("*")).scalar()
     conditions = (
         members.join(overall, "patient_id", "left")
         .withColumn("condition_group", F.explode(groups))
@@ -87,7 +87,7 @@ def duplicate_member_clusters(patients: DataFrame) -> DataFrame:
         for number, (one, two) in enumerate(combinations(traits, 2))
     ]
     memberships = (
-        current_versions(patients, "patient_id", ["date_of_birth", "first_name", "last_name", "zip_code"])
+        current_versions(patients, "patient_id")
         .select("patient_id", "date_of_birth", F.inline(F.array(*blocks)))
         .where("date_of_birth IS NOT NULL AND one <> '' AND two <> ''")
     )
@@ -97,7 +97,7 @@ def duplicate_member_clusters(patients: DataFrame) -> DataFrame:
     clustered = followers.selectExpr("explode(array(node, component)) AS patient_id", "component").distinct()
     sized = with_group_value(clustered, ["component"], "size", F.sum, F.lit(1), spread_by="patient_id")
     return (
-        current_versions(patients, "patient_id")
+        current_keys(patients, "patient_id")
         .join(sized, "patient_id", "left")
         .selectExpr("patient_id", "coalesce(component, patient_id) AS cluster_id", "coalesce(size, 1) AS cluster_size")
     )

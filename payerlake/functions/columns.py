@@ -1,6 +1,6 @@
-"""Small conveniences for functions that accept a column or its name."""
+"""Small conveniences for naming and selecting columns."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -13,3 +13,13 @@ def as_column(value: ColumnOrName) -> Column:
 def quoted(name: str) -> str:
     """A column name as an SQL identifier, so that dots and spaces in it are not syntax."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def select_once(rows: DataFrame, *columns: ColumnOrName) -> DataFrame:
+    """`DataFrame.select` for costly columns that later steps filter on.
+
+    Spark would push such a filter below a plain projection and compute the columns again inside it. It cannot
+    push one through a generator. One that uses all its input also starts a new method in the generated code,
+    which keeps long projections small enough for the JVM to compile.
+    """
+    return rows.select(F.inline(F.array(F.struct(*columns))))

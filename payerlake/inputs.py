@@ -1,6 +1,5 @@
 """The datasets of a data folder in the shapes that the named queries of every package start from."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +31,10 @@ def existing(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_dataset(spark, data_dir, EXISTING[table])
 
 
+def existing_silver(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {entity.name: existing(spark, data_dir, entity.name) for entity in ENTITIES}
+
+
 def feed(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     return read_dataset(spark, data_dir, f"{entity.contract.name}_feed")
 
@@ -56,8 +59,8 @@ def fact_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.encounter_facts(existing(spark, data_dir, "encounters").where(REPORTING_CALENDAR.holds("admit_date")))
 
 
-def dim_patient(spark: SparkSession, data_dir: str, attributes: Sequence[str] = ()) -> DataFrame:
-    return star.members(existing(spark, data_dir, "patients"), AS_OF, [*attributes, "is_current"])
+def dim_patient(spark: SparkSession, data_dir: str) -> DataFrame:
+    return star.members(existing(spark, data_dir, "patients"), AS_OF)
 
 
 def warehouse_with(spark: SparkSession, data_dir: str, *tables: str) -> Warehouse:

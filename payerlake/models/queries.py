@@ -59,7 +59,7 @@ def member_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def pricing_relativities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost factors for plan, age band and three-digit zip area that allow for each other."""
     spend = fact_claims(spark, data_dir).groupBy("patient_id").agg(F.sum("approved_amount").alias("approved"))
-    members = dim_patient(spark, data_dir, ["plan_type", "age_band", "zip_code"]).join(spend, "patient_id", "left")
+    members = dim_patient(spark, data_dir).join(spend, "patient_id", "left")
     factors = {"plan": F.col("plan_type"), "age": F.col("age_band"), "area": F.substring("zip_code", 1, 3)}
     return pricing.relativities(members, F.greatest("approved", F.lit(0)), factors)
 

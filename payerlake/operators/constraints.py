@@ -8,6 +8,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payerlake.operators.skew import find_hot_keys, look_up
+
 
 def repeated_keys(rows: DataFrame, check_name: str, key: str, within: Sequence[str] = ()) -> DataFrame:
     """Uniqueness: the non-null keys held by several rows with equal ``within`` columns."""
@@ -22,9 +24,13 @@ def repeated_keys(rows: DataFrame, check_name: str, key: str, within: Sequence[s
     )
 
 
-def with_parent_flag(rows: DataFrame, parents: DataFrame, key: str, flag: str) -> DataFrame:
-    """Foreign key: add whether ``parents``, one row per key, holds the row's key, and its other columns."""
-    return rows.join(parents.withColumn(flag, F.lit(True)), key, "left").withColumn(flag, F.isnotnull(flag))
+def with_parents(rows: DataFrame, identity: str, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """Foreign keys: for each key column, add the struct ``<key>_parent``, null where the key leads nowhere."""
+    linked = rows
+    for key, table in parents.items():
+        parent = table.select(key, F.struct("*").alias(f"{key}_parent"))
+        linked = look_up(linked, parent, key, identity, find_hot_keys(rows, key))
+    return linked
 
 
 def breaching_rows(rows: DataFrame, identity: str, breaches: Mapping[str, Column]) -> DataFrame:

@@ -14,17 +14,23 @@ def attribute_hash(attributes: Sequence[str]) -> Column:
     return content_hash(*attributes).alias("attribute_hash")
 
 
-def current_versions(history: DataFrame, key: str, columns: Sequence[str] = ()) -> DataFrame:
-    """These columns of each key's current version; of several, the one with the highest surrogate key."""
-    current = history.where("is_current")
-    if not columns:
-        return current.select(key).distinct()
-    return last_per_key(current.select(key, "surrogate_key", *columns), [key], ["surrogate_key"]).drop("surrogate_key")
+def current_versions(history: DataFrame, key: str) -> DataFrame:
+    """Each key's current version; of several, the one with the highest surrogate key."""
+    return last_per_key(history.where("is_current"), [key], ["surrogate_key"])
+
+
+def current_keys(history: DataFrame, key: str) -> DataFrame:
+    return history.where("is_current").select(key).distinct()
+
+
+def durable_keys(history: DataFrame, key: str, column: str) -> DataFrame:
+    """A number per key that is unique and never changes: its lowest surrogate key, as new ones are always higher."""
+    return history.groupBy(key).agg(F.min("surrogate_key").alias(column))
 
 
 def classify_changes(history: DataFrame, incoming: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
     """Add ``change_type`` (new, changed or unchanged) and ``changed_fields`` to one incoming row per key."""
-    stored = current_versions(history, key, attributes).select(key, F.struct(*attributes).alias("_stored"))
+    stored = current_versions(history, key).select(key, F.struct(*attributes).alias("_stored"))
     differing = [F.when(F.expr(f"NOT ({name} <=> _stored.{name})"), name) for name in attributes]
     change_type = F.when(F.isnull("_stored"), "new").when(F.isnull("changed_fields"), "unchanged").otherwise("changed")
     return (
@@ -53,21 +59,22 @@ def versions_from(sightings: DataFrame, key: str, hash_before: Column | None = N
 
 
 def opened_versions(history: DataFrame, sightings: DataFrame, key: str) -> DataFrame:
-    """The versions that any number of loads add to a history, found in one pass and given unused keys."""
-    stored = current_versions(history, key, ["attribute_hash"]).withColumnRenamed("attribute_hash", "_stored_hash")
-    opened = versions_from(sightings.join(stored, key, "left"), key, F.col("_stored_hash"))
-    return with_new_keys(opened, "surrogate_key", [key, "effective_from"], history).select(*history.columns)
+    """The versions that any number of loads add to a history, found in one pass and given unused keys.
+
+    ``is_first_change`` marks the earliest of each key.
+    """
+    stored = current_versions(history, key).selectExpr(key, "attribute_hash AS _stored_hash")
+    opened = versions_from(sightings.join(stored, key, "left"), key, F.col("_stored_hash")).withColumn(
+        "is_first_change", F.row_number().over(Window.partitionBy(key).orderBy("effective_from")) == 1
+    )
+    keyed = with_new_keys(opened, "surrogate_key", [key, "effective_from"], history)
+    return keyed.select(*history.columns, "is_first_change")
 
 
 def closed_versions(history: DataFrame, opened: DataFrame, key: str) -> DataFrame:
-    """The stored current versions that ``opened`` ends, as they read afterwards."""
-    first_change = opened.groupBy(key).agg(F.min("effective_from").alias("_closed_at"))
-    return (
-        history.where("is_current")
-        .join(first_change, key)
-        .withColumns({"effective_to": F.col("_closed_at"), "is_current": F.lit(False)})
-        .select(*history.columns)
-    )
+    """The stored current versions that `opened_versions` end, as they read afterwards."""
+    changes = opened.where("is_first_change").selectExpr(key, "effective_from AS effective_to", "false AS is_current")
+    return history.where("is_current").drop("effective_to", "is_current").join(changes, key).select(*history.columns)
 
 
 def history_issues(history: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:

@@ -1,6 +1,6 @@
 """Deduplication, upserts and surrogate keys as functions from DataFrames to a DataFrame."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,27 +10,23 @@ from payerlake.functions.numbers import or_zero
 KEY_BUCKETS = 16_384
 
 
-def _unpacked(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    return rows.selectExpr(*[name if name in keys else f"_row.{name}" for name in columns])
-
-
-def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column]) -> DataFrame:
-    others = [name for name in rows.columns if name not in keys]
-    picked = rows.groupBy(*keys).agg(pick(F.struct(*others), F.struct(*order)).alias("_row"))
-    return _unpacked(picked, keys, rows.columns)
+def _top_row(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row that comes last in each key.
 
-    This is an aggregate, so every task sends one row per key into the shuffle however many copies it holds.
+    Spark plans this as a partial ``WindowGroupLimit``: every task sends one row per key into the shuffle, however
+    many copies it holds, so a hot key is never gathered.
     """
-    return _one_per_key(rows, keys, order, F.max_by)
+    return _top_row(rows, keys, [F.desc(name) for name in order])
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The whole row that comes first in each key; see `last_per_key`."""
-    return _one_per_key(rows, keys, order, F.min_by)
+    """The whole row that comes first in each key, nulls first; see `last_per_key`."""
+    return _top_row(rows, keys, [F.asc(name) for name in order])
 
 
 def absent_from(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -43,10 +39,10 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFra
 
     Keys are unique on both sides. One outer join reads each side once, and needs no shuffle of a bucketed one.
     """
-    others = [name for name in target.columns if name not in keys]
-    old, new = (rows.select(*keys, F.struct(*others).alias(side)) for rows, side in [(target, "_old"), (source, "_new")])
+    values = F.struct(*[name for name in target.columns if name not in keys])
+    old, new = target.select(*keys, values.alias("_old")), source.select(*keys, values.alias("_new"))
     winners = old.join(new, list(keys), "full").select(*keys, F.coalesce("_new", "_old").alias("_row"))
-    return _unpacked(winners, keys, target.columns)
+    return winners.select(*[name if name in keys else f"_row.{name}" for name in target.columns])
 
 
 def with_new_keys(rows: DataFrame, column: str, identity: Sequence[str], taken: DataFrame) -> DataFrame:

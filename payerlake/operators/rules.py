@@ -9,13 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from payerlake.functions.numbers import MONEY, or_zero
+from payerlake.functions.numbers import MONEY
 from payerlake.operators.validation import TEXT, Cell, FieldType, Rule
 
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _MIDNIGHT = r"[T ]00:00:00"
 _UNSIGNED_NUMBER = r"(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 _BELOW_ZERO = r"-[0.]*+[1-9]"
+# All of a number's text but its significant digits: sign, leading and trailing zeros, exponent and point.
+_INSIGNIFICANT = r"\A[-+0.]++|(?<![0.])[0.]*+(?:[eE].*)?\z|\."
 
 
 def _whole(pattern: str) -> str:
@@ -95,12 +97,9 @@ def days_after(other: str, least: int, most: int) -> Rule:
 
 def _exact_size(number: Column) -> Column:
     """A key that orders the texts of numbers of at least 0 by value, however many digits they have."""
-    digits = F.regexp_replace(number, r"[eE].*|[+.-]", "")
-    exponent = or_zero(F.regexp_extract(number, r"[eE](.*)", 1).try_cast("double"))
-    decimals = F.length(F.regexp_extract(number, r"\.(\d*)", 1))
-    significant = F.length(F.ltrim(digits, F.lit("0")))
-    magnitude = F.when(significant > 0, exponent + significant - decimals)
-    return F.struct(magnitude.alias("magnitude"), F.trim(digits, F.lit("0")).alias("digits"))
+    digits = F.regexp_replace(number, _INSIGNIFICANT, "")
+    scale = F.try_divide(number.cast("double"), F.concat(F.lit("0."), digits).cast("double"))
+    return F.struct(F.rint(F.log10(scale)).alias("magnitude"), digits.alias("digits"))
 
 
 def amount_at_most(field: str, other: str) -> Rule:
@@ -108,9 +107,6 @@ def amount_at_most(field: str, other: str) -> Rule:
 
     def breached(cell: Cell, limit: Cell) -> Column:
         same_cents = (cell.value == limit.value) & (cell.text != limit.text)
-        # Inside `transform`, this long and seldom needed comparison stays out of the generated code, which the
-        # JVM stops compiling once it is too large.
-        size, most = (F.transform(F.array(amount.text), _exact_size) for amount in (cell, limit))
-        return F.when(same_cents, size > most).otherwise(cell.value > limit.value)
+        return F.when(same_cents, _exact_size(cell.text) > _exact_size(limit.text)).otherwise(cell.value > limit.value)
 
     return Rule("range", breached, f"Value error, {field} exceeds {other}", (other,))

@@ -13,9 +13,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payerlake.functions.columns import quoted
+from payerlake.functions.columns import quoted, select_once
 from payerlake.functions.numbers import or_zero, ratio
-from payerlake.functions.text import NULL_TOKENS, join_present, json_object, null_if_token
+from payerlake.functions.text import NULL_TOKENS, json_object, null_if_token
 
 Message = str | Callable[[Column], Column]
 
@@ -94,12 +94,8 @@ class Contract:
             f"CAST({quoted(name) if name in present else 'NULL'} AS STRING) AS _given_{place}"
             for place, name in enumerate(self.field_names)
         ]
-        sound = " AND ".join(f"_error_{place} IS NULL" for place in range(len(self.fields)))
-        checked = rows.selectExpr(*context, *given).select(*context, *self._sent).select("*", *self._values)
-        # Spark would push a filter on a plain column below these projections and repeat every parse in it.
-        # It cannot push one through a generator.
-        checked = checked.select("*", *self._errors).selectExpr("*", f"explode(array({sound})) AS is_valid")
-        return Validation(self, checked, context)
+        parsed = rows.selectExpr(*context, *given).select(*context, *self._sent).select("*", *self._values)
+        return Validation(self, parsed, context)
 
     @cached_property
     def _sent(self) -> list[Column]:
@@ -123,7 +119,7 @@ class Contract:
         ]
 
     @cached_property
-    def _errors(self) -> list[Column]:
+    def errors(self) -> dict[str, Column]:
         """Per field, the position of its error in `Field.errors`, or null."""
         errors: dict[str, Column] = {}
         for field in self.fields:
@@ -135,7 +131,16 @@ class Contract:
                     breached = F.isnull(errors[name]) & breached
                 error = error.when(breached, number)
             errors[field.name] = error
-        return [error.alias(f"_error_{place}") for place, error in enumerate(errors.values())]
+        return errors
+
+    @cached_property
+    def failed_fields(self) -> Column:
+        """The names of a parsed row's failing fields, separated by commas; empty if there are none."""
+        return F.concat_ws(",", *[F.when(F.isnotnull(error), name) for name, error in self.errors.items()])
+
+    @cached_property
+    def is_valid(self) -> Column:
+        return F.isnull(F.coalesce(*self.errors.values())).alias("is_valid")
 
     @cached_property
     def rejection_reason(self) -> Column:
@@ -157,32 +162,33 @@ def rejection_metrics() -> list[Column]:
 
 @dataclass(frozen=True)
 class Validation:
-    """Checked rows, and the ways to look at them. Each view keeps the input's other columns, its context.
+    """Parsed rows, and the ways to look at them. Each view keeps the input's other columns, its context.
 
     Every view checks the rows anew, which costs less than caching them would.
     """
 
     contract: Contract
-    checked: DataFrame
+    parsed: DataFrame
     context: Sequence[str]
 
     def accepted(self) -> DataFrame:
         """The valid rows, typed."""
         values = [f"_value_{place} AS {quoted(name)}" for place, name in self._places]
-        return self.checked.where("is_valid").selectExpr(*self.context, *values)
+        return self._values_with(self.contract.is_valid).where("is_valid").selectExpr(*self.context, *values)
 
     def rejected(self) -> DataFrame:
         """The invalid rows, each with a ``rejection_reason`` and its fields as a JSON ``raw_record``."""
         record = json_object(*[F.expr(f"_sent_{place} AS {quoted(name)}") for place, name in self._places])
-        return self.checked.where("NOT is_valid").select(
+        return self._invalid().select(
             *self.context, self.contract.rejection_reason.alias("rejection_reason"), record.alias("raw_record")
         )
 
     def outcomes(self) -> DataFrame:
         """Every row with ``is_valid``, its comma-separated ``failed_fields`` and, if valid, its typed values."""
-        failed = join_present(",", [F.when(F.isnotnull(f"_error_{place}"), name) for place, name in self._places])
-        values = [F.expr(f"if(is_valid, _value_{place}, NULL) AS {quoted(name)}") for place, name in self._places]
-        return self.checked.select(*self.context, "is_valid", failed.alias("failed_fields"), *values)
+        values = [f"if(_failed = '', _value_{place}, NULL) AS {quoted(name)}" for place, name in self._places]
+        return self._values_with(self.contract.failed_fields.alias("_failed")).selectExpr(
+            *self.context, "_failed = '' AS is_valid", "nullif(_failed, '') AS failed_fields", *values
+        )
 
     def field_errors(self) -> DataFrame:
         """One row per failing field: ``field_name``, ``error_code`` and ``raw_value``."""
@@ -194,12 +200,21 @@ class Validation:
             )
             for place, field in enumerate(self.contract.fields)
         ]
-        invalid = self.checked.where("NOT is_valid")
-        return invalid.select(*self.context, F.inline(F.array(*errors))).where("error_code IS NOT NULL")
+        return self._invalid().select(*self.context, F.inline(F.array(*errors))).where("error_code IS NOT NULL")
 
     def rejection_rates(self, *by: str) -> DataFrame:
         """``rows_in``, ``rows_rejected`` and their ``rejection_rate``, which is 0 without rows."""
-        return self.checked.groupBy(*by).agg(*rejection_metrics())
+        return self._values_with(self.contract.is_valid).groupBy(*by).agg(*rejection_metrics())
+
+    def _values_with(self, verdict: Column) -> DataFrame:
+        return select_once(self.parsed, *self.context, *[f"_value_{place}" for place, _ in self._places], verdict)
+
+    def _invalid(self) -> DataFrame:
+        """The invalid rows with each field's text and error."""
+        errors = {f"_error_{place}": self.contract.errors[name] for place, name in self._places}
+        sent = [f"_sent_{place}" for place, _ in self._places]
+        checked = select_once(self.parsed, *self.context, *sent, *[error.alias(name) for name, error in errors.items()])
+        return select_once(checked.where(f"coalesce({', '.join(errors)}) IS NOT NULL"), "*")
 
     @property
     def _places(self) -> list[tuple[int, str]]:

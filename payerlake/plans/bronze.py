@@ -2,6 +2,9 @@
 
 Records are copies when they have the same batch date, entity, source file, column names and values. The batch
 date is part of that, so a value that changes back on a later day is not mistaken for a repeat.
+
+The write that brings a file's records also leaves a *receipt* for the file, in a partition of its own. The file
+log is made from those, so every file is read once and the log cannot disagree with what was stored.
 """
 
 from collections.abc import Sequence
@@ -12,7 +15,7 @@ from pyspark.sql import functions as F
 
 from payerlake.functions.numbers import or_zero
 from payerlake.functions.text import NULL_TOKENS, content_hash, label_number, null_if_token
-from payerlake.operators.merge import absent_from, first_per_key
+from payerlake.operators.merge import first_per_key
 from payerlake.plans.audit import Run
 from payerlake.plans.entities import ARRIVAL, ENTITY_NAMES, Entity
 from payerlake.plans.warehouse import Warehouse
@@ -24,16 +27,20 @@ from payerlake.sources.table import Commit
 # The file log reports progress in chunks of this many records.
 CHUNK_ROWS = 50_000
 
+# Every task writes a file for each day that it holds. Beyond this many days, rows are first gathered by day.
+MAX_DAYS_PER_TASK = 7
+
 _DELIVERY = ["batch_date", "entity", "source_file"]
-_CONTENT = ["batch_date", "entity", "row_hash"]
+_CONTENT = ["row_hash", "batch_date", "entity"]
 
 
 def append_rows(warehouse: Warehouse, entity: Entity, rows: DataFrame, run: Run) -> int:
     """Append raw rows that are already in columns, and return how many were new."""
     names = sorted(entity.contract.field_names)
     cells = F.array(*[null_if_token(name, entity.contract.null_tokens) for name in names])
-    records = rows.withColumns({"entity": F.lit(entity.name), "payload": F.map_from_arrays(F.lit(names), cells)})
-    return _append_new(warehouse, records, rows, run).rows
+    payload = F.map_from_arrays(F.lit(names), cells)
+    records = rows.withColumns({"entity": F.lit(entity.name), "payload": payload, "is_receipt": F.lit(False)})
+    return _append_new(warehouse, records, _days_of(rows), run).rows
 
 
 def load_files(
@@ -49,18 +56,16 @@ def load_files(
     A file is SUCCESS, FAILED or MISSING. A bad one writes no record and holds up no other file, and loading a
     file again inserts nothing.
     """
-    with cached(probe_files(expected)) as files, cached(read_csv_files(files, null_tokens)) as parsed:
-        commit = _append_new(warehouse, parsed.where("record_no > 0"), files, run, label)
-        counted = (
-            parsed.where("record_no = 0")
-            .selectExpr("file_id", "error", "if(error IS NULL, rows_read, NULL) AS rows_read", "0L AS inserted")
-            .unionByName(warehouse.bronze.read_commit(commit).selectExpr("file_id", "1L AS inserted"), True)
-            .groupBy("file_id")
-            .agg(F.max("error").alias("error"), F.max("rows_read").alias("read"), F.sum("inserted").alias("inserted"))
+    with cached(probe_files(expected)) as files:
+        records = _records_and_receipts(files, null_tokens)
+        written = warehouse.bronze.read_commit(_append_new(warehouse, records, _days_of(files), run, label))
+        receipts = written.where("raw_table = 'receipts'").selectExpr(
+            "file_id", "payload.error AS error", "bigint(payload.read) AS read"
         )
+        inserted = written.where("raw_table <> 'receipts'").groupBy("file_id").agg(F.count("*").alias("inserted"))
+        outcomes = files.join(receipts, "file_id", "left").join(inserted, "file_id", "left")
         file_log = warehouse["file_ingestion_log"]
-        entries = _log_entries(files.join(counted, "file_id", "left"), run, chunk_rows)
-        return file_log.read_commit(file_log.append(entries, label))
+        return file_log.read_commit(file_log.append(_log_entries(outcomes, run, chunk_rows), label))
 
 
 def replace_corrected(
@@ -71,17 +76,18 @@ def replace_corrected(
     Only files delivered more than once are read and written again. Returns one row per file and day, with the
     records kept, those that the last delivery added and those that it withdrew.
     """
+    days = _days_of(expected)
     last_deliveries = (
-        _on_days_of(warehouse["file_ingestion_log"].read(), expected)
-        .where("status = 'SUCCESS'")
+        warehouse.read("file_ingestion_log")
+        .where(F.col("batch_date").isin(days) & (F.col("status") == "SUCCESS"))
         .groupBy(*_DELIVERY)
         .agg(F.max("file_id").alias("file_id"), F.count_distinct("file_id").alias("deliveries"))
         .join(expected.select("file_id", "path"), "file_id")
     )
-    before = _on_days_of(warehouse.bronze.read(), expected).groupBy(*_DELIVERY, "file_id").count()
+    before = _stored_records(warehouse, days).groupBy(*_DELIVERY, "file_id").count()
     with cached(probe_files(last_deliveries.where("deliveries > 1"))) as corrections:
-        records = read_csv_files(corrections, null_tokens).where("record_no > 0")
-        commit = warehouse.bronze.upsert(_as_bronze(_first_copies(records), run), cleared=corrections)
+        records = _records_and_receipts(corrections, null_tokens).where("NOT is_receipt")
+        commit = warehouse.bronze.upsert(_as_bronze(_first_copies(records), days, run), cleared=corrections)
     corrected = warehouse.bronze.read_commit(commit).groupBy("file_id").agg(F.count("*").alias("corrected"))
     return (
         last_deliveries.join(before.withColumnRenamed("file_id", "stored_file_id"), _DELIVERY, "left")
@@ -107,32 +113,47 @@ def expand(bronze_rows: DataFrame, entity: Entity) -> DataFrame:
     return bronze_rows.where(f"raw_table = '{entity.name}_raw'").selectExpr(*ARRIVAL, "source_file", *fields)
 
 
-def _on_days_of(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Narrow a table to the incoming batch dates with a literal filter, which prunes partitions."""
-    days = [row.batch_date for row in incoming.select("batch_date").distinct().collect()]
-    return stored.where(F.col("batch_date").isin(days))
+def _records_and_receipts(files: DataFrame, null_tokens: Sequence[str]) -> DataFrame:
+    receipt = "map('file_id', string(file_id), 'error', error, 'read', if(error IS NULL, string(rows_read), NULL))"
+    return read_csv_files(files, null_tokens).withColumns(
+        {"is_receipt": F.expr("record_no = 0"), "payload": F.expr(f"coalesce(payload, {receipt})")}
+    )
+
+
+def _days_of(rows: DataFrame) -> list[date]:
+    return [row.batch_date for row in rows.select("batch_date").distinct().collect()]
+
 
+def _stored_records(warehouse: Warehouse, days: Sequence[date]) -> DataFrame:
+    """Only the partitions of these days are opened."""
+    return warehouse.bronze.read().where(F.col("batch_date").isin(days) & (F.col("raw_table") != "receipts"))
 
-def _first_copies(records: DataFrame) -> DataFrame:
+
+def _first_copies(records: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """The first of equal records, unless one is stored. Stored hashes go through the same shuffle, and come first."""
     row_hash = content_hash("source_file", "payload").alias("row_hash")
-    hashed = records.select(*ARRIVAL, "entity", "source_file", "payload", row_hash)
-    return first_per_key(hashed, _CONTENT, ["file_id", "record_no"])
+    copies = records.select(*ARRIVAL, "entity", "source_file", "payload", "is_receipt", row_hash)
+    if stored is not None:
+        copies = copies.unionByName(stored.select(*_CONTENT), allowMissingColumns=True)
+    return first_per_key(copies, _CONTENT, ["file_id", "record_no"]).where("file_id IS NOT NULL")
 
 
-def _as_bronze(records: DataFrame, run: Run) -> DataFrame:
-    entity = F.col("entity")
-    raw_table = F.concat(F.when(entity.isin(*ENTITY_NAMES), entity).otherwise("other"), F.lit("_raw"))
+def _as_bronze(records: DataFrame, days: Sequence[date], run: Run) -> DataFrame:
+    raw_table = (
+        F.when(F.col("is_receipt"), "receipts")
+        .when(F.col("entity").isin(*ENTITY_NAMES), F.concat("entity", F.lit("_raw")))
+        .otherwise("other_raw")
+    )
     stamps = {"raw_table": raw_table, "run_id": F.lit(run.run_id), "ingested_at": F.lit(run.started_at)}
-    return records.withColumns(stamps).hint("rebalance", "raw_table", "batch_date")
+    rows = records.withColumns(stamps)
+    return rows.hint("rebalance", "raw_table", "batch_date") if len(days) > MAX_DAYS_PER_TASK else rows
 
 
 def _append_new(
-    warehouse: Warehouse, records: DataFrame, incoming: DataFrame, run: Run, label: str | None = None
+    warehouse: Warehouse, records: DataFrame, days: Sequence[date], run: Run, label: str | None = None
 ) -> Commit:
-    fresh = _first_copies(records)
-    if warehouse.bronze.version:
-        fresh = absent_from(fresh, _on_days_of(warehouse.bronze.read(), incoming), _CONTENT)
-    return warehouse.bronze.append(_as_bronze(fresh, run), label)
+    fresh = _first_copies(records, _stored_records(warehouse, days))
+    return warehouse.bronze.append(_as_bronze(fresh, days, run), label)
 
 
 def _log_entries(files: DataFrame, run: Run, chunk_rows: int) -> DataFrame:

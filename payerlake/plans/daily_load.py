@@ -109,15 +109,20 @@ class _DailyLoad:
                 raise self._failure("gate", f"{name}: {rejected} are invalid, more than the {limit:.1%} allowed")
 
     def to_gold(self) -> None:
-        warehouse, calendar = self.warehouse, self.settings.calendar
-        self._run_steps({"gold_dim_date": lambda: StepCounts(rows_out=gold.build_dim_date(warehouse, calendar))})
-        self._run_steps(
-            {
-                "gold_dim_patient": lambda: StepCounts(rows_out=gold.build_dim_patient(warehouse, self.batch_date)),
-                "gold_fact_claims": lambda: StepCounts(rows_out=gold.build_fact_claims(warehouse).published),
-                "gold_fact_encounters": lambda: StepCounts(rows_out=gold.build_fact_encounters(warehouse).published),
-            }
-        )
+        warehouse = self.warehouse
+
+        def days() -> StepCounts:
+            return StepCounts(rows_out=gold.build_dim_date(warehouse, self.settings.calendar))
+
+        def members() -> StepCounts:
+            return StepCounts(rows_out=gold.build_dim_patient(warehouse, warehouse.read("patients"), self.batch_date))
+
+        def facts(entity: Entity) -> StepCounts:
+            return StepCounts(rows_out=gold.refresh_facts(warehouse, entity).published)
+
+        fact_steps = {f"gold_fact_{entity.name}": partial(facts, entity) for entity in ENTITIES if entity.fact_date}
+        self._run_steps({"gold_dim_date": days})
+        self._run_steps({"gold_dim_patient": members, **fact_steps})
 
     def _run_steps(self, steps: Mapping[str, Callable[[], StepCounts]]) -> list[StepCounts]:
         def run_step(name: str) -> StepCounts:

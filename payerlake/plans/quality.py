@@ -6,12 +6,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payerlake.functions.columns import select_once
 from payerlake.functions.dates import REPORTING_CALENDAR, Calendar
 from payerlake.functions.numbers import or_zero, ratio
 from payerlake.functions.text import NULL_TOKENS, null_if_empty
-from payerlake.operators.constraints import breaching_rows, repeated_keys, with_parent_flag
-from payerlake.operators.history import current_versions
-from payerlake.plans.entities import ENTITIES, Entity
+from payerlake.operators.constraints import breaching_rows, repeated_keys, with_parents
+from payerlake.operators.history import current_keys
+from payerlake.operators.merge import last_per_key
+from payerlake.plans.entities import ARRIVAL, ENTITIES, ENTITY_NAMES, Entity
 from payerlake.runtime import literal_rows
 from payerlake.sources.csv_files import header_names
 
@@ -50,65 +52,81 @@ def reconcile(raw: Mapping[str, DataFrame], calendar: Calendar = REPORTING_CALEN
 
     A row is ``repeated``, ``rejected``, ``superseded``, ``outside_calendar`` or ``loaded``, whichever fits first.
     """
-    parts = [
-        entity.contract.validate(raw[entity.name])
-        .outcomes()
-        .select(
-            F.lit(entity.name).alias("entity"),
-            "batch_date",
-            "file_id",
-            "record_no",
-            F.col(entity.key).alias("key"),
-            (calendar.holds(entity.fact_date) if entity.fact_date else F.lit(True)).alias("in_calendar"),
+
+    def checked(entity: Entity) -> DataFrame:
+        return (
+            entity.contract.validate(raw[entity.name])
+            .outcomes()
+            .select(
+                F.lit(entity.name).alias("entity"),
+                *ARRIVAL,
+                F.col(entity.key).alias("key"),
+                F.when(~F.col("is_valid"), F.struct(*ARRIVAL)).alias("invalid_line"),
+                (calendar.holds(entity.fact_date) if entity.fact_date else F.lit(True)).alias("in_calendar"),
+            )
         )
-        for entity in ENTITIES
-    ]
-    rows = reduce(DataFrame.unionByName, parts)
-    # Invalid rows have no key. Below, a key has one row per batch date, so its window is bounded by the days.
-    per_key_and_day = (
-        rows.groupBy(*rows.columns)
-        .count()
-        .groupBy("entity", "key", "batch_date")
+
+    batch = ["entity", "batch_date"]
+    lines = [raw[name].select(F.lit(name).alias("entity"), *ARRIVAL) for name in ENTITY_NAMES]
+    delivered = (
+        reduce(DataFrame.unionByName, lines)
+        .groupBy(*batch)
+        .agg(F.count("*").alias("rows_in"), F.count_distinct("file_id", "record_no").alias("lines"))
+    )
+    # What is left is the last valid row of each key, and one copy of each invalid line.
+    left = (
+        last_per_key(reduce(DataFrame.unionByName, map(checked, ENTITIES)), ["key", "entity", "invalid_line"], ARRIVAL)
+        .groupBy(*batch)
         .agg(
-            F.sum("count").alias("delivered"),
-            F.count("*").alias("lines"),
-            F.expr("max_by(in_calendar, struct(file_id, record_no)) AS in_calendar"),
+            F.expr("count_if(key IS NULL) AS rejected"),
+            F.expr("count_if(key IS NOT NULL AND NOT in_calendar) AS outside_calendar"),
+            F.expr("count_if(key IS NOT NULL AND in_calendar) AS loaded"),
         )
-        .withColumn("wins", F.expr("key IS NOT NULL AND batch_date = max(batch_date) OVER (PARTITION BY entity, key)"))
     )
-    return per_key_and_day.groupBy("entity", "batch_date").agg(
-        F.expr("sum(delivered) AS rows_in"),
-        F.expr("sum(delivered - lines) AS repeated"),
-        F.expr("sum(if(key IS NULL, lines, 0)) AS rejected"),
-        F.expr("sum(if(key IS NULL, 0, lines)) - count_if(wins) AS superseded"),
-        F.expr("count_if(wins AND NOT in_calendar) AS outside_calendar"),
-        F.expr("count_if(wins AND in_calendar) AS loaded"),
+    return (
+        delivered.join(left, batch, "left")
+        .fillna(0)
+        .selectExpr(
+            *batch,
+            "rows_in",
+            "rows_in - lines AS repeated",
+            "rejected",
+            "lines - rejected - outside_calendar - loaded AS superseded",
+            "outside_calendar",
+            "loaded",
+        )
     )
 
 
 def profile_columns(raw: Mapping[str, DataFrame], null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
     """Count the nulls, null tokens and real values of every field, and the values' variety and greatest length."""
-    cells = reduce(
-        DataFrame.unionByName,
-        [
-            raw[entity.name].unpivot([F.lit(entity.name).alias("entity")], entity.contract.field_names, "column_name", "text")
-            for entity in ENTITIES
-        ],
-    )
-    # A count of 0 for every field keeps the fields of an empty feed in the profile.
-    fields = [{"entity": e.name, "column_name": name, "count": 0} for e in ENTITIES for name in e.contract.field_names]
-    texts = cells.groupBy(*cells.columns).count()
-    texts = texts.unionByName(literal_rows(cells.sparkSession, fields, texts.schema))
+    fields, cells = [], []
+    for entity in ENTITIES:
+        numbered = list(enumerate(entity.contract.field_names, start=len(fields)))
+        fields += [{"field": number, "entity": entity.name, "column_name": name} for number, name in numbered]
+        pairs = ", ".join(f"{number}, {name}" for number, name in numbered)
+        cells.append(raw[entity.name].selectExpr(f"stack({len(numbered)}, {pairs}) AS (field, text)"))
     text, count = F.col("text"), F.col("count")
     is_token = text.isin(*null_tokens)
     is_value = text.isNotNull() & ~is_token
-    return texts.groupBy("entity", "column_name").agg(
-        or_zero(F.sum(F.when(text.isNull(), count))).alias("null_count"),
-        or_zero(F.sum(F.when(is_token, count))).alias("token_count"),
-        or_zero(F.sum(F.when(is_value, count))).alias("value_count"),
-        F.count_if(is_value).alias("distinct_count"),
-        F.max(F.when(is_value, F.length(text))).alias("max_length"),
+    counts = {
+        "null_count": F.sum(F.when(text.isNull(), count)),
+        "token_count": F.sum(F.when(is_token, count)),
+        "value_count": F.sum(F.when(is_value, count)),
+        "distinct_count": F.count_if(is_value),
+    }
+    profile = (
+        reduce(DataFrame.unionByName, cells)
+        .groupBy("field", "text")
+        .count()
+        .groupBy("field")
+        .agg(
+            *[total.alias(name) for name, total in counts.items()],
+            F.max(F.when(is_value, F.length(text))).alias("max_length"),
+        )
     )
+    named = literal_rows(profile.sparkSession, fields, "field int, entity string, column_name string")
+    return named.join(profile, "field", "left").fillna(0, list(counts)).drop("field")
 
 
 def header_drift(deliveries: DataFrame) -> DataFrame:
@@ -116,10 +134,8 @@ def header_drift(deliveries: DataFrame) -> DataFrame:
     entity = F.col("entity")
     expected = F.coalesce(*[F.when(entity == known.name, F.lit(known.contract.field_names)) for known in ENTITIES])
     identity = ["file_id", "batch_date", "entity", "source_file"]
-    # The generator keeps the filters below from cutting the header out of the text again and again.
-    headers = deliveries.where(entity.isin([known.name for known in ENTITIES])).select(
-        *identity, expected.alias("expected"), F.explode(F.array(header_names(F.col("file_text")))).alias("header")
-    )
+    header = header_names(F.col("file_text")).alias("header")
+    headers = select_once(deliveries.where(entity.isin(*ENTITY_NAMES)), *identity, expected.alias("expected"), header)
     extra = F.array_except("header", "expected")
     return (
         headers.where("header IS NOT NULL")
@@ -141,24 +157,24 @@ def constraint_breaches(
     calendar: Calendar = REPORTING_CALENDAR,
 ) -> DataFrame:
     """What unique, not-null and foreign-key constraints would have refused in silver and in a claim feed."""
-    members = current_versions(patients, "patient_id")
-    stays = encounters.selectExpr("encounter_id", "patient_id AS encounter_patient_id")
-    linked_claims = with_parent_flag(claims, stays, "encounter_id", "has_encounter")
+    members, stays = current_keys(patients, "patient_id"), encounters.select("encounter_id", "patient_id")
+    linked_claims = with_parents(claims, "claim_id", {"patient_id": members, "encounter_id": stays})
+    linked_encounters = with_parents(encounters, "encounter_id", {"patient_id": members})
     claim_rules = {
         "amounts_not_null": F.expr("claim_amount IS NULL OR approved_amount IS NULL"),
         "claim_in_calendar": ~calendar.holds("claim_date"),
-        "claim_has_patient": F.expr("NOT has_patient"),
-        "claim_has_encounter": F.expr("encounter_id IS NOT NULL AND NOT has_encounter"),
-        "claim_matches_encounter": F.expr("patient_id <> encounter_patient_id"),
+        "claim_has_patient": F.isnull("patient_id_parent"),
+        "claim_has_encounter": F.expr("encounter_id IS NOT NULL AND encounter_id_parent IS NULL"),
+        "claim_matches_encounter": F.expr("patient_id <> encounter_id_parent.patient_id"),
     }
     encounter_rules = {
         "encounter_in_calendar": ~calendar.holds("admit_date"),
-        "encounter_has_patient": F.expr("NOT has_patient"),
+        "encounter_has_patient": F.isnull("patient_id_parent"),
     }
     checks = [
         repeated_keys(patients.where("is_current"), "one_current_version", "patient_id"),
         repeated_keys(raw_claims, "claim_once_per_batch", "claim_id", within=["batch_date"]),
-        breaching_rows(with_parent_flag(linked_claims, members, "patient_id", "has_patient"), "claim_id", claim_rules),
-        breaching_rows(with_parent_flag(encounters, members, "patient_id", "has_patient"), "encounter_id", encounter_rules),
+        breaching_rows(linked_claims, "claim_id", claim_rules),
+        breaching_rows(linked_encounters, "encounter_id", encounter_rules),
     ]
     return reduce(DataFrame.unionByName, checks)

@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payerlake.functions.text import label_number, null_if_token
+from payerlake.operators.merge import absent_from
 from payerlake.operators.rules import AMOUNT, DATE
 from payerlake.operators.validation import Field
 from payerlake.plans.audit import Run
 from payerlake.plans.entities import ARRIVAL, ENTITIES, Entity
 from payerlake.plans.warehouse import Warehouse
-from payerlake.runtime import materialize, run_together
+from payerlake.runtime import cached, materialize, run_together
 from payerlake.sources.table import Table, TableSpec
 
 
@@ -28,14 +29,19 @@ def all_rejects(raw: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def quarantine(warehouse: Warehouse, rejects: DataFrame, run: Run) -> int:
-    """Append the rejects that quarantine does not hold yet, and return their number."""
+    """Append the rejects that quarantine does not hold yet, and return the number of all, new or not."""
     table = warehouse["quarantine"]
     stamps = {
         "quarantine_id": label_number(*table.spec.key),
         "run_id": F.lit(run.run_id),
         "quarantined_at": F.lit(run.started_at),
     }
-    return table.append_new(rejects.distinct().withColumns(stamps)).rows
+    with cached(rejects):
+        count, first_day, last_day = rejects.selectExpr("count(*)", "min(batch_date)", "max(batch_date)").first()
+        if count:
+            held = table.read().where(F.col("batch_date").between(first_day, last_day))
+            table.append(absent_from(rejects, held, table.spec.key).distinct().withColumns(stamps))
+    return count
 
 
 def replay_quarantine(warehouse: Warehouse, batch_date: date) -> DataFrame:

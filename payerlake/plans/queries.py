@@ -230,7 +230,7 @@ def history_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def patient_change_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each delivered patient is new, changed or unchanged, and in which attributes."""
-    latest = last_per_key(inputs.accepted_rows(spark, data_dir, PATIENTS).drop("source_file"), [PATIENTS.key], ARRIVAL)
+    latest = last_per_key(inputs.accepted_rows(spark, data_dir, PATIENTS), [PATIENTS.key], ARRIVAL)
     changes = classify_changes(inputs.existing(spark, data_dir, "patients"), latest, PATIENTS.key, PATIENTS.attributes)
     return changes.select("patient_id", "batch_date", "change_type", "changed_fields", attribute_hash(PATIENTS.attributes))
 
@@ -278,30 +278,30 @@ def gold_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_dim_patient(spark: SparkSession, data_dir: str, as_of: date = inputs.AS_OF) -> DataFrame:
     """The member dimension built from the stored history."""
-    warehouse = inputs.warehouse_with(spark, data_dir, "patients")
-    gold.build_dim_patient(warehouse, as_of)
+    warehouse = Warehouse.in_scratch(spark)
+    gold.build_dim_patient(warehouse, inputs.existing(spark, data_dir, "patients"), as_of)
     return warehouse.read("dim_patient")
 
 
+def _built_facts(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
+    warehouse = Warehouse.in_scratch(spark)
+    gold.build_dim_date(warehouse)
+    gold.build_facts(warehouse, entity, inputs.existing(spark, data_dir, entity.name))
+    return warehouse.read(f"fact_{entity.name}").drop("batch_date")
+
+
 def gold_fact_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claim facts built from the stored claims."""
-    warehouse = inputs.warehouse_with(spark, data_dir, "claims")
-    gold.build_dim_date(warehouse)
-    gold.build_fact_claims(warehouse)
-    return warehouse.read("fact_claims").drop("batch_date")
+    return _built_facts(spark, data_dir, CLAIMS)
 
 
 def gold_fact_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The encounter facts built from the stored encounters."""
-    warehouse = inputs.warehouse_with(spark, data_dir, "encounters")
-    gold.build_dim_date(warehouse)
-    gold.build_fact_encounters(warehouse)
-    return warehouse.read("fact_encounters").drop("batch_date")
+    return _built_facts(spark, data_dir, ENCOUNTERS)
 
 
 def gold_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build gold, upsert it into the report database, and count the rows that each table holds there."""
-    database = report_database(spark)
-    warehouse = inputs.warehouse_with(spark, data_dir, *ENTITY_NAMES)
-    gold.build_gold(warehouse, inputs.AS_OF)
+    warehouse, database = Warehouse.in_scratch(spark), report_database(spark)
+    gold.build_gold(warehouse, inputs.existing_silver(spark, data_dir), inputs.AS_OF)
     return export_gold(warehouse, database)

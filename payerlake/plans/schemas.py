@@ -1,5 +1,6 @@
 """The fourteen tables of the warehouse, by layer."""
 
+from payerlake.plans.entities import ARRIVAL
 from payerlake.sources.table import TableSpec
 
 # Where a row came from; null in rows taken over from an earlier system. Facts keep only the batch date.
@@ -39,9 +40,13 @@ LAYERS = {
             claim_status string, provider_id string, updated_at timestamp, {_LINEAGE}""",
             key=("claim_id",),
             bucketed=True,
+            optional=ARRIVAL,
         ),
         "encounters": TableSpec(
-            f"{_ENCOUNTER_FACT}, updated_at timestamp, {_LINEAGE}", key=("encounter_id",), bucketed=True
+            f"{_ENCOUNTER_FACT}, updated_at timestamp, {_LINEAGE}",
+            key=("encounter_id",),
+            bucketed=True,
+            optional=ARRIVAL,
         ),
     },
     "gold": {
@@ -66,8 +71,11 @@ LAYERS = {
             claim_status string, provider_id string, batch_date date""",
             key=("claim_id",),
             bucketed=True,
+            optional=ARRIVAL,
+        ),
+        "fact_encounters": TableSpec(
+            f"{_ENCOUNTER_FACT}, batch_date date", key=("encounter_id",), bucketed=True, optional=ARRIVAL
         ),
-        "fact_encounters": TableSpec(f"{_ENCOUNTER_FACT}, batch_date date", key=("encounter_id",), bucketed=True),
     },
     "audit": {
         "runs": TableSpec(
@@ -85,13 +93,15 @@ LAYERS = {
             """
             log_id bigint, run_id string, source_file string, entity string, status string,
             file_size_bytes bigint, rows_read bigint, rows_inserted bigint, chunks_processed bigint,
-            error_message string, started_at timestamp, finished_at timestamp, batch_date date, file_id bigint"""
+            error_message string, started_at timestamp, finished_at timestamp, batch_date date, file_id bigint""",
+            optional=ARRIVAL,
         ),
         "quarantine": TableSpec(
             f"""
             quarantine_id bigint, run_id string, entity string, raw_record string, rejection_reason string,
             quarantined_at timestamp, {_LINEAGE}""",
-            key=("entity", "batch_date", "file_id", "record_no"),
+            key=("entity", *ARRIVAL),
+            optional=ARRIVAL,
         ),
     },
 }

@@ -16,7 +16,7 @@ from payerlake.plans.audit import Run, StepCounts
 from payerlake.plans.entities import ARRIVAL, ENCOUNTERS, PATIENTS, Entity
 from payerlake.plans.quarantine import quarantine, rejects_of
 from payerlake.plans.warehouse import Warehouse
-from payerlake.runtime import cached, run_together
+from payerlake.runtime import materialize_counted, run_together
 
 log = logging.getLogger(__name__)
 
@@ -28,11 +28,7 @@ def load_silver(warehouse: Warehouse, entity: Entity, raw: DataFrame, run: Run)
     """
 
     def set_aside() -> int:
-        with cached(rejects_of(entity, raw)) as rejects:
-            count = rejects.count()
-            if count:
-                quarantine(warehouse, rejects, run)
-        return count
+        return quarantine(warehouse, rejects_of(entity, raw), run)
 
     def merge() -> int:
         into_silver = _merge_history if entity.name == PATIENTS.name else merge_latest
@@ -68,8 +64,7 @@ def _merge_history(warehouse: Warehouse, entity: Entity, accepted: DataFrame) ->
     """Open and close versions in one write, so that no reader sees a patient without a current one."""
     table = warehouse[entity.name]
     history = table.read()
-    with cached(opened_versions(history, patient_sightings(accepted), entity.key)) as opened:
-        count = opened.count()
-        if count:
-            table.upsert(opened.unionByName(closed_versions(history, opened, entity.key)))
+    opened, count = materialize_counted(opened_versions(history, patient_sightings(accepted), entity.key), "versions")
+    if count:
+        table.upsert(opened.select(*history.columns).unionByName(closed_versions(history, opened, entity.key)))
     return count

@@ -1,6 +1,5 @@
 """The rows of the star schema as functions of silver, for the gold jobs and for reports that skip them."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,19 +9,6 @@ from payerlake.functions import clinical
 from payerlake.functions.dates import REPORTING_CALENDAR, Calendar, completed_years
 from payerlake.operators.history import current_versions
 
-# The attributes of a member, each with the patient columns that it is made from.
-_MEMBER_SOURCES = {
-    "full_name": ["first_name", "last_name"],
-    "age": ["date_of_birth"],
-    "age_band": ["date_of_birth"],
-    "gender": ["gender"],
-    "plan_type": ["plan_type"],
-    "zip_code": ["zip_code"],
-    "chronic_condition_count": ["chronic_conditions"],
-    "is_chronic": ["chronic_conditions"],
-    "is_current": [],
-}
-
 
 def calendar_days(spark: SparkSession, calendar: Calendar = REPORTING_CALENDAR) -> DataFrame:
     """One row per day. Weeks are ISO weeks, and month names are padded to the width of the longest."""
@@ -39,20 +25,21 @@ def calendar_days(spark: SparkSession, calendar: Calendar = REPORTING_CALENDAR)
     )
 
 
-def members(patients: DataFrame, as_of: date, attributes: Sequence[str] = tuple(_MEMBER_SOURCES)) -> DataFrame:
-    """One row per patient with a current version. Only the columns behind ``attributes`` are read and shuffled."""
+def members(patients: DataFrame, as_of: date) -> DataFrame:
+    """One row per patient with a current version."""
     age = completed_years("date_of_birth", as_of)
-    derived = {
-        "full_name": clinical.full_name,
-        "age": lambda: age,
-        "age_band": lambda: clinical.age_band(age),
-        "chronic_condition_count": clinical.condition_count,
-        "is_chronic": clinical.is_chronic,
-        "is_current": lambda: F.lit(True),
-    }
-    sources = list(dict.fromkeys(source for name in attributes for source in _MEMBER_SOURCES[name]))
-    columns = [derived[name]().alias(name) if name in derived else name for name in attributes]
-    return current_versions(patients, "patient_id", sources).select("patient_id", *columns)
+    return current_versions(patients, "patient_id").select(
+        "patient_id",
+        clinical.full_name().alias("full_name"),
+        age.alias("age"),
+        clinical.age_band(age).alias("age_band"),
+        "gender",
+        "plan_type",
+        "zip_code",
+        clinical.condition_count().alias("chronic_condition_count"),
+        clinical.is_chronic().alias("is_chronic"),
+        F.lit(True).alias("is_current"),
+    )
 
 
 def claim_facts(claims: DataFrame) -> DataFrame:

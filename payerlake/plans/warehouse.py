@@ -67,9 +67,8 @@ class Warehouse:
         }
 
         def copy(name: str, rows: DataFrame) -> None:
-            lacking = [column for column in self[name].spec.schema.names if column not in rows.columns]
-            filled = rows.withColumns({column: derived.get(name, {}).get(column, F.lit(None)) for column in lacking})
-            self[name].append(filled, label="takeover")
+            lacking = {column: value for column, value in derived.get(name, {}).items() if column not in rows.columns}
+            self[name].append(rows.withColumns(lacking), label="takeover")
 
         run_together(self.spark, [partial(copy, name, rows) for name, rows in existing.items()])
 

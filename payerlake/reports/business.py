@@ -9,8 +9,6 @@ from payerlake.functions.dates import month_start
 from payerlake.functions.numbers import money_total, percent, ratio, rounded_ratio
 from payerlake.operators.ranking import with_rank
 
-RANKING_ATTRIBUTES = ("full_name", "age_band", "plan_type", "is_chronic")
-
 
 def monthly_cost_trend(fact_claims: DataFrame) -> DataFrame:
     """Volume and cost per month. ``pmpm_approved`` divides by the members who claimed, not by those enrolled."""
@@ -63,8 +61,8 @@ def rank_by_cost(spend: DataFrame) -> DataFrame:
 
 def patient_cost_ranking(fact_claims: DataFrame, dim_patient: DataFrame) -> DataFrame:
     """All members with claims, ranked by spend. Claims of unknown patients count nowhere."""
-    spend = member_spend(fact_claims, dim_patient)
-    return rank_by_cost(spend.select("patient_id", *RANKING_ATTRIBUTES, "total_approved"))
+    shown = ["patient_id", "full_name", "age_band", "plan_type", "is_chronic", "total_approved"]
+    return rank_by_cost(member_spend(fact_claims, dim_patient).select(*shown))
 
 
 def enrollment_mix(dim_patient: DataFrame) -> DataFrame:

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payerlake.functions.dates import REPORTING_CALENDAR
-from payerlake.inputs import AS_OF, accepted_rows, dim_patient, existing, fact_claims, fact_encounters, warehouse_with
+from payerlake.inputs import AS_OF, accepted_rows, dim_patient, existing, existing_silver, fact_claims, fact_encounters
 from payerlake.operators.merge import last_per_key
-from payerlake.plans.entities import ARRIVAL, CLAIMS, ENTITY_NAMES
+from payerlake.plans.entities import ARRIVAL, CLAIMS
 from payerlake.plans.gold import build_gold
 from payerlake.plans.schemas import LAYERS
+from payerlake.plans.warehouse import Warehouse
 from payerlake.reports import business, health, measures, trends
 from payerlake.reports.measures import FILTER, under_filters
 from payerlake.reports.views import VIEWS, publish_views
@@ -28,10 +29,7 @@ def trend_first_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_to_cost_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost trend straight from the raw claim feed, counting each claim by its last valid row."""
-    rows = accepted_rows(spark, data_dir, CLAIMS).select(
-        "claim_id", "patient_id", "claim_date", "claim_amount", "approved_amount", *ARRIVAL
-    )
-    latest = last_per_key(rows, ["claim_id"], ARRIVAL)
+    latest = last_per_key(accepted_rows(spark, data_dir, CLAIMS), ["claim_id"], ARRIVAL)
     return VIEWS["monthly_cost_trend"].of(latest.where(REPORTING_CALENDAR.holds("claim_date")))
 
 
@@ -47,13 +45,12 @@ def readmission_rate_by_facility(spark: SparkSession, data_dir: str) -> DataFram
 
 def patient_cost_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every member's rank by spend and the share of cost reached down to them."""
-    members = dim_patient(spark, data_dir, business.RANKING_ATTRIBUTES)
-    return VIEWS["patient_cost_ranking"].of(fact_claims(spark, data_dir), members)
+    return VIEWS["patient_cost_ranking"].of(fact_claims(spark, data_dir), dim_patient(spark, data_dir))
 
 
 def enrollment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members, and chronic members, by plan, age band and gender."""
-    return VIEWS["enrollment_mix"].of(dim_patient(spark, data_dir, ["plan_type", "age_band", "gender", "is_chronic"]))
+    return VIEWS["enrollment_mix"].of(dim_patient(spark, data_dir))
 
 
 def denial_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +82,7 @@ def measure_readmission_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measure_top_cost_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members behind the first tenth of cost, and their spend: overall and per plan."""
-    spend = business.member_spend(fact_claims(spark, data_dir), dim_patient(spark, data_dir, ["plan_type"]))
+    spend = business.member_spend(fact_claims(spark, data_dir), dim_patient(spark, data_dir))
     return measures.top_cost_amount(under_filters(business.rank_by_cost(spend), {"plan": "plan_type"}), *FILTER)
 
 
@@ -168,8 +165,8 @@ def step_duration_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build gold, publish the eleven views, and measure their written copies."""
-    warehouse = warehouse_with(spark, data_dir, *ENTITY_NAMES)
-    build_gold(warehouse, AS_OF)
+    warehouse = Warehouse.in_scratch(spark)
+    build_gold(warehouse, existing_silver(spark, data_dir), AS_OF)
 
     def read(table: str) -> DataFrame:
         return existing(spark, data_dir, table) if table in LAYERS["audit"] else warehouse.read(table)

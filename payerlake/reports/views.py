@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,24 +54,23 @@ VIEWS = {
 }
 
 
-def register_views(spark: SparkSession, read: TableReader) -> None:
+def register_views(spark: SparkSession, read: TableReader) -> dict[str, DataFrame]:
     """Make every view queryable by its name in this session. Nothing is computed until one is queried."""
-    read = cache(read)
+    tables = {name: read(name) for name in {name for view in VIEWS.values() for name in view.tables}}
 
-    def register(view: View) -> None:
-        view.of(*map(read, view.tables)).createOrReplaceTempView(view.name)
+    def register(view: View) -> DataFrame:
+        rows = view.of(*[tables[name] for name in view.tables])
+        rows.createOrReplaceTempView(view.name)
+        return rows
 
-    run_together(spark, [partial(register, view) for view in VIEWS.values()])
+    return dict(zip(VIEWS, run_together(spark, [partial(register, view) for view in VIEWS.values()]), strict=True))
 
 
 def publish_views(spark: SparkSession, read: TableReader, folder: str) -> dict[str, Table]:
     """Register the views and write a copy of each under ``folder``, in place of the copy that was there."""
-    register_views(spark, read)
-
-    def copy(name: str) -> Table:
-        live = spark.table(name)
-        table = Table(spark, f"{folder}/{name}", TableSpec(live.schema.toNullable().toDDL()))
-        table.replace(live)
-        return table
-
-    return dict(zip(VIEWS, run_together(spark, [partial(copy, name) for name in VIEWS]), strict=True))
+    live = register_views(spark, read)
+    copies = {
+        name: Table(spark, f"{folder}/{name}", TableSpec(rows.schema.toNullable().toDDL())) for name, rows in live.items()
+    }
+    run_together(spark, [partial(copies[name].replace, rows) for name, rows in live.items()])
+    return copies

@@ -10,7 +10,8 @@ from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -49,9 +50,18 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_counted(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
+    """`materialize`, and the number of rows, counted as they are written."""
+    written = Observation()
+    return materialize(rows.observe(written, F.count("*").alias("rows")), purpose), written.get["rows"]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows cached for the duration of a block that acts on them several times."""
+    if rows.is_cached:
+        yield rows
+        return
     rows.persist()
     try:
         yield rows

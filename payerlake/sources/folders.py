@@ -23,6 +23,10 @@ class Folder:
         matches = self._files.globStatus(self._child(pattern)) or []
         return [match.getPath().toString().removeprefix(f"{self.uri}/") for match in matches]
 
+    def size_bytes(self, name: str) -> int:
+        """The size of all files at or under a path."""
+        return self._files.getContentSummary(self._child(name)).getLength()
+
     def modified_millis(self, name: str) -> int:
         return self._files.getFileStatus(self._child(name)).getModificationTime()
 

@@ -13,7 +13,7 @@ A table has one writing application at a time. Nothing here deletes files.
 import re
 import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, lru_cache
 
@@ -28,6 +28,9 @@ from payerlake.sources.folders import Folder
 # Upserts that may pile up before the next one first folds them into a snapshot.
 COMPACT_AFTER = 16
 
+# Up to this many bytes of upserts per bucket, their keys are looked up in memory and no stored row is sorted.
+HASHED_BYTES = 64 * 1024 * 1024
+
 _COMMIT_NAME = re.compile(r"commit=(\d+)\.(snapshot|append|upsert)\.(\d+)\.\w+\.([\w-]+)")
 
 
@@ -35,29 +38,37 @@ _COMMIT_NAME = re.compile(r"commit=(\d+)\.(snapshot|append|upsert)\.(\d+)\.\w+\.
 class TableSpec:
     """``key`` names the non-null columns by which rows are replaced or recognised as already stored.
 
-    A large table with few rows per key should be ``bucketed`` by it.
+    A large table with few rows per key should be ``bucketed`` by it. Written rows may lack the ``optional`` columns.
     """
 
     columns: str
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     bucketed: bool = False
+    optional: Sequence[str] = ()
 
     @cached_property
     def schema(self) -> StructType:
         return StructType.fromDDL(self.columns)
 
+    def typed(self, as_null: Collection[str] = ()) -> list[str]:
+        """SQL that casts every column to its type."""
+        return [
+            f"CAST({'NULL' if field.name in as_null else field.name} AS {field.dataType.simpleString()}) AS {field.name}"
+            for field in self.schema
+        ]
+
 
 @dataclass(frozen=True, order=True)
 class Commit:
-    """``rows`` is the number of rows written, known only to the call that wrote them."""
+    """``rows`` is the number of rows that the call which returned this commit wrote."""
 
     number: int
     name: str
     kind: str
     buckets: int
     label: str
-    rows: int | None = None
+    rows: int = 0
 
     @classmethod
     def named(cls, name: str) -> "Commit":
@@ -134,27 +145,30 @@ class Table:
         upserts = [commit for commit in live[1:] if commit.kind == "upsert"]
         if upserts:
             newer = self._scan(*upserts).groupBy(*self.spec.key).agg(F.max("_commit").alias("_commit"))
+            if sum(self.folder.size_bytes(commit.name) for commit in upserts) < HASHED_BYTES * live[0].buckets:
+                newer = newer.hint("shuffle_hash")
             replaced = [*[f"old.{key} = new.{key}" for key in self.spec.key], "old._commit < new._commit"]
             rows = rows.alias("old").join(newer.alias("new"), F.expr(" AND ".join(replaced)), "left_anti")
         return rows.where("_cleared IS NULL")
 
     def _plan_scan(self, *commits: Commit) -> DataFrame:
         if not commits:
-            nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.spec.schema]
-            return self.spark.sql(f"SELECT {', '.join(nulls)}, 0L AS _commit, true AS _cleared WHERE false")
+            nulls = ", ".join(self.spec.typed(as_null=self.spec.schema.names))
+            return self.spark.sql(f"SELECT {nulls}, 0L AS _commit, true AS _cleared WHERE false")
         columns = f"{self.spec.columns}, _commit bigint, _cleared boolean"
-        root, names = self.folder.uri, [commit.name for commit in commits]
-        if commits[0].buckets:
-            return read_bucketed(self.spark, root + "/{" + ",".join(names) + "}", columns, self.spec.key, commits[0].buckets)
+        root, names, buckets = self.folder.uri, [commit.name for commit in commits], commits[0].buckets
+        if buckets:
+            return read_bucketed(self.spark, root + "/{" + ",".join(names) + "}", columns, self.spec.key, buckets)
         return self.spark.read.schema(columns).option("basePath", root).parquet(*[f"{root}/{name}" for name in names])
 
     def _write(self, kind: str, rows: DataFrame, label: str | None = None, cleared: DataFrame | None = None) -> Commit:
         if label and (done := self.labelled(label)):
             return done
         commit = self._next_commit(kind, label)
+        present = rows.columns
         # Compacted rows keep the number of the commit that brought them.
-        stamp = "_commit" if "_commit" in rows.columns else f"{commit.number}L AS _commit"
-        typed = [f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in self.spec.schema]
+        stamp = "_commit" if "_commit" in present else f"{commit.number}L AS _commit"
+        typed = self.spec.typed(as_null=set(self.spec.optional) - set(present))
         rows, written = rows.selectExpr(*typed, stamp), "count(*)"
         if cleared is not None:
             markers = cleared.selectExpr(*self.spec.key, stamp, "true AS _cleared")

@@ -18,7 +18,7 @@ from payerlake.plans.warehouse import Warehouse
 from payerlake.runtime import run_together
 from payerlake.sources.landing import LandingZone
 from payerlake.sources.table import Table, TableSpec
-from payerlake.streaming.increments import for_each_increment, newer_than_stored, stored_for
+from payerlake.streaming.increments import for_each_increment, newer_than_stored
 
 PATIENT_HISTORY = TableSpec(f"{PATIENT_FIELDS}, {VERSION_COLUMNS}", key=("patient_id",), bucketed=True)
 PATIENT_SIGHTINGS = TableSpec(
@@ -85,7 +85,8 @@ def maintain_patient_history(warehouse: Warehouse, raw: DataFrame) -> DataStream
 
     def apply(accepted: DataFrame, label: str) -> None:
         news = sightings.read_commit(sightings.upsert(newer_than_stored(sightings, patient_sightings(accepted)), label))
-        history.upsert(versions_from(stored_for(sightings, news, [PATIENTS.key]), PATIENTS.key), label)
+        touched = sightings.read().join(news.select(PATIENTS.key), PATIENTS.key, "left_semi")
+        history.upsert(versions_from(touched, PATIENTS.key), label)
 
     return _for_each_accepted(raw, warehouse, PATIENTS, "patient-history", apply)
 

@@ -12,7 +12,7 @@ from payerlake.operators.merge import last_per_key
 from payerlake.plans.entities import ARRIVAL, CLAIMS
 from payerlake.plans.warehouse import Warehouse
 from payerlake.sources.table import Table, TableSpec
-from payerlake.streaming.increments import for_each_increment, newer_than_stored, stored_for
+from payerlake.streaming.increments import for_each_increment, newer_than_stored
 
 DENIAL_REPORT = TableSpec(
     """
@@ -104,18 +104,19 @@ def match_claims_to_encounters(
 
     def apply(increment: DataFrame, label: str) -> None:
         fresh = mentions.read_commit(mentions.append_new(increment.distinct(), label))
-        matches.upsert(_count_matches(stored_for(mentions, fresh, ["encounter_id"]), within_days), label)
+        matches.upsert(_count_matches(mentions.read(), fresh.select("encounter_id").distinct(), within_days), label)
 
     both = claims.unionByName(encounters, allowMissingColumns=True).where("encounter_id IS NOT NULL")
     return for_each_increment(both, warehouse, "claim-encounter-match", apply)
 
 
-def _count_matches(mentions: DataFrame, within_days: int) -> DataFrame:
-    """Count on one row per encounter and batch date, and give each claim row the figures of its date."""
+def _count_matches(mentions: DataFrame, touched: DataFrame, within_days: int) -> DataFrame:
+    """Count on one row per touched encounter and batch date, and give each claim row the figures of its date."""
     nearby = Window.partitionBy("encounter_id").orderBy("day").rangeBetween(-within_days, within_days)
     per_day = (
         mentions.groupBy("encounter_id", "batch_date")
         .agg(F.expr("count_if(NOT is_claim) AS sightings"))
+        .join(touched, "encounter_id", "left_semi")
         .withColumn("day", F.unix_date("batch_date"))
         .select(
             "encounter_id",
