@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from payerlake.functions.clinical import ENCOUNTER_TYPES
+from payerlake.functions.clinical import encounter_kind
 from payerlake.functions.numbers import money_total_or_zero, or_zero, ratio
 from payerlake.operators.graph import page_rank
 from payerlake.operators.sequence import Sequences
@@ -24,6 +24,31 @@ def derived_readmissions(encounters: DataFrame, within_days: int = 30) -> DataFr
     )
 
 
+def risk_adjusted_readmissions(fact_encounters: DataFrame, dim_patient: DataFrame) -> DataFrame:
+    """Each facility's flagged readmissions against those that the network has for the same mix of cases.
+
+    A case is a kind of encounter, an age band and whether the member is chronic; unknown patients are a band of
+    their own. A ratio above 1 means more readmissions than the facility's patients explain.
+    """
+    case = F.struct("kind", "age_band", "is_chronic").alias("case_group")
+    totals = [F.sum(name).alias(name) for name in ("encounters", "readmissions")]
+    mix = (
+        fact_encounters.groupBy("patient_id", "facility_id", encounter_kind().alias("kind"))
+        .agg(F.count("*").alias("encounters"), F.count_if("is_readmission").alias("readmissions"))
+        .join(dim_patient, "patient_id", "left")
+        .groupBy("facility_id", case)
+        .agg(*totals)
+    )
+    # Four kinds, five bands and a flag make fewer than fifty cases.
+    network = mix.groupBy("case_group").agg(ratio(F.sum("readmissions"), F.sum("encounters")).alias("usual_rate"))
+    return (
+        mix.join(F.broadcast(network), "case_group")
+        .groupBy("facility_id")
+        .agg(*totals, F.expr("sum(encounters * usual_rate) AS expected_readmissions"))
+        .withColumn("observed_to_expected", ratio("readmissions", "expected_readmissions"))
+    )
+
+
 def care_episodes(encounters: DataFrame) -> DataFrame:
     """Join each patient's overlapping and back-to-back encounters into episodes.
 
@@ -52,12 +77,12 @@ def care_episodes(encounters: DataFrame) -> DataFrame:
 
 def encounter_seasonality(fact_encounters: DataFrame) -> DataFrame:
     """How each calendar month's admissions compare with an average month, over the years that are complete."""
-    tidy = F.upper(F.trim("encounter_type"))
-    kind = F.when(tidy.isin(*ENCOUNTER_TYPES), tidy).otherwise("OTHER")
     whole_year = Window.partitionBy("kind", "year")
     return (
         fact_encounters.groupBy(
-            kind.alias("kind"), F.year("admit_date").alias("year"), F.month("admit_date").alias("month_of_year")
+            encounter_kind().alias("kind"),
+            F.year("admit_date").alias("year"),
+            F.month("admit_date").alias("month_of_year"),
         )
         .count()
         .withColumns({"months": F.count("*").over(whole_year), "year_count": F.sum("count").over(whole_year)})

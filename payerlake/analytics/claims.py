@@ -58,7 +58,7 @@ def duplicate_claim_suspects(claims: DataFrame, within_days: int = 3) -> DataFra
     billed = claims.where(" AND ".join(f"{name} IS NOT NULL" for name in service))
     days_apart = F.datediff("claim_date", "previous.claim_date")
     return (
-        Sequences.of(billed, service, ["claim_date", "claim_id"])
+        Sequences.of(claims, service, ["claim_date", "claim_id"])
         .with_previous(billed, "claim_id", "claim_date")
         .where(days_apart <= within_days)
         .select(

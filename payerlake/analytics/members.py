@@ -21,24 +21,24 @@ def _condition_group(code: ColumnOrName) -> Column:
 
 def chronic_prevalence_cost(patients: DataFrame, fact_claims: DataFrame) -> DataFrame:
     """Per listed condition: its members, all their spend, and the part of it claimed for that condition."""
-    members = current_versions(patients, "patient_id")
     groups = F.array_remove(F.array_distinct(F.transform(listed_conditions(), _condition_group)), "")
-    by_condition = fact_claims.groupBy("patient_id", _condition_group("diagnosis_code").alias("condition_group")).agg(
-        F.sum("approved_amount").alias("for_condition")
+    chronic = current_versions(patients, "patient_id").where(is_chronic()).select("patient_id", groups.alias("groups"))
+    spend = fact_claims.groupBy("patient_id", _condition_group("diagnosis_code").alias("claimed_for")).agg(
+        F.sum("approved_amount").alias("approved")
     )
-    overall = by_condition.groupBy("patient_id").agg(F.sum("for_condition").alias("overall"))
-    population = current_keys(patients, "patient_id").agg(F.count("*")).scalar()
     conditions = (
-        members.join(overall, "patient_id", "left")
-        .withColumn("condition_group", F.explode(groups))
-        .join(by_condition, ["patient_id", "condition_group"], "left")
+        spend.join(chronic, "patient_id")
+        .unionByName(chronic.withColumn("is_member", F.lit(True)), allowMissingColumns=True)
+        .withColumn("condition_group", F.explode_outer("groups"))
+        .where("condition_group IS NOT NULL")
         .groupBy("condition_group")
         .agg(
-            F.count("*").alias("members"),
-            money_total_or_zero("overall").alias("total_approved"),
-            money_total_or_zero("for_condition").alias("condition_approved"),
+            F.count("is_member").alias("members"),
+            money_total_or_zero("approved").alias("total_approved"),
+            money_total_or_zero(F.expr("if(claimed_for = condition_group, approved, 0)")).alias("condition_approved"),
         )
     )
+    population = current_keys(patients, "patient_id").agg(F.count("*")).scalar()
     prevalence = ratio("members", population).alias("prevalence")
     return conditions.select("condition_group", "members", prevalence, "total_approved", "condition_approved")
 

@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from payerlake.analytics import care, claims, enrollment, members, sketches
-from payerlake.inputs import accepted_rows, existing, fact_claims, fact_encounters, raw_rows
+from payerlake.inputs import accepted_rows, dim_patient, existing, fact_claims, fact_encounters, raw_rows
 from payerlake.plans.entities import CLAIMS
 
 
@@ -14,6 +14,11 @@ def readmission_30_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return care.derived_readmissions(existing(spark, data_dir, "encounters"))
 
 
+def risk_adjusted_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facilities' readmissions against those expected for the patients they treat."""
+    return care.risk_adjusted_readmissions(fact_encounters(spark, data_dir), dim_patient(spark, data_dir))
+
+
 def care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unbroken stretches of care per patient, in which transfers count once."""
     return care.care_episodes(existing(spark, data_dir, "encounters"))

@@ -13,7 +13,7 @@ from payerlake.catalog import QUERIES
 from payerlake.functions.dates import REPORTING_CALENDAR, Calendar
 from payerlake.plans.daily_load import LoadFailed, LoadSettings, run_daily_load
 from payerlake.plans.entities import ENTITY_NAMES
-from payerlake.plans.export import DATABASE_URL_SETTING, export_gold
+from payerlake.plans.export import DATABASE_URL_SETTING, export_gold, export_views
 from payerlake.plans.quarantine import replay_quarantine
 from payerlake.plans.schemas import LAYERS
 from payerlake.plans.warehouse import Warehouse
@@ -89,7 +89,8 @@ def _publish(options: argparse.Namespace) -> None:
 def _export(options: argparse.Namespace) -> None:
     """Upsert the gold tables into the report database."""
     warehouse = _warehouse(options)
-    export_gold(warehouse, Database(warehouse.spark, warehouse.spark.conf.get(DATABASE_URL_SETTING))).show()
+    database = Database(warehouse.spark, warehouse.spark.conf.get(DATABASE_URL_SETTING))
+    (export_views if options.views else export_gold)(warehouse, database).show(truncate=False)
 
 
 def _replay_quarantine(options: argparse.Namespace) -> None:
@@ -98,10 +99,11 @@ def _replay_quarantine(options: argparse.Namespace) -> None:
 
 
 def _compact(options: argparse.Namespace) -> None:
-    """Fold the commits of tables into one snapshot each."""
+    """Rewrite tables as one snapshot each, and list the folders that they no longer need."""
     warehouse = _warehouse(options)
     for name in options.tables:
         warehouse[name].compact()
+        print(*warehouse[name].superseded_folders(), sep="\n")
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -160,7 +162,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add(_sql, in_warehouse, with_result).add_argument("statement")
     add(_publish, in_warehouse)
-    add(_export, in_warehouse)
+    add(_export, in_warehouse).add_argument("--views", action="store_true", help="export the business views instead")
     add(_replay_quarantine, in_warehouse, on_date)
     upserted = [name for layer, tables in LAYERS.items() if layer != "bronze" for name in tables]
     add(_compact, in_warehouse).add_argument("tables", nargs="+", choices=upserted, metavar="TABLE")

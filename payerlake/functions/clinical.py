@@ -41,6 +41,12 @@ def condition_count(conditions: ColumnOrName = "chronic_conditions") -> Column:
     return F.when(is_chronic(conditions), F.size(listed_conditions(conditions))).otherwise(0)
 
 
+def encounter_kind(encounter_type: ColumnOrName = "encounter_type") -> Column:
+    """One of the `ENCOUNTER_TYPES`, however it is padded or cased, or else ``OTHER``."""
+    tidy = F.upper(F.trim(encounter_type))
+    return F.when(tidy.isin(*ENCOUNTER_TYPES), tidy).otherwise("OTHER")
+
+
 def length_of_stay(admitted: ColumnOrName = "admit_date", discharged: ColumnOrName = "discharge_date") -> Column:
     """Days in care: 0 for a visit within one day, null while the stay is open."""
     return F.datediff(discharged, admitted)

@@ -1,6 +1,7 @@
 """Null tokens, JSON payloads and content hashes of raw text."""
 
 from collections.abc import Iterable, Sequence
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,9 +32,15 @@ NULL_TOKENS = (
 )
 
 
+@cache
+def _literals(*texts: str) -> list[Column]:
+    """Every literal costs several calls to the JVM, and the same tokens are needed for every column."""
+    return [F.lit(text) for text in texts]
+
+
 def null_if_token(text: ColumnOrName, tokens: Sequence[str] = NULL_TOKENS) -> Column:
     value = as_column(text)
-    return F.when(~value.isin(*tokens), value)
+    return F.when(~value.isin(_literals(*tokens)), value)
 
 
 def null_if_empty(text: ColumnOrName) -> Column:
@@ -50,6 +57,21 @@ def json_object(*fields: ColumnOrName) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
+def json_texts(document: ColumnOrName) -> Column:
+    """The members of a JSON object as a map, with null for values that are not text; null for any other document."""
+
+    def length_in_list(closing: str) -> Column:
+        return F.json_array_length(F.concat(F.lit("["), document, F.lit(closing)))
+
+    def text_only(_: Column, value: Column) -> Column:
+        return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+    # Spark's parser stops after the first value. Inside a list, text that trails it shows in the list's length.
+    is_one_value = (length_in_list("]") == 1) & (length_in_list(",0]") == 2)
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.when(is_one_value, F.transform_values(F.from_json(document, "map<string,variant>", strict), text_only))
+
+
 def content_hash(*fields: ColumnOrName) -> Column:
     """SHA-256 of the fields' JSON, which tells null from empty text and keeps neighbouring values apart."""
     return F.sha2(json_object(*fields), 256)

@@ -15,8 +15,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MIN_FEATURE_BITS = 12
-MAX_FEATURE_BITS = 20
+# Features are hashed to about this many slots per category, which keeps collisions rare and gradients small.
+SLOTS_PER_CATEGORY = 16
+MIN_FEATURE_BITS = 14
+MAX_FEATURE_BITS = 22
 
 # The risk given when there was nothing to learn from.
 UNINFORMED_RISK = 0.5
@@ -34,16 +36,20 @@ class RiskClassifier:
 
     def train(self, examples: DataFrame, model_path: str) -> bool:
         """Fit on all examples and save the model at a new path. Without examples nothing is saved."""
-        count = examples.count()
+        count, *distinct = examples.select(F.count("*"), *map(F.approx_count_distinct, self.categories)).first()
         if not count:
             return False
-        bits = min(max(count.bit_length() - 1, MIN_FEATURE_BITS), MAX_FEATURE_BITS)
-        stages = [
-            FeatureHasher(inputCols=[*self.numbers, *self.categories], outputCol="features", numFeatures=2**bits),
-            LogisticRegression(family="binomial", regParam=self.penalty / count, standardization=False, tol=1e-5),
-        ]
-        stages[-1].setMaxIter(self.max_iterations)
-        Pipeline(stages=stages).fit(examples.withColumn("label", F.col(self.label).cast("double"))).save(model_path)
+        bits = min(max((sum(distinct) * SLOTS_PER_CATEGORY).bit_length() - 1, MIN_FEATURE_BITS), MAX_FEATURE_BITS)
+        hasher = FeatureHasher(inputCols=[*self.numbers, *self.categories], outputCol="features", numFeatures=2**bits)
+        regression = LogisticRegression(
+            family="binomial",
+            regParam=self.penalty / count,
+            standardization=False,
+            tol=1e-5,
+            maxIter=self.max_iterations,
+        )
+        labelled = examples.withColumn("label", F.col(self.label).cast("double"))
+        Pipeline(stages=[hasher, regression]).fit(labelled).save(model_path)
         return True
 
     def score(self, rows: DataFrame, model_path: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payerlake.inputs import dim_patient, existing, fact_claims, fact_encounters
-from payerlake.models import forecast, pricing, risk, segments
+from payerlake.models import forecast, pricing, reserves, risk, segments
 from payerlake.runtime import materialize, scratch_folder
 
 HELD_OUT_YEAR = 2025
@@ -67,3 +67,8 @@ def pricing_relativities(spark: SparkSession, data_dir: str) -> DataFrame:
 def condition_cost_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out year's monthly cost per diagnosis group, forecast and actual."""
     return forecast.condition_cost_forecast(existing(spark, data_dir, "claims"), HELD_OUT_YEAR)
+
+
+def unreported_claim_reserve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each month of service will still cost, as estimated on the eve of the held-out year."""
+    return reserves.unreported_claim_reserve(existing(spark, data_dir, "claims"), date(HELD_OUT_YEAR - 1, 12, 31))

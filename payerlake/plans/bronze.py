@@ -17,7 +17,7 @@ from payerlake.functions.numbers import or_zero
 from payerlake.functions.text import NULL_TOKENS, content_hash, label_number, null_if_token
 from payerlake.operators.merge import first_per_key
 from payerlake.plans.audit import Run
-from payerlake.plans.entities import ARRIVAL, ENTITY_NAMES, Entity
+from payerlake.plans.entities import ARRIVAL, ENTITIES, ENTITY_NAMES, Entity
 from payerlake.plans.warehouse import Warehouse
 from payerlake.runtime import cached
 from payerlake.sources.csv_files import read_csv_files
@@ -113,6 +113,10 @@ def expand(bronze_rows: DataFrame, entity: Entity) -> DataFrame:
     return bronze_rows.where(f"raw_table = '{entity.name}_raw'").selectExpr(*ARRIVAL, "source_file", *fields)
 
 
+def expand_all(bronze_rows: DataFrame) -> dict[str, DataFrame]:
+    return {entity.name: expand(bronze_rows, entity) for entity in ENTITIES}
+
+
 def _records_and_receipts(files: DataFrame, null_tokens: Sequence[str]) -> DataFrame:
     receipt = "map('file_id', string(file_id), 'error', error, 'read', if(error IS NULL, string(rows_read), NULL))"
     return read_csv_files(files, null_tokens).withColumns(

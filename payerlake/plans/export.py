@@ -1,36 +1,52 @@
 """Deliver the gold star schema to the SQL database that report tools connect to."""
 
-import uuid
+from collections.abc import Callable, Iterable
 from functools import partial, reduce
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
 from payerlake.plans.schemas import LAYERS
 from payerlake.plans.warehouse import Warehouse
-from payerlake.runtime import run_together
+from payerlake.reports.views import VIEWS
+from payerlake.runtime import run_together, scratch_folder
 from payerlake.sources.database import Database
 
 DATABASE_URL_SETTING = "spark.payerlake.database.url"
 
 
 def report_database(spark: SparkSession) -> Database:
-    """The database named by the session. A one-process session may name none, and gets one in its own memory."""
+    """The database named by the session. A one-process session may name none, and gets one in scratch space."""
     url = spark.conf.get(DATABASE_URL_SETTING, None)
     if url:
         return Database(spark, url)
     if spark.conf.get("spark.master").split("[")[0] != "local":
         raise RuntimeError(f"set {DATABASE_URL_SETTING} to a JDBC URL that all executors can reach")
-    # Without this, Derby leaves a log file in the working directory.
-    spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    return Database(spark, f"jdbc:derby:memory:reports_{uuid.uuid4().hex};create=true")
+    return Database.embedded(spark, urlsplit(scratch_folder(spark, "database")).path)
 
 
 def export_gold(warehouse: Warehouse, database: Database) -> DataFrame:
-    """Upsert the four gold tables. Returns the ``rows_upserted`` into each and the ``row_count`` it then has."""
+    """Upsert the four gold tables. Returns the ``rows_written`` to each and the ``row_count`` it then has."""
+    return _export(
+        database, LAYERS["gold"], lambda name: database.upsert(warehouse.read(name), name, warehouse[name].spec.key)
+    )
 
+
+def export_views(warehouse: Warehouse, database: Database) -> DataFrame:
+    """Refill one table per business view, so that report tools need not work on the facts. Returns as above."""
+
+    def refill(name: str) -> int:
+        view = VIEWS[name]
+        return database.replace(view.define(*map(warehouse.read, view.tables)), name)
+
+    return _export(database, [name for name, view in VIEWS.items() if view.layer == "gold"], refill)
+
+
+def _export(database: Database, tables: Iterable[str], write: Callable[[str], int]) -> DataFrame:
     def export(name: str) -> DataFrame:
-        upserted = database.upsert(warehouse.read(name), name, warehouse[name].spec.key)
-        counted = database.query(f'SELECT COUNT(*) AS "total" FROM {name}')
-        return counted.selectExpr(f"'{name}' AS table_name", f"{upserted}L AS rows_upserted", "bigint(total) AS row_count")
+        written = write(name)
+        return database.query(f'SELECT COUNT(*) AS "total" FROM {name}').selectExpr(
+            f"'{name}' AS table_name", f"{written}L AS rows_written", "bigint(total) AS row_count"
+        )
 
-    return reduce(DataFrame.unionByName, run_together(warehouse.spark, [partial(export, name) for name in LAYERS["gold"]]))
+    return reduce(DataFrame.unionByName, run_together(database.spark, [partial(export, name) for name in tables]))

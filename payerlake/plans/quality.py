@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payerlake.functions.columns import select_once
@@ -47,6 +47,51 @@ def gate_outcomes(raw: Mapping[str, DataFrame], rejects: DataFrame, threshold: f
     return batches.selectExpr("batch_date", "inline(entities)", first_failed)
 
 
+def sender_scorecard(raw: Mapping[str, DataFrame], threshold: float = MAX_REJECTION_RATE) -> DataFrame:
+    """Per entity and source file: its rejects, the batches in which it alone would fail the gate, and why.
+
+    ``commonest_failure`` is the most frequent set of failing fields; of equally frequent ones, the first by name.
+    """
+    checked = [
+        entity.contract.validate(raw[entity.name])
+        .outcomes()
+        .select(F.lit(entity.name).alias("entity"), "source_file", "batch_date", "failed_fields")
+        for entity in ENTITIES
+    ]
+    sender = ["entity", "source_file"]
+    tallies = reduce(DataFrame.unionByName, checked).groupBy(*sender, "batch_date", "failed_fields").count()
+    batch, failure = Window.partitionBy(*sender, "batch_date"), Window.partitionBy(*sender, "failed_fields")
+    rows_in, rejected = F.sum("count"), F.sum(F.expr("if(failed_fields IS NULL, 0, count)"))
+    return (
+        tallies.withColumn("batch_rate", ratio(rejected.over(batch), rows_in.over(batch)))
+        .withColumn("occurrences", rejected.over(failure))
+        .groupBy(*sender)
+        .agg(
+            F.count_distinct("batch_date").alias("batches"),
+            F.count_distinct(F.when(F.col("batch_rate") > threshold, F.col("batch_date"))).alias("failing_batches"),
+            rows_in.alias("rows_in"),
+            rejected.alias("rows_rejected"),
+            ratio(rejected, rows_in).alias("rejection_rate"),
+            F.expr("min_by(failed_fields, struct(-occurrences, failed_fields)) AS commonest_failure"),
+        )
+    )
+
+
+def calendar_coverage(silver: Mapping[str, DataFrame], calendar: Calendar = REPORTING_CALENDAR) -> DataFrame:
+    """Silver claims and encounters per year, and whether gold shows that year or silently leaves it out."""
+    dated = [
+        silver[entity.name].select(F.lit(entity.name).alias("entity"), F.col(entity.fact_date).alias("day"))
+        for entity in ENTITIES
+        if entity.fact_date
+    ]
+    return (
+        reduce(DataFrame.unionByName, dated)
+        .groupBy("entity", F.year("day").alias("year"), calendar.holds("day").alias("in_calendar"))
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("row_share", ratio("row_count", F.sum("row_count").over(Window.partitionBy("entity"))))
+    )
+
+
 def reconcile(raw: Mapping[str, DataFrame], calendar: Calendar = REPORTING_CALENDAR) -> DataFrame:
     """Account for every raw row of each entity and batch date.
 

@@ -7,7 +7,8 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payerlake.functions.text import label_number, null_if_token
+from payerlake.functions.columns import select_once
+from payerlake.functions.text import json_texts, label_number, null_if_token
 from payerlake.operators.merge import absent_from
 from payerlake.operators.rules import AMOUNT, DATE
 from payerlake.operators.validation import Field
@@ -52,7 +53,7 @@ def replay_quarantine(warehouse: Warehouse, batch_date: date) -> DataFrame:
     """
     table = warehouse["quarantine"]
     held = table.read()
-    opened = held.select(F.struct("*").alias("held"), "entity", _json_object("raw_record").alias("record"))
+    opened = held.select(F.struct("*").alias("held"), "entity", json_texts("raw_record").alias("record"))
     tried = [_try_again(opened, entity, batch_date) for entity in ENTITIES]
     foreign = opened.where(~F.col("entity").isin([entity.contract.name for entity in ENTITIES]))
     parts = [*tried, foreign.selectExpr("held", "entity", "'unreadable' AS outcome")]
@@ -75,20 +76,9 @@ def released_table(warehouse: Warehouse, entity: Entity) -> Table:
     return warehouse.job_table("silver", f"released_{entity.name}", spec)
 
 
-def _json_object(text: str) -> Column:
-    """The text as a variant if it is exactly one JSON object.
-
-    Spark's parser stops after the first value, so an end mark is added that trailing text would displace.
-    """
-    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
-    record = F.try_variant_get(marked, "$[0]", "variant")
-    is_whole = F.try_variant_get(marked, "$[1]", "string") == "end"
-    return F.when(F.col(text).rlike(r"\A\s*\{") & is_whole, record)
-
-
 def _repaired(field: Field) -> Column:
-    value = F.try_variant_get("record", f"$.{field.name}", "variant")
-    text = F.trim(F.when(F.schema_of_variant(value) == "STRING", value.cast("string")))
+    """Undo the commonest slips: stray spaces, US dates, and currency marks and separators in amounts."""
+    text = F.trim(F.col("record")[field.name])
     if field.type is DATE:
         return F.regexp_replace(text, r"\A(\d\d)/(\d\d)/(\d{4})\z", "$3-$1-$2")
     if field.type is AMOUNT:
@@ -97,7 +87,8 @@ def _repaired(field: Field) -> Column:
 
 
 def _try_again(opened: DataFrame, entity: Entity, batch_date: date) -> DataFrame:
-    repaired = opened.where(F.col("entity") == entity.contract.name).select(
+    repaired = select_once(
+        opened.where(F.col("entity") == entity.contract.name),
         "held",
         "entity",
         F.isnotnull("record").alias("readable"),

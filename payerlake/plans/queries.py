@@ -212,6 +212,17 @@ def quality_gate(spark: SparkSession, data_dir: str, threshold: float = quality.
     return quality.gate_outcomes(raw, all_rejects(raw), threshold)
 
 
+def sender_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all landed files, and show which senders deliver bad rows, how often and in which fields."""
+    warehouse, _ = _loaded_bronze(spark, data_dir)
+    return quality.sender_scorecard(bronze.expand_all(warehouse.bronze.read()))
+
+
+def calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The claims and encounters of each year, including the years that gold leaves out."""
+    return quality.calendar_coverage(inputs.existing_silver(spark, data_dir))
+
+
 def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every row that the feeds delivered."""
     return quality.reconcile(inputs.all_raw_rows(spark, data_dir))

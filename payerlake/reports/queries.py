@@ -113,6 +113,11 @@ def top_condition_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.top_condition_share(fact_claims(spark, data_dir))
 
 
+def cost_trend_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each diagnosis group's yearly change in cost, split into patients, frequency and price."""
+    return trends.cost_trend_drivers(fact_claims(spark, data_dir))
+
+
 def facility_readmission_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facilities' quarterly readmission rates against the network's."""
     return trends.facility_readmission_trend(fact_encounters(spark, data_dir))

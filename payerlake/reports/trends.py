@@ -87,6 +87,37 @@ def top_condition_share(fact_claims: DataFrame) -> DataFrame:
     )
 
 
+def cost_trend_drivers(fact_claims: DataFrame) -> DataFrame:
+    """Why a diagnosis group cost more or less than in the year before, for groups with claims in both.
+
+    The change is split into three effects that add up to it: more patients at last year's cost per patient, more
+    claims per patient at last year's price, and the price per claim.
+    """
+    figures = F.struct("patients", "claim_count", "total_approved")
+    year_before = Window.partitionBy("diagnosis_group").orderBy("year").rangeBetween(-1, -1)
+    at_old_habits = F.col("patients") * ratio("prior.total_approved", "prior.patients")
+    at_old_price = F.col("claim_count") * ratio("prior.total_approved", "prior.claim_count")
+    return (
+        fact_claims.groupBy(diagnosis_group().alias("diagnosis_group"), F.year("claim_date").alias("year"))
+        .agg(
+            F.count_distinct("patient_id").alias("patients"),
+            F.count("*").alias("claim_count"),
+            money_total_or_zero("approved_amount").alias("total_approved"),
+        )
+        .withColumn("prior", F.first(figures).over(year_before))
+        .where("prior IS NOT NULL")
+        .withColumns(
+            {
+                "cost_change": F.expr("total_approved - prior.total_approved").cast(MONEY_TOTAL),
+                "patient_effect": at_old_habits - F.col("prior.total_approved"),
+                "frequency_effect": at_old_price - at_old_habits,
+                "price_effect": F.col("total_approved") - at_old_price,
+            }
+        )
+        .drop("prior")
+    )
+
+
 def facility_readmission_trend(fact_encounters: DataFrame) -> DataFrame:
     """Each facility's quarterly readmission rate, and for how many quarters running it has beaten the network's."""
     rates = readmission_rates(fact_encounters, "facility_id", quarter_start("admit_date").alias("quarter_start"))

@@ -8,6 +8,7 @@ commas, line breaks and doubled quotes up to its closing quote; any other quote
 A leading byte order mark and empty lines are skipped.
 """
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -108,7 +109,7 @@ def _with_verdict(files: DataFrame) -> DataFrame:
 def _read_whole(files: DataFrame, workload: int) -> DataFrame:
     """Small files: only their paths are shuffled, and each is checked and cut up within one row."""
     cores = files.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(cores, workload // MIN_TASK_BYTES), workload // TASK_BYTES)
+    tasks = max(1, min(workload // MIN_TASK_BYTES, cores * math.ceil(workload / (cores * TASK_BYTES))))
     kept, text = files.columns, F.col("content").cast("string")
     cut = fetch_files(files.repartition(tasks, "path")).select(
         *kept, F.is_valid_utf8(text).alias("is_text"), _records(_without_mark(text)).alias("all")

@@ -132,10 +132,15 @@ class Table:
         return self._write("snapshot", rows, label)
 
     def compact(self) -> Commit:
-        """Rewrite the table as one snapshot. Folders with lower numbers are then no longer read."""
+        """Rewrite the table as one snapshot."""
         rows = self._resolved() if self.spec.bucketed else self._resolved().hint("rebalance", *self.spec.partition_by)
         return self._write("snapshot", rows)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders from before the newest snapshot. They may be deleted once no running query reads them."""
+        commits = self.commits()
+        return [f"{self.folder.uri}/{commit.name}" for commit in commits[: -len(_since_snapshot(commits))]]
+
     def _resolved(self, as_of: int | None = None, changed_after: int = 0) -> DataFrame:
         commits = [commit for commit in self.commits() if as_of is None or commit.number <= as_of]
         live = [commit for commit in _since_snapshot(commits) if commit.number > changed_after]

@@ -36,7 +36,7 @@ def ingest_landed_files(warehouse: Warehouse, zone: LandingZone) -> DataStreamWr
         run = Run()
         bronze.load_files(warehouse, expected, run, label=label)
         inserted = warehouse.bronze.read_commit(warehouse.bronze.labelled(label))
-        quarantine(warehouse, all_rejects({entity.name: bronze.expand(inserted, entity) for entity in ENTITIES}), run)
+        quarantine(warehouse, all_rejects(bronze.expand_all(inserted)), run)
 
     return for_each_increment(zone.arrivals().where(F.col("entity").isin(*ENTITY_NAMES)), warehouse, "landing", apply)
 
