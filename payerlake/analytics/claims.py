@@ -27,7 +27,8 @@ def denial_outlier_providers(fact_claims: DataFrame, min_claims: int = 30, max_z
     return (
         providers.withColumn("p", overall)
         .where("provider_id IS NOT NULL")
-        .withColumns({"denial_rate": ratio("denied_claims", "total_claims"), "z_score": z_score, "is_outlier": is_outlier})
+        .withColumn("denial_rate", ratio("denied_claims", "total_claims"))
+        .withColumns({"z_score": z_score, "is_outlier": is_outlier})
         .drop("p")
     )
 
@@ -109,7 +110,9 @@ def lag_triangle(accepted: DataFrame, stored_claims: DataFrame, calendar: Calend
     )
 
 
-def cost_restatement(accepted: DataFrame, stored_claims: DataFrame, calendar: Calendar = REPORTING_CALENDAR) -> DataFrame:
+def cost_restatement(
+    accepted: DataFrame, stored_claims: DataFrame, calendar: Calendar = REPORTING_CALENDAR
+) -> DataFrame:
     """Bridge each month's approved cost from before to after the upsert of the accepted rows."""
 
     def state(claims: DataFrame, when: str) -> DataFrame:

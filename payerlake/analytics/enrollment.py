@@ -32,7 +32,9 @@ def _spend_with_plan(fact_claims: DataFrame, tick: Column, stretches: DataFrame)
     return joined.withColumn("has_version", F.isnotnull("member_id"))
 
 
-def cost_by_plan_as_of(fact_claims: DataFrame, patients: DataFrame, calendar: Calendar = REPORTING_CALENDAR) -> DataFrame:
+def cost_by_plan_as_of(
+    fact_claims: DataFrame, patients: DataFrame, calendar: Calendar = REPORTING_CALENDAR
+) -> DataFrame:
     """Monthly cost by the plan that each patient had on the day of the claim."""
     stretches = _plan_stretches(patients, calendar.day_number, calendar.days)
     month = month_start(F.date_add(F.lit(calendar.first_day), "tick"))

@@ -20,7 +20,8 @@ PERCENTILE_ACCURACY = 4_000
 def claimant_counts(fact_claims: DataFrame) -> DataFrame:
     """Distinct patients per diagnosis group by month, year and overall, all merged from the monthly sketches."""
     # Ids are hashed first because the sketch would pass over an empty text.
-    monthly = fact_claims.groupBy(diagnosis_group().alias("diagnosis_group"), month_start("claim_date").alias("month")).agg(
+    group, month = diagnosis_group().alias("diagnosis_group"), month_start("claim_date").alias("month")
+    monthly = fact_claims.groupBy(group, month).agg(
         F.count("*").alias("claims"), F.hll_sketch_agg(F.xxhash64("patient_id"), HLL_LOG_REGISTERS).alias("patients")
     )
     periods = F.array(F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all"))

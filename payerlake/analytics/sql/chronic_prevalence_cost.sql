@@ -1,7 +1,8 @@
 -- uses: gold_fact_claims, current_patients
 WITH listed AS (
     SELECT DISTINCT patient_id,
-           translate(trim(piece, ' ')[:3], 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS condition_group
+           translate(trim(piece, ' ')[:3], 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')
+               AS condition_group
     FROM (SELECT patient_id, unnest(split(chronic_conditions, '|')) AS piece FROM current_patients)
     WHERE condition_group <> ''
 ), claims AS (

@@ -8,6 +8,7 @@ WITH first_rows AS (
            sum(claim_amount)::DECIMAL(22, 2) AS total_claimed
     FROM first_rows WHERE year(claim_date) BETWEEN 2022 AND 2027 GROUP BY ALL
 )
-SELECT *, (sum(total_claimed) OVER (PARTITION BY service_month ORDER BY lag_months))::DECIMAL(22, 2) AS cumulative_claimed,
+SELECT *,
+       (sum(total_claimed) OVER (PARTITION BY service_month ORDER BY lag_months))::DECIMAL(22, 2) AS cumulative_claimed,
        cumulative_claimed / nullif(sum(total_claimed) OVER (PARTITION BY service_month), 0) AS completion
 FROM cells

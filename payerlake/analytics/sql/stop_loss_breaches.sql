@@ -5,7 +5,8 @@ WITH running AS (
            sum(approved_amount) OVER (PARTITION BY patient_id, year) AS total
     FROM gold_fact_claims
 )
-SELECT patient_id, year, min(claim_date) AS breach_date, arg_min(so_far, claim_date)::DECIMAL(22, 2) AS approved_at_breach,
+SELECT patient_id, year, min(claim_date) AS breach_date,
+       arg_min(so_far, claim_date)::DECIMAL(22, 2) AS approved_at_breach,
        total::DECIMAL(22, 2) AS total_approved, greatest(total - 20000, 0)::DECIMAL(22, 2) AS excess_amount
 FROM running
 WHERE so_far > 20000

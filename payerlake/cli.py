@@ -44,7 +44,8 @@ def _set_up(options: argparse.Namespace) -> None:
     warehouse = _warehouse(options)
     warehouse.create_tables()
     if options.take_over:
-        warehouse.take_over({name: inputs.existing(warehouse.spark, options.take_over, name) for name in inputs.EXISTING})
+        existing = {name: inputs.existing(warehouse.spark, options.take_over, name) for name in inputs.EXISTING}
+        warehouse.take_over(existing)
 
 
 def _load(options: argparse.Namespace) -> None:
@@ -134,7 +135,8 @@ def _parser() -> argparse.ArgumentParser:
 
     in_warehouse, on_date, with_result = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     in_warehouse.add_argument("--warehouse", required=True, help="the warehouse's folder")
-    on_date.add_argument("--batch-date", type=date.fromisoformat, default=datetime.now(UTC).date(), help="default: today")
+    today = datetime.now(UTC).date()
+    on_date.add_argument("--batch-date", type=date.fromisoformat, default=today, help="default: today")
     with_result.add_argument("--output", help="write the whole result to this new Parquet folder")
     with_result.add_argument("--rows", type=int, default=20, help="otherwise show this many rows")
 
@@ -144,7 +146,7 @@ def _parser() -> argparse.ArgumentParser:
         own.set_defaults(command=command)
         return own
 
-    add(_set_up, in_warehouse).add_argument("--take-over", metavar="DATA", help="copy in a data folder's existing tables")
+    add(_set_up, in_warehouse).add_argument("--take-over", metavar="DATA", help="copy in a data folder's tables")
 
     load = add(_load, in_warehouse, on_date)
     source = load.add_mutually_exclusive_group(required=True)
@@ -154,7 +156,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--max-rejection-rate", type=float, default=LoadSettings.max_rejection_rate)
     years = REPORTING_CALENDAR.first_year, REPORTING_CALENDAR.last_year
     load.add_argument("--years", type=int, nargs=2, default=years, metavar=("FIRST", "LAST"), help="the calendar")
-    load.add_argument("--replace-corrected", action="store_true", help="let a resent file replace the day's earlier one")
+    load.add_argument("--replace-corrected", action="store_true", help="let a resent file replace the earlier one")
 
     watch = add(_watch, in_warehouse)
     watch.add_argument("--landing-zone", required=True)

@@ -22,7 +22,8 @@ def relativities(members: DataFrame, spend: Column, factors: Mapping[str, Column
         "rating-cells",
     )
     mean_spend = cells.agg(ratio(F.sum("spend"), F.sum("members"))).scalar()
-    fitted = cells.withColumns({"base": F.col("members") * mean_spend, **{f"of_{name}": F.lit(1.0) for name in factors}})
+    neutral = {f"of_{name}": F.lit(1.0) for name in factors}
+    fitted = cells.withColumns({"base": F.col("members") * mean_spend, **neutral})
     expected = F.expr(" * ".join(["base", *[f"of_{name}" for name in factors]]))
     updates = {}
     for name in factors:

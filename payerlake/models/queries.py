@@ -39,7 +39,8 @@ def readmission_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def high_cost_member_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's risk of being high-cost in the held-out year, as seen at the end of the year before."""
     years = (HELD_OUT_YEAR - 2, HELD_OUT_YEAR - 1)
-    examples = risk.high_cost_examples(existing(spark, data_dir, "claims"), existing(spark, data_dir, "patients"), years)
+    claims, patients = existing(spark, data_dir, "claims"), existing(spark, data_dir, "patients")
+    examples = risk.high_cost_examples(claims, patients, years)
     examples = materialize(examples, "high-cost-examples")
     training, current = (examples.where(F.col("year") == year) for year in years)
     scored = risk.HIGH_COST_MEMBER.train_and_score(training, current, scratch_folder(spark, "high-cost-model"))

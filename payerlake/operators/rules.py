@@ -17,7 +17,7 @@ _MIDNIGHT = r"[T ]00:00:00"
 _UNSIGNED_NUMBER = r"(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 _BELOW_ZERO = r"-[0.]*+[1-9]"
 # All of a number's text but its significant digits: sign, leading and trailing zeros, exponent and point.
-_INSIGNIFICANT = r"\A[-+0.]++|(?<![0.])[0.]*+(?:[eE].*)?\z|\."
+_INSIGNIFICANT = r"\A[-+0.]++|(?<![0.])[0.]++(?![1-9])|[eE].*|\."
 
 
 def _whole(pattern: str) -> str:
@@ -85,7 +85,8 @@ def matches(pattern: str) -> Rule:
 
 
 def not_before(field: str, other: str) -> Rule:
-    return Rule("range", lambda cell, start: cell.value < start.value, f"Value error, {field} precedes {other}", (other,))
+    message = f"Value error, {field} precedes {other}"
+    return Rule("range", lambda cell, start: cell.value < start.value, message, (other,))
 
 
 def days_after(other: str, least: int, most: int) -> Rule:

@@ -44,7 +44,8 @@ def find_hot_keys(rows: DataFrame, key: str, min_rows: int = MIN_HOT_ROWS) -> Da
     They come from a frequent-items sketch, which takes one pass and no shuffle of rows. Its errors can only make
     tasks less even; they cannot change a result.
     """
-    commonest, total = rows.selectExpr(f"approx_top_k({key}, {SALTS}, {16 * SALTS})", "count(*)").first()
+    keyed = rows.where(F.isnotnull(key))
+    commonest, total = keyed.selectExpr(f"approx_top_k({key}, {SALTS}, {16 * SALTS})", "count(*)").first()
     share = max(min_rows, total / SALTS)
     hot = [{key: value, "_salts": math.ceil(count / share)} for value, count in commonest if count > share]
     return literal_rows(rows.sparkSession, hot, f"{key} {rows.schema[key].dataType.simpleString()}, _salts int")

@@ -98,7 +98,8 @@ def replace_corrected(
         )
         .join(corrected, "file_id", "left")
         .withColumn("rows_kept", F.expr("if(deliveries > 1, coalesce(corrected, 0), stored)"))
-        .selectExpr(*_DELIVERY, "file_id", "deliveries", "rows_kept", "rows_added", "stored - rows_kept AS rows_removed")
+        .withColumn("rows_removed", F.col("stored") - F.col("rows_kept"))
+        .select(*_DELIVERY, "file_id", "deliveries", "rows_kept", "rows_added", "rows_removed")
     )
 
 
@@ -164,7 +165,7 @@ def _log_entries(files: DataFrame, run: Run, chunk_rows: int) -> DataFrame:
     error_message = """
         CASE WHEN file_size_bytes IS NULL THEN 'the file has not landed'
              WHEN file_size_bytes = 0 THEN 'the file is empty'
-             WHEN read IS NULL THEN coalesce(error, 'the file changed while it was being loaded')
+             ELSE error
         END"""
     status = "CASE WHEN file_size_bytes IS NULL THEN 'MISSING' WHEN read IS NULL THEN 'FAILED' ELSE 'SUCCESS' END"
     return files.withColumns(

@@ -99,7 +99,8 @@ def landing_file_probe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of every readable landed file, under the name that its own header gives it."""
-    records = read_csv_files(probe_files(inputs.landing_zone(spark, data_dir).expected_files().select("file_id", "path")))
+    expected = inputs.landing_zone(spark, data_dir).expected_files()
+    records = read_csv_files(probe_files(expected.select("file_id", "path")))
     return records.select("file_id", "record_no", F.explode("payload").alias("column_name", "cell"))
 
 
@@ -118,7 +119,8 @@ def landing_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all landed files into bronze, and report on each from the file log."""
     warehouse, _ = _loaded_bronze(spark, data_dir)
     counts = ["file_size_bytes", "rows_read", "rows_inserted", "chunks_processed"]
-    return warehouse.read("file_ingestion_log").select("file_id", "batch_date", "entity", "source_file", "status", *counts)
+    file_log = warehouse.read("file_ingestion_log")
+    return file_log.select("file_id", "batch_date", "entity", "source_file", "status", *counts)
 
 
 def bronze_batch_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,7 +245,8 @@ def patient_change_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each delivered patient is new, changed or unchanged, and in which attributes."""
     latest = last_per_key(inputs.accepted_rows(spark, data_dir, PATIENTS), [PATIENTS.key], ARRIVAL)
     changes = classify_changes(inputs.existing(spark, data_dir, "patients"), latest, PATIENTS.key, PATIENTS.attributes)
-    return changes.select("patient_id", "batch_date", "change_type", "changed_fields", attribute_hash(PATIENTS.attributes))
+    shown = ["patient_id", "batch_date", "change_type", "changed_fields"]
+    return changes.select(*shown, attribute_hash(PATIENTS.attributes))
 
 
 def _merged_silver(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
@@ -280,7 +283,8 @@ def gold_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     gold.build_dim_date(warehouse)
 
     def with_count(days: DataFrame, entity: Entity) -> DataFrame:
-        counts = inputs.existing(spark, data_dir, entity.name).groupBy(F.col(entity.fact_date).alias("date_key")).count()
+        date_key = F.col(entity.fact_date).alias("date_key")
+        counts = inputs.existing(spark, data_dir, entity.name).groupBy(date_key).count()
         counted = days.join(counts, "date_key", "left")
         return counted.withColumn(f"{entity.contract.name}_count", or_zero("count")).drop("count")
 

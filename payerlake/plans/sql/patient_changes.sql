@@ -13,6 +13,7 @@ WITH compared AS (
     QUALIFY batch_date = max(batch_date) OVER (PARTITION BY patient_id)
 )
 SELECT patient_id, batch_date,
-       CASE WHEN surrogate_key IS NULL THEN 'new' WHEN differing = '' THEN 'unchanged' ELSE 'changed' END AS change_type,
+       CASE WHEN surrogate_key IS NULL THEN 'new' WHEN differing = '' THEN 'unchanged'
+            ELSE 'changed' END AS change_type,
        if(change_type = 'changed', differing, NULL) AS changed_fields
 FROM compared

@@ -41,7 +41,9 @@ def _year_before(column: str) -> Column:
     return F.max(column).over(Window.orderBy("year").rangeBetween(-1, -1))
 
 
-def top_member_cost_share(fact_claims: DataFrame, dim_patient: DataFrame, top_pcts: Sequence[int] = (5, 10)) -> DataFrame:
+def top_member_cost_share(
+    fact_claims: DataFrame, dim_patient: DataFrame, top_pcts: Sequence[int] = (5, 10)
+) -> DataFrame:
     """The share of all spend that comes from the costliest members."""
     return _top_members(member_spend(fact_claims, dim_patient), top_pcts, within=())
 

@@ -70,7 +70,8 @@ def publish_views(spark: SparkSession, read: TableReader, folder: str) -> dict[s
     """Register the views and write a copy of each under ``folder``, in place of the copy that was there."""
     live = register_views(spark, read)
     copies = {
-        name: Table(spark, f"{folder}/{name}", TableSpec(rows.schema.toNullable().toDDL())) for name, rows in live.items()
+        name: Table(spark, f"{folder}/{name}", TableSpec(rows.schema.toNullable().toDDL()))
+        for name, rows in live.items()
     }
     run_together(spark, [partial(copies[name].replace, rows) for name, rows in live.items()])
     return copies

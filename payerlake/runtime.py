@@ -24,11 +24,6 @@ def _local_scratch() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="payerlake-", ignore_cleanup_errors=True)
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether all tasks run on this machine."""
-    return spark.conf.get("spark.master").startswith("local")
-
-
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path that every executor can reach, under ``spark.checkpoint.dir``.
 
@@ -36,7 +31,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not is_local(spark):
+        if not spark.conf.get("spark.master").startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = _local_scratch().name
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"

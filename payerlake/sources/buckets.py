@@ -7,18 +7,31 @@ as long as it takes to write it or to plan its scan. Dropping such a table touch
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from payerlake.runtime import is_local
+from payerlake.sources.folders import Folder
 
 BUCKETS_SETTING = "spark.payerlake.buckets"
+BUCKET_BYTES = 512 * 1024 * 1024
 
+# The most buckets that Spark allows by default.
+MAX_BUCKETS = 100_000
 
-def bucket_count(spark: SparkSession) -> int:
-    """The buckets of a new table: as set, or else one per local core or per shuffle partition of the cluster."""
-    usual = spark.sparkContext.defaultParallelism if is_local(spark) else spark.conf.get("spark.sql.shuffle.partitions")
-    return int(spark.conf.get(BUCKETS_SETTING, None) or usual)
+# So many of the files behind a DataFrame are measured to estimate the size of all.
+MEASURED_FILES = 16
+
+
+def bucket_count(rows: DataFrame) -> int:
+    """The buckets for a table of these rows: as set, or else one per core, doubled until they hold the input."""
+    spark = rows.sparkSession
+    if chosen := spark.conf.get(BUCKETS_SETTING, None):
+        return int(chosen)
+    buckets, needed = spark.sparkContext.defaultParallelism, _input_bytes(rows) / BUCKET_BYTES
+    while buckets < needed:
+        buckets *= 2
+    return min(buckets, MAX_BUCKETS)
 
 
 def save_bucketed(spark: SparkSession, writer: DataFrameWriter, path: str, keys: Sequence[str], buckets: int) -> None:
@@ -34,6 +47,13 @@ def read_bucketed(spark: SparkSession, path: str, columns: str, keys: Sequence[s
         return spark.table(name)
 
 
+def _input_bytes(rows: DataFrame) -> float:
+    files = rows.inputFiles()
+    measured = [unquote(uri).rsplit("/", 1) for uri in files[:: len(files) // MEASURED_FILES + 1]]
+    sizes = [Folder(rows.sparkSession, folder).size_bytes(name) for folder, name in measured]
+    return len(files) * sum(sizes) / max(len(sizes), 1)
+
+
 @contextmanager
 def _catalog_entry(spark: SparkSession) -> Iterator[str]:
     name = f"payerlake_{uuid.uuid4().hex}"

@@ -6,11 +6,13 @@ one. So files are read as plain text and cut up with regular expressions in the
 Commas separate cells, and LF, CRLF or CR ends a record. A cell that starts with a double quote may hold
 commas, line breaks and doubled quotes up to its closing quote; any other quote is an ordinary character.
 A leading byte order mark and empty lines are skipped.
+
+Tasks work on *pieces*: byte ranges that hold whole records. A small file is one piece and is read once. Only
+the ranges are ever shuffled, never their text.
 """
 
 import math
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,17 +20,21 @@ from pyspark.sql import functions as F
 from payerlake.functions.numbers import or_zero
 from payerlake.functions.text import NULL_TOKENS, null_if_token
 from payerlake.runtime import materialize
-from payerlake.sources.files import fetch_files
+from payerlake.sources.files import fetch_lines
+
+MEGABYTE = 1024 * 1024
+PIECE_BYTES = 4 * MEGABYTE
 
-# A file up to this size is read by one task. A larger one is split, and handled in pieces of so many lines.
-WHOLE_FILE_BYTES = 16 * 1024 * 1024
-PIECE_LINES = 2_000
+# A quote that is still open after this many bytes counts as never closed.
+MAX_QUOTED_BYTES = 256 * MEGABYTE
 
-# How much of the small files one task takes on, where opening a file counts as so many bytes.
-MIN_TASK_BYTES = 1024 * 1024
-TASK_BYTES = 64 * 1024 * 1024
+# How much one task reads, where opening a file counts as so many bytes.
+MIN_TASK_BYTES = MEGABYTE
+MAX_TASK_BYTES = 64 * MEGABYTE
 OPENING_BYTES = 16 * 1024
 
+_UNREADABLE = "the file cannot be opened, or changed while it was being loaded"
+
 _QUOTED = r'(?:[^"]++|"")*+'
 _PLAIN = r"[^,\r\n]*+"
 _CELL = f'(?:"{_QUOTED}"?+)?+{_PLAIN}'
@@ -37,12 +43,9 @@ _ENDS_IN_QUOTES = rf'\A(?:{_CELL}[,\r\n])*+"{_QUOTED}\z'
 
 
 def read_csv_files(
-    files: DataFrame,
-    null_tokens: Sequence[str] = NULL_TOKENS,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-    piece_lines: int = PIECE_LINES,
+    files: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS, piece_bytes: int = PIECE_BYTES
 ) -> DataFrame:
-    """Read the files listed by ``path`` and ``file_size_bytes``, keeping the list's other columns.
+    """Read the files listed by a unique ``path`` and ``file_size_bytes``, keeping the list's other columns.
 
     A record has a ``record_no``, from 1, and a ``payload``: a map from the header's names, sorted, to its cells.
     Null tokens and the cells that a short record lacks are null; of repeated names the first counts.
@@ -50,38 +53,40 @@ def read_csv_files(
     Every file with any bytes also gives a row with ``record_no`` 0, which tells its ``rows_read`` or why it is
     unusable, its ``error``. An unusable file gives no other row.
     """
-    present = files.where("file_size_bytes > 0")
-    is_large = F.col("file_size_bytes") > whole_file_bytes
-    # One total for all small files, and one for each folder that holds large ones.
-    by_place = present.groupBy(F.when(is_large, F.regexp_replace("path", "/[^/]*$", "")))
-    workload = dict(by_place.agg(F.sum(F.col("file_size_bytes") + OPENING_BYTES)).collect())
-    parts = [_read_whole(present.where(~is_large), workload.pop(None, 0))]
-    if workload:
-        folders = [_literal_path(folder) for folder in workload]
-        parts.append(_read_split(present.where(is_large), folders, whole_file_bytes, piece_lines))
+    size = F.col("file_size_bytes")
+    is_small, is_large = size.between(1, piece_bytes), size > piece_bytes
+    workloads = [or_zero(F.sum(F.when(kind, size + OPENING_BYTES))) for kind in (is_small, is_large)]
+    small_bytes, large_bytes = files.select(*workloads).first()
+    pieces = _whole_files(files.where(is_small), small_bytes)
+    if large_bytes:
+        split = _split_files(files.where(is_large), large_bytes, piece_bytes)
+        pieces = pieces.unionByName(split, allowMissingColumns=True)
     cells = F.transform("positions", lambda position: F.get("cells", position))
     payload = F.map_from_arrays("names", F.transform(cells, lambda cell: null_if_token(cell, null_tokens)))
-    return reduce(DataFrame.unionByName, parts).select(
-        *files.columns, "error", "rows_read", "record_no", F.when(F.expr("record_no > 0"), payload).alias("payload")
+    return (
+        pieces.selectExpr("*", "posexplode(if(error IS NULL, records, array(NULL))) AS (place, cells)")
+        .withColumn("record_no", F.col("records_before") + F.col("place"))
+        .withColumn("payload", F.when(F.col("record_no") > 0, payload))
+        .select(*files.columns, "error", "rows_read", "record_no", "payload")
     )
 
 
 def header_names(text: Column) -> Column:
     """The distinct names in a CSV text's first record, in order; null unless that record is complete."""
-    first = F.regexp_substr(_without_mark(text), F.lit(_RECORD))
-    return F.when(~first.rlike(_ENDS_IN_QUOTES), F.array_distinct(_cells(first)))
-
-
-def _literal_path(path: str) -> str:
-    return "".join(f"\\{character}" if character in "\\*?[]{}" else character for character in path)
+    first = _first_record(_without_mark(text))
+    return F.when(~_ends_in_quotes(first), F.array_distinct(_cells(first)))
 
 
 def _without_mark(text: Column) -> Column:
     return F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
 
 
-def _records(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
+def _first_record(text: Column) -> Column:
+    return F.regexp_substr(text, F.lit(_RECORD))
+
+
+def _ends_in_quotes(text: Column) -> Column:
+    return text.rlike(_ENDS_IN_QUOTES)
 
 
 def _cells(record: Column) -> Column:
@@ -89,134 +94,113 @@ def _cells(record: Column) -> Column:
         inside, after = (F.regexp_extract(cell, f'(?s)"({_QUOTED})"(.*)', group) for group in (1, 2))
         return F.when(cell.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(cell)
 
-    with_quotes = F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_CELL}),"), 1), unquoted)
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
+    as_written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_CELL}),"), 1)
+    return F.when(record.contains('"'), F.transform(as_written, unquoted)).otherwise(F.split(record, ","))
 
 
-def _with_verdict(files: DataFrame) -> DataFrame:
-    """From a file's ``is_text``, ``unclosed``, ``header`` and ``widest`` record, its error and column layout."""
-    error = """
-        CASE WHEN is_text IS NULL THEN 'the file cannot be opened'
-             WHEN NOT is_text THEN 'the file is not UTF-8 text'
-             WHEN unclosed THEN 'a quote is never closed; the file may be cut off'
-             WHEN header IS NULL THEN 'the file has no header'
-             WHEN widest > size(header) THEN concat('a record has ', widest, ' cells but the header ', size(header))
-        END AS error"""
-    named = files.selectExpr("*", error, "sort_array(array_distinct(header)) AS names")
-    return named.selectExpr("*", "transform(names, name -> int(array_position(header, name)) - 1) AS positions")
+def _with_text(ranges: DataFrame, workload: int) -> DataFrame:
+    """Deal the ranges out to whole waves of tasks, which read them."""
+    cores = ranges.sparkSession.sparkContext.defaultParallelism
+    waves = math.ceil(workload / (cores * MAX_TASK_BYTES))
+    tasks = max(1, min(cores * waves, workload // MIN_TASK_BYTES))
+    content = F.col("content").cast("string")
+    text = F.when(F.col("start") == 0, _without_mark(content)).otherwise(content)
+    return fetch_lines(ranges.repartition(tasks)).withColumn("text", text)
 
 
-def _read_whole(files: DataFrame, workload: int) -> DataFrame:
-    """Small files: only their paths are shuffled, and each is checked and cut up within one row."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(workload // MIN_TASK_BYTES, cores * math.ceil(workload / (cores * TASK_BYTES))))
-    kept, text = files.columns, F.col("content").cast("string")
-    cut = fetch_files(files.repartition(tasks, "path")).select(
-        *kept, F.is_valid_utf8(text).alias("is_text"), _records(_without_mark(text)).alias("all")
+def _with_records(pieces: DataFrame, workload: int) -> DataFrame:
+    """Add each piece's ``records``, as lists of cells, and the ``fault`` of its text if it has one."""
+    text = F.col("text")
+    fault = (
+        F.when(text.isNull(), _UNREADABLE)
+        .when(~F.is_valid_utf8(text), "the file is not UTF-8 text")
+        .when(_ends_in_quotes(F.try_element_at("lines", F.lit(-1))), "a quote is never closed; the file may be cut off")
     )
-    unclosed = F.try_element_at("all", F.lit(-1)).rlike(_ENDS_IN_QUOTES)
-    shaped = cut.select(*kept, "is_text", unclosed.alias("unclosed"), F.transform("all", _cells).alias("records"))
-    judged = _with_verdict(
-        shaped.selectExpr(
-            "*",
-            "get(records, 0) AS header",
-            "array_max(transform(records, record -> size(record))) AS widest",
-            "bigint(size(records) - 1) AS rows_read",
-        )
-    )
-    rows = "posexplode(if(error IS NULL, records, array(header))) AS (record_no, cells)"
-    exploded = judged.selectExpr(*kept, "error", "rows_read", "names", "positions", rows)
-    return exploded.withColumn("record_no", F.expr("bigint(record_no)"))
-
-
-def _read_split(files: DataFrame, folders: list[str], limit: int, piece_lines: int) -> DataFrame:
-    """Large files: pieces are cut up by many tasks, and one summary row per file decides for all of them."""
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    lines = (
-        files.sparkSession.read.text(folders, lineSep="\n")
-        .where(f"_metadata.file_size > {limit}")
-        .select(path.alias("path"), "_metadata.file_block_start", F.monotonically_increasing_id().alias("line"), "value")
-        .join(files, "path", "left_semi")
+    return (
+        _with_text(pieces, workload)
+        .withColumn("lines", F.regexp_extract_all(text, F.lit(_RECORD), 0))
+        .select(*pieces.columns, fault.alias("fault"), F.transform("lines", _cells).alias("records"))
     )
-    pieces = materialize(
-        lines.groupBy("path", F.expr(f"struct(file_block_start, line div {piece_lines} AS part)").alias("piece")).agg(
-            F.expr(r"concat(array_join(sort_array(collect_list(struct(line, value))).value, '\n'), '\n') AS text")
-        ),
-        "csv-pieces",
+
+
+def _measured(pieces: DataFrame) -> DataFrame:
+    return pieces.selectExpr(
+        "*",
+        "get(records, 0) AS header",
+        "array_max(transform(records, record -> size(record))) AS widest",
+        "bigint(size(records)) AS record_count",
     )
-    placed = materialize(_place_pieces(pieces), "csv-places")
-    records = _numbered_records(pieces.join(placed.where("is_text AND NOT unclosed"), ["path", "piece"]))
-    summary = records.groupBy("path").agg(
-        F.expr("max(if(record_no = 0, cells, NULL)) AS header"),
-        F.max(F.size("cells")).alias("widest"),
-        F.max("record_no").alias("rows_read"),
+
+
+def _with_verdict(pieces: DataFrame) -> DataFrame:
+    """From the measures of a whole file, its ``error`` and the ``positions`` of its sorted column ``names``."""
+    error = """
+        CASE WHEN fault IS NOT NULL THEN fault
+             WHEN header IS NULL THEN 'the file has no header'
+             WHEN widest > size(header) THEN concat('a record has ', widest, ' cells but the header ', size(header))
+        END AS error"""
+    return (
+        pieces.selectExpr("*", error, "record_count - 1 AS rows_read", "sort_array(array_distinct(header)) AS names")
+        .selectExpr("*", "transform(names, name -> int(array_position(header, name)) - 1) AS positions")
+        .drop("fault", "header", "widest", "record_count")
     )
-    verdicts = _with_verdict(placed.select("path", "is_text", "unclosed").distinct().join(summary, "path", "left"))
-    verdicts = materialize(files.join(verdicts.select("path", "error", "rows_read", "names", "positions"), "path"), "csv")
-    usable = records.where("record_no > 0").join(verdicts.where("error IS NULL"), "path")
-    return usable.unionByName(verdicts.selectExpr("*", "0L AS record_no"), allowMissingColumns=True)
 
 
-def _place_pieces(pieces: DataFrame) -> DataFrame:
-    """Find whether each piece starts and ends inside a quoted cell, and how many records begin before it.
+def _whole_files(files: DataFrame, workload: int) -> DataFrame:
+    pieces = files.selectExpr("*", "0L AS start", "file_size_bytes AS end", "0L AS records_before")
+    return _with_verdict(_measured(_with_records(pieces, workload)))
 
-    Each piece is read both ways, as if it started outside and inside quotes. If it ends alike either way it
-    settles the state; otherwise it keeps or flips it. So the state at a piece is the parity of the pieces that
-    open a quote since the last one that settled it. The windows see a few flags per piece and no text.
+
+def _split_files(files: DataFrame, workload: int, piece_bytes: int) -> DataFrame:
+    """Large files are read three times: to place their pieces, to judge the whole, and for the records.
+
+    The windows see a few numbers per piece.
     """
-    text, continued = F.col("text"), F.concat(F.lit('"'), "text")
-    in_file = Window.partitionBy("path").orderBy("piece")
-    before = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    in_file = Window.partitionBy("path").orderBy("start")
     whole = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    measured = _measured(_with_records(_place_pieces(files, workload, piece_bytes), workload)).drop("records")
+    totals = {
+        "records_before": or_zero(F.sum("record_count").over(in_file.rowsBetween(Window.unboundedPreceding, -1))),
+        "record_count": F.sum("record_count").over(whole),
+        "fault": F.first("fault", ignorenulls=True).over(whole),
+        "header": F.first("header", ignorenulls=True).over(whole),
+        "widest": F.max("widest").over(whole),
+    }
+    judged = materialize(_with_verdict(measured.withColumns(totals)), "csv-pieces")
+    # A file that goes bad after it was judged stops the job, because some of its records may be on their way.
+    records = F.when(F.expr("error IS NULL AND fault IS NOT NULL"), F.raise_error(F.concat_ws(": ", "path", "fault")))
+    pieces = _with_records(judged.where("error IS NULL OR start = 0"), workload)
+    return pieces.withColumn("records", records.otherwise(F.col("records")))
+
+
+def _place_pieces(files: DataFrame, workload: int, piece_bytes: int) -> DataFrame:
+    """Cut files at line breaks, then move each cut that fell inside a quoted cell to the end of its record.
+
+    Each range is read both ways, as if it started outside and inside quotes. If it ends alike either way it
+    settles the state; otherwise it keeps or flips it. So the state at a cut is the parity of the ranges that
+    open a quote since the last one that settled it.
+    """
+    ranges = files.selectExpr("*", f"explode(sequence(0L, file_size_bytes - 1, {piece_bytes})) AS start")
+    continued = F.concat(F.lit('"'), "text")
+    in_file = Window.partitionBy("path").orderBy("end")
+    before = in_file.rowsBetween(Window.unboundedPreceding, -1)
     settled = or_zero(F.max(F.expr("if(opens = stays_open, openings, NULL)")).over(before))
+    starts_inside = (F.col("openings") - settled) % 2 == 1
+    next_start = F.coalesce(F.lead("start").over(in_file), "file_size_bytes")
     return (
-        pieces.select(
-            "path",
-            "piece",
-            F.is_valid_utf8(text).alias("is_text"),
-            text.rlike(_ENDS_IN_QUOTES).alias("opens"),
-            continued.rlike(_ENDS_IN_QUOTES).alias("stays_open"),
-            F.size(_records(text)).alias("begun_outside"),
-            (F.size(_records(continued)) - 1).alias("begun_inside"),
-        )
-        .withColumn("openings", or_zero(F.sum(F.expr("int(opens)")).over(before)))
-        .withColumn("starts_inside", (F.col("openings") - settled) % 2 == 1)
-        .withColumn("ends_inside", F.expr("if(starts_inside, stays_open, opens)"))
+        _with_text(ranges.withColumn("end", F.col("start") + piece_bytes), workload)
+        .withColumn("rest", _first_record(continued))
         .select(
-            "path",
-            "piece",
-            "starts_inside",
-            "ends_inside",
-            or_zero(F.sum(F.expr("if(starts_inside, begun_inside, begun_outside)")).over(before)).alias("begun_before"),
-            F.min("is_text").over(whole).alias("is_text"),
-            F.last("ends_inside").over(whole).alias("unclosed"),
+            *files.columns,
+            "end",
+            "offset",
+            _ends_in_quotes(F.col("text")).alias("opens"),
+            _ends_in_quotes(continued).alias("stays_open"),
+            F.when(~_ends_in_quotes(F.col("rest")), F.octet_length("rest") - 1).alias("rest_bytes"),
         )
+        .withColumn("openings", or_zero(F.sum(F.expr("int(opens)")).over(before)))
+        .withColumn("start", F.col("offset") + F.when(starts_inside, F.col("rest_bytes")).otherwise(0))
+        .where("start IS NOT NULL")
+        .select(*files.columns, "start", F.least(next_start, F.col("end") + MAX_QUOTED_BYTES).alias("end"))
+        .where("start < end")
     )
-
-
-def _numbered_records(pieces: DataFrame) -> DataFrame:
-    """Cut placed pieces into records. Only the few records that span pieces are shuffled to be joined up."""
-
-    def parts_of(some: DataFrame) -> DataFrame:
-        return (
-            some.withColumn("parts", _records(F.expr("""if(starts_inside, concat('"', text), text)""")))
-            .selectExpr("*", "size(parts) - 1 AS last_place")
-            .selectExpr("*", "posexplode_outer(parts) AS (place, part)")
-            .selectExpr(
-                "path",
-                "piece",
-                "begun_before + place - int(starts_inside) AS record_no",
-                "if(starts_inside AND place = 0, substr(part, 2), part) AS record",
-                "starts_inside AND place = 0 OR ends_inside AND place = last_place AS is_fragment",
-            )
-            .where("record_no IS NOT NULL")
-        )
-
-    joined_up = (
-        parts_of(pieces.where("starts_inside OR ends_inside"))
-        .where("is_fragment")
-        .groupBy("path", "record_no")
-        .agg(F.expr("array_join(sort_array(collect_list(struct(piece, record))).record, '') AS record"))
-    )
-    records = parts_of(pieces).where("NOT is_fragment").select("path", "record_no", "record").unionByName(joined_up)
-    return records.select("path", "record_no", _cells(F.col("record")).alias("cells"))

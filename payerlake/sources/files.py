@@ -1,9 +1,10 @@
-"""Measure, read and write whole files from a list of paths, on the executors.
+"""Measure, read and write files from a list of paths, on the executors.
 
 Working from a list needs no folder listing, and tells a missing file from an empty one, which Spark's file
 sources cannot. The task functions are self-contained, so executors need Arrow but not this package.
 """
 
+import re
 from functools import cache
 
 import pyarrow as pa
@@ -14,6 +15,9 @@ from pyspark.sql import functions as F
 # File contents go to the JVM in batches of about this size.
 BATCH_BYTES = 8 * 1024 * 1024
 
+# A line break is searched for in steps of this size.
+SEARCH_BYTES = 16 * 1024
+
 
 def probe_files(files: DataFrame) -> DataFrame:
     """Add the ``file_size_bytes`` of each ``path``; null if there is no such file."""
@@ -28,27 +32,48 @@ def probe_files(files: DataFrame) -> DataFrame:
     return _with_uri(files, F.col("path")).mapInArrow(measure, f"{files.schema.toDDL()}, file_size_bytes bigint")
 
 
-def fetch_files(files: DataFrame) -> DataFrame:
-    """Add the ``content`` of each ``path``; null if the file cannot be opened."""
+def fetch_lines(ranges: DataFrame) -> DataFrame:
+    """Add the ``content`` of the lines of ``path`` that begin in the bytes ``[start, end)``, and its ``offset``.
+
+    The content is null if the file cannot be opened or no longer has its ``file_size_bytes``.
+    """
     locator = _locator()
 
+    def line_start(file, position):
+        while 0 < position < file.size():
+            if found := re.search(rb"[\r\n]", file.read_at(SEARCH_BYTES, position - 1)):
+                return position + found.start()
+            position += SEARCH_BYTES
+        return min(position, file.size())
+
+    def read(locate, uri, size, start, end):
+        system, path = locate(uri)
+        try:
+            with system.open_input_file(path) as file:
+                if file.size() != size:
+                    return start, None
+                offset = line_start(file, start)
+                return offset, file.read_at(line_start(file, end) - offset, offset)
+        except (FileNotFoundError, PermissionError):
+            return start, None
+
     def fetch(batches):
         locate = locator()
         for batch in batches:
-            contents, size = [], 0
-            for done, (system, path) in enumerate(map(locate, batch["_uri"].to_pylist()), start=1):
-                try:
-                    with system.open_input_stream(path, compression=None) as stream:
-                        contents.append(stream.read())
-                except (FileNotFoundError, PermissionError):
-                    contents.append(None)
-                size += len(contents[-1] or b"")
+            offsets, contents, size = [], [], 0
+            wanted = batch.select(["_uri", "file_size_bytes", "start", "end"]).to_pylist()
+            for done, row in enumerate(wanted, start=1):
+                offset, content = read(locate, *row.values())
+                offsets.append(offset)
+                contents.append(content)
+                size += len(content or b"")
                 if size >= BATCH_BYTES or done == len(batch):
                     rows = batch[done - len(contents) : done].drop_columns("_uri")
+                    rows = rows.append_column("offset", pa.array(offsets, pa.int64()))
                     yield rows.append_column("content", pa.array(contents, pa.binary()))
-                    contents, size = [], 0
+                    offsets, contents, size = [], [], 0
 
-    return _with_uri(files, F.col("path")).mapInArrow(fetch, f"{files.schema.toDDL()}, content binary")
+    return _with_uri(ranges, F.col("path")).mapInArrow(fetch, f"{ranges.schema.toDDL()}, offset bigint, content binary")
 
 
 def write_files(rows: DataFrame, path: Column, text: str) -> DataFrame:

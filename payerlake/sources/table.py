@@ -54,8 +54,8 @@ class TableSpec:
     def typed(self, as_null: Collection[str] = ()) -> list[str]:
         """SQL that casts every column to its type."""
         return [
-            f"CAST({'NULL' if field.name in as_null else field.name} AS {field.dataType.simpleString()}) AS {field.name}"
-            for field in self.schema
+            f"CAST({'NULL' if name in as_null else name} AS {self.schema[name].dataType.simpleString()}) AS {name}"
+            for name in self.schema.names
         ]
 
 
@@ -169,7 +169,7 @@ class Table:
     def _write(self, kind: str, rows: DataFrame, label: str | None = None, cleared: DataFrame | None = None) -> Commit:
         if label and (done := self.labelled(label)):
             return done
-        commit = self._next_commit(kind, label)
+        commit = self._next_commit(kind, rows, label)
         present = rows.columns
         # Compacted rows keep the number of the commit that brought them.
         stamp = "_commit" if "_commit" in present else f"{commit.number}L AS _commit"
@@ -189,7 +189,7 @@ class Table:
             writer.parquet(path, partitionBy=list(self.spec.partition_by) or None)
         return replace(commit, rows=seen.get["written"])
 
-    def _next_commit(self, kind: str, label: str | None) -> Commit:
+    def _next_commit(self, kind: str, rows: DataFrame, label: str | None) -> Commit:
         """A name that no earlier attempt has used. Only a snapshot may change the number of buckets."""
         with self._numbering:
             commits = self.commits()
@@ -197,7 +197,7 @@ class Table:
         if commits and kind != "snapshot":
             buckets = commits[-1].buckets
         else:
-            buckets = bucket_count(self.spark) if self.spec.bucketed else 0
+            buckets = bucket_count(rows) if self.spec.bucketed else 0
         return Commit.named(f"commit={number:08d}.{kind}.{buckets}.{uuid.uuid4().hex[:8]}.{label or '-'}")
 
 

@@ -32,6 +32,8 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
+            # Fewer buckets than shuffle partitions, so that nothing relies on their being equal.
+            "spark.payerlake.buckets": "2",
             # Far from UTC, and by no whole number of hours, so that any result that depends on the zone fails.
             "spark.sql.session.timeZone": "Pacific/Marquesas",
         },
@@ -69,8 +71,8 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 @pytest.fixture
 def settings(spark):
-    """Give the session settings that it otherwise lacks, for the length of one test."""
-    changed = set()
+    """Change the session's settings for the length of one test."""
+    before, changed = spark.conf.getAll, set()
 
     def change(values: dict[str, str]) -> None:
         changed.update(values)
@@ -79,4 +81,7 @@ def settings(spark):
 
     yield change
     for name in changed:
-        spark.conf.unset(name)
+        if name in before:
+            spark.conf.set(name, before[name])
+        else:
+            spark.conf.unset(name)

@@ -183,7 +183,9 @@ class _Maker(random.Random):
         day = date(2025, 12, self.choice([1, 2, 3, 7, 20]))
         entity = self.choice(["patient", "claim", "encounter", "claims"])
         fields = self.as_sent({"patient": self.patient, "encounter": self.encounter}.get(entity, self.claim)(), 0.5)
-        record, other_types = json.dumps(fields), json.dumps(fields | {self.choice(list(fields)): self.choice([5, [], {}])})
+        record = json.dumps(fields)
+        other_types = json.dumps(fields | {self.choice(list(fields)): self.choice([5, [], {}])})
+        damaged = [other_types, record[:-1], f"{record} x", f"[{record}]", "{}", ""]
         counts = ("rows_in", "rows_out", "rows_rejected", "rows_read", "rows_inserted", "chunks_processed")
         return {
             **dict.fromkeys(("step_id", "log_id", "quarantine_id"), number),
@@ -200,7 +202,7 @@ class _Maker(random.Random):
             "file_size_bytes": self.maybe(self.choice([0, 262_144, 52_428, 52_429, 2**45])),
             "error_message": self.choice([None, "one\ntwo"]),
             "rejection_reason": self.choice(["bad date", "Bad date", "a; b"]),
-            "raw_record": self.choice([*[record] * 8, other_types, record[:-1], f"{record} x", f"[{record}]", "{}", ""]),
+            "raw_record": self.choice([record] * 8 + damaged),
         }
 
     def tables(self) -> dict[str, list[dict]]:
@@ -214,5 +216,7 @@ class _Maker(random.Random):
             "stored_claims": [self.stored_claim(number) for number in range(1_200)],
             "stored_encounters": [self.stored_encounter(number) for number in range(420)],
             "audit_runs": [run | {"started_at": self.instant(run["batch_date"])} for run in runs],
-            **{name: list(map(self.audit_row, range(200))) for name in ("audit_steps", "audit_files", "audit_quarantine")},
+            "audit_steps": [self.audit_row(number) for number in range(200)],
+            "audit_files": [self.audit_row(number) for number in range(200)],
+            "audit_quarantine": [self.audit_row(number) for number in range(200)],
         }

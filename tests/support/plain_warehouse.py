@@ -51,14 +51,17 @@ def or_none(text: str | None) -> str | None:
 
 def _typed(name: str, text: str, earlier: dict, batch_date: date):
     if "date" in name:
-        day = date.fromisoformat(re.fullmatch(r"(\d{4}-\d\d-\d\d)([T ]00:00:00)?|.*", text, re.ASCII | re.DOTALL)[1] or "")
-        earliest = {"date_of_birth": date(1900, 1, 1), "discharge_date": earlier.get("admit_date")}.get(name) or date.min
+        shape = re.fullmatch(r"(\d{4}-\d\d-\d\d)([T ]00:00:00)?", text, re.ASCII)
+        day = date.fromisoformat(shape[1] if shape else "")
+        limits = {"date_of_birth": date(1900, 1, 1), "discharge_date": earlier.get("admit_date")}
+        earliest = limits.get(name) or date.min
         return day if earliest <= day <= (batch_date if name == "date_of_birth" else date.max) else None
     if "amount" in name:
         if not re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", text, re.ASCII):
             return None
         amount = Decimal(text)
-        return amount if 0 <= amount < Decimal("9999999999.995") and amount <= earlier.get("claim_amount", amount) else None
+        fits = 0 <= amount < Decimal("9999999999.995")
+        return amount if fits and amount <= earlier.get("claim_amount", amount) else None
     if name in CODED:
         return text.upper() if text.upper() in CODED[name] else None
     return text if name != "zip_code" or 5 <= len(text) <= 10 else None

@@ -23,9 +23,26 @@ WITHOUT_WRITES = sorted(
 )
 
 
+def longest_method(rows) -> int:
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows, "codegen"))))
+
+
 @pytest.mark.parametrize("name", WITHOUT_WRITES)
-def test_no_plan_runs_python_or_pairs_all_rows(spark, data_folder, name):
-    assert not re.search("Python|Arrow|CartesianProduct|NestedLoopJoin", plan_of(QUERIES[name](spark, data_folder("made-up"))))
+def test_plan_stays_in_compiled_jvm_code_and_pairs_no_rows(spark, data_folder, settings, name):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    rows = QUERIES[name](spark, data_folder("made-up"))
+    assert not re.search("Python|Arrow|CartesianProduct|NestedLoopJoin", plan_of(rows))
+    assert longest_method(rows) < JIT_LIMIT_BYTES
+
+
+def test_copies_of_a_key_are_dropped_before_the_shuffle(spark, data_folder):
+    plan = plan_of(reports.feed_to_cost_trend(spark, data_folder("made-up")))
+    assert re.search(r"Exchange hashpartitioning\(claim_id.*\n.*WindowGroupLimit .* Partial", plan)
+
+
+def test_a_report_on_members_reads_only_the_attributes_it_shows(spark, data_folder):
+    plan = plan_of(reports.enrollment_mix(spark, data_folder("made-up")), "formatted")
+    assert not re.search("ReadSchema: .*(first_name|zip_code)", plan)
 
 
 def test_a_report_reads_only_its_columns_and_years(spark, data_folder):
@@ -49,6 +66,5 @@ def test_validating_a_bronze_batch_opens_one_partition_and_stays_compiled(spark,
     bronze.append_rows(warehouse, CLAIMS, raw_rows(spark, CLAIMS, {}), Run())
     validation = CLAIMS.contract.validate(bronze.read_batch(warehouse, CLAIMS, BATCH))
     assert re.search(r"PartitionFilters: .*batch_date#\d+ = 2026-03-01", plan_of(validation.accepted(), "formatted"))
-    for rows in (validation.accepted(), validation.rejected()):
-        sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows, "codegen"))
-        assert sizes and max(map(int, sizes)) < JIT_LIMIT_BYTES
+    assert longest_method(validation.accepted()) < JIT_LIMIT_BYTES
+    assert longest_method(validation.rejected()) < JIT_LIMIT_BYTES
