@@ -11,7 +11,6 @@ from payerlake.functions.numbers import MONEY_TOTAL, money_total, money_total_or
 from payerlake.operators.merge import absent_from, first_per_key, last_per_key
 from payerlake.operators.sequence import Sequences
 from payerlake.plans.entities import ARRIVAL, CLAIMS
-from payerlake.runtime import materialize
 
 STOP_LOSS = Decimal(20_000)
 
@@ -78,12 +77,11 @@ def status_transitions(raw_claims: DataFrame) -> DataFrame:
     """How often, and after how many days, valid deliveries move a claim from one status to another."""
     deliveries = Sequences.of(raw_claims, ["claim_id"], ARRIVAL)
     valid = CLAIMS.contract.validate(raw_claims).accepted().select("claim_id", *ARRIVAL, "claim_status")
-    if deliveries.cuts is not None:
-        valid = materialize(valid, "claim-statuses")
-    spell_starts = deliveries.with_previous(valid, "claim_status").where("NOT (claim_status <=> previous.claim_status)")
+    compared = deliveries.with_previous(deliveries.prepared(valid), "claim_status")
+    spell_starts = compared.where("NOT (claim_status <=> previous.claim_status)").drop("previous")
     days = F.datediff("batch_date", "previous.batch_date")
     return (
-        deliveries.with_previous(spell_starts.drop("previous"), "claim_status", "batch_date")
+        deliveries.with_previous(deliveries.prepared(spell_starts), "claim_status", "batch_date")
         .where("previous IS NOT NULL")
         .groupBy(F.col("previous.claim_status").alias("from_status"), F.col("claim_status").alias("to_status"))
         .agg(

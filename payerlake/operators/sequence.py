@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from payerlake.runtime import materialize
+
 MIN_SLICE_ROWS = 50_000
 MAX_CUTS = 8_192
 SAMPLED_PER_SLICE = 16
@@ -49,6 +51,10 @@ class Sequences:
         per_key = rows.sparkSession.createDataFrame(cuts).groupBy(*keys)
         return cls(uncut.keys, uncut.order, per_key.agg(F.sort_array(F.collect_list("_cut")).alias("_cuts")), len(cuts))
 
+    def prepared(self, rows: DataFrame) -> DataFrame:
+        """Sequences that are cut read their rows twice. This writes out first the rows that are costly to compute."""
+        return rows if self.cuts is None else materialize(rows, "sequence")
+
     def with_previous(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add a struct ``previous`` with these columns of the row before; null for a sequence's first row."""
         return self._with_neighbour(rows, "previous", F.struct(*columns), F.lag, F.max_by)

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -14,6 +14,10 @@ from payerlake.streaming.increments import drain
 WAVES = 3
 
 
+def _wave_of_row(waves: int) -> Column:
+    return F.floor(F.rand(seed=0) * waves)
+
+
 class Inbox:
     """A watched folder in which all rows of a table arrive in waves, in no particular order."""
 
@@ -21,7 +25,7 @@ class Inbox:
         spark = rows.sparkSession
         self._folder = Folder(spark, scratch_folder(spark, "inbox"))
         self._folder.create("arrived")
-        dealt = rows.withColumn("wave", F.floor(F.rand(seed=0) * waves))
+        dealt = rows.withColumn("wave", _wave_of_row(waves))
         dealt.write.partitionBy("wave").parquet(f"{self._folder.uri}/waiting")
         reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
         self.stream = reader.parquet(f"{self._folder.uri}/arrived")

@@ -8,7 +8,7 @@ from payerlake.functions.clinical import is_denied
 from payerlake.functions.dates import REPORTING_CALENDAR, Calendar, month_start
 from payerlake.functions.numbers import percent
 from payerlake.functions.text import null_if_token
-from payerlake.operators.merge import last_per_key
+from payerlake.operators.merge import absent_from, last_per_key
 from payerlake.plans.entities import ARRIVAL, CLAIMS
 from payerlake.plans.warehouse import Warehouse
 from payerlake.sources.table import Table, TableSpec
@@ -95,6 +95,7 @@ def match_claims_to_encounters(
 
     A stream-stream join could report an unmatched claim only behind a watermark, and would emit every pair of
     a busy encounter. Instead the rows are kept, and the claims of the encounters in an increment counted anew.
+    Only rows dated near the increment are read for that, so its cost does not grow with the history.
     """
     matches = claim_matches_table(warehouse)
     mentions = warehouse.job_table("silver", "encounter_mentions", ENCOUNTER_MENTIONS)
@@ -103,17 +104,25 @@ def match_claims_to_encounters(
     encounters = encounter_feed.select(F.lit(False).alias("is_claim"), *line)
 
     def apply(increment: DataFrame, label: str) -> None:
-        fresh = mentions.read_commit(mentions.append_new(increment.distinct(), label))
-        matches.upsert(_count_matches(mentions.read(), fresh.select("encounter_id").distinct(), within_days), label)
+        first_day, last_day = map(F.lit, increment.agg(F.min("batch_date"), F.max("batch_date")).first())
+
+        def within(days: int) -> DataFrame:
+            is_near = F.col("batch_date").between(F.date_sub(first_day, days), F.date_add(last_day, days))
+            return mentions.read().where(is_near)
+
+        fresh = absent_from(increment, within(0), mentions.spec.key).distinct()
+        touched = mentions.read_commit(mentions.append(fresh, label)).select("encounter_id").distinct()
+        per_day = _matches_per_day(within(2 * within_days), touched, within_days)
+        matches.upsert(within(within_days).where("is_claim").join(per_day, ["encounter_id", "batch_date"]), label)
 
     both = claims.unionByName(encounters, allowMissingColumns=True).where("encounter_id IS NOT NULL")
     return for_each_increment(both, warehouse, "claim-encounter-match", apply)
 
 
-def _count_matches(mentions: DataFrame, touched: DataFrame, within_days: int) -> DataFrame:
-    """Count on one row per touched encounter and batch date, and give each claim row the figures of its date."""
+def _matches_per_day(mentions: DataFrame, touched: DataFrame, within_days: int) -> DataFrame:
+    """The figures of a claim row, for each touched encounter and batch date. Windows hold one row per date."""
     nearby = Window.partitionBy("encounter_id").orderBy("day").rangeBetween(-within_days, within_days)
-    per_day = (
+    return (
         mentions.groupBy("encounter_id", "batch_date")
         .agg(F.expr("count_if(NOT is_claim) AS sightings"))
         .join(touched, "encounter_id", "left_semi")
@@ -125,4 +134,3 @@ def _count_matches(mentions: DataFrame, touched: DataFrame, within_days: int) ->
             (F.min(F.expr("if(sightings > 0, day, NULL)")).over(nearby) - F.col("day")).alias("wait_days"),
         )
     )
-    return mentions.where("is_claim").join(per_day, ["encounter_id", "batch_date"])
