@@ -10,110 +10,176 @@ from payerlake.plans.entities import CLAIMS
 
 
 def readmission_30_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readmissions derived from the dates of each patient's encounters, set against the delivered flag."""
+    """Readmissions derived from the dates of each patient's encounters, set against the delivered flag.
+
+    The views trust the sender's flag; this shows how far that trust is deserved.
+    """
     return care.derived_readmissions(existing(spark, data_dir, "encounters"))
 
 
 def risk_adjusted_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Facilities' readmissions against those expected for the patients they treat."""
+    """Facilities' readmissions against those expected for the patients they treat.
+
+    The plain rate would punish facilities for taking older and sicker patients.
+    """
     return care.risk_adjusted_readmissions(fact_encounters(spark, data_dir), dim_patient(spark, data_dir))
 
 
 def care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unbroken stretches of care per patient, in which transfers count once."""
+    """Unbroken stretches of care per patient, in which transfers count once.
+
+    Counting encounters would make a transferred patient look like several admissions.
+    """
     return care.care_episodes(existing(spark, data_dir, "encounters"))
 
 
 def encounter_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seasonal index of admissions per kind of encounter and calendar month."""
+    """The seasonal index of admissions per kind of encounter and calendar month.
+
+    Dividing by it keeps a winter peak from being read as growth.
+    """
     return care.encounter_seasonality(fact_encounters(spark, data_dir))
 
 
 def encounter_cost_by_facility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What encounters, and readmissions among them, cost at each facility."""
+    """What encounters, and readmissions among them, cost at each facility.
+
+    It puts a price on a facility's readmissions, and shows stays that were never billed.
+    """
     return care.encounter_cost_by_facility(fact_encounters(spark, data_dir), existing(spark, data_dir, "claims"))
 
 
 def provider_referral_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each provider's weight in the flow of patients between providers."""
+    """Each provider's weight in the flow of patients between providers.
+
+    Providers that much care leads to are the ones that a network can least afford to lose.
+    """
     return care.provider_referral_rank(fact_claims(spark, data_dir))
 
 
 def cost_by_plan_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly cost by the plan in force on the day of each claim."""
+    """Monthly cost by the plan in force on the day of each claim.
+
+    Using today's plan would move the whole past of a member who switched.
+    """
     return enrollment.cost_by_plan_as_of(fact_claims(spark, data_dir), existing(spark, data_dir, "patients"))
 
 
 def enrolled_pmpm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly cost per enrolled member, by plan."""
+    """Monthly cost per enrolled member, by plan.
+
+    Premiums are paid by everyone enrolled, so this is the figure to compare them with.
+    """
     return enrollment.enrolled_pmpm(fact_claims(spark, data_dir), existing(spark, data_dir, "patients"))
 
 
 def enrollment_mix_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Members staying, joining, leaving and switching plans, quarter by quarter."""
+    """Members staying, joining, leaving and switching plans, quarter by quarter.
+
+    It shows the flows that a snapshot of the mix hides.
+    """
     return enrollment.plan_switches(existing(spark, data_dir, "patients"))
 
 
 def chronic_prevalence_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How common each chronic condition is and what its members cost."""
+    """How common each chronic condition is and what its members cost.
+
+    The gap between their whole spend and that for the condition is the cost of what comes with it.
+    """
     return members.chronic_prevalence_cost(existing(spark, data_dir, "patients"), fact_claims(spark, data_dir))
 
 
 def chronic_onset_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each newly chronic patient's cost in the half years before and after onset."""
+    """Each newly chronic patient's cost in the half years before and after onset.
+
+    It is the baseline against which disease management is judged.
+    """
     return members.chronic_onset_cost(existing(spark, data_dir, "patients"), existing(spark, data_dir, "claims"))
 
 
 def duplicate_member_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Patient ids grouped by the person they probably belong to."""
+    """Patient ids grouped by the person they probably belong to.
+
+    A person enrolled twice has their cost split, and may be missed as a high-cost member.
+    """
     return members.duplicate_member_clusters(existing(spark, data_dir, "patients"))
 
 
 def denial_outlier_providers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Providers with more denials than chance explains."""
+    """Providers with more denials than chance explains.
+
+    The plain rate would single out small providers, whose rates swing most.
+    """
     return claims.denial_outlier_providers(fact_claims(spark, data_dir))
 
 
 def stop_loss_breaches(spark: SparkSession, data_dir: str, threshold: Decimal = claims.STOP_LOSS) -> DataFrame:
-    """Patients whose yearly spend passed the stop-loss threshold, with the day and the excess."""
+    """Patients whose yearly spend passed the stop-loss threshold, with the day and the excess.
+
+    The excess is what can be claimed from the reinsurer.
+    """
     return claims.stop_loss_breaches(fact_claims(spark, data_dir), threshold)
 
 
 def duplicate_claim_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Services that seem to have been billed again under a new claim id."""
+    """Services that seem to have been billed again under a new claim id.
+
+    Upserts go by claim id, so such a repeat is paid and counted twice.
+    """
     return claims.duplicate_claim_suspects(existing(spark, data_dir, "claims"))
 
 
 def claim_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The moves between statuses in the claim feed, and how long they take."""
+    """The moves between statuses in the claim feed, and how long they take.
+
+    Silver keeps only the last status, so the speed of adjudication shows nowhere else.
+    """
     return claims.status_transitions(raw_rows(spark, data_dir, CLAIMS))
 
 
 def claim_lag_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late new claims arrive, and so how complete each month of service is."""
+    """How late new claims arrive, and so how complete each month of service is.
+
+    Recent months of the cost trend look low only because claims are still on their way.
+    """
     return claims.lag_triangle(accepted_rows(spark, data_dir, CLAIMS), existing(spark, data_dir, "claims"))
 
 
 def cost_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the feed's new, moved and repriced claims change each month's published cost."""
+    """How the feed's new, moved and repriced claims change each month's published cost.
+
+    It explains to finance why a month that was already reported now shows another figure.
+    """
     return claims.cost_restatement(accepted_rows(spark, data_dir, CLAIMS), existing(spark, data_dir, "claims"))
 
 
 def approx_claimant_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct claimants per diagnosis group and period."""
+    """Estimated distinct claimants per diagnosis group and period.
+
+    Distinct counts cannot be added up across months, but their sketches can.
+    """
     return sketches.claimant_counts(fact_claims(spark, data_dir))
 
 
 def approx_member_spend_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of patients' yearly spend."""
+    """Estimated percentiles of patients' yearly spend.
+
+    They give thresholds for high-cost programmes without sorting all patients.
+    """
     return sketches.member_spend_percentiles(fact_claims(spark, data_dir))
 
 
 def approx_claim_size_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of the amount claimed for each procedure."""
+    """Estimated percentiles of the amount claimed for each procedure.
+
+    They are the benchmark for telling whether a price is out of line.
+    """
     return sketches.claim_size_percentiles(fact_claims(spark, data_dir))
 
 
 def approx_heavy_providers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The providers that each account for about one percent of denials or more."""
+    """The providers that each account for about one percent of denials or more.
+
+    One pass and a small sketch find the few that are worth a conversation.
+    """
     return sketches.heavy_providers(fact_claims(spark, data_dir))

@@ -114,8 +114,7 @@ def _query(options: argparse.Namespace) -> None:
 
 def _list(options: argparse.Namespace) -> None:
     """List the named queries."""
-    for name, query in QUERIES.items():
-        print(f"{name:33}{inspect.getdoc(query)}")
+    print("\n".join(f"{name:33}{inspect.getdoc(query).splitlines()[0]}" for name, query in QUERIES.items()))
 
 
 def _warehouse(options: argparse.Namespace) -> Warehouse:

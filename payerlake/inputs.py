@@ -28,6 +28,7 @@ EXISTING = {
 
 
 def existing(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """The rows that an earlier system left for a warehouse table."""
     return read_dataset(spark, data_dir, EXISTING[table])
 
 
@@ -40,6 +41,7 @@ def feed(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
 
 
 def raw_rows(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
+    """An entity's feed with the columns that give its order of delivery."""
     return from_feed(feed(spark, data_dir, entity))
 
 
@@ -52,6 +54,7 @@ def accepted_rows(spark: SparkSession, data_dir: str, entity: Entity) -> DataFra
 
 
 def fact_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The claim facts that gold would hold, without writing them."""
     return star.claim_facts(existing(spark, data_dir, "claims").where(REPORTING_CALENDAR.holds("claim_date")))
 
 

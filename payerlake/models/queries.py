@@ -14,7 +14,10 @@ HELD_OUT_FROM = date(HELD_OUT_YEAR, 1, 1)
 
 
 def denial_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The risk of denial of each decided claim from the held-out year on."""
+    """The risk of denial of each decided claim from the held-out year on.
+
+    Claims at high risk can be reviewed before they are submitted.
+    """
     examples = risk.denial_examples(existing(spark, data_dir, "claims"))
     is_past = F.col("claim_date") < HELD_OUT_FROM
     scored = risk.DENIAL.train_and_score(
@@ -24,7 +27,10 @@ def denial_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def readmission_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The risk of readmission at each discharge. Decembers are left out, as their outcome lies in the next year."""
+    """The risk of readmission at each discharge. Decembers are left out, as their outcome lies in the next year.
+
+    Patients at high risk can be offered follow-up care.
+    """
     discharged = F.col("discharge_date")
     examples = risk.readmission_examples(existing(spark, data_dir, "encounters"), existing(spark, data_dir, "patients"))
     examples = materialize(examples, "readmission-examples")
@@ -37,7 +43,10 @@ def readmission_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def high_cost_member_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each patient's risk of being high-cost in the held-out year, as seen at the end of the year before."""
+    """Each patient's risk of being high-cost in the held-out year, as seen at the end of the year before.
+
+    Case management helps most before the cost has arisen.
+    """
     years = (HELD_OUT_YEAR - 2, HELD_OUT_YEAR - 1)
     claims, patients = existing(spark, data_dir, "claims"), existing(spark, data_dir, "patients")
     examples = risk.high_cost_examples(claims, patients, years)
@@ -48,7 +57,10 @@ def high_cost_member_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def member_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every member's use of care and segment. The segments' sizes and centres are written to scratch space."""
+    """Every member's use of care and segment. The segments' sizes and centres are written to scratch space.
+
+    Members of one segment can be offered the same kind of support.
+    """
     usage = segments.member_usage(
         dim_patient(spark, data_dir), fact_claims(spark, data_dir), fact_encounters(spark, data_dir)
     )
@@ -58,7 +70,10 @@ def member_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pricing_relativities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cost factors for plan, age band and three-digit zip area that allow for each other."""
+    """Cost factors for plan, age band and three-digit zip area that allow for each other.
+
+    Plain averages would charge a plan for the age of its members.
+    """
     spend = fact_claims(spark, data_dir).groupBy("patient_id").agg(F.sum("approved_amount").alias("approved"))
     members = dim_patient(spark, data_dir).join(spend, "patient_id", "left")
     factors = {"plan": F.col("plan_type"), "age": F.col("age_band"), "area": F.substring("zip_code", 1, 3)}
@@ -66,10 +81,16 @@ def pricing_relativities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def condition_cost_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The held-out year's monthly cost per diagnosis group, forecast and actual."""
+    """The held-out year's monthly cost per diagnosis group, forecast and actual.
+
+    A group that runs above its forecast is growing for more than trend and season.
+    """
     return forecast.condition_cost_forecast(existing(spark, data_dir, "claims"), HELD_OUT_YEAR)
 
 
 def unreported_claim_reserve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each month of service will still cost, as estimated on the eve of the held-out year."""
+    """What each month of service will still cost, as estimated on the eve of the held-out year.
+
+    The books have to provide for care that was given but is not yet billed.
+    """
     return reserves.unreported_claim_reserve(existing(spark, data_dir, "claims"), date(HELD_OUT_YEAR - 1, 12, 31))

@@ -10,7 +10,7 @@ from payerlake.operators.merge import last_per_key, upsert
 from payerlake.plans import star
 from payerlake.plans.audit import Run
 from payerlake.plans.entities import ARRIVAL, CLAIMS
-from payerlake.plans.quality import MAX_REJECTION_RATE, gate_outcomes
+from payerlake.plans.gate import MAX_REJECTION_RATE, gate_outcomes
 from payerlake.plans.quarantine import all_rejects, quarantine
 from payerlake.plans.silver import merge_latest
 from payerlake.plans.warehouse import Warehouse

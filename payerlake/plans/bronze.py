@@ -104,17 +104,23 @@ def replace_corrected(
 
 
 def read_batch(warehouse: Warehouse, entity: Entity, batch_date: date) -> DataFrame:
-    """One entity's records of one batch date, across all files and runs. Only that partition is opened."""
-    return expand(warehouse.bronze.read().where(F.col("batch_date") == batch_date), entity)
+    """One entity's records of one batch date, across all files and runs."""
+    return expand(_stored_records(warehouse, [batch_date]), entity)
 
 
 def expand(bronze_rows: DataFrame, entity: Entity) -> DataFrame:
     """An entity's bronze rows with its fields as text columns; null where the payload lacks one."""
-    fields = [f"payload['{name}'] AS {name}" for name in entity.contract.field_names]
-    return bronze_rows.where(f"raw_table = '{entity.name}_raw'").selectExpr(*ARRIVAL, "source_file", *fields)
+    names, payload = sorted(entity.contract.field_names), F.col("payload")
+    # A lookup searches the map's keys. Most records have exactly the agreed columns, and need none.
+    looked_up = F.array(*[payload[name] for name in names])
+    cells = F.when(F.map_keys(payload) == F.lit(names), F.map_values(payload)).otherwise(looked_up)
+    fields = [f"get(cells, {names.index(name)}) AS {name}" for name in entity.contract.field_names]
+    own = bronze_rows.where(F.col("raw_table") == f"{entity.name}_raw")
+    return own.withColumn("cells", cells).selectExpr(*ARRIVAL, "source_file", *fields)
 
 
 def expand_all(bronze_rows: DataFrame) -> dict[str, DataFrame]:
+    """`expand` for every entity, by its name."""
     return {entity.name: expand(bronze_rows, entity) for entity in ENTITIES}
 
 
@@ -130,8 +136,7 @@ def _days_of(rows: DataFrame) -> list[date]:
 
 
 def _stored_records(warehouse: Warehouse, days: Sequence[date]) -> DataFrame:
-    """Only the partitions of these days are opened."""
-    return warehouse.bronze.read().where(F.col("batch_date").isin(days) & (F.col("raw_table") != "receipts"))
+    return warehouse.bronze.read_partitions("batch_date", days).where("raw_table <> 'receipts'")
 
 
 def _first_copies(records: DataFrame, stored: DataFrame | None = None) -> DataFrame:

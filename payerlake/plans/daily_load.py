@@ -17,7 +17,7 @@ from payerlake.functions.text import NULL_TOKENS
 from payerlake.plans import bronze, gold
 from payerlake.plans.audit import RunLog, StepCounts
 from payerlake.plans.entities import ENTITIES, ENTITY_NAMES, Entity
-from payerlake.plans.quality import MAX_REJECTION_RATE
+from payerlake.plans.gate import MAX_REJECTION_RATE
 from payerlake.plans.silver import load_silver
 from payerlake.plans.warehouse import Warehouse
 from payerlake.runtime import run_together

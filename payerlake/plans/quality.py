@@ -1,51 +1,23 @@
-"""The quality gate, and reports on what senders deliver and on what the warehouse holds."""
+"""Reports on the quality of what senders deliver and of what the warehouse holds."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payerlake.functions.columns import select_once
 from payerlake.functions.dates import REPORTING_CALENDAR, Calendar
-from payerlake.functions.numbers import or_zero, ratio
+from payerlake.functions.numbers import ratio
 from payerlake.functions.text import NULL_TOKENS, null_if_empty
 from payerlake.operators.constraints import breaching_rows, repeated_keys, with_parents
 from payerlake.operators.history import current_keys
 from payerlake.operators.merge import last_per_key
 from payerlake.plans.entities import ARRIVAL, ENTITIES, ENTITY_NAMES, Entity
+from payerlake.plans.gate import MAX_REJECTION_RATE
 from payerlake.runtime import literal_rows
 from payerlake.sources.csv_files import header_names
 
-# A batch goes on to gold unless more than this share of an entity's rows is invalid.
-MAX_REJECTION_RATE = 0.10
-
-
-def gate_outcomes(raw: Mapping[str, DataFrame], rejects: DataFrame, threshold: float = MAX_REJECTION_RATE) -> DataFrame:
-    """Set each batch's rejects against its raw rows: one row per date and entity, also for one without rows.
-
-    ``first_failed_entity`` is null if the batch may go on to gold.
-    """
-    delivered = [raw[e.name].selectExpr("batch_date", f"'{e.contract.name}' AS delivered") for e in ENTITIES]
-    rows = reduce(DataFrame.unionByName, delivered).unionByName(
-        rejects.selectExpr("batch_date", "entity AS rejected"), allowMissingColumns=True
-    )
-
-    def tally(entity: Entity) -> Column:
-        rows_in, rejected = (F.count_if(F.col(role) == entity.contract.name) for role in ("delivered", "rejected"))
-        rate = or_zero(ratio(rejected, rows_in))
-        return F.struct(
-            F.lit(entity.name).alias("entity"),
-            rows_in.alias("rows_in"),
-            rejected.alias("rows_rejected"),
-            rate.alias("rejection_rate"),
-            (rate <= threshold).alias("passed"),
-        )
-
-    batches = rows.groupBy("batch_date").agg(F.array(*map(tally, ENTITIES)).alias("entities"))
-    first_failed = "get(filter(entities, one -> NOT one.passed), 0).entity AS first_failed_entity"
-    return batches.selectExpr("batch_date", "inline(entities)", first_failed)
-
 
 def sender_scorecard(raw: Mapping[str, DataFrame], threshold: float = MAX_REJECTION_RATE) -> DataFrame:
     """Per entity and source file: its rejects, the batches in which it alone would fail the gate, and why.

@@ -26,6 +26,7 @@ def rejects_of(entity: Entity, raw: DataFrame) -> DataFrame:
 
 
 def all_rejects(raw: Mapping[str, DataFrame]) -> DataFrame:
+    """`rejects_of` every entity's raw rows, in one table."""
     return reduce(DataFrame.unionByName, [rejects_of(entity, raw[entity.name]) for entity in ENTITIES])
 
 

@@ -23,6 +23,7 @@ from payerlake.plans.audit import Run
 from payerlake.plans.backfill import backfill_claims
 from payerlake.plans.entities import ARRIVAL, CLAIMS, ENCOUNTERS, ENTITIES, ENTITY_NAMES, PATIENTS, Entity
 from payerlake.plans.export import export_gold, report_database
+from payerlake.plans.gate import MAX_REJECTION_RATE, gate_outcomes
 from payerlake.plans.load_series import load_every_day, load_with_restarts, run_summaries, step_log
 from payerlake.plans.quarantine import all_rejects, quarantine, replay_quarantine
 from payerlake.plans.silver import load_silver
@@ -63,27 +64,39 @@ def _ready_to_load(spark: SparkSession, data_dir: str) -> list[Warehouse | Landi
 
 
 def daily_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the daily load for every landed day, and show how each run ended and what it left behind."""
+    """Run the daily load for every landed day, and show how each run ended and what it left behind.
+
+    Silver starts as the stored tables. A day that fails, at its files or at the gate, does not hold up the next.
+    """
     warehouse, zone = _ready_to_load(spark, data_dir)
     return run_summaries(warehouse, load_every_day(warehouse, zone))
 
 
 def daily_load_step_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the daily load for every landed day, and read back the counts that its steps logged."""
+    """Run the daily load for every landed day, and read back the counts that its steps logged.
+
+    The log shows at which step rows were lost, and which step stopped a run.
+    """
     warehouse, zone = _ready_to_load(spark, data_dir)
     load_every_day(warehouse, zone)
     return step_log(warehouse)
 
 
 def daily_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The claim facts after daily loads of which one was killed and restarted and one was repeated."""
+    """The claim facts after daily loads of which one was killed and restarted and one was repeated.
+
+    This is the recovery drill: the facts must equal those of undisturbed runs.
+    """
     warehouse, zone = _ready_to_load(spark, data_dir)
     load_with_restarts(warehouse, zone)
     return warehouse.read("fact_claims").drop("batch_date")
 
 
 def warehouse_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set up a warehouse, take over the existing tables, set it up again, and count every table."""
+    """Set up a warehouse, take over the existing tables, set it up again, and count every table.
+
+    Set-up runs before every load, so repeating it must neither lose nor double a row.
+    """
     warehouse = Warehouse.in_scratch(spark)
     warehouse.set_up()
     warehouse.take_over({table: inputs.existing(spark, data_dir, table) for table in inputs.EXISTING})
@@ -92,20 +105,29 @@ def warehouse_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_file_probe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which expected files have landed and how large they are, without opening any."""
+    """Which expected files have landed and how large they are, without opening any.
+
+    It tells before a load whether the load can succeed.
+    """
     files = probe_files(inputs.landing_zone(spark, data_dir).expected_files())
     return files.drop("path").withColumn("has_landed", F.isnotnull("file_size_bytes"))
 
 
 def landing_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every cell of every readable landed file, under the name that its own header gives it."""
+    """Every cell of every readable landed file, under the name that its own header gives it.
+
+    Senders reorder and add columns, so nothing may be bound by position.
+    """
     expected = inputs.landing_zone(spark, data_dir).expected_files()
     records = read_csv_files(probe_files(expected.select("file_id", "path")))
     return records.select("file_id", "record_no", F.explode("payload").alias("column_name", "cell"))
 
 
 def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deliveries whose header is not the one agreed for their entity."""
+    """The deliveries whose header is not the one agreed for their entity.
+
+    A renamed column makes every row of a file invalid; the header shows the cause at once.
+    """
     return quality.header_drift(read_dataset(spark, data_dir, "landing_files"))
 
 
@@ -116,7 +138,10 @@ def _loaded_bronze(spark: SparkSession, data_dir: str) -> tuple[Warehouse, DataF
 
 
 def landing_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all landed files into bronze, and report on each from the file log."""
+    """Load all landed files into bronze, and report on each from the file log.
+
+    A missing or malformed file writes no record and affects no other file.
+    """
     warehouse, _ = _loaded_bronze(spark, data_dir)
     counts = ["file_size_bytes", "rows_read", "rows_inserted", "chunks_processed"]
     file_log = warehouse.read("file_ingestion_log")
@@ -124,7 +149,10 @@ def landing_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_batch_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all landed files, and read the newest batch of claims back from bronze as columns."""
+    """Load all landed files, and read the newest batch of claims back from bronze as columns.
+
+    This is what silver starts from: untyped text, null where a file lacked a column.
+    """
     warehouse, expected = _loaded_bronze(spark, data_dir)
     (newest,) = expected.where(F.col("entity") == CLAIMS.name).agg(F.max("batch_date")).first()
     batch = bronze.read_batch(warehouse, CLAIMS, newest)
@@ -132,13 +160,19 @@ def bronze_batch_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_replace_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all landed files, let same-day corrections replace what came before, and show what that changed."""
+    """Load all landed files, let same-day corrections replace what came before, and show what that changed.
+
+    Without it, the records that a sender withdrew would still be validated and merged.
+    """
     warehouse, expected = _loaded_bronze(spark, data_dir)
     return bronze.replace_corrected(warehouse, expected, Run())
 
 
 def bronze_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze after the claim feed was appended to it twice; the second time adds nothing."""
+    """Bronze after the claim feed was appended to it twice; the second time adds nothing.
+
+    Equal rows of one day and file are kept once, so that a retried load cannot inflate a batch.
+    """
     warehouse, rows = Warehouse.in_scratch(spark), inputs.raw_rows(spark, data_dir, CLAIMS)
     for attempt in (1, 2):
         log.info("append %d inserted %d rows", attempt, bronze.append_rows(warehouse, CLAIMS, rows, Run()))
@@ -153,7 +187,10 @@ def bronze_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def null_normalize_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, null tokens and real values in every column of the three feeds."""
+    """Nulls, null tokens and real values in every column of the three feeds.
+
+    It shows which columns senders leave empty, and how much of that is spelled as text.
+    """
     return quality.profile_columns(inputs.all_raw_rows(spark, data_dir))
 
 
@@ -164,22 +201,34 @@ def _validate_feed(spark: SparkSession, data_dir: str, entity: Entity) -> DataFr
 
 
 def validate_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw patient row, typed if it is valid and with its failing fields if not."""
+    """Every raw patient row, typed if it is valid and with its failing fields if not.
+
+    It checks presence, dates, a plausible birth, gender, plan type and the length of the zip code.
+    """
     return _validate_feed(spark, data_dir, PATIENTS)
 
 
 def validate_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw claim row, typed if it is valid and with its failing fields if not."""
+    """Every raw claim row, typed if it is valid and with its failing fields if not.
+
+    It checks presence, the date, both amounts, the status, and that no more is approved than claimed.
+    """
     return _validate_feed(spark, data_dir, CLAIMS)
 
 
 def validate_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw encounter row, typed if it is valid and with its failing fields if not."""
+    """Every raw encounter row, typed if it is valid and with its failing fields if not.
+
+    It checks presence, dates, and that no discharge precedes its admission. A stay may still be open.
+    """
     return _validate_feed(spark, data_dir, ENCOUNTERS)
 
 
 def rejection_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each feed's rows that is invalid, over all its batches."""
+    """The share of each feed's rows that is invalid, over all its batches.
+
+    It is the yardstick against which a single batch looks good or bad.
+    """
     rates = [
         entity.contract.validate(inputs.feed(spark, data_dir, entity))
         .rejection_rates()
@@ -190,13 +239,19 @@ def rejection_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def custom_contract(spark: SparkSession, data_dir: str, contract: Contract = STRICT_ENCOUNTER) -> DataFrame:
-    """The errors that a caller's own contract finds in the encounter feed."""
+    """The errors that a caller's own contract finds in the encounter feed.
+
+    The default is stricter than the warehouse's own: fixed id format, known types and stays of up to 30 days.
+    """
     errors = contract.validate(inputs.feed(spark, data_dir, ENCOUNTERS)).field_errors()
     return errors.select("row_id", "field_name", "error_code", "raw_value").distinct()
 
 
 def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the invalid rows of all three feeds, and read them back with their reasons."""
+    """Quarantine the invalid rows of all three feeds, and read them back with their reasons.
+
+    Each is kept once, as it was sent, so that it can be shown to its sender or repaired.
+    """
     warehouse = Warehouse.in_scratch(spark)
     quarantine(warehouse, all_rejects(inputs.all_raw_rows(spark, data_dir)), Run())
     held = warehouse.read("quarantine")
@@ -204,45 +259,69 @@ def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair the quarantined records, release those that now pass, and give the outcome for each."""
+    """Repair the quarantined records, release those that now pass, and give the outcome for each.
+
+    Many rejects are only badly formatted, and need not be requested from the sender again.
+    """
     return replay_quarantine(inputs.warehouse_with(spark, data_dir, "quarantine"), REPLAY_DATE)
 
 
-def quality_gate(spark: SparkSession, data_dir: str, threshold: float = quality.MAX_REJECTION_RATE) -> DataFrame:
-    """Each batch's rejection rates, and whether the batch may go on to gold."""
+def quality_gate(spark: SparkSession, data_dir: str, threshold: float = MAX_REJECTION_RATE) -> DataFrame:
+    """Each batch's rejection rates, and whether the batch may go on to gold.
+
+    A batch passes unless more than ``threshold`` of one entity's rows are invalid.
+    """
     raw = inputs.all_raw_rows(spark, data_dir)
-    return quality.gate_outcomes(raw, all_rejects(raw), threshold)
+    return gate_outcomes(raw, all_rejects(raw), threshold)
 
 
 def sender_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all landed files, and show which senders deliver bad rows, how often and in which fields."""
+    """Load all landed files, and show which senders deliver bad rows, how often and in which fields.
+
+    The gate fails a batch as a whole; this says whom to call about it.
+    """
     warehouse, _ = _loaded_bronze(spark, data_dir)
     return quality.sender_scorecard(bronze.expand_all(warehouse.bronze.read()))
 
 
 def calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The claims and encounters of each year, including the years that gold leaves out."""
+    """The claims and encounters of each year, including the years that gold leaves out.
+
+    Facts outside the calendar are dropped without an error, so their number is worth watching.
+    """
     return quality.calendar_coverage(inputs.existing_silver(spark, data_dir))
 
 
 def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What became of every row that the feeds delivered."""
+    """What became of every row that the feeds delivered.
+
+    The classes add up to the rows delivered, which proves that none was lost on the way.
+    """
     return quality.reconcile(inputs.all_raw_rows(spark, data_dir))
 
 
 def constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids that breach a uniqueness, not-null or foreign-key rule."""
+    """The ids that breach a uniqueness, not-null or foreign-key rule.
+
+    Parquet enforces no constraints, so they are checked afterwards.
+    """
     silver = [inputs.existing(spark, data_dir, table) for table in ENTITY_NAMES]
     return quality.constraint_breaches(*silver, inputs.feed(spark, data_dir, CLAIMS))
 
 
 def history_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The defects of the stored patient history."""
+    """The defects of the stored patient history.
+
+    Gaps, overlaps and wrong flags would give merges and point-in-time reports the wrong version.
+    """
     return history_issues(inputs.existing(spark, data_dir, "patients"), PATIENTS.key, PATIENTS.attributes)
 
 
 def patient_change_detect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each delivered patient is new, changed or unchanged, and in which attributes."""
+    """Whether each delivered patient is new, changed or unchanged, and in which attributes.
+
+    It previews a merge into the history without writing anything.
+    """
     latest = last_per_key(inputs.accepted_rows(spark, data_dir, PATIENTS), [PATIENTS.key], ARRIVAL)
     changes = classify_changes(inputs.existing(spark, data_dir, "patients"), latest, PATIENTS.key, PATIENTS.attributes)
     shown = ["patient_id", "batch_date", "change_type", "changed_fields"]
@@ -256,29 +335,44 @@ def _merged_silver(spark: SparkSession, data_dir: str, entity: Entity) -> DataFr
 
 
 def silver_patients_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The patient history after all batches of the feed."""
+    """The patient history after all batches of the feed.
+
+    A version opens only when an attribute changes, and the one before it closes at the same instant.
+    """
     return _merged_silver(spark, data_dir, PATIENTS)
 
 
 def silver_claims_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver claims after all batches of the feed."""
+    """The silver claims after all batches of the feed.
+
+    Claims are sent again as their status moves; the last valid row replaces the stored one whole.
+    """
     return _merged_silver(spark, data_dir, CLAIMS)
 
 
 def silver_encounters_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver encounters after all batches of the feed."""
+    """The silver encounters after all batches of the feed.
+
+    Stays are sent open and again when closed; the last valid row wins and gets its length of stay.
+    """
     return _merged_silver(spark, data_dir, ENCOUNTERS)
 
 
 def feed_backfill_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The claim facts after catching up on all batches of the feeds, each behind its quality gate."""
+    """The claim facts after catching up on all batches of the feeds, each behind its quality gate.
+
+    It takes a few passes instead of one run per day, and leaves the same facts.
+    """
     warehouse = inputs.warehouse_with(spark, data_dir, "claims")
     backfill_claims(warehouse, inputs.all_raw_rows(spark, data_dir), Run())
     return warehouse.read("fact_claims").withColumnRenamed("batch_date", "source_batch")
 
 
 def gold_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The calendar dimension, with the claims and admissions of each day."""
+    """The calendar dimension, with the claims and admissions of each day.
+
+    The calendar decides which facts gold holds, and gives reports their months and weeks.
+    """
     warehouse = Warehouse.in_scratch(spark)
     gold.build_dim_date(warehouse)
 
@@ -292,7 +386,10 @@ def gold_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_dim_patient(spark: SparkSession, data_dir: str, as_of: date = inputs.AS_OF) -> DataFrame:
-    """The member dimension built from the stored history."""
+    """The member dimension built from the stored history.
+
+    It gives reports one row per current patient, with age band and chronic status on the day ``as_of``.
+    """
     warehouse = Warehouse.in_scratch(spark)
     gold.build_dim_patient(warehouse, inputs.existing(spark, data_dir, "patients"), as_of)
     return warehouse.read("dim_patient")
@@ -306,17 +403,26 @@ def _built_facts(spark: SparkSession, data_dir: str, entity: Entity) -> DataFram
 
 
 def gold_fact_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The claim facts built from the stored claims."""
+    """The claim facts built from the stored claims.
+
+    They are the claims dated inside the calendar, with the amount lost to denial.
+    """
     return _built_facts(spark, data_dir, CLAIMS)
 
 
 def gold_fact_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The encounter facts built from the stored encounters."""
+    """The encounter facts built from the stored encounters.
+
+    They are the encounters admitted inside the calendar, with their length of stay.
+    """
     return _built_facts(spark, data_dir, ENCOUNTERS)
 
 
 def gold_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build gold, upsert it into the report database, and count the rows that each table holds there."""
+    """Build gold, upsert it into the report database, and count the rows that each table holds there.
+
+    Each table changes in one transaction, so report tools never see half an export and it can be repeated.
+    """
     warehouse, database = Warehouse.in_scratch(spark), report_database(spark)
     gold.build_gold(warehouse, inputs.existing_silver(spark, data_dir), inputs.AS_OF)
     return export_gold(warehouse, database)

@@ -43,8 +43,10 @@ def members(patients: DataFrame, as_of: date) -> DataFrame:
 
 
 def claim_facts(claims: DataFrame) -> DataFrame:
+    """Silver claims as facts, whatever their date."""
     return claims.withColumn("denied_amount", clinical.denied_amount()).drop("encounter_id", "updated_at")
 
 
 def encounter_facts(encounters: DataFrame) -> DataFrame:
+    """Silver encounters as facts, whatever their date."""
     return encounters.withColumn("length_of_stay_days", clinical.length_of_stay()).drop("updated_at")

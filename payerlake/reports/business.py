@@ -43,6 +43,7 @@ def readmission_rates(fact_encounters: DataFrame, *by: ColumnOrName) -> DataFram
 
 
 def readmission_rate_by_facility(fact_encounters: DataFrame) -> DataFrame:
+    """`readmission_rates` per facility, over encounters of every type."""
     return readmission_rates(fact_encounters, "facility_id")
 
 
@@ -66,6 +67,7 @@ def patient_cost_ranking(fact_claims: DataFrame, dim_patient: DataFrame) -> Data
 
 
 def enrollment_mix(dim_patient: DataFrame) -> DataFrame:
+    """Current members, with or without claims, and the chronic ones among them."""
     return (
         dim_patient.where("is_current")
         .groupBy("plan_type", "age_band", "gender")

@@ -14,11 +14,13 @@ _RUN_COLUMNS = ("run_id", "job_name", "batch_date", "status", "started_at", "fin
 
 
 def run_health(runs: DataFrame) -> DataFrame:
+    """Every run with its duration, which is null until it has ended."""
     duration = seconds_between("started_at", "finished_at").alias("duration_seconds")
     return runs.select(*_RUN_COLUMNS, duration, "error_message")
 
 
 def recent_runs(runs: DataFrame, count: int = 5) -> DataFrame:
+    """The runs that started last, whatever their status."""
     return runs.orderBy(F.desc("started_at"), "run_id").limit(count)
 
 
@@ -56,6 +58,7 @@ def step_failures(steps: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def quarantine_summary(quarantine: DataFrame) -> DataFrame:
+    """How often each whole rejection reason occurred, and when last."""
     return quarantine.groupBy("entity", "rejection_reason").agg(
         F.count("*").alias("occurrence_count"), F.max("quarantined_at").alias("most_recent")
     )

@@ -74,10 +74,12 @@ def _pooled_rate(view: DataFrame, by: tuple[ColumnOrName, ...], whole: str, part
 
 
 def readmission_rate(readmissions: DataFrame, *by: ColumnOrName) -> DataFrame:
+    """The share of encounters that are readmissions, from a readmission view."""
     return _pooled_rate(readmissions, by, "total_encounters", "readmissions", "readmission_rate")
 
 
 def denial_rate(denials: DataFrame, *by: ColumnOrName) -> DataFrame:
+    """The share of claims that were denied, from the denial view."""
     return _pooled_rate(denials, by, "total_claims", "denied_claims", "denial_rate")
 
 

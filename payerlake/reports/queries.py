@@ -18,108 +18,168 @@ from payerlake.reports.views import VIEWS, publish_views
 
 
 def monthly_cost_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Claims, cost and cost per claiming member, month by month."""
+    """Claims, cost and cost per claiming member, month by month.
+
+    Finance reads from it whether cost grows through more members or through more per member.
+    """
     return VIEWS["monthly_cost_trend"].of(fact_claims(spark, data_dir))
 
 
 def trend_first_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twelve earliest months of the cost trend."""
+    """The twelve earliest months of the cost trend.
+
+    It is a quick check after a load that the history begins where it should.
+    """
     return monthly_cost_trend(spark, data_dir).limit(12)
 
 
 def feed_to_cost_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cost trend straight from the raw claim feed, counting each claim by its last valid row."""
+    """The cost trend straight from the raw claim feed, counting each claim by its last valid row.
+
+    It shows what a feed holds before anything is merged.
+    """
     latest = last_per_key(accepted_rows(spark, data_dir, CLAIMS), ["claim_id"], ARRIVAL)
     return VIEWS["monthly_cost_trend"].of(latest.where(REPORTING_CALENDAR.holds("claim_date")))
 
 
 def chronic_condition_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which diagnosis groups drive spend."""
+    """Which diagnosis groups drive spend.
+
+    Care management uses it to choose the conditions worth a programme.
+    """
     return VIEWS["chronic_condition_cost"].of(fact_claims(spark, data_dir))
 
 
 def readmission_rate_by_facility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Facilities by readmission rate, with their mean length of stay."""
+    """Facilities by readmission rate, with their mean length of stay.
+
+    A high rate, above all with short stays, marks a facility for a quality review.
+    """
     return VIEWS["readmission_rate_by_facility"].of(fact_encounters(spark, data_dir))
 
 
 def patient_cost_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every member's rank by spend and the share of cost reached down to them."""
+    """Every member's rank by spend and the share of cost reached down to them.
+
+    The few at the top are the candidates for case management.
+    """
     return VIEWS["patient_cost_ranking"].of(fact_claims(spark, data_dir), dim_patient(spark, data_dir))
 
 
 def enrollment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Members, and chronic members, by plan, age band and gender."""
+    """Members, and chronic members, by plan, age band and gender.
+
+    It describes the population that products are priced for.
+    """
     return VIEWS["enrollment_mix"].of(dim_patient(spark, data_dir))
 
 
 def denial_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Denied claims and amounts per month and provider."""
+    """Denied claims and amounts per month and provider.
+
+    Many denials point to coding problems and to lost revenue.
+    """
     return VIEWS["denial_analysis"].of(fact_claims(spark, data_dir))
 
 
 def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headline figures of each year."""
+    """The headline figures of each year.
+
+    They are cost, growth, denials, the weight of the five costliest conditions, and readmissions.
+    """
     return trends.executive_summary(fact_claims(spark, data_dir), fact_encounters(spark, data_dir))
 
 
 def measure_pmpm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approved cost and cost per member month: overall, per year and per quarter."""
+    """Approved cost and cost per member month: overall, per year and per quarter.
+
+    It pools the months' sums, as a mean of monthly ratios would overweight thin months.
+    """
     return measures.pmpm(measures.under_periods(business.monthly_cost_trend(fact_claims(spark, data_dir))), "period")
 
 
 def measure_cost_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Growth of approved cost on the month before and on the year before."""
+    """Growth of approved cost on the month before and on the year before.
+
+    Months are compared by the calendar, so one without claims gives no growth figure rather than a wrong one.
+    """
     return measures.cost_growth(business.monthly_cost_trend(fact_claims(spark, data_dir)))
 
 
 def measure_readmission_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pooled readmission rate: overall, per facility and per encounter type."""
+    """The pooled readmission rate: overall, per facility and per encounter type.
+
+    It pools the counts, as a mean of facility rates would overweight small facilities.
+    """
     rates = business.readmission_rates(fact_encounters(spark, data_dir), "facility_id", "encounter_type")
     filtered = under_filters(rates, {"facility": "facility_id", "type": "encounter_type"})
     return measures.readmission_rate(filtered, *FILTER)
 
 
 def measure_top_cost_amount(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The members behind the first tenth of cost, and their spend: overall and per plan."""
+    """The members behind the first tenth of cost, and their spend: overall and per plan.
+
+    The fewer they are, the more the book depends on single cases. The ranking stays global within a plan.
+    """
     spend = business.member_spend(fact_claims(spark, data_dir), dim_patient(spark, data_dir))
     return measures.top_cost_amount(under_filters(business.rank_by_cost(spend), {"plan": "plan_type"}), *FILTER)
 
 
 def measure_denial_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pooled denial rate: overall, per month and per provider."""
+    """The pooled denial rate: overall, per month and per provider.
+
+    It pools the counts, as a mean of provider rates would overweight small providers.
+    """
     denials = business.denial_analysis(fact_claims(spark, data_dir))
     filtered = under_filters(denials, {"month": F.date_format("month", "yyyy-MM"), "provider": "provider_id"})
     return measures.denial_rate(filtered, *FILTER)
 
 
 def pmpm_trailing_12m(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cost per member month over the twelve calendar months up to each month."""
+    """Cost per member month over the twelve calendar months up to each month.
+
+    A full year evens out the seasons, which makes it the figure to price renewals on.
+    """
     return measures.trailing_pmpm(business.monthly_cost_trend(fact_claims(spark, data_dir)))
 
 
 def top_member_cost_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of all spend the costliest 5% and 10% of members account for."""
+    """How much of all spend the costliest 5% and 10% of members account for.
+
+    It bounds what managing those members could save.
+    """
     return trends.top_member_cost_share(fact_claims(spark, data_dir), dim_patient(spark, data_dir))
 
 
 def cost_concentration_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The costliest tenth's share of spend from year to year."""
+    """The costliest tenth's share of spend from year to year.
+
+    A rising share means that risk is concentrating, which matters for buying reinsurance.
+    """
     return trends.cost_concentration_drift(fact_claims(spark, data_dir), dim_patient(spark, data_dir))
 
 
 def top_condition_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each quarter's five costliest diagnosis groups."""
+    """Each quarter's five costliest diagnosis groups.
+
+    A condition that stays among them is a lasting driver of cost.
+    """
     return trends.top_condition_share(fact_claims(spark, data_dir))
 
 
 def cost_trend_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each diagnosis group's yearly change in cost, split into patients, frequency and price."""
+    """Each diagnosis group's yearly change in cost, split into patients, frequency and price.
+
+    Each effect has its own remedy: prevention, review of use, or negotiating prices.
+    """
     return trends.cost_trend_drivers(fact_claims(spark, data_dir))
 
 
 def facility_readmission_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Facilities' quarterly readmission rates against the network's."""
+    """Facilities' quarterly readmission rates against the network's.
+
+    The run of quarters above the network tells a lasting problem from bad luck.
+    """
     return trends.facility_readmission_trend(fact_encounters(spark, data_dir))
 
 
@@ -129,47 +189,74 @@ def _health_view(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def run_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All runs with their durations, newest first."""
+    """All runs with their durations, newest first.
+
+    A run without an end is still going, or was killed.
+    """
     return _health_view(spark, data_dir, "run_health")
 
 
 def file_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All attempts to load a file, newest first."""
+    """All attempts to load a file, newest first.
+
+    It names the file, and the fault, behind a run that stopped at bronze.
+    """
     return _health_view(spark, data_dir, "file_health")
 
 
 def latest_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the last attempt at each source file went."""
+    """How the last attempt at each source file went.
+
+    Any status but SUCCESS means that this source's data is going stale.
+    """
     return _health_view(spark, data_dir, "latest_file_status")
 
 
 def step_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The steps that failed, newest first."""
+    """The steps that failed, newest first.
+
+    It is where to start when a run has failed.
+    """
     return _health_view(spark, data_dir, "step_failures")
 
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reasons for which records were rejected, commonest first."""
+    """The reasons for which records were rejected, commonest first.
+
+    A few reasons usually account for most rejects, and are the ones to raise with senders.
+    """
     return _health_view(spark, data_dir, "quarantine_summary")
 
 
 def recent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five runs that started last."""
+    """The five runs that started last.
+
+    It is the quickest check that loads are running at all.
+    """
     return health.recent_runs(existing(spark, data_dir, "runs"))
 
 
 def batch_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which batches loaded at once, after retries or never, and where days were skipped."""
+    """Which batches loaded at once, after retries or never, and where days were skipped.
+
+    Unresolved and skipped days are holes in the warehouse that someone has to fill.
+    """
     return health.batch_recovery(existing(spark, data_dir, "runs"))
 
 
 def step_duration_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each step fails and how long it takes."""
+    """How often each step fails and how long it takes.
+
+    The tail durations show which step threatens the nightly window.
+    """
     return health.step_duration_profile(existing(spark, data_dir, "run_steps"))
 
 
 def publish_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build gold, publish the eleven views, and measure their written copies."""
+    """Build gold, publish the eleven views, and measure their written copies.
+
+    Report tools can query a view live or import its copy.
+    """
     warehouse = Warehouse.in_scratch(spark)
     build_gold(warehouse, existing_silver(spark, data_dir), AS_OF)
 

@@ -15,6 +15,7 @@ import threading
 import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
+from datetime import date
 from functools import cached_property, lru_cache
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -104,7 +105,20 @@ class Table:
 
     def read(self, as_of: int | None = None, changed_after: int = 0) -> DataFrame:
         """The table's rows now or at a `version`, or only those written after one. Unwritten, it is empty."""
-        return self._resolved(as_of, changed_after).selectExpr(*self.spec.schema.names)
+        commits = [commit for commit in self.commits() if as_of is None or commit.number <= as_of]
+        rows = self._latest_rows([commit for commit in _since_snapshot(commits) if commit.number > changed_after])
+        if changed_after:
+            rows = rows.where(f"_commit > {changed_after}")
+        return rows.selectExpr(*self.spec.schema.names)
+
+    def read_partitions(self, column: str, values: Sequence[date | int]) -> DataFrame:
+        """The rows with these values of a key column that is partitioned by. No other commit's files are listed."""
+        outer = "*/" * self.spec.partition_by.index(column)
+        wanted = {f"{column}={value}" for value in values}
+        paths = [path.split("/") for path in self.folder.find(f"commit=*/{outer}" + "{" + ",".join(wanted) + "}")]
+        holding = {path[0] for path in paths if path[-1] in wanted}
+        rows = self._latest_rows([commit for commit in _since_snapshot(self.commits()) if commit.name in holding])
+        return rows.where(F.col(column).isin(list(values))).selectExpr(*self.spec.schema.names)
 
     def read_commit(self, commit: Commit) -> DataFrame:
         """The rows that one write brought."""
@@ -133,20 +147,17 @@ class Table:
 
     def compact(self) -> Commit:
         """Rewrite the table as one snapshot."""
-        rows = self._resolved() if self.spec.bucketed else self._resolved().hint("rebalance", *self.spec.partition_by)
-        return self._write("snapshot", rows)
+        rows = self._latest_rows(_since_snapshot(self.commits()))
+        return self._write("snapshot", rows if self.spec.bucketed else rows.hint("rebalance", *self.spec.partition_by))
 
     def superseded_folders(self) -> list[str]:
         """The folders from before the newest snapshot. They may be deleted once no running query reads them."""
         commits = self.commits()
         return [f"{self.folder.uri}/{commit.name}" for commit in commits[: -len(_since_snapshot(commits))]]
 
-    def _resolved(self, as_of: int | None = None, changed_after: int = 0) -> DataFrame:
-        commits = [commit for commit in self.commits() if as_of is None or commit.number <= as_of]
-        live = [commit for commit in _since_snapshot(commits) if commit.number > changed_after]
+    def _latest_rows(self, live: Sequence[Commit]) -> DataFrame:
+        """The rows of these commits that no later one among them replaces."""
         rows = self._scan(*live)
-        if changed_after:
-            rows = rows.where(f"_commit > {changed_after}")
         upserts = [commit for commit in live[1:] if commit.kind == "upsert"]
         if upserts:
             newer = self._scan(*upserts).groupBy(*self.spec.key).agg(F.max("_commit").alias("_commit"))

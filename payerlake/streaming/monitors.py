@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from payerlake.functions.dates import utc_hour
 from payerlake.functions.numbers import or_zero, ratio
 from payerlake.plans.entities import ARRIVAL, Entity
-from payerlake.plans.quality import MAX_REJECTION_RATE
+from payerlake.plans.gate import MAX_REJECTION_RATE
 from payerlake.plans.warehouse import Warehouse
 from payerlake.sources.table import Table, TableSpec
 from payerlake.streaming.increments import for_each_increment

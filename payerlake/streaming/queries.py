@@ -15,49 +15,70 @@ from payerlake.streaming.replay import replay, replay_deliveries
 
 
 def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What was loaded and rejected per day and entity while the deliveries landed."""
+    """What was loaded and rejected per day and entity while the deliveries landed.
+
+    Each file is taken once as it arrives, so faults show hours before the daily load.
+    """
     warehouse, zone = Warehouse.in_scratch(spark), LandingZone(spark, scratch_folder(spark, "landing"))
     replay_deliveries(ingest.ingest_landed_files(warehouse, zone), zone, read_dataset(spark, data_dir, "landing_files"))
     return ingest.ingest_totals(warehouse)
 
 
 def stream_claims_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver claims after the claim feed has streamed in."""
+    """The silver claims after the claim feed has streamed in.
+
+    An old version that arrives late never overwrites a newer one.
+    """
     warehouse = warehouse_with(spark, data_dir, "claims")
     replay(partial(ingest.upsert_latest, warehouse, CLAIMS), raw_rows(spark, data_dir, CLAIMS))
     return warehouse.read("claims").drop(*ARRIVAL)
 
 
 def stream_patient_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type 2 history that the streamed patient feed builds up."""
+    """The type 2 history that the streamed patient feed builds up.
+
+    A late row is fitted into its place in time, even if that splits a version.
+    """
     warehouse = Warehouse.in_scratch(spark)
     replay(partial(ingest.maintain_patient_history, warehouse), raw_rows(spark, data_dir, PATIENTS))
     return ingest.patient_history_table(warehouse).read()
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validation failures per batch and field of the streamed claim feed."""
+    """Validation failures per batch and field of the streamed claim feed.
+
+    An alert warns, while rows still arrive, that a batch is going to fail the gate.
+    """
     warehouse = Warehouse.in_scratch(spark)
     replay(partial(monitors.monitor_quality, warehouse, CLAIMS), raw_rows(spark, data_dir, CLAIMS))
     return monitors.field_failures_table(warehouse, CLAIMS).read()
 
 
 def stream_step_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly totals of the streamed step log."""
+    """Hourly totals of the streamed step log.
+
+    They feed the on-call dashboard.
+    """
     warehouse = Warehouse.in_scratch(spark)
     replay(partial(monitors.monitor_steps, warehouse), existing(spark, data_dir, "run_steps"))
     return monitors.step_health_table(warehouse).read()
 
 
 def stream_denial_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The denial report after the claim feed, with all its corrections, has streamed in."""
+    """The denial report after the claim feed, with all its corrections, has streamed in.
+
+    A correction takes a claim out of the month, provider or status that counted it before.
+    """
     warehouse = Warehouse.in_scratch(spark)
     replay(partial(reports.maintain_denial_report, warehouse), raw_rows(spark, data_dir, CLAIMS))
     return reports.denial_report_table(warehouse).read()
 
 
 def stream_claim_encounter_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each streamed claim row with the streamed encounter rows that match it."""
+    """Each streamed claim row with the streamed encounter rows that match it.
+
+    Either may come first; a claim that stays unmatched bills care of which there is no record.
+    """
     warehouse = Warehouse.in_scratch(spark)
     feeds = feed(spark, data_dir, CLAIMS), feed(spark, data_dir, ENCOUNTERS)
     replay(partial(reports.match_claims_to_encounters, warehouse), *feeds)
