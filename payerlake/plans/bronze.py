@@ -4,7 +4,7 @@ Records are copies when they have the same batch date, entity, source file, colu
 date is part of that, so a value that changes back on a later day is not mistaken for a repeat.
 
 The write that brings a file's records also leaves a *receipt* for the file, in a partition of its own. The file
-log is made from those, so every file is read once and the log cannot disagree with what was stored.
+log is made from those, so no record is cached and the log cannot disagree with what was stored.
 """
 
 from collections.abc import Sequence
@@ -73,8 +73,9 @@ def replace_corrected(
 ) -> DataFrame:
     """Once `load_files` has run, let the last good delivery of a file on a day replace its earlier ones.
 
-    Only files delivered more than once are read and written again. Returns one row per file and day, with the
-    records kept, those that the last delivery added and those that it withdrew.
+    Only files delivered more than once are read and written again. The receipt stands in for a delivery without
+    records; one that can no longer be read replaces nothing. Returns one row per file and day, with the records
+    kept, those that the last delivery added and those that it withdrew.
     """
     days = _days_of(expected)
     last_deliveries = (
@@ -84,20 +85,23 @@ def replace_corrected(
         .agg(F.max("file_id").alias("file_id"), F.count_distinct("file_id").alias("deliveries"))
         .join(expected.select("file_id", "path"), "file_id")
     )
-    before = _stored_records(warehouse, days).groupBy(*_DELIVERY, "file_id").count()
+    before = (
+        _stored_records(warehouse, days)
+        .groupBy(*_DELIVERY, "file_id")
+        .count()
+        .groupBy(*_DELIVERY)
+        .agg(F.sum("count").alias("stored"), F.max(F.struct("file_id", "count")).alias("newest"))
+    )
     with cached(probe_files(last_deliveries.where("deliveries > 1"))) as corrections:
-        records = _records_and_receipts(corrections, null_tokens).where("NOT is_receipt")
-        commit = warehouse.bronze.upsert(_as_bronze(_first_copies(records), days, run), cleared=corrections)
-    corrected = warehouse.bronze.read_commit(commit).groupBy("file_id").agg(F.count("*").alias("corrected"))
+        records = _records_and_receipts(corrections, null_tokens).where("NOT is_receipt OR error IS NULL")
+        written = warehouse.bronze.read_commit(warehouse.bronze.upsert(_as_bronze(_first_copies(records), days, run)))
+    corrected = written.groupBy("file_id").agg(F.expr("count_if(raw_table <> 'receipts') AS corrected"))
     return (
-        last_deliveries.join(before.withColumnRenamed("file_id", "stored_file_id"), _DELIVERY, "left")
-        .groupBy(*_DELIVERY, "file_id", "deliveries")
-        .agg(
-            or_zero(F.sum("count")).alias("stored"),
-            or_zero(F.expr("sum(count) FILTER (WHERE stored_file_id = file_id)")).alias("rows_added"),
-        )
+        last_deliveries.join(before, _DELIVERY, "left")
         .join(corrected, "file_id", "left")
-        .withColumn("rows_kept", F.expr("if(deliveries > 1, coalesce(corrected, 0), stored)"))
+        .fillna(0, ["stored"])
+        .withColumn("rows_kept", F.coalesce("corrected", "stored"))
+        .withColumn("rows_added", F.expr("if(newest.file_id = file_id, newest.count, 0)"))
         .withColumn("rows_removed", F.col("stored") - F.col("rows_kept"))
         .select(*_DELIVERY, "file_id", "deliveries", "rows_kept", "rows_added", "rows_removed")
     )

@@ -60,7 +60,10 @@ class Warehouse:
         register_views(self.spark, self.read)
 
     def take_over(self, existing: Mapping[str, DataFrame]) -> None:
-        """Copy in the tables of an earlier system, once each, and derive the columns that it did not keep."""
+        """Copy in the tables of an earlier system, and derive the columns that it did not keep.
+
+        A table that was ever written is left alone, so repeating this doubles nothing.
+        """
         derived = {
             "patients": {"attribute_hash": attribute_hash(PATIENTS.attributes)},
             "encounters": {"length_of_stay_days": length_of_stay()},
@@ -68,9 +71,10 @@ class Warehouse:
 
         def copy(name: str, rows: DataFrame) -> None:
             lacking = {column: value for column, value in derived.get(name, {}).items() if column not in rows.columns}
-            self[name].append(rows.withColumns(lacking), label="takeover")
+            self[name].append(rows.withColumns(lacking))
 
-        run_together(self.spark, [partial(copy, name, rows) for name, rows in existing.items()])
+        copies = [partial(copy, name, rows) for name, rows in existing.items() if not self[name].version]
+        run_together(self.spark, copies)
 
     def row_counts(self) -> DataFrame:
         """``layer``, ``table_name`` and ``row_count`` of the fourteen tables."""

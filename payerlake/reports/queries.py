@@ -162,7 +162,7 @@ def cost_concentration_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_condition_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each quarter's five costliest diagnosis groups.
 
-    A condition that stays among them is a lasting driver of cost.
+    A condition that stays among them is a lasting cause of cost.
     """
     return trends.top_condition_share(fact_claims(spark, data_dir))
 

@@ -26,7 +26,8 @@ from payerlake.operators.merge import absent_from, upsert
 from payerlake.sources.buckets import bucket_count, read_bucketed, save_bucketed
 from payerlake.sources.folders import Folder
 
-# Upserts that may pile up before the next one first folds them into a snapshot.
+# Upserts that may pile up before the next one first folds them into a snapshot. Partitioned tables are exempt,
+# as they are read a few partitions at a time.
 COMPACT_AFTER = 16
 
 # Up to this many bytes of upserts per bucket, their keys are looked up in memory and no stored row is sorted.
@@ -62,7 +63,10 @@ class TableSpec:
 
 @dataclass(frozen=True, order=True)
 class Commit:
-    """``rows`` is the number of rows that the call which returned this commit wrote."""
+    """One write's folder, named ``commit=<number>.<kind>.<buckets>.<attempt>.<label>``.
+
+    ``rows`` is the number of rows that the call which returned this commit wrote.
+    """
 
     number: int
     name: str
@@ -122,7 +126,7 @@ class Table:
 
     def read_commit(self, commit: Commit) -> DataFrame:
         """The rows that one write brought."""
-        return self._scan(commit).where("_cleared IS NULL").selectExpr(*self.spec.schema.names)
+        return self._scan(commit).selectExpr(*self.spec.schema.names)
 
     def append(self, rows: DataFrame, label: str | None = None) -> Commit:
         return self._write("append", rows, label)
@@ -131,11 +135,12 @@ class Table:
         """Add the rows whose key is not yet stored."""
         return self.append(absent_from(rows, self.read(), self.spec.key) if self.version else rows, label)
 
-    def upsert(self, rows: DataFrame, label: str | None = None, cleared: DataFrame | None = None) -> Commit:
-        """Let rows replace all stored rows of their keys. The keys in ``cleared`` lose their stored rows too."""
-        if sum(commit.kind == "upsert" for commit in _since_snapshot(self.commits())) >= COMPACT_AFTER:
+    def upsert(self, rows: DataFrame, label: str | None = None) -> Commit:
+        """Let rows replace all stored rows of their keys."""
+        piled_up = sum(commit.kind == "upsert" for commit in _since_snapshot(self.commits()))
+        if piled_up >= COMPACT_AFTER and not self.spec.partition_by:
             self.compact()
-        return self._write("upsert", rows, label, cleared)
+        return self._write("upsert", rows, label)
 
     def merge(self, rows: DataFrame, label: str | None = None) -> Commit:
         """Upsert by rewriting the table, which is cheaper to read afterwards when most keys are incoming."""
@@ -159,40 +164,36 @@ class Table:
         """The rows of these commits that no later one among them replaces."""
         rows = self._scan(*live)
         upserts = [commit for commit in live[1:] if commit.kind == "upsert"]
-        if upserts:
-            newer = self._scan(*upserts).groupBy(*self.spec.key).agg(F.max("_commit").alias("_commit"))
-            if sum(self.folder.size_bytes(commit.name) for commit in upserts) < HASHED_BYTES * live[0].buckets:
-                newer = newer.hint("shuffle_hash")
-            replaced = [*[f"old.{key} = new.{key}" for key in self.spec.key], "old._commit < new._commit"]
-            rows = rows.alias("old").join(newer.alias("new"), F.expr(" AND ".join(replaced)), "left_anti")
-        return rows.where("_cleared IS NULL")
+        if not upserts:
+            return rows
+        newer = self._scan(*upserts).groupBy(*self.spec.key).agg(F.max("_commit").alias("_commit"))
+        if sum(self.folder.size_bytes(commit.name) for commit in upserts) < HASHED_BYTES * live[0].buckets:
+            newer = newer.hint("shuffle_hash")
+        replaced = [*[f"old.{key} = new.{key}" for key in self.spec.key], "old._commit < new._commit"]
+        return rows.alias("old").join(newer.alias("new"), F.expr(" AND ".join(replaced)), "left_anti")
 
     def _plan_scan(self, *commits: Commit) -> DataFrame:
         if not commits:
             nulls = ", ".join(self.spec.typed(as_null=self.spec.schema.names))
-            return self.spark.sql(f"SELECT {nulls}, 0L AS _commit, true AS _cleared WHERE false")
-        columns = f"{self.spec.columns}, _commit bigint, _cleared boolean"
+            return self.spark.sql(f"SELECT {nulls}, 0L AS _commit WHERE false")
+        columns = f"{self.spec.columns}, _commit bigint"
         root, names, buckets = self.folder.uri, [commit.name for commit in commits], commits[0].buckets
         if buckets:
             return read_bucketed(self.spark, root + "/{" + ",".join(names) + "}", columns, self.spec.key, buckets)
         return self.spark.read.schema(columns).option("basePath", root).parquet(*[f"{root}/{name}" for name in names])
 
-    def _write(self, kind: str, rows: DataFrame, label: str | None = None, cleared: DataFrame | None = None) -> Commit:
+    def _write(self, kind: str, rows: DataFrame, label: str | None = None) -> Commit:
         if label and (done := self.labelled(label)):
             return done
         commit = self._next_commit(kind, rows, label)
         present = rows.columns
         # Compacted rows keep the number of the commit that brought them.
         stamp = "_commit" if "_commit" in present else f"{commit.number}L AS _commit"
-        typed = self.spec.typed(as_null=set(self.spec.optional) - set(present))
-        rows, written = rows.selectExpr(*typed, stamp), "count(*)"
-        if cleared is not None:
-            markers = cleared.selectExpr(*self.spec.key, stamp, "true AS _cleared")
-            rows, written = rows.unionByName(markers, allowMissingColumns=True), "count(*) - count(_cleared)"
+        rows = rows.selectExpr(*self.spec.typed(as_null=set(self.spec.optional) - set(present)), stamp)
         if commit.buckets:
             rows = rows.repartition(commit.buckets, *self.spec.key)
         seen, path = Observation(), f"{self.folder.uri}/{commit.name}"
-        writer = rows.observe(seen, F.expr(f"{written} AS written")).write
+        writer = rows.observe(seen, F.count("*").alias("written")).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         if commit.buckets:
             save_bucketed(self.spark, writer, path, self.spec.key, commit.buckets)

@@ -71,7 +71,7 @@ def stream_denial_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = Warehouse.in_scratch(spark)
     replay(partial(reports.maintain_denial_report, warehouse), raw_rows(spark, data_dir, CLAIMS))
-    return reports.denial_report_table(warehouse).read()
+    return reports.denial_report(warehouse)
 
 
 def stream_claim_encounter_match(spark: SparkSession, data_dir: str) -> DataFrame:

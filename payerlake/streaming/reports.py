@@ -38,19 +38,24 @@ ENCOUNTER_MENTIONS = TableSpec(
 )
 
 
-def denial_report_table(warehouse: Warehouse) -> Table:
+def _denial_totals(warehouse: Warehouse) -> Table:
     return warehouse.job_table("gold", "live_denial_analysis", DENIAL_REPORT)
 
 
+def denial_report(warehouse: Warehouse) -> DataFrame:
+    """The written report, without the months of providers that corrections have left with no claim."""
+    return _denial_totals(warehouse).read().where("total_claims > 0")
+
+
 def maintain_denial_report(
     warehouse: Warehouse, raw_claims: DataFrame, calendar: Calendar = REPORTING_CALENDAR
 ) -> DataStreamWriter:
-    """Keep `denial_report_table` current by subtracting each claim's old version and adding its new one.
+    """Keep `denial_report` current by subtracting each claim's old version and adding its new one.
 
     Each claim is written together with the version that it replaces, and the report is updated from that write.
     So a job that stops in between finds the same changes again, and counts them once.
     """
-    report = denial_report_table(warehouse)
+    report = _denial_totals(warehouse)
     counted = warehouse.job_table("gold", "live_denial_claims", COUNTED_CLAIMS)
     counted_fields = COUNTED_CLAIMS.schema["replaced"].dataType.names
     sums = ["denied_claims", "total_claims", "denied_amount"]
@@ -79,7 +84,7 @@ def maintain_denial_report(
             .withColumn("denial_rate_pct", percent("denied_claims", "total_claims"))
             .withColumn("denied_amount", F.expr("if(denied_claims > 0, denied_amount, NULL)"))
         )
-        report.upsert(totals.where("total_claims > 0"), label, cleared=totals.where("total_claims = 0"))
+        report.upsert(totals, label)
 
     return for_each_increment(raw_claims, warehouse, "denial-report", apply)
 
