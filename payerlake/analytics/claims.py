@@ -77,6 +77,9 @@ def status_transitions(raw_claims: DataFrame) -> DataFrame:
     """How often, and after how many days, valid deliveries move a claim from one status to another."""
     deliveries = Sequences.of(raw_claims, ["claim_id"], ARRIVAL)
     valid = CLAIMS.contract.validate(raw_claims).accepted().select("claim_id", *ARRIVAL, "claim_status")
+    if deliveries.cuts is not None:
+        # Copies of a row change nothing here, and no cut could separate them.
+        valid = valid.distinct()
     compared = deliveries.with_previous(deliveries.prepared(valid), "claim_status")
     spell_starts = compared.where("NOT (claim_status <=> previous.claim_status)").drop("previous")
     days = F.datediff("batch_date", "previous.batch_date")

@@ -1,20 +1,19 @@
 """Joins and group values that never bring all rows of a hot key into one task."""
 
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payerlake.functions.columns import ColumnOrName
-from payerlake.runtime import literal_rows
 
 SALT = "_salt"
 SALT_BITS = 10
 SALTS = 2**SALT_BITS
 
-# A key is hot if it has more rows than this, and more than one in SALTS of all rows.
-MIN_HOT_ROWS = 20_000
+# A key with more rows than this is split. Only the commonest keys need that: any other has a tiny share of all rows.
+ROWS_PER_SALT = 10_000
+MAX_HOT_KEYS = 4_096
 
 
 def _salt(spread_by: ColumnOrName) -> Column:
@@ -26,29 +25,31 @@ def salted(rows: DataFrame, spread_by: ColumnOrName) -> DataFrame:
     return rows.withColumn(SALT, _salt(spread_by))
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str, hot_keys: DataFrame) -> DataFrame:
-    """Left-join rows to a table with one row per key, given what `find_hot_keys` found among the rows.
+def find_hot_keys(rows: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+    """At most `MAX_HOT_KEYS` keys, each with the number of ``_salts`` over which to spread it."""
+    return (
+        rows.where(F.isnotnull(key))
+        .groupBy(key)
+        .count()
+        .where(F.col("count") > rows_per_salt)
+        .orderBy(F.desc("count"), key)
+        .limit(MAX_HOT_KEYS)
+        .selectExpr(key, f"int(least(ceil(count / {rows_per_salt}), {SALTS})) AS _salts")
+    )
+
+
+def look_up(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, hot_keys: DataFrame, how: str = "left"
+) -> DataFrame:
+    """A left or inner join to a table with one row per key, given what `find_hot_keys` found among the rows.
 
     The rows of a hot key, and those without a key, are dealt over several salts. Only the table's rows for hot
-    keys are repeated.
+    keys are repeated. Which keys count as hot never changes the result.
     """
     hot_keys, salts = F.broadcast(hot_keys), F.expr(f"if({key} IS NULL, {SALTS}, coalesce(_salts, 1))")
     spread = rows.join(hot_keys, key, "left").withColumn(SALT, _salt(spread_by) % salts)
     copies = table.join(hot_keys, key, "left").withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.drop("_salts").join(copies.drop("_salts"), [key, SALT], "left").drop(SALT)
-
-
-def find_hot_keys(rows: DataFrame, key: str, min_rows: int = MIN_HOT_ROWS) -> DataFrame:
-    """At most `SALTS` keys, each with the number of ``_salts`` that it needs.
-
-    They come from a frequent-items sketch, which takes one pass and no shuffle of rows. Its errors can only make
-    tasks less even; they cannot change a result.
-    """
-    keyed = rows.where(F.isnotnull(key))
-    commonest, total = keyed.selectExpr(f"approx_top_k({key}, {SALTS}, {16 * SALTS})", "count(*)").first()
-    share = max(min_rows, total / SALTS)
-    hot = [{key: value, "_salts": math.ceil(count / share)} for value, count in commonest if count > share]
-    return literal_rows(rows.sparkSession, hot, f"{key} {rows.schema[key].dataType.simpleString()}, _salts int")
+    return spread.drop("_salts").join(copies.drop("_salts"), [key, SALT], how).drop(SALT)
 
 
 def with_group_value(

@@ -35,6 +35,9 @@ class LoadSettings:
     replace_corrected_files: bool = False
     """Let a file that is sent again on its day replace its earlier deliveries instead of adding to them."""
 
+    refresh_views: bool = True
+    """Let this session's views show the tables as the run leaves them. A series of runs need do so only once."""
+
     steps_at_once: int = 3
     """How many independent steps of a stage run side by side."""
 
@@ -67,7 +70,8 @@ def run_daily_load(
             load.check_gate(load.to_silver())
             load.to_gold()
     finally:
-        warehouse.refresh_views()
+        if settings.refresh_views:
+            warehouse.refresh_views()
     return trail.run.run_id
 
 

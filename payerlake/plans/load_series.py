@@ -54,7 +54,10 @@ def load_every_day(
     warehouse: Warehouse, zone: LandingZone, settings: LoadSettings = LoadSettings()
 ) -> list[FinishedRun]:
     """One run per landed day, oldest first. A day that fails does not hold up the next."""
-    return [load_day(warehouse, zone, batch_date, settings) for batch_date in zone.batch_dates()]
+    settings = replace(settings, refresh_views=False)
+    runs = [load_day(warehouse, zone, batch_date, settings) for batch_date in zone.batch_dates()]
+    warehouse.set_up()
+    return runs
 
 
 def load_with_restarts(
@@ -69,6 +72,7 @@ def load_with_restarts(
         if step_name == kill_before:
             raise _Killed
 
+    settings = replace(settings, refresh_views=False)
     next_settings = replace(settings, steps_at_once=1, before_step=kill)
     days = zone.batch_dates()
     for batch_date in [*days, *days[-1:]]:
@@ -78,6 +82,7 @@ def load_with_restarts(
             # Like a new process, the restart knows only what was written.
             warehouse, next_settings = Warehouse(warehouse.spark, warehouse.path), settings
             load_day(warehouse, zone, batch_date, settings)
+    warehouse.set_up()
 
 
 def run_summaries(warehouse: Warehouse, runs: Sequence[FinishedRun]) -> DataFrame:

@@ -42,7 +42,8 @@ def quarantine(warehouse: Warehouse, rejects: DataFrame, run: Run) -> int:
         count, first_day, last_day = rejects.selectExpr("count(*)", "min(batch_date)", "max(batch_date)").first()
         if count:
             held = table.read().where(F.col("batch_date").between(first_day, last_day))
-            table.append(absent_from(rejects, held, table.spec.key).distinct().withColumns(stamps))
+            fresh = absent_from(rejects.dropDuplicates(list(table.spec.key)), held, table.spec.key)
+            table.append(fresh.withColumns(stamps))
     return count
 
 

@@ -7,12 +7,19 @@ from payerlake.functions.dates import seconds_between
 from payerlake.functions.numbers import or_zero, percent_of_count, ratio, rounded_ratio
 from payerlake.operators.merge import last_per_key
 from payerlake.operators.ranking import rank_values
+from payerlake.operators.skew import find_hot_keys, look_up
 
 BYTES_PER_MB = 1024 * 1024
 
 _RUN_COLUMNS = ("run_id", "job_name", "batch_date", "status", "started_at", "finished_at")
 
 
+def _with_run(log: DataFrame, runs: DataFrame, identity: str) -> DataFrame:
+    """The log rows of known runs, with their batch and job. One run, such as a catch-up, may hold most of a log."""
+    batches = runs.select("run_id", "batch_date", "job_name")
+    return look_up(log.drop("batch_date"), batches, "run_id", identity, find_hot_keys(log, "run_id"), "inner")
+
+
 def run_health(runs: DataFrame) -> DataFrame:
     """Every run with its duration, which is null until it has ended."""
     duration = seconds_between("started_at", "finished_at").alias("duration_seconds")
@@ -26,8 +33,7 @@ def recent_runs(runs: DataFrame, count: int = 5) -> DataFrame:
 
 def file_health(file_log: DataFrame, runs: DataFrame) -> DataFrame:
     """Each attempt to load a file, with the batch and job of its run."""
-    attempts = file_log.select(
-        "run_id",
+    return _with_run(file_log, runs, "log_id").select(
         "source_file",
         "entity",
         "status",
@@ -39,8 +45,9 @@ def file_health(file_log: DataFrame, runs: DataFrame) -> DataFrame:
         "error_message",
         "started_at",
         "finished_at",
+        "batch_date",
+        "job_name",
     )
-    return attempts.join(runs.select("run_id", "batch_date", "job_name"), "run_id").drop("run_id")
 
 
 def latest_file_status(file_log: DataFrame) -> DataFrame:
@@ -52,7 +59,7 @@ def latest_file_status(file_log: DataFrame) -> DataFrame:
 
 def step_failures(steps: DataFrame, runs: DataFrame) -> DataFrame:
     """The steps that failed. A run stopped by the quality gate has none, and shows in `run_health` only."""
-    failed = steps.where("status = 'FAILED'").join(runs.select("run_id", "batch_date"), "run_id")
+    failed = _with_run(steps.where("status = 'FAILED'"), runs, "step_id")
     counts = ["rows_in", "rows_out", "rows_rejected", "duration_ms"]
     return failed.select("run_id", "batch_date", "step_name", "status", *counts, "error_message", "finished_at")
 

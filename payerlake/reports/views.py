@@ -16,13 +16,17 @@ TableReader = Callable[[str], DataFrame]
 
 @dataclass(frozen=True)
 class View:
-    """``define`` is given the warehouse ``tables``. A descending view lists nulls first."""
+    """``define`` is given the warehouse ``tables``.
+
+    Rows are sorted by ``descending``, nulls first, and then by ``ascending``. That second key also lets Spark
+    divide rows that tie among its tasks.
+    """
 
     layer: str
     define: Callable[..., DataFrame]
     tables: tuple[str, ...]
-    ascending: str | None = None
     descending: str | None = None
+    ascending: str | None = None
 
     @property
     def name(self) -> str:
@@ -31,25 +35,27 @@ class View:
     def of(self, *tables: DataFrame) -> DataFrame:
         """The view's rows in their order of presentation."""
         rows = self.define(*tables)
-        if self.ascending:
-            return rows.orderBy(self.ascending)
-        return rows.orderBy(F.desc_nulls_first(self.descending)) if self.descending else rows
+        if self.descending:
+            return rows.orderBy(F.desc_nulls_first(self.descending), self.ascending)
+        return rows.orderBy(self.ascending) if self.ascending else rows
 
 
 VIEWS = {
     view.name: view
     for view in (
         View("gold", business.monthly_cost_trend, ("fact_claims",), ascending="month"),
-        View("gold", business.chronic_condition_cost, ("fact_claims",), descending="total_approved"),
-        View("gold", business.readmission_rate_by_facility, ("fact_encounters",), descending="readmission_rate_pct"),
-        View("gold", business.patient_cost_ranking, ("fact_claims", "dim_patient"), descending="total_approved"),
+        View("gold", business.chronic_condition_cost, ("fact_claims",), "total_approved", "diagnosis_group"),
+        View(
+            "gold", business.readmission_rate_by_facility, ("fact_encounters",), "readmission_rate_pct", "facility_id"
+        ),
+        View("gold", business.patient_cost_ranking, ("fact_claims", "dim_patient"), "total_approved", "patient_id"),
         View("gold", business.enrollment_mix, ("dim_patient",)),
         View("gold", business.denial_analysis, ("fact_claims",)),
-        View("audit", health.run_health, ("runs",), descending="started_at"),
-        View("audit", health.file_health, ("file_ingestion_log", "runs"), descending="started_at"),
+        View("audit", health.run_health, ("runs",), "started_at", "run_id"),
+        View("audit", health.file_health, ("file_ingestion_log", "runs"), "started_at", "source_file"),
         View("audit", health.latest_file_status, ("file_ingestion_log",)),
-        View("audit", health.step_failures, ("run_steps", "runs"), descending="finished_at"),
-        View("audit", health.quarantine_summary, ("quarantine",), descending="occurrence_count"),
+        View("audit", health.step_failures, ("run_steps", "runs"), "finished_at", "run_id"),
+        View("audit", health.quarantine_summary, ("quarantine",), "occurrence_count", "rejection_reason"),
     )
 }
 

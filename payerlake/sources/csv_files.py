@@ -13,6 +13,7 @@ the ranges are ever shuffled, never their text.
 
 import math
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -108,19 +109,21 @@ def _with_text(ranges: DataFrame, workload: int) -> DataFrame:
     return fetch_lines(ranges.repartition(tasks)).withColumn("text", text)
 
 
-def _with_records(pieces: DataFrame, workload: int) -> DataFrame:
-    """Add each piece's ``records``, as lists of cells, and the ``fault`` of its text if it has one."""
-    text = F.col("text")
+@cache
+def _fault_and_records() -> list[Column]:
+    """Built once, as it takes hundreds of calls to the JVM."""
     fault = (
-        F.when(text.isNull(), _UNREADABLE)
-        .when(~F.is_valid_utf8(text), "the file is not UTF-8 text")
+        F.when(F.isnull("text"), _UNREADABLE)
+        .when(~F.is_valid_utf8("text"), "the file is not UTF-8 text")
         .when(_ends_in_quotes(F.try_element_at("lines", F.lit(-1))), "a quote is never closed; the file may be cut off")
     )
-    return (
-        _with_text(pieces, workload)
-        .withColumn("lines", F.regexp_extract_all(text, F.lit(_RECORD), 0))
-        .select(*pieces.columns, fault.alias("fault"), F.transform("lines", _cells).alias("records"))
-    )
+    return [fault.alias("fault"), F.transform("lines", _cells).alias("records")]
+
+
+def _with_records(pieces: DataFrame, workload: int) -> DataFrame:
+    """Add each piece's ``records``, as lists of cells, and the ``fault`` of its text if it has one."""
+    lines = F.regexp_extract_all("text", F.lit(_RECORD), 0)
+    return _with_text(pieces, workload).withColumn("lines", lines).select(*pieces.columns, *_fault_and_records())
 
 
 def _measured(pieces: DataFrame) -> DataFrame:
@@ -152,7 +155,7 @@ def _whole_files(files: DataFrame, workload: int) -> DataFrame:
 
 
 def _split_files(files: DataFrame, workload: int, piece_bytes: int) -> DataFrame:
-    """Large files are read three times: to place their pieces, to judge the whole, and for the records.
+    """Large files are read three times: to place their pieces, to check the whole, and for the records.
 
     The windows see a few numbers per piece.
     """
@@ -166,10 +169,10 @@ def _split_files(files: DataFrame, workload: int, piece_bytes: int) -> DataFrame
         "header": F.first("header", ignorenulls=True).over(whole),
         "widest": F.max("widest").over(whole),
     }
-    judged = materialize(_with_verdict(measured.withColumns(totals)), "csv-pieces")
-    # A file that goes bad after it was judged stops the job, because some of its records may be on their way.
+    checked = materialize(_with_verdict(measured.withColumns(totals)), "csv-pieces")
+    # A file that goes bad after it was checked stops the job, because some of its records may be on their way.
     records = F.when(F.expr("error IS NULL AND fault IS NOT NULL"), F.raise_error(F.concat_ws(": ", "path", "fault")))
-    pieces = _with_records(judged.where("error IS NULL OR start = 0"), workload)
+    pieces = _with_records(checked.where("error IS NULL OR start = 0"), workload)
     return pieces.withColumn("records", records.otherwise(F.col("records")))
 
 

@@ -1,6 +1,6 @@
-"""Running counts for on-call dashboards, kept in Spark's state store and upserted as they change."""
+"""Running counts for on-call dashboards, backed by Spark's state store and written as they change."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -9,14 +9,14 @@ from payerlake.functions.numbers import or_zero, ratio
 from payerlake.plans.entities import ARRIVAL, Entity
 from payerlake.plans.gate import MAX_REJECTION_RATE
 from payerlake.plans.warehouse import Warehouse
+from payerlake.runtime import materialize
 from payerlake.sources.table import Table, TableSpec
 from payerlake.streaming.increments import for_each_increment
 
 ANY_FIELD = "(any)"
 
 FIELD_FAILURES = TableSpec(
-    "batch_date date, field_name string, rows_seen bigint, rows_failed bigint, failure_rate double, alert boolean",
-    key=("batch_date",),
+    "batch_date date, field_name string, rows_seen bigint, rows_failed bigint, failure_rate double, alert boolean"
 )
 STEP_HEALTH = TableSpec(
     """
@@ -35,26 +35,43 @@ def monitor_quality(
 ) -> DataStreamWriter:
     """Count each batch's failures per field in `field_failures_table`, with an alert above the threshold.
 
-    A redelivered row counts once. The state holds each row's position, and one row of counters per batch.
+    A redelivered row counts once. The state holds the first and last increment that brought each row: unlike
+    `dropDuplicates`, that aggregate merges copies before they are shuffled.
     """
     table = field_failures_table(warehouse, entity)
-    failed = F.col("failed_fields")
-    tests = {ANY_FIELD: failed.isNotNull()}
-    tests |= {name: F.find_in_set(F.lit(name), failed) > 0 for name in entity.contract.field_names}
-    counters = F.map_from_arrays(F.lit(list(tests)), F.array(*map(F.count_if, tests.values())))
-    counts = (
+    rows = (
         entity.contract.validate(raw)
         .outcomes()
-        .select(*ARRIVAL, failed)
-        .dropDuplicates(list(ARRIVAL))
-        .groupBy("batch_date")
-        .agg(F.count("*").alias("rows_seen"), counters.alias("counters"))
-        .select("batch_date", "rows_seen", F.explode("counters").alias("field_name", "rows_failed"))
-        .where((F.col("rows_failed") > 0) | (F.col("field_name") == ANY_FIELD))
-        .withColumn("failure_rate", ratio("rows_failed", "rows_seen"))
-        .withColumn("alert", F.col("failure_rate") > threshold)
+        .withColumn("increment_at", F.current_timestamp())
+        .groupBy(*ARRIVAL, "failed_fields")
+        .agg(F.expr("min(increment_at) = max(increment_at) AS is_new"))
+    )
+
+    def apply(increment: DataFrame, label: str) -> None:
+        # Computing an increment saves its state, so it is computed even if its counts are already in the table.
+        added = materialize(_failure_counts(increment.where("is_new")), "field-failures")
+        batch_rows = F.max(F.when(F.col("field_name") == ANY_FIELD, F.col("rows_seen")))
+        totals = (
+            added.unionByName(table.read().select(*added.columns))
+            .groupBy("batch_date", "field_name")
+            .agg(F.sum("rows_seen").alias("rows_seen"), F.sum("rows_failed").alias("rows_failed"))
+            .withColumn("rows_seen", batch_rows.over(Window.partitionBy("batch_date")))
+            .withColumn("failure_rate", ratio("rows_failed", "rows_seen"))
+            .withColumn("alert", F.col("failure_rate") > threshold)
+        )
+        table.replace(totals, label)
+
+    return for_each_increment(rows, warehouse, f"quality-{entity.name}", apply)
+
+
+def _failure_counts(outcomes: DataFrame) -> DataFrame:
+    """List every row under `ANY_FIELD` and under each field that it fails, and count them per batch."""
+    field_names = F.split(F.concat_ws(",", F.lit(ANY_FIELD), "failed_fields"), ",")
+    return (
+        outcomes.withColumn("field_name", F.explode(field_names))
+        .groupBy("batch_date", "field_name")
+        .agg(F.count("*").alias("rows_seen"), F.count("failed_fields").alias("rows_failed"))
     )
-    return for_each_increment(counts, warehouse, f"quality-{entity.name}", lambda changed, _: table.upsert(changed))
 
 
 def step_health_table(warehouse: Warehouse) -> Table:

@@ -115,7 +115,7 @@ def match_claims_to_encounters(
             is_near = F.col("batch_date").between(F.date_sub(first_day, days), F.date_add(last_day, days))
             return mentions.read().where(is_near)
 
-        fresh = absent_from(increment, within(0), mentions.spec.key).distinct()
+        fresh = absent_from(increment.dropDuplicates(list(mentions.spec.key)), within(0), mentions.spec.key)
         touched = mentions.read_commit(mentions.append(fresh, label)).select("encounter_id").distinct()
         per_day = _matches_per_day(within(2 * within_days), touched, within_days)
         matches.upsert(within(within_days).where("is_claim").join(per_day, ["encounter_id", "batch_date"]), label)
