@@ -53,6 +53,7 @@ def monitor_quality(
         batch_rows = F.max(F.when(F.col("field_name") == ANY_FIELD, F.col("rows_seen")))
         totals = (
             added.unionByName(table.read().select(*added.columns))
+            .coalesce(1)
             .groupBy("batch_date", "field_name")
             .agg(F.sum("rows_seen").alias("rows_seen"), F.sum("rows_failed").alias("rows_failed"))
             .withColumn("rows_seen", batch_rows.over(Window.partitionBy("batch_date")))
@@ -65,12 +66,16 @@ def monitor_quality(
 
 
 def _failure_counts(outcomes: DataFrame) -> DataFrame:
-    """List every row under `ANY_FIELD` and under each field that it fails, and count them per batch."""
+    """List every row under `ANY_FIELD` and under each field that it fails, and count them per batch.
+
+    One row per day and field fits one task, and in a stateful stream Spark merges no partitions by itself.
+    """
     field_names = F.split(F.concat_ws(",", F.lit(ANY_FIELD), "failed_fields"), ",")
     return (
         outcomes.withColumn("field_name", F.explode(field_names))
         .groupBy("batch_date", "field_name")
         .agg(F.count("*").alias("rows_seen"), F.count("failed_fields").alias("rows_failed"))
+        .coalesce(1)
     )
 
 
