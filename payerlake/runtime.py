@@ -1,11 +1,10 @@
 """What jobs need around their DataFrames: shared scratch space, caching and concurrent writes."""
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import cache
+from functools import lru_cache
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -15,26 +14,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from payerlake.sources.folders import Folder
+
 T = TypeVar("T")
 
 
-@cache
-def _local_scratch() -> tempfile.TemporaryDirectory:
-    """A folder made by this process and removed when it ends."""
-    return tempfile.TemporaryDirectory(prefix="payerlake-", ignore_cleanup_errors=True)
+@lru_cache(maxsize=16)
+def _own_folder(spark: SparkSession, root: str) -> str:
+    return Folder(spark, root).create_temporary("payerlake")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path that every executor can reach, under ``spark.checkpoint.dir``.
+    """An unused path that every executor can reach and that lasts as long as the application.
 
-    Only a local session may leave that setting out; it then gets a temporary folder.
+    It lies under ``spark.checkpoint.dir``, or under ``spark.sql.warehouse.dir`` where no such folder is set.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.conf.get("spark.master").startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        root = _local_scratch().name
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    root = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
+    return f"{_own_folder(spark, root)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

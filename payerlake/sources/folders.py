@@ -1,5 +1,7 @@
 """The few folder operations that Spark's readers and writers lack, on any file system that Spark can use."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -15,6 +17,13 @@ class Folder:
     def create(self, name: str = "") -> None:
         self._files.mkdirs(self._child(name))
 
+    def create_temporary(self, prefix: str) -> str:
+        """Make a folder with a name of its own, which goes when the application ends, and return its URI."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self.create(name)
+        self._files.deleteOnExit(self._child(name))
+        return f"{self.uri}/{name}"
+
     def has(self, name: str = "") -> bool:
         return self._files.exists(self._child(name))
 
