@@ -63,8 +63,9 @@ def lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
 
 
 def spans(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut a column into runs of whole texts of about ``max_bytes``."""
-    starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy() + 1)[:-1]
+    """Cut a column into runs of whole texts of about ``max_bytes``, or of whole lists of as many elements."""
+    sizes = pc.list_value_length(texts) if pa.types.is_list(texts.type) else pc.binary_length(texts)
+    starts = offsets_of(sizes.fill_null(0).to_numpy() + 1)[:-1]
     firsts = np.unique(starts // max_bytes, return_index=True)[1].tolist()
     return map(slice, firsts, [*firsts[1:], len(texts)])
 

@@ -1,10 +1,21 @@
 """Named queries: each corpus operator applied, with its production parameters, to a whole table of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from payerlake.llm import mixing, quality_rules
+from payerlake.llm.byte_pairs import tokenizer_file
+from payerlake.llm.context_tree import context_tree_scores
+from payerlake.llm.embedding_dedup import embedding_classes
+from payerlake.llm.frames import or_empty
+from payerlake.llm.html_extraction import extract_main_text
 from payerlake.llm.jaccard_join import JaccardSettings, jaccard_classes
-from payerlake.llm.tables import read_table, trusted_ids
+from payerlake.llm.mixing import cyclic_weights, plan_mix
+from payerlake.llm.quality_classifier import score_quality
+from payerlake.llm.quality_rules import fit_log_ratios, judge_documents
+from payerlake.llm.sentence_pieces import encode_pieces
+from payerlake.llm.tables import held_out, read_table, trusted_ids
+from payerlake.llm.token_counts import characters_within, tokens_in, with_prefix_counts
+from payerlake.llm.unigram_model import unigram_scores
 from payerlake.llm.url_filter import ALLOW, BLOCK, UrlRule, fit_url_model, judge_urls
 from payerlake.llm.url_labels import starter_labels
 
@@ -16,6 +27,10 @@ URL_RULES = (
     UrlRule(BLOCK, "net", "/fr/"),
 )
 
+BYTE_BPE_FILE = "byte_bpe_50k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
+CONTEXT_TOKENS = 1024
+
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed into the corpus, by the longest of `URL_RULES` or else by the model."""
@@ -23,20 +38,61 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(pages, fit_url_model(starter_labels(spark)), URL_RULES).drop("url")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is under context trees and under a unigram baseline, with a tenth held out of both."""
+    docs, unseen = read_table(spark, data_dir, "documents"), held_out(10)
+    scores = unigram_scores(docs, ~unseen).join(context_tree_scores(docs, ~unseen, fold=True), "doc_id")
+    return scores.select("doc_id", unseen.alias("held_out"), *scores.columns[1:])
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be of good quality, learnt from the good labels outside a held-out fifth."""
+    unseen = held_out(5)
+    scores = score_quality(read_table(spark, data_dir, "documents"), trusted_ids(spark, data_dir).where(~unseen))
+    return scores.select("doc_id", unseen.alias("held_out"), "score", "predicted", "class_prior")
+
+
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's signs of degenerate text, and whether it is enough like the well-labelled ones to keep."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    log_ratios = quality_rules.fit_log_ratios(docs, trusted_ids(spark, data_dir))
-    return quality_rules.judge_documents(docs, log_ratios).drop("text")
+    return judge_documents(docs, fit_log_ratios(docs, trusted_ids(spark, data_dir))).drop("text")
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, as plain text."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", "n_chars", "path")
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's class of near duplicates within its label, linked at a cosine of 0.98."""
+    return embedding_classes(read_table(spark, data_dir, "embeddings"), threshold=0.98)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from each document for a mix as large as the corpus, with sources weighing 1, 2, 3 in turn."""
     docs = read_table(spark, data_dir, "documents")
-    planned = mixing.plan_mix(docs, mixing.cyclic_weights(docs))
-    return planned.select("doc_id", "size", "source_size", "target", "taken", "source")
+    return plan_mix(docs, cyclic_weights(docs)).select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's tokens, whether they exceed a context of `CONTEXT_TOKENS`, and how many characters fit in one."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return with_prefix_counts(docs, tokenizer_file(BYTE_BPE_FILE)).select(
+        "doc_id",
+        F.octet_length(or_empty("text")).cast("long").alias("n_bytes"),
+        tokens_in().alias("n_tokens"),
+        (tokens_in() > CONTEXT_TOKENS).alias("over_limit"),
+        characters_within(CONTEXT_TOKENS).alias("chars_within_limit"),
+    )
 
 
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates, linked where 4-word shingles have a Jaccard similarity of 0.85."""
     return jaccard_classes(read_table(spark, data_dir, "documents"), JaccardSettings(shingle_size=4, percent=85))
+
+
+def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text again."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return encode_pieces(docs, tokenizer_file(PIECE_MODEL_FILE), verify=True).drop("text")
