@@ -15,32 +15,31 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Features are hashed to about this many slots per category, which keeps collisions rare and gradients small.
-SLOTS_PER_CATEGORY = 16
-MIN_FEATURE_BITS = 14
-MAX_FEATURE_BITS = 22
-
 # The risk given when there was nothing to learn from.
 UNINFORMED_RISK = 0.5
 
 
 @dataclass(frozen=True)
 class RiskClassifier:
-    """``numbers`` are numeric columns of about unit size; ``categories`` are text or boolean columns."""
+    """``numbers`` are numeric columns of about unit size; ``categories`` are text or boolean columns.
+
+    Features are hashed to ``2 ** feature_bits`` weights whatever the data. Allow about 16 for each distinct category.
+    """
 
     label: str
     numbers: Sequence[str]
     categories: Sequence[str]
     penalty: float = 4.0
     max_iterations: int = 30
+    feature_bits: int = 17
 
     def train(self, examples: DataFrame, model_path: str) -> bool:
         """Fit on all examples and save the model at a new path. Without examples nothing is saved."""
-        count, *distinct = examples.select(F.count("*"), *map(F.approx_count_distinct, self.categories)).first()
+        count = examples.count()
         if not count:
             return False
-        bits = min(max((sum(distinct) * SLOTS_PER_CATEGORY).bit_length() - 1, MIN_FEATURE_BITS), MAX_FEATURE_BITS)
-        hasher = FeatureHasher(inputCols=[*self.numbers, *self.categories], outputCol="features", numFeatures=2**bits)
+        inputs = [*self.numbers, *self.categories]
+        hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=2**self.feature_bits)
         regression = LogisticRegression(
             family="binomial",
             regParam=self.penalty / count,

@@ -1,5 +1,7 @@
 """A year's monthly cost per diagnosis group, forecast from the two years before it."""
 
+from statistics import median
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,15 +13,13 @@ from payerlake.runtime import materialize
 # A group with this many claims follows its own season and that of all groups in equal parts.
 SEASON_CREDIBILITY = 400
 
-# The yearly growth carried forward stays in this range, so that a half-loaded first year does not explode it.
-GROWTH_LIMITS = (0.5, 2.0)
-
 
 def condition_cost_forecast(claims: DataFrame, year: int) -> DataFrame:
     """Twelve rows for each group with earlier claims: ``forecast_approved`` beside ``actual_approved``.
 
-    Last year's total is grown at its last rate and divided among the groups by their share of cost. Each
-    group's amount is then spread over the months by when its claims fell, which is far steadier than their cost.
+    Last year's total is grown at the median of its months' rates over the year before, which a few half-loaded months
+    do not move, and divided among the groups by their share of cost. Each group's amount is then spread over the
+    months by when its claims fell, which is far steadier than their cost.
     """
     claim_year, approved = F.year("claim_date"), F.col("approved_amount")
 
@@ -39,7 +39,7 @@ def condition_cost_forecast(claims: DataFrame, year: int) -> DataFrame:
     )
     pooled = observed.groupBy("month").agg(F.sum("older").alias("older"), F.sum("newer").alias("newer")).collect()
     older, newer = sum(month.older for month in pooled), sum(month.newer for month in pooled)
-    growth = min(max(newer / older, GROWTH_LIMITS[0]), GROWTH_LIMITS[1]) if older else 1.0
+    growth = median([month.newer / month.older for month in pooled if month.older and month.newer] or [1.0])
     both = older + newer or 1.0
     pooled_share = {month.month: (month.older + month.newer) / both for month in pooled}
     usual_share = F.element_at(F.lit([pooled_share.get(month, 0.0) for month in range(1, 13)]), F.col("month"))

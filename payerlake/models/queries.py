@@ -89,8 +89,8 @@ def condition_cost_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unreported_claim_reserve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each month of service will still cost, as estimated on the eve of the held-out year.
+    """What each month of service will still cost, as estimated on the day of the latest load.
 
     The books have to provide for care that was given but is not yet billed.
     """
-    return reserves.unreported_claim_reserve(existing(spark, data_dir, "claims"), date(HELD_OUT_YEAR - 1, 12, 31))
+    return reserves.unreported_claim_reserve(existing(spark, data_dir, "claims"))

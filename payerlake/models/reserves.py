@@ -6,41 +6,43 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payerlake.functions.dates import REPORTING_CALENDAR, Calendar, month_index, month_start, utc_date
-from payerlake.functions.numbers import MONEY_TOTAL, money_total_or_zero, ratio
-
-# A month is taken to be complete at this age. Growth beyond it would be learnt from a few stray claims.
-RUN_OFF_MONTHS = 12
+from payerlake.functions.numbers import MONEY_TOTAL, money_total_or_zero, or_zero, ratio
 
 
 def unreported_claim_reserve(
-    claims: DataFrame, valued_on: date, calendar: Calendar = REPORTING_CALENDAR, run_off_months: int = RUN_OFF_MONTHS
+    claims: DataFrame, valued_on: date | None = None, calendar: Calendar = REPORTING_CALENDAR
 ) -> DataFrame:
     """Per month of service: the approved cost loaded by ``valued_on``, what it will come to, and the difference.
 
-    A silver claim counts from the month of its ``updated_at``. Each month is assumed to keep growing, lag by lag,
-    as the older months did together. Claims are summed per month and lag first, so the windows see a triangle no
-    wider than the calendar.
+    ``valued_on`` defaults to the day of the latest load. A silver claim counts from the month of its ``updated_at``.
+    Each month is assumed to keep growing, at every lag, as the older months did together. A lag's growth is weighted by
+    the cost behind it: by half for one usual month of it, and by next to nothing for a few stray claims.
+
+    Claims are summed per month and lag first, so the windows see one row per lag.
     """
     served, loaded = F.col("claim_date"), utc_date("updated_at")
+    valuation = F.lit(valued_on or claims.agg(F.max(loaded)).first()[0]).cast("date")
     lag = F.greatest(month_index(loaded) - month_index(served), F.lit(0))
     triangle = (
-        claims.where(calendar.holds(served) & (served <= valued_on) & (loaded <= valued_on))
+        claims.where(calendar.holds(served) & (served <= valuation) & (loaded <= valuation))
         .groupBy(month_start(served).alias("service_month"), lag.alias("first_lag"))
         .agg(money_total_or_zero("approved_amount").alias("approved"))
-        .withColumn("age_months", month_index(F.lit(valued_on)) - month_index("service_month"))
+        .withColumn("age_months", month_index(valuation) - month_index("service_month"))
         .withColumn("lag", F.explode(F.sequence(F.lit(0), "age_months")))
     )
     # The month whose age equals a lag has reached just that lag; the older ones show what the next lag adds.
     lags = triangle.groupBy("lag").agg(
         F.expr("max(service_month) FILTER (WHERE age_months = lag) AS service_month"),
         F.expr("sum(approved) FILTER (WHERE age_months = lag)").cast(MONEY_TOTAL).alias("reported_approved"),
-        ratio(
-            F.expr("sum(approved) FILTER (WHERE age_months > lag AND first_lag <= lag + 1)"),
-            F.expr("sum(approved) FILTER (WHERE age_months > lag AND first_lag <= lag)"),
-        ).alias("growth"),
+        F.expr("sum(approved) FILTER (WHERE age_months > lag AND first_lag <= lag)").alias("behind"),
+        F.expr("sum(approved) FILTER (WHERE first_lag = lag + 1)").alias("added"),
     )
-    growth = F.coalesce(F.when(F.col("lag") < run_off_months, F.col("growth")), F.lit(1.0))
-    to_ultimate = F.product(growth).over(Window.orderBy(F.desc("lag")))
+    # The size of the month in which an average unit of cost lies, which months of stray claims hardly move.
+    every_month, size = Window.partitionBy(), F.abs("reported_approved").cast("double")
+    usual_month = ratio(F.sum(size * size).over(every_month), F.sum(size).over(every_month))
+    credibility = ratio(F.pow("behind", 2), F.pow("behind", 2) + F.pow(usual_month, 2))
+    lags = lags.withColumn("growth", 1 + or_zero(credibility * ratio("added", "behind")))
+    to_ultimate = F.product("growth").over(Window.orderBy(F.desc("lag")))
     return (
         lags.withColumn("development_factor", to_ultimate)
         .where("service_month IS NOT NULL")

@@ -43,10 +43,10 @@ def _version() -> Column:
 
 def _patient_features(year: Column) -> list[Column]:
     """Features from a `_version` in the column ``version``, which is null for an unknown patient."""
-    age = F.least(F.greatest(year - F.year("version.date_of_birth"), F.lit(0)), F.lit(100))
+    age = F.greatest(year - F.year("version.date_of_birth"), F.lit(0))
     return [
         (age / 25).alias("age"),
-        _log_size(F.least(or_zero("version.conditions"), F.lit(10))).alias("conditions"),
+        _log_size(or_zero("version.conditions")).alias("conditions"),
         F.isnotnull("version.date_of_birth").alias("has_age"),
     ]
 

@@ -99,8 +99,11 @@ def days_after(other: str, least: int, most: int) -> Rule:
 def _exact_size(number: Column) -> Column:
     """A key that orders the texts of numbers of at least 0 by value, however many digits they have."""
     digits = F.regexp_replace(number, _INSIGNIFICANT, "")
-    scale = F.try_divide(number.cast("double"), F.concat(F.lit("0."), digits).cast("double"))
-    return F.struct(F.rint(F.log10(scale)).alias("magnitude"), digits.alias("digits"))
+    exponent = F.coalesce(F.regexp_extract(number, "[eE](.*)", 1).try_cast("decimal(37,0)"), F.lit(0))
+    # The digits before the point, less the zeros that lead on either side of it.
+    leading_zeros = F.length(F.replace(F.regexp_extract(number, "[-+0.]*", 0), F.lit(".")))
+    places = F.length(F.regexp_extract(number, r"[-+\d]*", 0)) - leading_zeros
+    return F.struct(F.when(digits != "", exponent + places).alias("magnitude"), digits.alias("digits"))
 
 
 def amount_at_most(field: str, other: str) -> Rule:
