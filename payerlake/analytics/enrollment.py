@@ -8,7 +8,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from payerlake.functions.dates import REPORTING_CALENDAR, Calendar, last_midnight_before, month_start
+from payerlake.functions.clinical import age_band
+from payerlake.functions.columns import select_once
+from payerlake.functions.dates import REPORTING_CALENDAR, Calendar, completed_years, last_midnight_before, month_start
 from payerlake.functions.numbers import money_total_or_zero, or_zero, ratio
 from payerlake.operators.timeline import timeline
 
@@ -16,10 +18,12 @@ NO_PLAN = "(none)"
 UNKNOWN_PLAN = "(unknown)"
 
 
-def _plan_stretches(patients: DataFrame, tick_of: Callable[[Column], Column], ticks: int) -> DataFrame:
+def _plan_stretches(
+    patients: DataFrame, tick_of: Callable[[Column], Column], ticks: int, value: str = "plan_type"
+) -> DataFrame:
     """Each patient's plan at the starts of days, months or quarters; ``tick_of`` numbers the one a day is in."""
     first, end = (tick_of(last_midnight_before(bound)) + 1 for bound in ("effective_from", "effective_to"))
-    return timeline(patients, "patient_id", "plan_type", "surrogate_key", first, end, ticks)
+    return timeline(patients, "patient_id", value, "surrogate_key", first, end, ticks)
 
 
 def _spend_with_plan(fact_claims: DataFrame, tick: Column, stretches: DataFrame) -> DataFrame:
@@ -49,33 +53,40 @@ def cost_by_plan_as_of(
     )
 
 
-def enrolled_pmpm(fact_claims: DataFrame, patients: DataFrame, calendar: Calendar = REPORTING_CALENDAR) -> DataFrame:
-    """Cost per member and month by plan, over everyone enrolled on the first of a month that has claims."""
+def monthly_plan_cost(fact_claims: DataFrame, patients: DataFrame, calendar: Calendar) -> DataFrame:
+    """Members and cost per plan in each month with claims, by who was enrolled on its first day.
+
+    A month's claims of everyone else are in one row that is not ``is_enrolled``.
+    """
     stretches = _plan_stretches(patients, calendar.month_number, calendar.months)
     enrolled = (
         stretches.groupBy("first_tick", "end_tick", "plan_type")
         .count()
-        .selectExpr("explode(sequence(first_tick, end_tick - 1)) AS tick", "plan_type", "count AS enrolled")
+        .selectExpr("explode(sequence(first_tick, end_tick - 1)) AS tick", "plan_type", "true AS has_version", "count")
     )
-    claimed = _spend_with_plan(fact_claims, calendar.month_number("claim_date"), stretches).selectExpr(
-        "tick", "plan_type", "claims", "has_version", "if(has_version, approved, NULL) AS approved"
+    claimed = _spend_with_plan(fact_claims, calendar.month_number("claim_date"), stretches).select(
+        "tick", "plan_type", "has_version", "claims", "approved"
     )
     return (
         enrolled.unionByName(claimed, allowMissingColumns=True)
-        .groupBy(calendar.month_at("tick").alias("month"), "plan_type")
+        .groupBy(calendar.month_at("tick").alias("month"), "plan_type", F.col("has_version").alias("is_enrolled"))
         .agg(
-            F.sum("claims").alias("claims"),
-            F.sum("enrolled").alias("enrolled_members"),
-            F.count_if("has_version").alias("claiming_members"),
+            or_zero(F.sum("count")).alias("enrolled_members"),
+            F.count("claims").alias("claiming_members"),
             money_total_or_zero("approved").alias("total_approved"),
         )
-        .withColumn("claims", or_zero(F.sum("claims").over(Window.partitionBy("month"))))
-        .where("claims > 0 AND enrolled_members > 0")
-        .withColumn("pmpm", ratio("total_approved", "enrolled_members"))
-        .drop("claims")
+        .withColumn("has_claims", F.max("claiming_members").over(Window.partitionBy("month")) > 0)
+        .where("has_claims")
+        .drop("has_claims")
     )
 
 
+def enrolled_pmpm(fact_claims: DataFrame, patients: DataFrame, calendar: Calendar = REPORTING_CALENDAR) -> DataFrame:
+    """Cost per member and month by plan, over everyone enrolled on the first of a month that has claims."""
+    enrolled = monthly_plan_cost(fact_claims, patients, calendar).where("is_enrolled").drop("is_enrolled")
+    return enrolled.withColumn("pmpm", ratio("total_approved", "enrolled_members"))
+
+
 def plan_switches(patients: DataFrame, calendar: Calendar = REPORTING_CALENDAR) -> DataFrame:
     """How many members stayed in, joined, left or changed each plan between the starts of two quarters."""
     quarters = calendar.months // 3
@@ -101,3 +112,59 @@ def plan_switches(patients: DataFrame, calendar: Calendar = REPORTING_CALENDAR)
         .agg(F.sum("count").alias("members"))
         .where((F.col("from_plan") != NO_PLAN) | (F.col("to_plan") != NO_PLAN))
     )
+
+
+def age_band_shift(patients: DataFrame, calendar: Calendar = REPORTING_CALENDAR) -> DataFrame:
+    """Each quarter's members by plan and age band, at its opening and closing, with the flows that lead between.
+
+    A member whose band and plan both change counts as having aged.
+    """
+    quarters, in_time = calendar.months // 3, Window.partitionBy("patient_id").orderBy("first_tick")
+    described = patients.withColumn("member", F.struct("plan_type", "date_of_birth"))
+    follower = F.when(F.lead("first_tick").over(in_time) == F.col("end_tick"), F.lead("member").over(in_time))
+    joins = ~F.lag("end_tick").over(in_time).eqNullSafe(F.col("first_tick"))
+    member_quarters = (
+        _plan_stretches(described, lambda day: F.floor(calendar.month_number(day) / 3), quarters + 1, "member")
+        .withColumns({"follower": follower, "joins": joins})
+        .selectExpr("*", "explode(sequence(first_tick - int(joins), end_tick - 1)) AS quarter")
+        .where(F.col("quarter").between(0, quarters - 1))
+    )
+
+    def cell(member: str, day: str) -> Column:
+        band = age_band(completed_years(f"{member}.date_of_birth", F.col(day))).alias("age_band")
+        return F.when(F.isnotnull(member), F.struct(f"{member}.plan_type", band)).alias(member)
+
+    both_ends = select_once(
+        member_quarters,
+        calendar.month_at(3 * F.col("quarter")).alias("quarter_start"),
+        calendar.month_at(3 * F.col("quarter") + 3).alias("quarter_end"),
+        F.expr("if(quarter < first_tick, NULL, member) AS opening"),
+        F.expr("if(quarter = end_tick - 1, follower, member) AS closing"),
+    )
+    moves = select_once(both_ends, "quarter_start", "opening", cell("closing", "quarter_end"))
+    moves = select_once(moves, "quarter_start", cell("opening", "quarter_start"), "closing")
+    change = """
+        CASE WHEN opening IS NULL OR closing IS NULL THEN 'absent'
+             WHEN opening.age_band <> closing.age_band THEN 'aged'
+             WHEN opening <> closing THEN 'switched'
+        END AS change"""
+    flows = {
+        "opening_members": "opens",
+        "joined": "NOT opens AND change = 'absent'",
+        "departed": "opens AND change = 'absent'",
+        "aged_in": "NOT opens AND change = 'aged'",
+        "aged_out": "opens AND change = 'aged'",
+        "switched_in": "NOT opens AND change = 'switched'",
+        "switched_out": "opens AND change = 'switched'",
+        "closing_members": "NOT opens",
+    }
+    everyone = F.sum("closing_members").over(Window.partitionBy("quarter_start"))
+    return (
+        moves.groupBy(*moves.columns)
+        .count()
+        .selectExpr("quarter_start", "count", change, "stack(2, true, opening, false, closing) AS (opens, cell)")
+        .where("cell IS NOT NULL")
+        .groupBy("quarter_start", "cell.plan_type", "cell.age_band")
+        .agg(*[F.expr(f"sum(if({test}, count, 0)) AS {name}") for name, test in flows.items()])
+        .withColumn("closing_share", ratio("closing_members", everyone))
+    )

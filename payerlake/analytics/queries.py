@@ -4,9 +4,10 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payerlake.analytics import care, claims, enrollment, members, sketches
+from payerlake.analytics import budget, care, claims, enrollment, members, sketches
 from payerlake.inputs import accepted_rows, dim_patient, existing, fact_claims, fact_encounters, raw_rows
 from payerlake.plans.entities import CLAIMS
+from payerlake.sources.datasets import read_dataset
 
 
 def readmission_30_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +74,31 @@ def enrolled_pmpm(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrollment.enrolled_pmpm(fact_claims(spark, data_dir), existing(spark, data_dir, "patients"))
 
 
+def budget_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each plan's monthly cost and cost per member against its budget and premium.
+
+    The running variance shows whether the year is on track.
+    """
+    lines = read_dataset(spark, data_dir, "plan_budget")
+    return budget.budget_variance(fact_claims(spark, data_dir), existing(spark, data_dir, "patients"), lines)
+
+
+def renewal_premium_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each plan's twelve-month trend in cost against that in premium.
+
+    The gap between them is the rate change to ask for at renewal.
+    """
+    return budget.renewal_premium_gap(budget_variance(spark, data_dir))
+
+
+def enrollment_age_band_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members by plan and age band each quarter, and whether joining, leaving, ageing or switching moved them.
+
+    An older book costs more even if no price changes.
+    """
+    return enrollment.age_band_shift(existing(spark, data_dir, "patients"))
+
+
 def enrollment_mix_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members staying, joining, leaving and switching plans, quarter by quarter.
 

@@ -76,10 +76,10 @@ def month_index(day: ColumnOrName) -> Column:
     return F.year(day) * 12 + F.month(day) - 1
 
 
-def completed_years(since: ColumnOrName, until: date) -> Column:
+def completed_years(since: ColumnOrName, until: date | Column) -> Column:
     """Whole years from one day to another, negative if reversed. 29 February completes a year on 1 March."""
-    as_digits = F.year(since) * 10_000 + F.month(since) * 100 + F.dayofmonth(since)
-    return ((until.year * 10_000 + until.month * 100 + until.day - as_digits) / 10_000).cast("int")
+    first, last = (F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day) for day in (since, F.lit(until)))
+    return ((last - first) / 10_000).cast("int")
 
 
 def load_instant(batch_date: ColumnOrName) -> Column:

@@ -43,6 +43,9 @@ DATASETS = {
     "audit_quarantine": """
         quarantine_id bigint, run_id string, entity string, raw_record string, rejection_reason string,
         quarantined_at timestamp""",
+    "plan_budget": """
+        budget_id bigint, market string, budget_date date, plan_type string, budget_members int,
+        budget_cost decimal(12,2), premium decimal(12,2)""",
 }
 
 

@@ -205,6 +205,17 @@ class _Maker(random.Random):
             "raw_record": self.choice([record] * 8 + damaged),
         }
 
+    def budget_line(self, number: int) -> dict:
+        amounts = [Decimal(0), Decimal("-50.25"), Decimal(self.randrange(100_000)) / 100]
+        return {
+            "budget_id": number,
+            "market": self.key("MKT", 5),
+            "budget_date": date(2021, 10, 1) + timedelta(self.randrange(2_400)),
+            "plan_type": self.maybe(self.choice([*PLANS, *PLANS, "hmo", "(none)"])),
+            "budget_members": self.maybe(self.choice([0, -3, 40, 2_000_000_000])),
+            **{name: self.maybe(self.choice(amounts)) for name in ("budget_cost", "premium")},
+        }
+
     def tables(self) -> dict[str, list[dict]]:
         runs = [self.audit_row(number) | {"run_id": f"RUN-{number:010X}"} for number in range(60)]
         return {
@@ -219,4 +230,5 @@ class _Maker(random.Random):
             "audit_steps": [self.audit_row(number) for number in range(200)],
             "audit_files": [self.audit_row(number) for number in range(200)],
             "audit_quarantine": [self.audit_row(number) for number in range(200)],
+            "plan_budget": [self.budget_line(number) for number in range(2_000)],
         }
