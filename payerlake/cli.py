@@ -15,6 +15,7 @@ from payerlake.plans.daily_load import LoadFailed, LoadSettings, run_daily_load
 from payerlake.plans.entities import ENTITY_NAMES
 from payerlake.plans.export import DATABASE_URL_SETTING, export_gold, export_views
 from payerlake.plans.quarantine import replay_quarantine
+from payerlake.plans.release import release_to_silver
 from payerlake.plans.schemas import LAYERS
 from payerlake.plans.warehouse import Warehouse
 from payerlake.reports.views import publish_views
@@ -60,7 +61,9 @@ def _load(options: argparse.Namespace) -> None:
         max_rejection_rate=options.max_rejection_rate,
         calendar=Calendar(*options.years),
         replace_corrected_files=options.replace_corrected,
+        offer_views=False,
     )
+    warehouse.create_tables()
     run_daily_load(warehouse, landing, options.batch_date, settings)
 
 
@@ -74,17 +77,15 @@ def _watch(options: argparse.Namespace) -> None:
 def _sql(options: argparse.Namespace) -> None:
     """Run Spark SQL over the tables and views."""
     warehouse = _warehouse(options)
-    warehouse.refresh_views()
-    for tables in LAYERS.values():
-        for name in tables:
-            warehouse.read(name).createOrReplaceTempView(name)
+    warehouse.set_up()
     _deliver(warehouse.spark.sql(options.statement), options)
 
 
 def _publish(options: argparse.Namespace) -> None:
     """Write a copy of every view for report tools."""
     warehouse = _warehouse(options)
-    publish_views(warehouse.spark, warehouse.read, f"{warehouse.path}/published")
+    warehouse.set_up()
+    publish_views(warehouse.spark, f"{warehouse.path}/published")
 
 
 def _export(options: argparse.Namespace) -> None:
@@ -99,12 +100,17 @@ def _replay_quarantine(options: argparse.Namespace) -> None:
     replay_quarantine(_warehouse(options), options.batch_date).groupBy("entity", "outcome").count().show()
 
 
-def _compact(options: argparse.Namespace) -> None:
-    """Rewrite tables as one snapshot each, and list the folders that they no longer need."""
+def _release_quarantine(options: argparse.Namespace) -> None:
+    """Merge the quarantined records that pass after repair into silver."""
+    release_to_silver(_warehouse(options), options.batch_date).show()
+
+
+def _old_versions(options: argparse.Namespace) -> None:
+    """List the folders of table versions that are no longer current."""
     warehouse = _warehouse(options)
-    for name in options.tables:
-        warehouse[name].compact()
-        print(*warehouse[name].superseded_folders(), sep="\n")
+    for name in (*LAYERS["silver"], *LAYERS["gold"], "runs"):
+        for folder in warehouse[name].superseded_folders():
+            print(folder)
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -163,10 +169,10 @@ def _parser() -> argparse.ArgumentParser:
 
     add(_sql, in_warehouse, with_result).add_argument("statement")
     add(_publish, in_warehouse)
-    add(_export, in_warehouse).add_argument("--views", action="store_true", help="export the business views instead")
+    add(_export, in_warehouse).add_argument("--views", action="store_true", help="export the eleven views instead")
     add(_replay_quarantine, in_warehouse, on_date)
-    upserted = [name for layer, tables in LAYERS.items() if layer != "bronze" for name in tables]
-    add(_compact, in_warehouse).add_argument("tables", nargs="+", choices=upserted, metavar="TABLE")
+    add(_release_quarantine, in_warehouse, on_date)
+    add(_old_versions, in_warehouse)
 
     query = add(_query, with_result)
     query.add_argument("name", choices=QUERIES, metavar="NAME")

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from payerlake.functions.numbers import or_zero
-from payerlake.operators.skew import with_group_value
-from payerlake.runtime import materialize
+from payerlake.operators.skew import ROWS_PER_SALT, with_group_value
+from payerlake.runtime import materialize, scratch_folder
+from payerlake.sources.table import Table, TableSpec
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -43,38 +44,48 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     return links.withColumnRenamed("other", "component")
 
 
-def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
+def page_rank(
+    nodes: DataFrame, edges: DataFrame, iterations: int, damping: float = 0.85, edges_per_salt: int = ROWS_PER_SALT
+) -> DataFrame:
     """Weighted PageRank: ``node``, ``weight_in``, ``weight_out`` and a ``score`` that sums to 1.
 
     ``nodes`` has a column ``node`` that covers the ends of ``edges`` (``source``, ``target``, ``weight``).
     Nodes without outgoing edges share their score among all.
     """
-    edges = materialize(edges.select("source", "target", "weight"), "edges")
-    ends = edges.selectExpr("stack(2, target, weight, 0L, source, 0L, weight) AS (node, weight_in, weight_out)")
+    spark, edges = edges.sparkSession, materialize(edges.select("source", "target", "weight"), "edges")
+    tallies = ["weight_in", "weight_out", "edges_out"]
+    ends = edges.selectExpr(f"stack(2, target, weight, 0L, 0L, source, 0L, weight, 1L) AS (node, {', '.join(tallies)})")
     nodes = materialize(
-        ends.unionByName(nodes.selectExpr("node", "0L AS weight_in", "0L AS weight_out"))
+        ends.unionByName(nodes.selectExpr("node", *[f"0L AS {name}" for name in tallies]))
         .groupBy("node")
-        .agg(F.sum("weight_in").alias("weight_in"), F.sum("weight_out").alias("weight_out")),
+        .agg(*[F.sum(name).alias(name) for name in tallies]),
         "nodes",
     )
+    # Edges are salted and bucketed once. An iteration then moves only scores, repeated for each salt of their node.
+    salts = F.expr(f"edges_out div {edges_per_salt} + 1")
+    counted = with_group_value(edges, ["source"], "edges_out", F.sum, F.lit(1), spread_by="target")
+    spread = counted.select("source", F.pmod(F.xxhash64("target"), salts).alias("salt"), "target", "weight")
+    laid_out = TableSpec(spread.schema.toNullable().toDDL(), key=("source", "salt"), bucketed=True)
+    stored = Table(spark, scratch_folder(spark, "salted-edges"), laid_out)
+    stored.replace(spread)
     count, sinks = nodes.agg(F.count("*"), F.expr("count_if(weight_out = 0)")).first()
     even_share = 1 / max(count, 1)
     scores, dangling = nodes.withColumn("score", F.lit(even_share)), sinks * even_share
     for _ in range(iterations):
-        passed_on = edges.join(scores, F.expr("source = node")).selectExpr(
-            "target AS node", "score * weight / weight_out AS received"
-        )
+        salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt")
+        offered = stored.aligned(scores.select(F.col("node").alias("source"), salt, "score", "weight_out"))
+        along_edges = stored.read().join(offered.hint("shuffle_hash"), ["source", "salt"])
+        passed_on = along_edges.selectExpr("target AS node", "score * weight / weight_out AS received")
         floor = (1 - damping + damping * dangling) * even_share
         updated = (
             nodes.unionByName(passed_on, allowMissingColumns=True)
             .groupBy("node")
             .agg(
-                F.max("weight_in").alias("weight_in"),
-                F.max("weight_out").alias("weight_out"),
+                *[F.max(name).alias(name) for name in tallies],
                 (or_zero(F.sum("received")) * damping + floor).alias("score"),
             )
         )
         seen = Observation()
         scores = materialize(updated.observe(seen, F.expr("sum(if(weight_out = 0, score, 0)) AS dangling")), "scores")
         dangling = seen.get["dangling"] or 0.0
-    return scores
+    return scores.drop("edges_out")

@@ -1,6 +1,6 @@
 """Type 2 history: one row per version of a key, valid in ``[effective_from, effective_to)``."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,9 +23,14 @@ def current_keys(history: DataFrame, key: str) -> DataFrame:
     return history.where("is_current").select(key).distinct()
 
 
-def durable_keys(history: DataFrame, key: str, column: str) -> DataFrame:
-    """A number per key that is unique and never changes: its lowest surrogate key, as new ones are always higher."""
-    return history.groupBy(key).agg(F.min("surrogate_key").alias(column))
+def current_with_durable_key(history: DataFrame, key: str, column: str) -> DataFrame:
+    """`current_versions`, in the same pass with a number per key that is unique and never changes.
+
+    That is its lowest surrogate key, as new ones are always higher.
+    """
+    current = F.max_by(F.struct(*history.drop(key).columns), F.expr("if(is_current, surrogate_key, NULL)"))
+    per_key = history.groupBy(key).agg(F.min("surrogate_key").alias(column), current.alias("version"))
+    return per_key.where("version IS NOT NULL").select(key, column, "version.*")
 
 
 def classify_changes(history: DataFrame, incoming: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
@@ -41,40 +46,58 @@ def classify_changes(history: DataFrame, incoming: DataFrame, key: str, attribut
     )
 
 
-def versions_from(sightings: DataFrame, key: str, hash_before: Column | None = None) -> DataFrame:
-    """Turn sightings into touching versions: one opens wherever ``attribute_hash`` differs from the one before.
-
-    There must be one sighting per key and ``effective_from``, so a key's window is bounded by the number of
-    loads. ``hash_before`` is what the key looked like before its first sighting.
-    """
-    in_time = Window.partitionBy(key).orderBy("effective_from")
-    before = F.lag("attribute_hash").over(in_time)
+def _with_intervals(sightings: DataFrame, key: str, hash_before: Column) -> DataFrame:
+    """Mark where a sighting ``opens`` a version, and add the end of the version that each belongs to."""
+    in_time, backwards = (Window.partitionBy(key).orderBy(order("effective_from")) for order in (F.asc, F.desc))
+    before = F.coalesce(F.lag("attribute_hash").over(in_time), hash_before)
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
     return (
-        sightings.withColumn("_before", before if hash_before is None else F.coalesce(before, hash_before))
-        .where("NOT (attribute_hash <=> _before)")
-        .withColumn("effective_to", F.lead("effective_from").over(in_time))
+        sightings.withColumn("opens", ~F.col("attribute_hash").eqNullSafe(before))
+        .withColumn("effective_to", F.min(F.expr("if(opens, effective_from, NULL)")).over(later))
         .withColumn("is_current", F.isnull("effective_to"))
-        .drop("_before")
     )
 
 
-def opened_versions(history: DataFrame, sightings: DataFrame, key: str) -> DataFrame:
-    """The versions that any number of loads add to a history, found in one pass and given unused keys.
+def versions_from(sightings: DataFrame, key: str) -> DataFrame:
+    """Turn sightings into touching versions: one opens wherever ``attribute_hash`` differs from the one before.
 
-    ``is_first_change`` marks the earliest of each key.
+    There must be one sighting per key and ``effective_from``, so a key's window is bounded by the number of loads.
     """
-    stored = current_versions(history, key).selectExpr(key, "attribute_hash AS _stored_hash")
-    opened = versions_from(sightings.join(stored, key, "left"), key, F.col("_stored_hash")).withColumn(
-        "is_first_change", F.row_number().over(Window.partitionBy(key).orderBy("effective_from")) == 1
-    )
-    keyed = with_new_keys(opened, "surrogate_key", [key, "effective_from"], history)
-    return keyed.select(*history.columns, "is_first_change")
+    return _with_intervals(sightings, key, F.lit(None)).where("opens").drop("opens")
+
 
+def history_changes(history: DataFrame, sightings: DataFrame, key: str) -> DataFrame:
+    """What any number of loads mean for a history, found in one pass: a row for each sighting that counts.
 
-def closed_versions(history: DataFrame, opened: DataFrame, key: str) -> DataFrame:
-    """The stored current versions that `opened_versions` end, as they read afterwards."""
-    changes = opened.where("is_first_change").selectExpr(key, "effective_from AS effective_to", "false AS is_current")
-    return history.where("is_current").drop("effective_to", "is_current").join(changes, key).select(*history.columns)
+    Where a row ``opens`` a version, it is that version, with an unused key. Current versions record when their key
+    was ``last_seen``, changed or not, and a sighting from before then does not count.
+    """
+    stored = current_versions(history, key).selectExpr(key, "attribute_hash AS _stored_hash", "last_seen")
+    recent = sightings.join(stored, key, "left").where("last_seen IS NULL OR effective_from >= last_seen")
+    of_key = Window.partitionBy(key)
+    changes = _with_intervals(recent, key, F.col("_stored_hash")).withColumns(
+        {
+            "last_seen": F.max("effective_from").over(of_key),
+            "first_change": F.min(F.expr("if(opens, effective_from, NULL)")).over(of_key),
+        }
+    )
+    keyed = with_new_keys(changes, "surrogate_key", [key, "effective_from"], history)
+    return keyed.select(*history.columns, "opens", "first_change")
+
+
+def apply_changes(
+    history: DataFrame, changes: DataFrame, key: str, aligned: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """The history after its `history_changes`. ``aligned`` may partition rows as the history is partitioned."""
+    per_key = changes.where("effective_from = last_seen").selectExpr(key, "last_seen AS _seen", "first_change")
+    stored = history.join(aligned(per_key), key, "left").withColumns(
+        {
+            "last_seen": F.expr("if(is_current, coalesce(_seen, last_seen), last_seen)"),
+            "effective_to": F.expr("if(is_current, coalesce(first_change, effective_to), effective_to)"),
+            "is_current": F.expr("is_current AND first_change IS NULL"),
+        }
+    )
+    return stored.select(*history.columns).union(aligned(changes.where("opens").select(*history.columns)))
 
 
 def history_issues(history: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:

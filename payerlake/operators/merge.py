@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from payerlake.functions.numbers import or_zero
 
 KEY_BUCKETS = 16_384
+INCOMING = "_incoming"
 
 
 def _top_row(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -34,15 +35,22 @@ def absent_from(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataF
     return rows.join(other.select(*keys), list(keys), "left_anti")
 
 
-def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
     """Source rows replace the target rows of their key in every column, nulls included. Nothing is deleted.
 
+    A target row stays if it comes strictly later by the ``order`` columns, in which nulls come first. The column
+    `INCOMING` marks the keys that the source has.
+
     Keys are unique on both sides. One outer join reads each side once, and needs no shuffle of a bucketed one.
     """
     values = F.struct(*[name for name in target.columns if name not in keys])
     old, new = target.select(*keys, values.alias("_old")), source.select(*keys, values.alias("_new"))
-    winners = old.join(new, list(keys), "full").select(*keys, F.coalesce("_new", "_old").alias("_row"))
-    return winners.select(*[name if name in keys else f"_row.{name}" for name in target.columns])
+    old_place, new_place = (F.struct(*[f"{side}.{name}" for name in order]) for side in ("_old", "_new"))
+    newer = F.when(old_place <= new_place, F.col("_new")) if order else F.col("_new")
+    winners = old.join(new, list(keys), "full").select(
+        *keys, F.coalesce(newer, "_old").alias("_row"), F.isnotnull("_new").alias(INCOMING)
+    )
+    return winners.select(*[name if name in keys else f"_row.{name}" for name in target.columns], INCOMING)
 
 
 def with_new_keys(rows: DataFrame, column: str, identity: Sequence[str], taken: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, date, datetime
 
+from pyspark.sql import functions as F
+
 from payerlake.functions.text import label_number
 from payerlake.plans.warehouse import Warehouse
 from payerlake.runtime import literal_rows
@@ -40,12 +42,15 @@ class RunLog:
         self.run = Run()
         self._warehouse = warehouse
         self._identity = {**asdict(self.run), "job_name": job_name, "batch_date": batch_date}
+        self._unwritten: list[dict] = []
 
     def __enter__(self) -> "RunLog":
         self._set_status("RUNNING")
         return self
 
     def __exit__(self, kind, error: BaseException | None, traceback) -> None:
+        if error is None or isinstance(error, Exception):
+            self.write_steps()
         if error is None:
             self._set_status("SUCCESS", finished_at=datetime.now(UTC))
         elif isinstance(error, Exception):
@@ -69,21 +74,26 @@ class RunLog:
         self._log_steps(names, outcomes, began)
         return outcomes
 
+    def write_steps(self) -> None:
+        """Append the steps logged since the last call, as one file. Call it when no step is under way."""
+        if self._unwritten:
+            table = self._warehouse["run_steps"]
+            steps = literal_rows(table.spark, self._unwritten, table.spec.schema)
+            table.append(steps.withColumn("step_id", label_number("run_id", "step_name")).coalesce(1))
+            self._unwritten = []
+
     def _log_steps(self, names: Sequence[str], outcomes: Sequence[StepCounts | Exception], began: float) -> None:
         timing = {"duration_ms": round(1_000 * (time.monotonic() - began)), "finished_at": datetime.now(UTC)}
-        rows = []
         for name, outcome in zip(names, outcomes, strict=True):
             log.info("run %s, step %s: %r", self.run.run_id, name, outcome)
             if isinstance(outcome, StepCounts):
                 result = {"status": "SUCCESS", **asdict(outcome)}
             else:
                 result = {"status": "FAILED", **asdict(StepCounts()), "error_message": str(outcome)}
-            rows.append({"run_id": self.run.run_id, "step_name": name, **result, **timing})
-        table = self._warehouse["run_steps"]
-        steps = literal_rows(table.spark, rows, table.spec.schema)
-        table.append(steps.withColumn("step_id", label_number("run_id", "step_name")).coalesce(1))
+            self._unwritten.append({**self._identity, "step_name": name, **result, **timing})
 
     def _set_status(self, status: str, **details) -> None:
         log.info("run %s of %s: %s", self.run.run_id, self._identity["batch_date"], status)
         table = self._warehouse["runs"]
-        table.upsert(literal_rows(table.spark, [{**self._identity, "status": status, **details}], table.spec.schema))
+        own = literal_rows(table.spark, [{**self._identity, "status": status, **details}], table.spec.schema)
+        table.replace(table.read().where(F.col("run_id") != self.run.run_id).union(own))

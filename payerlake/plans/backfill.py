@@ -9,12 +9,12 @@ from payerlake.functions.dates import REPORTING_CALENDAR, Calendar
 from payerlake.operators.merge import last_per_key, upsert
 from payerlake.plans import star
 from payerlake.plans.audit import Run
-from payerlake.plans.entities import ARRIVAL, CLAIMS
+from payerlake.plans.entities import ARRIVAL, CLAIMS, batch_dates
 from payerlake.plans.gate import MAX_REJECTION_RATE, gate_outcomes
 from payerlake.plans.quarantine import all_rejects, quarantine
-from payerlake.plans.silver import merge_latest
+from payerlake.plans.silver import merge_valid_rows
 from payerlake.plans.warehouse import Warehouse
-from payerlake.runtime import cached, run_together
+from payerlake.runtime import materialize
 from payerlake.sources.table import Table, TableSpec
 
 GATE_LOG = TableSpec(
@@ -42,14 +42,11 @@ def backfill_claims(
     The work is a fixed number of passes however many days there are. Silver is written last, because gold is
     derived from silver as it was before: a backfill that stops early can simply be started again.
     """
-    verdicts = gate_log(warehouse)
-    with cached(all_rejects(raw)) as rejects:
-        outcomes = gate_outcomes(raw, rejects, threshold).withColumn("run_id", F.lit(run.run_id))
-        recorded, _ = run_together(
-            warehouse.spark, [lambda: verdicts.upsert(outcomes), lambda: quarantine(warehouse, rejects, run)]
-        )
+    outcomes = materialize(gate_outcomes(raw, threshold), "gate")
+    quarantine(warehouse, all_rejects(raw), run, batch_dates(outcomes))
+    gate_log(warehouse).upsert(outcomes.withColumn("run_id", F.lit(run.run_id)))
     accepted = CLAIMS.contract.validate(raw[CLAIMS.name]).accepted()
-    publish_dates = _publish_dates(verdicts.read_commit(recorded))
+    publish_dates = _publish_dates(outcomes)
     (first_publish,) = publish_dates.agg(F.min("publish_date")).first()
     if first_publish:
         rows = accepted.select(*CLAIMS.contract.field_names, *ARRIVAL).join(F.broadcast(publish_dates), "batch_date")
@@ -59,8 +56,8 @@ def backfill_claims(
         counts = calendar.holds("claim_date") | (F.col("publish_date") == first_publish)
         stored = warehouse.read("claims").select(*CLAIMS.contract.field_names, "batch_date")
         claims = upsert(stored, last_per_key(seen.where(counts), ["claim_id"], ARRIVAL), ["claim_id"])
-        warehouse["fact_claims"].merge(star.claim_facts(claims.where(calendar.holds("claim_date"))))
-    merge_latest(warehouse, CLAIMS, accepted)
+        warehouse["fact_claims"].upsert(star.claim_facts(claims.where(calendar.holds("claim_date"))))
+    merge_valid_rows(warehouse, CLAIMS, accepted)
 
 
 def _publish_dates(outcomes: DataFrame) -> DataFrame:

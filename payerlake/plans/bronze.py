@@ -2,12 +2,9 @@
 
 Records are copies when they have the same batch date, entity, source file, column names and values. The batch
 date is part of that, so a value that changes back on a later day is not mistaken for a repeat.
-
-The write that brings a file's records also leaves a *receipt* for the file, in a partition of its own. The file
-log is made from those, so no record is cached and the log cannot disagree with what was stored.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -15,23 +12,19 @@ from pyspark.sql import functions as F
 
 from payerlake.functions.numbers import or_zero
 from payerlake.functions.text import NULL_TOKENS, content_hash, label_number, null_if_token
-from payerlake.operators.merge import first_per_key
+from payerlake.operators.merge import absent_from, first_per_key
 from payerlake.plans.audit import Run
-from payerlake.plans.entities import ARRIVAL, ENTITIES, ENTITY_NAMES, Entity
+from payerlake.plans.entities import ARRIVAL, ENTITIES, ENTITY_NAMES, Entity, batch_dates
+from payerlake.plans.schemas import BRONZE
 from payerlake.plans.warehouse import Warehouse
-from payerlake.runtime import cached
+from payerlake.runtime import materialize
 from payerlake.sources.csv_files import read_csv_files
-from payerlake.sources.files import probe_files
-from payerlake.sources.table import Commit
+from payerlake.sources.files import FileList
 
 # The file log reports progress in chunks of this many records.
 CHUNK_ROWS = 50_000
 
-# Every task writes a file for each day that it holds. Beyond this many days, rows are first gathered by day.
-MAX_DAYS_PER_TASK = 7
-
 _DELIVERY = ["batch_date", "entity", "source_file"]
-_CONTENT = ["row_hash", "batch_date", "entity"]
 
 
 def append_rows(warehouse: Warehouse, entity: Entity, rows: DataFrame, run: Run) -> int:
@@ -39,8 +32,8 @@ def append_rows(warehouse: Warehouse, entity: Entity, rows: DataFrame, run: Run)
     names = sorted(entity.contract.field_names)
     cells = F.array(*[null_if_token(name, entity.contract.null_tokens) for name in names])
     payload = F.map_from_arrays(F.lit(names), cells)
-    records = rows.withColumns({"entity": F.lit(entity.name), "payload": payload, "is_receipt": F.lit(False)})
-    return _append_new(warehouse, records, _days_of(rows), run).rows
+    records = rows.withColumns({"entity": F.lit(entity.name), "payload": payload})
+    return _append_new(warehouse, records, batch_dates(rows), run)
 
 
 def load_files(
@@ -49,23 +42,26 @@ def load_files(
     run: Run,
     null_tokens: Sequence[str] = NULL_TOKENS,
     chunk_rows: int = CHUNK_ROWS,
-    label: str | None = None,
 ) -> DataFrame:
     """Load the expected files and return their rows of the file log.
 
     A file is SUCCESS, FAILED or MISSING. A bad one writes no record and holds up no other file, and loading a
     file again inserts nothing.
     """
-    with cached(probe_files(expected)) as files:
-        records = _records_and_receipts(files, null_tokens)
-        written = warehouse.bronze.read_commit(_append_new(warehouse, records, _days_of(files), run, label))
-        receipts = written.where("raw_table = 'receipts'").selectExpr(
-            "file_id", "payload.error AS error", "bigint(payload.read) AS read"
-        )
-        inserted = written.where("raw_table <> 'receipts'").groupBy("file_id").agg(F.count("*").alias("inserted"))
-        outcomes = files.join(receipts, "file_id", "left").join(inserted, "file_id", "left")
-        file_log = warehouse["file_ingestion_log"]
-        return file_log.read_commit(file_log.append(_log_entries(outcomes, run, chunk_rows), label))
+    files = FileList.of(expected)
+    days, scan = _days_of(files), read_csv_files(files, null_tokens)
+    _append_new(warehouse, scan.records, days, run)
+    # Counted from what was stored, so that the log cannot disagree with it.
+    inserted = rows_of_run(warehouse, run, days).groupBy("file_id").agg(F.count("*").alias("inserted"))
+    entries = _log_entries(scan.files.join(inserted, "file_id", "left"), run, chunk_rows)
+    file_log = warehouse["file_ingestion_log"]
+    file_log.append(absent_from(entries, file_log.read_days(days), file_log.spec.key), days)
+    return file_log.read_days(days).where(F.col("run_id") == run.run_id)
+
+
+def rows_of_run(warehouse: Warehouse, run: Run, days: Collection[date]) -> DataFrame:
+    """The bronze rows of some batch dates that one run inserted."""
+    return warehouse.bronze.read_days(days).where(F.col("run_id") == run.run_id)
 
 
 def replace_corrected(
@@ -73,30 +69,33 @@ def replace_corrected(
 ) -> DataFrame:
     """Once `load_files` has run, let the last good delivery of a file on a day replace its earlier ones.
 
-    Only files delivered more than once are read and written again. The receipt stands in for a delivery without
-    records; one that can no longer be read replaces nothing. Returns one row per file and day, with the records
-    kept, those that the last delivery added and those that it withdrew.
+    Only files delivered more than once are read again, and only their days are rewritten. A delivery that can no
+    longer be read replaces nothing. Returns one row per file and day, with the records kept, those that the last
+    delivery added and those that it withdrew.
     """
-    days = _days_of(expected)
+    days = batch_dates(expected)
     last_deliveries = (
-        warehouse.read("file_ingestion_log")
-        .where(F.col("batch_date").isin(days) & (F.col("status") == "SUCCESS"))
+        warehouse["file_ingestion_log"]
+        .read_days(days)
+        .where("status = 'SUCCESS'")
         .groupBy(*_DELIVERY)
         .agg(F.max("file_id").alias("file_id"), F.count_distinct("file_id").alias("deliveries"))
         .join(expected.select("file_id", "path"), "file_id")
     )
     before = (
-        _stored_records(warehouse, days)
+        warehouse.bronze.read_days(days)
         .groupBy(*_DELIVERY, "file_id")
         .count()
         .groupBy(*_DELIVERY)
         .agg(F.sum("count").alias("stored"), F.max(F.struct("file_id", "count")).alias("newest"))
     )
-    with cached(probe_files(last_deliveries.where("deliveries > 1"))) as corrections:
-        records = _records_and_receipts(corrections, null_tokens).where("NOT is_receipt OR error IS NULL")
-        written = warehouse.bronze.read_commit(warehouse.bronze.upsert(_as_bronze(_first_copies(records), days, run)))
-    corrected = written.groupBy("file_id").agg(F.expr("count_if(raw_table <> 'receipts') AS corrected"))
-    return (
+    corrections = FileList.of(last_deliveries.where("deliveries > 1"))
+    scan = read_csv_files(corrections, null_tokens)
+    readable, records = scan.files.where("rows_read IS NOT NULL"), _first_copies(scan.records)
+    corrected = readable.join(records.groupBy("file_id").count(), "file_id", "left").select(
+        "file_id", or_zero("count").alias("corrected")
+    )
+    changes = (
         last_deliveries.join(before, _DELIVERY, "left")
         .join(corrected, "file_id", "left")
         .fillna(0, ["stored"])
@@ -105,11 +104,17 @@ def replace_corrected(
         .withColumn("rows_removed", F.col("stored") - F.col("rows_kept"))
         .select(*_DELIVERY, "file_id", "deliveries", "rows_kept", "rows_added", "rows_removed")
     )
+    # Fixed first, because it reads the rows that are about to be replaced.
+    changes = materialize(changes, "corrections")
+    if corrected_days := _days_of(corrections):
+        untouched = absent_from(warehouse.bronze.read_days(corrected_days), readable, _DELIVERY)
+        warehouse.bronze.replace_days(untouched.unionByName(_as_bronze(records, run)), corrected_days)
+    return changes
 
 
 def read_batch(warehouse: Warehouse, entity: Entity, batch_date: date) -> DataFrame:
     """One entity's records of one batch date, across all files and runs."""
-    return expand(_stored_records(warehouse, [batch_date]), entity)
+    return expand(warehouse.bronze.read_days([batch_date]), entity)
 
 
 def expand(bronze_rows: DataFrame, entity: Entity) -> DataFrame:
@@ -120,7 +125,7 @@ def expand(bronze_rows: DataFrame, entity: Entity) -> DataFrame:
     cells = F.when(F.map_keys(payload) == F.lit(names), F.map_values(payload)).otherwise(looked_up)
     fields = [f"get(cells, {names.index(name)}) AS {name}" for name in entity.contract.field_names]
     own = bronze_rows.where(F.col("raw_table") == f"{entity.name}_raw")
-    return own.withColumn("cells", cells).selectExpr(*ARRIVAL, "source_file", *fields)
+    return own.withColumn("cells", cells).selectExpr(*ARRIVAL, "source_file", "row_hash", *fields)
 
 
 def expand_all(bronze_rows: DataFrame) -> dict[str, DataFrame]:
@@ -128,55 +133,32 @@ def expand_all(bronze_rows: DataFrame) -> dict[str, DataFrame]:
     return {entity.name: expand(bronze_rows, entity) for entity in ENTITIES}
 
 
-def _records_and_receipts(files: DataFrame, null_tokens: Sequence[str]) -> DataFrame:
-    receipt = "map('file_id', string(file_id), 'error', error, 'read', if(error IS NULL, string(rows_read), NULL))"
-    return read_csv_files(files, null_tokens).withColumns(
-        {"is_receipt": F.expr("record_no = 0"), "payload": F.expr(f"coalesce(payload, {receipt})")}
-    )
-
-
-def _days_of(rows: DataFrame) -> list[date]:
-    return [row.batch_date for row in rows.select("batch_date").distinct().collect()]
-
-
-def _stored_records(warehouse: Warehouse, days: Sequence[date]) -> DataFrame:
-    return warehouse.bronze.read_partitions("batch_date", days).where("raw_table <> 'receipts'")
+def _days_of(files: FileList) -> set[date]:
+    return {entry["batch_date"] for entry in files.entries}
 
 
 def _first_copies(records: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """The first of equal records, unless one is stored. Stored hashes go through the same shuffle, and come first."""
     row_hash = content_hash("source_file", "payload").alias("row_hash")
-    copies = records.select(*ARRIVAL, "entity", "source_file", "payload", "is_receipt", row_hash)
+    copies = records.select(*ARRIVAL, "entity", "source_file", "payload", row_hash)
     if stored is not None:
-        copies = copies.unionByName(stored.select(*_CONTENT), allowMissingColumns=True)
-    return first_per_key(copies, _CONTENT, ["file_id", "record_no"]).where("file_id IS NOT NULL")
+        copies = copies.unionByName(stored.select(*BRONZE.key), allowMissingColumns=True)
+    return first_per_key(copies, BRONZE.key, ["file_id", "record_no"]).where("file_id IS NOT NULL")
 
 
-def _as_bronze(records: DataFrame, days: Sequence[date], run: Run) -> DataFrame:
-    raw_table = (
-        F.when(F.col("is_receipt"), "receipts")
-        .when(F.col("entity").isin(*ENTITY_NAMES), F.concat("entity", F.lit("_raw")))
-        .otherwise("other_raw")
-    )
+def _as_bronze(records: DataFrame, run: Run) -> DataFrame:
+    raw_table = F.when(F.col("entity").isin(*ENTITY_NAMES), F.concat("entity", F.lit("_raw"))).otherwise("other_raw")
     stamps = {"raw_table": raw_table, "run_id": F.lit(run.run_id), "ingested_at": F.lit(run.started_at)}
-    rows = records.withColumns(stamps)
-    return rows.hint("rebalance", "raw_table", "batch_date") if len(days) > MAX_DAYS_PER_TASK else rows
+    return records.withColumns(stamps)
 
 
-def _append_new(
-    warehouse: Warehouse, records: DataFrame, days: Sequence[date], run: Run, label: str | None = None
-) -> Commit:
-    fresh = _first_copies(records, _stored_records(warehouse, days))
-    return warehouse.bronze.append(_as_bronze(fresh, days, run), label)
+def _append_new(warehouse: Warehouse, records: DataFrame, days: Collection[date], run: Run) -> int:
+    return warehouse.bronze.append(_as_bronze(_first_copies(records, warehouse.bronze.read_days(days)), run), days)
 
 
 def _log_entries(files: DataFrame, run: Run, chunk_rows: int) -> DataFrame:
-    error_message = """
-        CASE WHEN file_size_bytes IS NULL THEN 'the file has not landed'
-             WHEN file_size_bytes = 0 THEN 'the file is empty'
-             ELSE error
-        END"""
-    status = "CASE WHEN file_size_bytes IS NULL THEN 'MISSING' WHEN read IS NULL THEN 'FAILED' ELSE 'SUCCESS' END"
+    error_message = "if(rows_read IS NULL, coalesce(error, 'the file has not landed'), NULL)"
+    status = "CASE WHEN error IS NOT NULL THEN 'FAILED' WHEN rows_read IS NULL THEN 'MISSING' ELSE 'SUCCESS' END"
     return files.withColumns(
         {
             # Within a run, a later file has a higher log id.
@@ -185,9 +167,9 @@ def _log_entries(files: DataFrame, run: Run, chunk_rows: int) -> DataFrame:
             "status": F.expr(status),
             "error_message": F.expr(error_message),
             "file_size_bytes": or_zero("file_size_bytes"),
-            "rows_read": or_zero("read"),
+            "rows_read": or_zero("rows_read"),
             "rows_inserted": or_zero("inserted"),
-            "chunks_processed": F.expr(f"(coalesce(read, 0) + {chunk_rows - 1}) div {chunk_rows}"),
+            "chunks_processed": F.expr(f"(coalesce(rows_read, 0) + {chunk_rows - 1}) div {chunk_rows}"),
             "started_at": F.lit(run.started_at),
             "finished_at": F.current_timestamp(),
         }

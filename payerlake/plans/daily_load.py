@@ -1,13 +1,14 @@
 """The daily load: one batch date from the landing zone through bronze, silver and the gate into gold.
 
 Every stage reads written tables and every write is safe to repeat. So the way to recover from a crash, or to
-take in a late file, is to run the same date again.
+take in a late file, is to run the same date again, even after later dates have been loaded.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,8 +36,8 @@ class LoadSettings:
     replace_corrected_files: bool = False
     """Let a file that is sent again on its day replace its earlier deliveries instead of adding to them."""
 
-    refresh_views: bool = True
-    """Let this session's views show the tables as the run leaves them. A series of runs need do so only once."""
+    offer_views: bool = True
+    """Call `Warehouse.set_up` first. A series of runs that nobody watches is faster if it does so once, at its end."""
 
     steps_at_once: int = 3
     """How many independent steps of a stage run side by side."""
@@ -62,16 +63,13 @@ def run_daily_load(
     Any bad or absent file stops the run before silver. Too many invalid rows stop it before gold; silver keeps
     the valid ones, and they reach gold with the next run that passes.
     """
-    warehouse.create_tables()
-    try:
-        with RunLog(warehouse, settings.job_name, batch_date) as trail:
-            load = _DailyLoad(warehouse, batch_date, settings, trail)
-            load.to_bronze(landing.expected_files(batch_date))
-            load.check_gate(load.to_silver())
-            load.to_gold()
-    finally:
-        if settings.refresh_views:
-            warehouse.refresh_views()
+    if settings.offer_views:
+        warehouse.set_up()
+    with RunLog(warehouse, settings.job_name, batch_date) as trail:
+        load = _DailyLoad(warehouse, batch_date, settings, trail)
+        load.to_bronze(landing.expected_files(batch_date))
+        load.check_gate(load.to_silver())
+        load.to_gold()
     return trail.run.run_id
 
 
@@ -94,6 +92,7 @@ class _DailyLoad:
             return [outcomes[name] for name in ENTITY_NAMES]
 
         self.trail.steps([f"extract_bronze_{name}" for name in ENTITY_NAMES], extract)
+        self.trail.write_steps()
         problems = [str(outcome) for outcome in outcomes.values() if isinstance(outcome, LoadFailed)]
         if problems:
             raise self._failure("bronze", "; ".join(problems))
@@ -125,16 +124,20 @@ class _DailyLoad:
             return StepCounts(rows_out=gold.refresh_facts(warehouse, entity).published)
 
         fact_steps = {f"gold_fact_{entity.name}": partial(facts, entity) for entity in ENTITIES if entity.fact_date}
-        self._run_steps({"gold_dim_date": days})
+        self._run_step("gold_dim_date", days)
         self._run_steps({"gold_dim_patient": members, **fact_steps})
 
-    def _run_steps(self, steps: Mapping[str, Callable[[], StepCounts]]) -> list[StepCounts]:
-        def run_step(name: str) -> StepCounts:
-            self.settings.before_step(name)
-            return self.trail.step(name, steps[name])
+    def _run_step(self, name: str, action: Callable[[], StepCounts]) -> StepCounts:
+        self.settings.before_step(name)
+        return self.trail.step(name, action)
 
-        actions = [partial(run_step, name) for name in steps]
-        return run_together(self.warehouse.spark, actions, self.settings.steps_at_once)
+    def _run_steps(self, steps: Mapping[str, Callable[[], StepCounts]]) -> list[StepCounts]:
+        """Steps that run side by side are written to the log together."""
+        counts = []
+        for group in batched(steps.items(), self.settings.steps_at_once):
+            counts += run_together(self.warehouse.spark, [partial(self._run_step, *step) for step in group], len(group))
+            self.trail.write_steps()
+        return counts
 
     def _outcomes_by_entity(self, file_log: DataFrame) -> dict[str, StepCounts | LoadFailed]:
         """Sum up the file log in at most four rows: one per entity and one for files of any other kind."""

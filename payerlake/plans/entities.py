@@ -119,3 +119,8 @@ ENTITY_NAMES = tuple(entity.name for entity in ENTITIES)
 def from_feed(feed: DataFrame) -> DataFrame:
     """Give the lines of a feed their `ARRIVAL` columns: a feed is one long file whose records are numbered."""
     return feed.withColumnRenamed("row_id", "record_no").selectExpr("*", "0L AS file_id")
+
+
+def batch_dates(rows: DataFrame) -> list[date]:
+    """The distinct batch dates of some rows, ascending."""
+    return sorted(row.batch_date for row in rows.select("batch_date").distinct().collect())

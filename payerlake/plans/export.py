@@ -2,9 +2,11 @@
 
 from collections.abc import Callable, Iterable
 from functools import partial, reduce
+from hashlib import sha256
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from payerlake.plans.schemas import LAYERS
 from payerlake.plans.warehouse import Warehouse
@@ -26,20 +28,32 @@ def report_database(spark: SparkSession) -> Database:
 
 
 def export_gold(warehouse: Warehouse, database: Database) -> DataFrame:
-    """Upsert the four gold tables. Returns the ``rows_written`` to each and the ``row_count`` it then has."""
-    return _export(
-        database, LAYERS["gold"], lambda name: database.upsert(warehouse.read(name), name, warehouse[name].spec.key)
-    )
+    """Upsert the gold rows that differ from those last sent to this database, or all if it lacks their table.
+
+    Returns the ``rows_written`` to each of the four tables and the ``row_count`` that it then has.
+    """
+
+    def send_changes(name: str) -> int:
+        spec, rows = warehouse[name].spec, warehouse.read(name)
+        sent = warehouse.job_table("exports", f"{sha256(database.url.encode()).hexdigest()[:16]}/{name}", spec)
+        before = sent.read() if database.has(name) else spec.empty(warehouse.spark)
+        compared = rows.join(before.select(*spec.key, F.struct("*").alias("sent")), list(spec.key), "left")
+        changed = compared.where(~F.struct(*rows.columns).eqNullSafe(F.col("sent"))).select(*rows.columns)
+        written = database.upsert(changed, name, spec.key)
+        sent.replace(rows)
+        return written
+
+    return _export(database, LAYERS["gold"], send_changes)
 
 
 def export_views(warehouse: Warehouse, database: Database) -> DataFrame:
-    """Refill one table per business view, so that report tools need not work on the facts. Returns as above."""
+    """Refill one table per business and health view, so that report tools need not work on the facts."""
 
     def refill(name: str) -> int:
         view = VIEWS[name]
         return database.replace(view.define(*map(warehouse.read, view.tables)), name)
 
-    return _export(database, [name for name, view in VIEWS.items() if view.layer == "gold"], refill)
+    return _export(database, VIEWS, refill)
 
 
 def _export(database: Database, tables: Iterable[str], write: Callable[[str], int]) -> DataFrame:

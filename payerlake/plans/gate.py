@@ -13,18 +13,20 @@ from payerlake.plans.entities import ENTITIES, Entity
 MAX_REJECTION_RATE = 0.10
 
 
-def gate_outcomes(raw: Mapping[str, DataFrame], rejects: DataFrame, threshold: float = MAX_REJECTION_RATE) -> DataFrame:
-    """Set each batch's rejects against its raw rows: one row per date and entity, also for one without rows.
+def gate_outcomes(raw: Mapping[str, DataFrame], threshold: float = MAX_REJECTION_RATE) -> DataFrame:
+    """Count each batch's rows and rejects in one pass: a row per date and entity, also for one without rows.
 
     ``first_failed_entity`` is null if the batch may go on to gold.
     """
-    delivered = [raw[e.name].selectExpr("batch_date", f"'{e.contract.name}' AS delivered") for e in ENTITIES]
-    rows = reduce(DataFrame.unionByName, delivered).unionByName(
-        rejects.selectExpr("batch_date", "entity AS rejected"), allowMissingColumns=True
-    )
+    counts = [
+        entity.contract.validate(raw[entity.name]).rejection_rates("batch_date").withColumn("feed", F.lit(entity.name))
+        for entity in ENTITIES
+    ]
+    rows = reduce(DataFrame.unionByName, counts)
 
     def tally(entity: Entity) -> Column:
-        rows_in, rejected = (F.count_if(F.col(role) == entity.contract.name) for role in ("delivered", "rejected"))
+        is_own = F.col("feed") == entity.name
+        rows_in, rejected = (or_zero(F.sum(F.when(is_own, F.col(name)))) for name in ("rows_in", "rows_rejected"))
         rate = or_zero(ratio(rejected, rows_in))
         return F.struct(
             F.lit(entity.name).alias("entity"),

@@ -3,36 +3,36 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payerlake.functions.numbers import MONEY_TOTAL, money_total, or_zero
+from payerlake.functions.numbers import money_total, or_zero
 from payerlake.plans.daily_load import LoadFailed, LoadSettings, run_daily_load
 from payerlake.plans.warehouse import Warehouse
 from payerlake.runtime import literal_rows
 from payerlake.sources.landing import LandingZone
 
-# The tables whose size a run's summary shows, by the column that shows it.
-_SIZED = {
-    "silver_patients": "patients",
-    "silver_claims": "claims",
-    "silver_encounters": "encounters",
-    "dim_patient": "dim_patient",
-    "fact_claims": "fact_claims",
-    "fact_encounters": "fact_encounters",
+# What a run's summary shows of each table.
+TABLE_FIGURES = {
+    "patients": ["count(*) AS silver_patients"],
+    "claims": ["count(*) AS silver_claims"],
+    "encounters": ["count(*) AS silver_encounters", "count_if(discharge_date IS NULL) AS open_stays"],
+    "dim_patient": ["count(*) AS dim_patient", "sum(chronic_condition_count) AS chronic_conditions_total"],
+    "fact_claims": ["count(*) AS fact_claims", "sum(approved_amount) AS approved"],
+    "fact_encounters": ["count(*) AS fact_encounters"],
 }
 
 
 @dataclass(frozen=True)
 class FinishedRun:
-    """How a run ended, and the version at which it left each silver and gold table."""
+    """How a run ended, and the rows with which it left each silver and gold table."""
 
     run_id: str
     batch_date: date
     failed_stage: str | None
-    versions: Mapping[str, int]
+    tables: Mapping[str, DataFrame]
 
 
 class _Killed(BaseException):
@@ -47,14 +47,14 @@ def load_day(
         run_id, failed_stage = run_daily_load(warehouse, zone, batch_date, settings), None
     except LoadFailed as failure:
         run_id, failed_stage = failure.run_id, failure.stage
-    return FinishedRun(run_id, batch_date, failed_stage, {name: warehouse[name].version for name in _SIZED.values()})
+    return FinishedRun(run_id, batch_date, failed_stage, {name: warehouse.read(name) for name in TABLE_FIGURES})
 
 
 def load_every_day(
     warehouse: Warehouse, zone: LandingZone, settings: LoadSettings = LoadSettings()
 ) -> list[FinishedRun]:
     """One run per landed day, oldest first. A day that fails does not hold up the next."""
-    settings = replace(settings, refresh_views=False)
+    settings = replace(settings, offer_views=False)
     runs = [load_day(warehouse, zone, batch_date, settings) for batch_date in zone.batch_dates()]
     warehouse.set_up()
     return runs
@@ -72,7 +72,7 @@ def load_with_restarts(
         if step_name == kill_before:
             raise _Killed
 
-    settings = replace(settings, refresh_views=False)
+    settings = replace(settings, offer_views=False)
     next_settings = replace(settings, steps_at_once=1, before_step=kill)
     days = zone.batch_dates()
     for batch_date in [*days, *days[-1:]]:
@@ -86,37 +86,30 @@ def load_with_restarts(
 
 
 def run_summaries(warehouse: Warehouse, runs: Sequence[FinishedRun]) -> DataFrame:
-    """One row per run: its outcome, the rows it took in and rejected, and the size of each table afterwards."""
-    no_cost = f"CAST(NULL AS {MONEY_TOTAL})"
+    """One numbered row per run: its outcome, what it took in and rejected, and the `TABLE_FIGURES` afterwards."""
     figures = [
-        warehouse.read("file_ingestion_log").selectExpr("run_id", "'bronze_rows'", "rows_inserted", no_cost),
-        warehouse.read("run_steps").selectExpr("run_id", "'rejected_rows'", "rows_rejected", no_cost),
+        warehouse.read("file_ingestion_log").selectExpr(
+            "run_id", "int(status <> 'SUCCESS') AS failed_files", "rows_inserted AS bronze_rows"
+        ),
+        warehouse.read("run_steps").selectExpr("run_id", "rows_rejected AS rejected_rows"),
     ]
-    for column, name in _SIZED.items():
-        cost = "sum(approved_amount)" if name == "fact_claims" else no_cost
-        for version in {run.versions[name] for run in runs}:
-            run_ids = F.lit([run.run_id for run in runs if run.versions[name] == version])
-            size = warehouse[name].read(as_of=version).selectExpr(f"'{column}'", "count(*)", cost)
-            figures.append(size.select(F.explode(run_ids), "*"))
-    columns = ["bronze_rows", "rejected_rows", *_SIZED]
-    totals = (
-        reduce(DataFrame.union, figures)
-        .toDF("run_id", "figure", "rows", "approved")
-        .groupBy("run_id")
-        .agg(
-            *[or_zero(F.expr(f"sum(rows) FILTER (WHERE figure = '{column}')")).alias(column) for column in columns],
-            money_total("approved").alias("total_approved"),
-        )
-    )
-    endings = literal_rows(
-        warehouse.spark,
-        [{**vars(run), "status": "FAILED" if run.failed_stage else "SUCCESS"} for run in runs],
-        "run_id string, batch_date date, status string, failed_stage string",
-    )
-    return endings.join(totals, "run_id").drop("run_id")
+    for name, measures in TABLE_FIGURES.items():
+        # Runs that did not write a table share its DataFrame, which is measured once.
+        for rows in {run.tables[name] for run in runs} or [warehouse.read(name)]:
+            run_ids = F.lit([run.run_id for run in runs if run.tables[name] is rows]).cast("array<string>")
+            figures.append(rows.selectExpr(*measures).withColumn("run_id", F.explode(run_ids)))
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), figures)
+    counts = [or_zero(F.sum(name)).alias(name) for name in together.drop("run_id", "approved").columns]
+    totals = together.groupBy("run_id").agg(*counts, money_total("approved").alias("total_approved"))
+    endings = [
+        {**vars(run), "run_number": number, "status": "FAILED" if run.failed_stage else "SUCCESS"}
+        for number, run in enumerate(runs, start=1)
+    ]
+    schema = "run_id string, run_number int, batch_date date, status string, failed_stage string"
+    return literal_rows(warehouse.spark, endings, schema).join(totals, "run_id").drop("run_id")
 
 
 def step_log(warehouse: Warehouse) -> DataFrame:
     """The counts of every logged step, by the batch date of its run."""
-    steps = warehouse.read("run_steps").join(warehouse.read("runs").select("run_id", "batch_date"), "run_id")
-    return steps.select("batch_date", "step_name", "status", "rows_in", "rows_out", "rows_rejected")
+    counts = ["rows_in", "rows_out", "rows_rejected"]
+    return warehouse.read("run_steps").select("batch_date", "step_name", "status", *counts)

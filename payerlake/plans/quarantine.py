@@ -1,6 +1,6 @@
 """Quarantine: rejected records with their reasons, and a way back for those that can be repaired."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import date
 from functools import partial, reduce
 
@@ -9,20 +9,23 @@ from pyspark.sql import functions as F
 
 from payerlake.functions.columns import select_once
 from payerlake.functions.text import json_texts, label_number, null_if_token
-from payerlake.operators.merge import absent_from
 from payerlake.operators.rules import AMOUNT, DATE
 from payerlake.operators.validation import Field
 from payerlake.plans.audit import Run
-from payerlake.plans.entities import ARRIVAL, ENTITIES, Entity
+from payerlake.plans.entities import ARRIVAL, ENTITIES, Entity, batch_dates
 from payerlake.plans.warehouse import Warehouse
 from payerlake.runtime import cached, materialize, run_together
 from payerlake.sources.table import Table, TableSpec
 
 
 def rejects_of(entity: Entity, raw: DataFrame) -> DataFrame:
-    """An entity's invalid raw rows in the shape that quarantine keeps."""
-    rejected = entity.contract.validate(raw).rejected()
-    return rejected.select(F.lit(entity.contract.name).alias("entity"), *ARRIVAL, "rejection_reason", "raw_record")
+    """An entity's invalid raw rows in the shape that quarantine keeps.
+
+    A landed record is known by its content, so that it is the same one in a corrected file; a feed row by its number.
+    """
+    record_key = F.col("row_hash") if "row_hash" in raw.columns else F.concat_ws(":", "file_id", "record_no")
+    labels = F.lit(entity.contract.name).alias("entity"), record_key.alias("record_key")
+    return entity.contract.validate(raw).rejected().select(*labels, *ARRIVAL, "rejection_reason", "raw_record")
 
 
 def all_rejects(raw: Mapping[str, DataFrame]) -> DataFrame:
@@ -30,46 +33,47 @@ def all_rejects(raw: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, [rejects_of(entity, raw[entity.name]) for entity in ENTITIES])
 
 
-def quarantine(warehouse: Warehouse, rejects: DataFrame, run: Run) -> int:
-    """Append the rejects that quarantine does not hold yet, and return the number of all, new or not."""
+def quarantine(warehouse: Warehouse, rejects: DataFrame, run: Run, days: Collection[date] | None = None) -> None:
+    """Append the rejects that quarantine does not hold yet. Passing their batch dates saves a pass over them."""
     table = warehouse["quarantine"]
+    if days is None:
+        with cached(rejects):
+            return quarantine(warehouse, rejects, run, batch_dates(rejects))
     stamps = {
         "quarantine_id": label_number(*table.spec.key),
         "run_id": F.lit(run.run_id),
         "quarantined_at": F.lit(run.started_at),
     }
-    with cached(rejects):
-        count, first_day, last_day = rejects.selectExpr("count(*)", "min(batch_date)", "max(batch_date)").first()
-        if count:
-            held = table.read().where(F.col("batch_date").between(first_day, last_day))
-            fresh = absent_from(rejects.dropDuplicates(list(table.spec.key)), held, table.spec.key)
-            table.append(fresh.withColumns(stamps))
-    return count
+    if days:
+        table.append_new(rejects.withColumns(stamps), days)
 
 
 def replay_quarantine(warehouse: Warehouse, batch_date: date) -> DataFrame:
     """Repair every quarantined record and validate it again as if delivered on ``batch_date``.
 
-    Those that now pass move, typed, to their entity's `released_table`; the others stay. Returns each record's
-    ``outcome`` (released, rejected or unreadable), ``natural_key`` and still ``failed_fields``.
+    Those that now pass are listed, typed, in their entity's `released_table`. Quarantine keeps every row, so that
+    running its date again does not bring a record back. Returns each record's ``outcome`` (released, rejected or
+    unreadable), ``natural_key`` and still ``failed_fields``.
     """
-    table = warehouse["quarantine"]
-    held = table.read()
-    opened = held.select(F.struct("*").alias("held"), "entity", json_texts("raw_record").alias("record"))
-    tried = [_try_again(opened, entity, batch_date) for entity in ENTITIES]
-    foreign = opened.where(~F.col("entity").isin([entity.contract.name for entity in ENTITIES]))
-    parts = [*tried, foreign.selectExpr("held", "entity", "'unreadable' AS outcome")]
-    outcomes = materialize(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts), "replay")
+    outcomes = repair_outcomes(warehouse.read("quarantine"), batch_date)
 
     def release(entity: Entity) -> None:
         passed = outcomes.where(f"outcome = 'released' AND entity = '{entity.contract.name}'")
-        released_table(warehouse, entity).append_new(passed.select("held.quarantine_id", *entity.contract.field_names))
+        released_table(warehouse, entity).replace(passed.select("held.quarantine_id", *entity.contract.field_names))
 
     run_together(warehouse.spark, [partial(release, entity) for entity in ENTITIES])
-    table.replace(outcomes.where("outcome <> 'released'").select("held.*"))
     return outcomes.select("held.quarantine_id", "entity", "outcome", "natural_key", "failed_fields")
 
 
+def repair_outcomes(held: DataFrame, batch_date: date) -> DataFrame:
+    """Each quarantine row, as ``held``, with its ``outcome`` after repair and, if released, its typed fields."""
+    opened = held.select(F.struct("*").alias("held"), "entity", json_texts("raw_record").alias("record"))
+    tried = [_try_again(opened, entity, batch_date) for entity in ENTITIES]
+    foreign = opened.where(~F.col("entity").isin([entity.contract.name for entity in ENTITIES]))
+    parts = [*tried, foreign.selectExpr("held", "entity", "'unreadable' AS outcome")]
+    return materialize(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts), "replay")
+
+
 def released_table(warehouse: Warehouse, entity: Entity) -> Table:
     """The repaired records of an entity, with the types of its silver table."""
     silver = warehouse[entity.name].spec.schema

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from payerlake import inputs
 from payerlake.functions.clinical import ENCOUNTER_TYPES
-from payerlake.functions.numbers import or_zero
+from payerlake.functions.numbers import MONEY_TOTAL, or_zero
 from payerlake.operators import rules
 from payerlake.operators.history import attribute_hash, classify_changes, history_issues
 from payerlake.operators.merge import last_per_key
@@ -24,14 +24,17 @@ from payerlake.plans.backfill import backfill_claims
 from payerlake.plans.entities import ARRIVAL, CLAIMS, ENCOUNTERS, ENTITIES, ENTITY_NAMES, PATIENTS, Entity
 from payerlake.plans.export import export_gold, report_database
 from payerlake.plans.gate import MAX_REJECTION_RATE, gate_outcomes
-from payerlake.plans.load_series import load_every_day, load_with_restarts, run_summaries, step_log
+from payerlake.plans.load_series import load_day, load_every_day, load_with_restarts, run_summaries, step_log
 from payerlake.plans.quarantine import all_rejects, quarantine, replay_quarantine
+from payerlake.plans.release import release_to_silver, silver_with_releases
+from payerlake.plans.schemas import LAYERS
 from payerlake.plans.silver import load_silver
 from payerlake.plans.warehouse import Warehouse
-from payerlake.runtime import run_together
+from payerlake.reports.views import VIEWS, headline_figures
+from payerlake.runtime import literal_rows, run_together
 from payerlake.sources.csv_files import read_csv_files
 from payerlake.sources.datasets import read_dataset
-from payerlake.sources.files import probe_files
+from payerlake.sources.files import FileList, probe_files
 from payerlake.sources.landing import LandingZone
 
 log = logging.getLogger(__name__)
@@ -69,7 +72,8 @@ def daily_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     Silver starts as the stored tables. A day that fails, at its files or at the gate, does not hold up the next.
     """
     warehouse, zone = _ready_to_load(spark, data_dir)
-    return run_summaries(warehouse, load_every_day(warehouse, zone))
+    summaries = run_summaries(warehouse, load_every_day(warehouse, zone))
+    return summaries.drop("run_number", "failed_files", "open_stays", "chronic_conditions_total")
 
 
 def daily_load_step_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +96,22 @@ def daily_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read("fact_claims").drop("batch_date")
 
 
+def live_reports_across_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One figure for every table and view after each daily load, as a report user's own session sees it.
+
+    That session is opened before the first load and knows only names, so nobody has to refresh anything.
+    """
+    reader = spark.newSession()
+    warehouse, zone = _ready_to_load(spark, data_dir)
+    layers = {name: layer for layer, tables in LAYERS.items() for name in tables}
+    layers |= {name: view.layer for name, view in VIEWS.items()}
+    figures = []
+    for batch_date in zone.batch_dates():
+        load_day(warehouse, zone, batch_date)
+        figures += [{"batch_date": batch_date, **row.asDict()} for row in headline_figures(reader, layers).collect()]
+    return literal_rows(spark, figures, f"batch_date date, layer string, object_name string, figure {MONEY_TOTAL}")
+
+
 def warehouse_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up a warehouse, take over the existing tables, set it up again, and count every table.
 
@@ -119,7 +139,7 @@ def landing_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     Senders reorder and add columns, so nothing may be bound by position.
     """
     expected = inputs.landing_zone(spark, data_dir).expected_files()
-    records = read_csv_files(probe_files(expected.select("file_id", "path")))
+    records = read_csv_files(FileList.of(expected.select("file_id", "path"))).records
     return records.select("file_id", "record_no", F.explode("payload").alias("column_name", "cell"))
 
 
@@ -266,13 +286,24 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_quarantine(inputs.warehouse_with(spark, data_dir, "quarantine"), REPLAY_DATE)
 
 
+def quarantine_release_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All of silver after the repairable quarantined records have been merged into it.
+
+    Each counts as part of the batch that it came in, so it never overwrites a later delivery.
+    """
+    warehouse = inputs.warehouse_with(spark, data_dir, *ENTITY_NAMES, "runs", "quarantine")
+    counts = release_to_silver(warehouse, REPLAY_DATE)
+    for row in counts.where(F.col("entity").isin([entity.contract.name for entity in ENTITIES])).collect():
+        log.info("quarantined %s records, %s: %d", *row)
+    return silver_with_releases(warehouse)
+
+
 def quality_gate(spark: SparkSession, data_dir: str, threshold: float = MAX_REJECTION_RATE) -> DataFrame:
     """Each batch's rejection rates, and whether the batch may go on to gold.
 
     A batch passes unless more than ``threshold`` of one entity's rows are invalid.
     """
-    raw = inputs.all_raw_rows(spark, data_dir)
-    return gate_outcomes(raw, all_rejects(raw), threshold)
+    return gate_outcomes(inputs.all_raw_rows(spark, data_dir), threshold)
 
 
 def sender_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -331,7 +362,7 @@ def patient_change_detect(spark: SparkSession, data_dir: str) -> DataFrame:
 def _merged_silver(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     warehouse = inputs.warehouse_with(spark, data_dir, entity.name)
     load_silver(warehouse, entity, inputs.raw_rows(spark, data_dir, entity), Run())
-    return warehouse.read(entity.name).drop("attribute_hash", *ARRIVAL)
+    return warehouse.read(entity.name).drop("attribute_hash", "last_seen", *ARRIVAL)
 
 
 def silver_patients_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The fourteen tables of the warehouse, by layer."""
 
 from payerlake.plans.entities import ARRIVAL
-from payerlake.sources.table import TableSpec
+from payerlake.sources.table import LogSpec, TableSpec
 
 # Where a row came from; null in rows taken over from an earlier system. Facts keep only the batch date.
 _LINEAGE = "batch_date date, file_id bigint, record_no bigint"
@@ -17,21 +17,25 @@ _ENCOUNTER_FACT = """
     facility_id string, is_readmission boolean, length_of_stay_days int"""
 
 # The bronze tables are partitions of one folder, so that a load of all entities is a single write.
-BRONZE = TableSpec(
+BRONZE = LogSpec(
     """
     entity string, source_file string, file_id bigint, record_no bigint, row_hash string,
     payload map<string,string>, run_id string, ingested_at timestamp, raw_table string, batch_date date""",
-    key=("batch_date", "entity", "source_file"),
-    partition_by=("raw_table", "batch_date"),
+    key=("batch_date", "entity", "row_hash"),
+    daily=True,
+    split_by=("raw_table",),
 )
 
 LAYERS = {
     "bronze": {"patients_raw": BRONZE, "claims_raw": BRONZE, "encounters_raw": BRONZE},
     "silver": {
         "patients": TableSpec(
-            f"surrogate_key bigint, {PATIENT_FIELDS}, {VERSION_COLUMNS}, attribute_hash string",
-            key=("surrogate_key",),
+            f"""
+            surrogate_key bigint, {PATIENT_FIELDS}, {VERSION_COLUMNS}, attribute_hash string, last_seen timestamp,
+            {_LINEAGE}""",
+            key=("patient_id",),
             bucketed=True,
+            optional=("last_seen", *ARRIVAL),
         ),
         "claims": TableSpec(
             f"""
@@ -84,24 +88,26 @@ LAYERS = {
             finished_at timestamp, error_message string""",
             key=("run_id",),
         ),
-        "run_steps": TableSpec(
+        "run_steps": LogSpec(
             """
             step_id bigint, run_id string, step_name string, status string, rows_in bigint, rows_out bigint,
-            rows_rejected bigint, duration_ms bigint, finished_at timestamp, error_message string"""
+            rows_rejected bigint, duration_ms bigint, finished_at timestamp, error_message string, batch_date date""",
+            optional=ARRIVAL,
         ),
-        "file_ingestion_log": TableSpec(
+        "file_ingestion_log": LogSpec(
             """
             log_id bigint, run_id string, source_file string, entity string, status string,
             file_size_bytes bigint, rows_read bigint, rows_inserted bigint, chunks_processed bigint,
             error_message string, started_at timestamp, finished_at timestamp, batch_date date, file_id bigint""",
+            key=("run_id", "file_id"),
             optional=ARRIVAL,
         ),
-        "quarantine": TableSpec(
+        "quarantine": LogSpec(
             f"""
             quarantine_id bigint, run_id string, entity string, raw_record string, rejection_reason string,
-            quarantined_at timestamp, {_LINEAGE}""",
-            key=("entity", *ARRIVAL),
-            optional=ARRIVAL,
+            quarantined_at timestamp, record_key string, {_LINEAGE}""",
+            key=("entity", "batch_date", "record_key"),
+            optional=("record_key", *ARRIVAL),
         ),
     },
 }

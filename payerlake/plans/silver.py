@@ -1,47 +1,64 @@
 """Silver: validated, typed rows. Patients keep their history; claims and encounters keep their latest state.
 
 Raw rows may span any number of batch dates. They are merged in one pass, with the result that merging them
-day by day would give.
+day by day would give. No row overrides one of a later batch, so an earlier day can be repeated or loaded late.
 """
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from payerlake.functions.clinical import length_of_stay
 from payerlake.functions.dates import load_instant
-from payerlake.operators.history import attribute_hash, closed_versions, opened_versions
+from payerlake.operators.history import apply_changes, attribute_hash, history_changes
 from payerlake.operators.merge import last_per_key
+from payerlake.operators.validation import rejection_metrics
 from payerlake.plans.audit import Run, StepCounts
 from payerlake.plans.entities import ARRIVAL, ENCOUNTERS, PATIENTS, Entity
 from payerlake.plans.quarantine import quarantine, rejects_of
 from payerlake.plans.warehouse import Warehouse
-from payerlake.runtime import materialize_counted, run_together
+from payerlake.runtime import materialize, run_together
 
 log = logging.getLogger(__name__)
 
 
 def load_silver(warehouse: Warehouse, entity: Entity, raw: DataFrame, run: Run) -> StepCounts:
-    """Validate raw rows, quarantine the invalid ones and merge the rest.
+    """Validate raw rows, which are read once, quarantine the invalid ones and merge the rest.
 
-    ``rows_out`` counts the patient versions opened, or the distinct claims or encounters upserted.
+    ``rows_out`` counts the patient versions opened, or the distinct valid claims or encounters.
     """
-
-    def set_aside() -> int:
-        return quarantine(warehouse, rejects_of(entity, raw), run)
+    seen, sent = Observation(), F.struct(*entity.contract.field_names)
+    outcomes = entity.contract.validate(raw.withColumn("sent", sent)).outcomes()
+    rejected_days = F.expr("collect_set(if(is_valid, NULL, batch_date)) AS days")
+    outcomes = outcomes.withColumn("sent", F.expr("if(is_valid, NULL, sent)"))
+    checked = materialize(outcomes.observe(seen, *rejection_metrics(), rejected_days), "checked")
+    found = seen.get
+
+    def set_aside() -> None:
+        if found["rows_rejected"]:
+            context = [name for name in raw.columns if name not in entity.contract.field_names]
+            invalid = checked.where("NOT is_valid").select(*context, "sent.*")
+            quarantine(warehouse, rejects_of(entity, invalid), run, found["days"])
 
     def merge() -> int:
-        into_silver = _merge_history if entity.name == PATIENTS.name else merge_latest
-        return into_silver(warehouse, entity, entity.contract.validate(raw).accepted())
+        has_valid_rows = found["rows_in"] > found["rows_rejected"]
+        return merge_valid_rows(warehouse, entity, checked.where("is_valid")) if has_valid_rows else 0
 
-    counts = StepCounts(*run_together(warehouse.spark, [raw.count, merge, set_aside]))
+    rows_out, _ = run_together(warehouse.spark, [merge, set_aside])
+    counts = StepCounts(found["rows_in"], rows_out, found["rows_rejected"])
     log.info("silver %s: %s, %.1f%% rejected", entity.name, counts, 100 * counts.rejection_rate)
     return counts
 
 
-def merge_latest(warehouse: Warehouse, entity: Entity, accepted: DataFrame) -> int:
-    """Upsert the last valid row of each claim or encounter, and return their number."""
-    return warehouse[entity.name].upsert(latest_rows(entity, accepted)).rows
+def merge_valid_rows(warehouse: Warehouse, entity: Entity, accepted: DataFrame) -> int:
+    """Merge typed rows, and return the patient versions opened or the distinct claims or encounters.
+
+    A row replaces a stored one of its own batch date, as a corrected file must.
+    """
+    if entity.name == PATIENTS.name:
+        return _merge_history(warehouse, accepted)
+    return warehouse[entity.name].upsert(latest_rows(entity, accepted), order=["batch_date"]).incoming
 
 
 def latest_rows(entity: Entity, accepted: DataFrame) -> DataFrame:
@@ -60,11 +77,11 @@ def patient_sightings(accepted: DataFrame) -> DataFrame:
     )
 
 
-def _merge_history(warehouse: Warehouse, entity: Entity, accepted: DataFrame) -> int:
+def _merge_history(warehouse: Warehouse, accepted: DataFrame) -> int:
     """Open and close versions in one write, so that no reader sees a patient without a current one."""
-    table = warehouse[entity.name]
-    history = table.read()
-    opened, count = materialize_counted(opened_versions(history, patient_sightings(accepted), entity.key), "versions")
-    if count:
-        table.upsert(opened.select(*history.columns).unionByName(closed_versions(history, opened, entity.key)))
-    return count
+    table, seen = warehouse[PATIENTS.name], Observation()
+    history, sightings = table.read(), table.aligned(patient_sightings(accepted))
+    changes = history_changes(history, sightings, PATIENTS.key).observe(seen, F.count_if("opens").alias("opened"))
+    merged = apply_changes(history, materialize(changes, "versions"), PATIENTS.key, table.aligned)
+    table.replace(merged, is_aligned=True)
+    return seen.get["opened"]

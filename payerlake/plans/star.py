@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payerlake.functions import clinical
+from payerlake.functions.columns import ColumnOrName
 from payerlake.functions.dates import REPORTING_CALENDAR, Calendar, completed_years
 from payerlake.operators.history import current_versions
 
@@ -27,8 +28,13 @@ def calendar_days(spark: SparkSession, calendar: Calendar = REPORTING_CALENDAR)
 
 def members(patients: DataFrame, as_of: date) -> DataFrame:
     """One row per patient with a current version."""
+    return current_versions(patients, "patient_id").select(*member_columns(as_of))
+
+
+def member_columns(as_of: date) -> tuple[ColumnOrName, ...]:
+    """What the member dimension shows of a patient's version."""
     age = completed_years("date_of_birth", as_of)
-    return current_versions(patients, "patient_id").select(
+    return (
         "patient_id",
         clinical.full_name().alias("full_name"),
         age.alias("age"),

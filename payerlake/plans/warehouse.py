@@ -1,6 +1,7 @@
 """The warehouse: one folder with a bronze, a silver, a gold and an audit layer."""
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Collection, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,18 +11,27 @@ from payerlake.functions.clinical import length_of_stay
 from payerlake.operators.history import attribute_hash
 from payerlake.plans.entities import PATIENTS
 from payerlake.plans.schemas import BRONZE, LAYERS
-from payerlake.reports.views import register_views
+from payerlake.reports.views import VIEWS, add_short_names, offer_tables
 from payerlake.runtime import run_together, scratch_folder
-from payerlake.sources.table import Table, TableSpec
+from payerlake.sources.table import Log, LogSpec, Table, TableSpec
+
+TABLE_NAMES = [name for specs in LAYERS.values() for name in specs]
+
+# For each Spark application, the warehouse that the SQL names stand for.
+_offered: dict[str, str] = {}
+_offering = threading.Lock()
 
 
 class Warehouse:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path)
-        self.bronze = Table(spark, f"{path}/bronze", BRONZE)
+        self.bronze = Log(spark, f"{path}/bronze", BRONZE, partial(self._repoint, LAYERS["bronze"]))
+        self._application = spark.sparkContext.applicationId
         self._tables = {
-            name: Table(spark, f"{path}/{layer}/{name}", spec)
+            name: (Log if isinstance(spec, LogSpec) else Table)(
+                spark, f"{path}/{layer}/{name}", spec, partial(self._repoint, [name])
+            )
             for layer, specs in LAYERS.items()
             if layer != "bronze"
             for name, spec in specs.items()
@@ -32,7 +42,7 @@ class Warehouse:
         """A new, empty warehouse in shared scratch space."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
-    def __getitem__(self, name: str) -> Table:
+    def __getitem__(self, name: str) -> Table | Log:
         """A silver, gold or audit table."""
         return self._tables[name]
 
@@ -40,6 +50,9 @@ class Warehouse:
         """A table that one job keeps beside the fourteen."""
         return Table(self.spark, f"{self.path}/{layer}/{name}", spec)
 
+    def job_log(self, layer: str, name: str, spec: LogSpec) -> Log:
+        return Log(self.spark, f"{self.path}/{layer}/{name}", spec)
+
     def read(self, name: str) -> DataFrame:
         """Any of the fourteen tables, as it is now."""
         if name in LAYERS["bronze"]:
@@ -47,18 +60,21 @@ class Warehouse:
         return self[name].read()
 
     def set_up(self) -> None:
-        """Create the tables and views that are absent. Repeating it loses nothing."""
+        """Create the tables that are absent, and offer them and the views in SQL. Repeating it loses nothing.
+
+        Every session of the application can then query ``global_temp.<name>``, and this one also the bare name.
+        Each later write repoints the names that it affects. They stand for one warehouse, the last one set up.
+        """
         self.create_tables()
-        self.refresh_views()
+        if _offered.get(self._application) != self.bronze.folder.uri:
+            _offered[self._application] = self.bronze.folder.uri
+            self._repoint(TABLE_NAMES)
+        add_short_names(self.spark, [*TABLE_NAMES, *VIEWS])
 
     def create_tables(self) -> None:
         for table in (self.bronze, *self._tables.values()):
             table.folder.create()
 
-    def refresh_views(self) -> None:
-        """Let SQL in this session see the report and health views over the tables as they are now."""
-        register_views(self.spark, self.read)
-
     def take_over(self, existing: Mapping[str, DataFrame]) -> None:
         """Copy in the tables of an earlier system, and derive the columns that it did not keep.
 
@@ -71,10 +87,14 @@ class Warehouse:
 
         def copy(name: str, rows: DataFrame) -> None:
             lacking = {column: value for column, value in derived.get(name, {}).items() if column not in rows.columns}
-            self[name].append(rows.withColumns(lacking))
+            table = self[name]
+            if isinstance(table, Log):
+                if not table.is_written:
+                    table.append(rows)
+            elif not table.current.number:
+                table.replace(rows.withColumns(lacking))
 
-        copies = [partial(copy, name, rows) for name, rows in existing.items() if not self[name].version]
-        run_together(self.spark, copies)
+        run_together(self.spark, [partial(copy, name, rows) for name, rows in existing.items()])
 
     def row_counts(self) -> DataFrame:
         """``layer``, ``table_name`` and ``row_count`` of the fourteen tables."""
@@ -84,3 +104,8 @@ class Warehouse:
             for name in specs
         ]
         return reduce(DataFrame.unionByName, counts)
+
+    def _repoint(self, names: Collection[str]) -> None:
+        with _offering:
+            if _offered.get(self._application) == self.bronze.folder.uri:
+                offer_tables(self.spark, {name: self.read(name) for name in names})

@@ -6,12 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payerlake.functions.dates import REPORTING_CALENDAR
-from payerlake.inputs import AS_OF, accepted_rows, dim_patient, existing, existing_silver, fact_claims, fact_encounters
+from payerlake.inputs import (
+    AS_OF,
+    accepted_rows,
+    dim_patient,
+    existing,
+    existing_silver,
+    fact_claims,
+    fact_encounters,
+    warehouse_with,
+)
 from payerlake.operators.merge import last_per_key
 from payerlake.plans.entities import ARRIVAL, CLAIMS
 from payerlake.plans.gold import build_gold
 from payerlake.plans.schemas import LAYERS
-from payerlake.plans.warehouse import Warehouse
 from payerlake.reports import business, health, measures, trends
 from payerlake.reports.measures import FILTER, under_filters
 from payerlake.reports.views import VIEWS, publish_views
@@ -257,12 +265,9 @@ def publish_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Report tools can query a view live or import its copy.
     """
-    warehouse = Warehouse.in_scratch(spark)
+    warehouse = warehouse_with(spark, data_dir, *LAYERS["audit"])
     build_gold(warehouse, existing_silver(spark, data_dir), AS_OF)
-
-    def read(table: str) -> DataFrame:
-        return existing(spark, data_dir, table) if table in LAYERS["audit"] else warehouse.read(table)
-
+    warehouse.set_up()
     sizes = [
         copy.read().selectExpr(
             f"'{name}' AS view_name",
@@ -270,6 +275,6 @@ def publish_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
             "count(*) AS row_count",
             f"{len(copy.spec.schema)} AS column_count",
         )
-        for name, copy in publish_views(spark, read, f"{warehouse.path}/published").items()
+        for name, copy in publish_views(spark, f"{warehouse.path}/published").items()
     ]
     return reduce(DataFrame.unionByName, sizes)

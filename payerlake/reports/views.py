@@ -1,17 +1,18 @@
 """The eleven views that report tools use, offered live in SQL and as written copies."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payerlake.functions.numbers import MONEY_TOTAL
 from payerlake.reports import business, health
 from payerlake.runtime import run_together
 from payerlake.sources.table import Table, TableSpec
 
-TableReader = Callable[[str], DataFrame]
+HEADLINE_COLUMNS = ("total_approved", "readmissions", "member_count", "denied_claims", "occurrence_count")
 
 
 @dataclass(frozen=True)
@@ -60,24 +61,46 @@ VIEWS = {
 }
 
 
-def register_views(spark: SparkSession, read: TableReader) -> dict[str, DataFrame]:
-    """Make every view queryable by its name in this session. Nothing is computed until one is queried."""
-    tables = {name: read(name) for name in {name for view in VIEWS.values() for name in view.tables}}
+def shared_name(name: str) -> str:
+    """The name by which any session of the application can query a table or view."""
+    return f"global_temp.{name}"
 
-    def register(view: View) -> DataFrame:
-        rows = view.of(*[tables[name] for name in view.tables])
-        rows.createOrReplaceTempView(view.name)
-        return rows
 
-    return dict(zip(VIEWS, run_together(spark, [partial(register, view) for view in VIEWS.values()]), strict=True))
+def offer_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
+    """Point the shared names of these tables, and of the views over them, at these rows. Nothing is computed."""
+    for name, rows in tables.items():
+        rows.createOrReplaceGlobalTempView(name)
 
+    def offer(view: View) -> None:
+        view.of(*[spark.table(shared_name(name)) for name in view.tables]).createOrReplaceGlobalTempView(view.name)
 
-def publish_views(spark: SparkSession, read: TableReader, folder: str) -> dict[str, Table]:
-    """Register the views and write a copy of each under ``folder``, in place of the copy that was there."""
-    live = register_views(spark, read)
+    run_together(spark, [partial(offer, view) for view in VIEWS.values() if tables.keys() & view.tables])
+
+
+def add_short_names(spark: SparkSession, names: Iterable[str]) -> None:
+    """Let one session use bare names for shared ones. They are resolved anew by every query."""
+    for name in names:
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT * FROM {shared_name(name)}")
+
+
+def publish_views(spark: SparkSession, folder: str) -> dict[str, Table]:
+    """Write a copy of each offered view under ``folder``, in place of the copy that was there."""
+    live = {name: spark.table(shared_name(name)) for name in VIEWS}
     copies = {
         name: Table(spark, f"{folder}/{name}", TableSpec(rows.schema.toNullable().toDDL()))
         for name, rows in live.items()
     }
     run_together(spark, [partial(copies[name].replace, rows) for name, rows in live.items()])
     return copies
+
+
+def headline_figures(spark: SparkSession, layers: Mapping[str, str]) -> DataFrame:
+    """``layer``, ``object_name`` and one ``figure`` for each shared name: its `HEADLINE_COLUMNS` total, or its rows."""
+
+    def statement(name: str) -> str:
+        summed = [column for column in spark.table(shared_name(name)).columns if column in HEADLINE_COLUMNS]
+        figure = f"coalesce(sum({summed[0]}), 0)" if summed else "count(*)"
+        labels = f"'{layers[name]}' AS layer, '{name}' AS object_name"
+        return f"SELECT {labels}, CAST({figure} AS {MONEY_TOTAL}) AS figure FROM {shared_name(name)}"
+
+    return spark.sql(" UNION ALL ".join(map(statement, layers)))

@@ -7,34 +7,26 @@ Commas separate cells, and LF, CRLF or CR ends a record. A cell that starts with
 commas, line breaks and doubled quotes up to its closing quote; any other quote is an ordinary character.
 A leading byte order mark and empty lines are skipped.
 
-Tasks work on *pieces*: byte ranges that hold whole records. A small file is one piece and is read once. Only
-the ranges are ever shuffled, never their text.
+Files of every size take one path. Spark's text source splits and reads them, once, and their lines are gathered
+into *pieces*. Where a piece ends inside a quoted cell, the rest of that record is moved to it. Each piece is then
+parsed, and a few numbers per piece decide whether its file is sound.
 """
 
-import math
 from collections.abc import Sequence
-from functools import cache
+from functools import cache, partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from payerlake.functions.numbers import or_zero
 from payerlake.functions.text import NULL_TOKENS, null_if_token
 from payerlake.runtime import materialize
-from payerlake.sources.files import fetch_lines
+from payerlake.sources.files import FileList
 
-MEGABYTE = 1024 * 1024
-PIECE_BYTES = 4 * MEGABYTE
+PIECE_LINES = 20_000
 
-# A quote that is still open after this many bytes counts as never closed.
-MAX_QUOTED_BYTES = 256 * MEGABYTE
-
-# How much one task reads, where opening a file counts as so many bytes.
-MIN_TASK_BYTES = MEGABYTE
-MAX_TASK_BYTES = 64 * MEGABYTE
-OPENING_BYTES = 16 * 1024
-
-_UNREADABLE = "the file cannot be opened, or changed while it was being loaded"
+_PIECE = ["uri", "piece"]
 
 _QUOTED = r'(?:[^"]++|"")*+'
 _PLAIN = r"[^,\r\n]*+"
@@ -43,33 +35,40 @@ _RECORD = rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"
 _ENDS_IN_QUOTES = rf'\A(?:{_CELL}[,\r\n])*+"{_QUOTED}\z'
 
 
-def read_csv_files(
-    files: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS, piece_bytes: int = PIECE_BYTES
-) -> DataFrame:
-    """Read the files listed by a unique ``path`` and ``file_size_bytes``, keeping the list's other columns.
+class CsvScan(NamedTuple):
+    """Both tables keep the columns of the list of files.
 
-    A record has a ``record_no``, from 1, and a ``payload``: a map from the header's names, sorted, to its cells.
+    ``records`` have a ``record_no``, from 1, and a ``payload``: a map from the header's names, sorted, to the cells.
     Null tokens and the cells that a short record lacks are null; of repeated names the first counts.
 
-    Every file with any bytes also gives a row with ``record_no`` 0, which tells its ``rows_read`` or why it is
-    unusable, its ``error``. An unusable file gives no other row.
+    ``files`` have ``file_size_bytes``, null if absent, and either ``rows_read`` or, if they have landed but are
+    unusable, an ``error``. Such a file gives no record.
     """
-    size = F.col("file_size_bytes")
-    is_small, is_large = size.between(1, piece_bytes), size > piece_bytes
-    workloads = [or_zero(F.sum(F.when(kind, size + OPENING_BYTES))) for kind in (is_small, is_large)]
-    small_bytes, large_bytes = files.select(*workloads).first()
-    pieces = _whole_files(files.where(is_small), small_bytes)
-    if large_bytes:
-        split = _split_files(files.where(is_large), large_bytes, piece_bytes)
-        pieces = pieces.unionByName(split, allowMissingColumns=True)
+
+    records: DataFrame
+    files: DataFrame
+
+
+def read_csv_files(
+    files: FileList, null_tokens: Sequence[str] = NULL_TOKENS, piece_lines: int = PIECE_LINES
+) -> CsvScan:
+    """Read the listed files, whose paths differ. What becomes of one file never affects another."""
+    (pieces, has_open_quotes), errors = files.read_lines(partial(_gather, piece_lines=piece_lines))
+    parsed = materialize(_parse(_mend(pieces) if has_open_quotes else pieces), "csv-records")
+    listed = files.to_frame(errors)
+    verdicts = materialize(_judge(listed.join(parsed.drop("records"), "uri", "left")), "csv-verdicts")
+    own = listed.drop("uri", "file_size_bytes", "error").columns
     cells = F.transform("positions", lambda position: F.get("cells", position))
     payload = F.map_from_arrays("names", F.transform(cells, lambda cell: null_if_token(cell, null_tokens)))
-    return (
-        pieces.selectExpr("*", "posexplode(if(error IS NULL, records, array(NULL))) AS (place, cells)")
+    records = (
+        parsed.select("uri", "piece", "records")
+        .join(verdicts.where("error IS NULL"), _PIECE)
+        .selectExpr("*", "posexplode(records) AS (place, cells)")
         .withColumn("record_no", F.col("records_before") + F.col("place"))
-        .withColumn("payload", F.when(F.col("record_no") > 0, payload))
-        .select(*files.columns, "error", "rows_read", "record_no", "payload")
+        .where("record_no > 0")
+        .select(*own, "record_no", payload.alias("payload"))
     )
+    return CsvScan(records, verdicts.where("is_first").select(*own, "file_size_bytes", "error", "rows_read"))
 
 
 def header_names(text: Column) -> Column:
@@ -99,111 +98,106 @@ def _cells(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(as_written, unquoted)).otherwise(F.split(record, ","))
 
 
-def _with_text(ranges: DataFrame, workload: int) -> DataFrame:
-    """Deal the ranges out to whole waves of tasks, which read them."""
-    cores = ranges.sparkSession.sparkContext.defaultParallelism
-    waves = math.ceil(workload / (cores * MAX_TASK_BYTES))
-    tasks = max(1, min(cores * waves, workload // MIN_TASK_BYTES))
-    content = F.col("content").cast("string")
-    text = F.when(F.col("start") == 0, _without_mark(content)).otherwise(content)
-    return fetch_lines(ranges.repartition(tasks)).withColumn("text", text)
+def _gather(lines: DataFrame, piece_lines: int) -> tuple[DataFrame, bool]:
+    """The written pieces, and whether any ``opens`` a quote that it does not close."""
+    seen, text = Observation(), F.array_join(F.sort_array(F.collect_list(F.struct("number", "text")))["text"], "\n")
+    pieces = (
+        lines.groupBy("uri", F.expr(f"struct(block, number div {piece_lines} AS part) AS piece"))
+        .agg(F.concat(text, F.lit("\n")).alias("text"))
+        .withColumns({"is_text": F.is_valid_utf8("text"), "opens": _ends_in_quotes(F.col("text"))})
+        .observe(seen, F.count_if("opens").alias("open"))
+    )
+    return materialize(pieces, "csv-pieces"), seen.get["open"] > 0
+
+
+def _mend(pieces: DataFrame) -> DataFrame:
+    """Move each cut that fell inside a quoted cell to the end of its record.
+
+    Each piece is read both ways, as if it started outside and inside quotes. If it ends alike either way it
+    settles the state; otherwise it keeps or flips it. So the state at a cut is the parity of the pieces that
+    open a quote since the last one that settled it. The windows see a few flags per piece.
+    """
+    continued = F.concat(F.lit('"'), "text")
+    rest = _first_record(continued)
+    before = Window.partitionBy("uri").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    settled = or_zero(F.max(F.expr("if(opens = stays_open, openings, NULL)")).over(before))
+    cuts = materialize(
+        pieces.select(
+            "uri",
+            "piece",
+            "opens",
+            _ends_in_quotes(continued).alias("stays_open"),
+            _ends_in_quotes(rest).alias("runs_on"),
+            (F.length(rest) - 1).alias("moved"),
+        )
+        .withColumn("openings", or_zero(F.sum(F.expr("int(opens)")).over(before)))
+        .withColumn("starts_inside", (F.col("openings") - settled) % 2 == 1)
+        .withColumn("owner", F.max(F.expr("if(starts_inside AND runs_on, NULL, piece)")).over(before))
+        .where("starts_inside")
+        .selectExpr("uri", "piece", "moved", "owner", "bool_or(NOT runs_on) OVER (PARTITION BY uri, owner) AS ends"),
+        "csv-cuts",
+    )
+    # A record that never ends is not gathered. Its first piece is left with an open quote, which fails the file.
+    remainders = (
+        pieces.join(cuts.where("ends"), _PIECE)
+        .groupBy("uri", F.col("owner").alias("piece"))
+        .agg(F.expr("array_join(sort_array(collect_list(struct(piece, left(text, moved) AS part))).part, '') AS rest"))
+    )
+    whole = F.expr("concat_ws('', substr(text, coalesce(moved, 0) + 1), rest)")
+    joined = pieces.join(cuts, _PIECE, "left").join(materialize(remainders, "csv-rests"), _PIECE, "left")
+    return joined.withColumn("text", whole)
 
 
 @cache
 def _fault_and_records() -> list[Column]:
     """Built once, as it takes hundreds of calls to the JVM."""
-    fault = (
-        F.when(F.isnull("text"), _UNREADABLE)
-        .when(~F.is_valid_utf8("text"), "the file is not UTF-8 text")
-        .when(_ends_in_quotes(F.try_element_at("lines", F.lit(-1))), "a quote is never closed; the file may be cut off")
+    is_cut_off = _ends_in_quotes(F.try_element_at("lines", F.lit(-1)))
+    fault = F.when(~F.col("is_text"), "the file is not UTF-8 text").when(
+        is_cut_off, "a quote is never closed; the file may be cut off"
     )
     return [fault.alias("fault"), F.transform("lines", _cells).alias("records")]
 
 
-def _with_records(pieces: DataFrame, workload: int) -> DataFrame:
-    """Add each piece's ``records``, as lists of cells, and the ``fault`` of its text if it has one."""
-    lines = F.regexp_extract_all("text", F.lit(_RECORD), 0)
-    return _with_text(pieces, workload).withColumn("lines", lines).select(*pieces.columns, *_fault_and_records())
-
-
-def _measured(pieces: DataFrame) -> DataFrame:
-    return pieces.selectExpr(
-        "*",
-        "get(records, 0) AS header",
-        "array_max(transform(records, record -> size(record))) AS widest",
-        "bigint(size(records)) AS record_count",
-    )
-
-
-def _with_verdict(pieces: DataFrame) -> DataFrame:
-    """From the measures of a whole file, its ``error`` and the ``positions`` of its sorted column ``names``."""
-    error = """
-        CASE WHEN fault IS NOT NULL THEN fault
-             WHEN header IS NULL THEN 'the file has no header'
-             WHEN widest > size(header) THEN concat('a record has ', widest, ' cells but the header ', size(header))
-        END AS error"""
+def _parse(pieces: DataFrame) -> DataFrame:
+    """Each piece's ``records``, as lists of cells, with their measures and the ``fault`` of its text if it has one."""
     return (
-        pieces.selectExpr("*", error, "record_count - 1 AS rows_read", "sort_array(array_distinct(header)) AS names")
-        .selectExpr("*", "transform(names, name -> int(array_position(header, name)) - 1) AS positions")
-        .drop("fault", "header", "widest", "record_count")
+        pieces.withColumn("lines", F.regexp_extract_all("text", F.lit(_RECORD), 0))
+        .select("uri", "piece", *_fault_and_records())
+        .selectExpr(
+            "*",
+            "get(records, 0) AS header",
+            "array_max(transform(records, record -> size(record))) AS widest",
+            "bigint(size(records)) AS record_count",
+        )
     )
 
 
-def _whole_files(files: DataFrame, workload: int) -> DataFrame:
-    pieces = files.selectExpr("*", "0L AS start", "file_size_bytes AS end", "0L AS records_before")
-    return _with_verdict(_measured(_with_records(pieces, workload)))
-
-
-def _split_files(files: DataFrame, workload: int, piece_bytes: int) -> DataFrame:
-    """Large files are read three times: to place their pieces, to check the whole, and for the records.
-
-    The windows see a few numbers per piece.
-    """
-    in_file = Window.partitionBy("path").orderBy("start")
+def _judge(measured: DataFrame) -> DataFrame:
+    """For each piece, its file's ``error`` or ``rows_read``, and the ``positions`` of its sorted column ``names``."""
+    in_file = Window.partitionBy("uri").orderBy("piece")
     whole = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    measured = _measured(_with_records(_place_pieces(files, workload, piece_bytes), workload)).drop("records")
     totals = {
+        "is_first": F.row_number().over(in_file) == 1,
         "records_before": or_zero(F.sum("record_count").over(in_file.rowsBetween(Window.unboundedPreceding, -1))),
         "record_count": F.sum("record_count").over(whole),
         "fault": F.first("fault", ignorenulls=True).over(whole),
         "header": F.first("header", ignorenulls=True).over(whole),
         "widest": F.max("widest").over(whole),
     }
-    checked = materialize(_with_verdict(measured.withColumns(totals)), "csv-pieces")
-    # A file that goes bad after it was checked stops the job, because some of its records may be on their way.
-    records = F.when(F.expr("error IS NULL AND fault IS NOT NULL"), F.raise_error(F.concat_ws(": ", "path", "fault")))
-    pieces = _with_records(checked.where("error IS NULL OR start = 0"), workload)
-    return pieces.withColumn("records", records.otherwise(F.col("records")))
-
-
-def _place_pieces(files: DataFrame, workload: int, piece_bytes: int) -> DataFrame:
-    """Cut files at line breaks, then move each cut that fell inside a quoted cell to the end of its record.
-
-    Each range is read both ways, as if it started outside and inside quotes. If it ends alike either way it
-    settles the state; otherwise it keeps or flips it. So the state at a cut is the parity of the ranges that
-    open a quote since the last one that settled it.
-    """
-    ranges = files.selectExpr("*", f"explode(sequence(0L, file_size_bytes - 1, {piece_bytes})) AS start")
-    continued = F.concat(F.lit('"'), "text")
-    in_file = Window.partitionBy("path").orderBy("end")
-    before = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    settled = or_zero(F.max(F.expr("if(opens = stays_open, openings, NULL)")).over(before))
-    starts_inside = (F.col("openings") - settled) % 2 == 1
-    next_start = F.coalesce(F.lead("start").over(in_file), "file_size_bytes")
+    error = """
+        CASE WHEN error IS NOT NULL OR file_size_bytes IS NULL THEN error
+             WHEN file_size_bytes = 0 THEN 'the file is empty'
+             WHEN fault IS NOT NULL THEN fault
+             WHEN header IS NULL THEN 'the file has no header'
+             WHEN widest > size(header) THEN concat('a record has ', widest, ' cells but the header ', size(header))
+        END"""
     return (
-        _with_text(ranges.withColumn("end", F.col("start") + piece_bytes), workload)
-        .withColumn("rest", _first_record(continued))
-        .select(
-            *files.columns,
-            "end",
-            "offset",
-            _ends_in_quotes(F.col("text")).alias("opens"),
-            _ends_in_quotes(continued).alias("stays_open"),
-            F.when(~_ends_in_quotes(F.col("rest")), F.octet_length("rest") - 1).alias("rest_bytes"),
+        measured.withColumns(totals)
+        .withColumns({"error": F.expr(error), "names": F.expr("sort_array(array_distinct(header))")})
+        .selectExpr(
+            "*",
+            "if(error IS NULL, record_count - 1, NULL) AS rows_read",
+            "transform(names, name -> int(array_position(header, name)) - 1) AS positions",
         )
-        .withColumn("openings", or_zero(F.sum(F.expr("int(opens)")).over(before)))
-        .withColumn("start", F.col("offset") + F.when(starts_inside, F.col("rest_bytes")).otherwise(0))
-        .where("start IS NOT NULL")
-        .select(*files.columns, "start", F.least(next_start, F.col("end") + MAX_QUOTED_BYTES).alias("end"))
-        .where("start < end")
+        .drop("fault", "header", "widest", "record_count")
     )

@@ -1,122 +1,139 @@
-"""Measure, read and write files from a list of paths, on the executors.
-
-Working from a list needs no folder listing, and tells a missing file from an empty one, which Spark's file
-sources cannot. The task functions are self-contained, so executors need Arrow but not this package.
-"""
+"""Measure, read and write files from a list of paths."""
 
 import re
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass
 from functools import cache
+from typing import TypeVar
+from urllib.parse import unquote
 
-import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# File contents go to the JVM in batches of about this size.
-BATCH_BYTES = 8 * 1024 * 1024
+from payerlake.runtime import literal_rows
+from payerlake.sources.folders import Folder
 
-# A line break is searched for in steps of this size.
-SEARCH_BYTES = 16 * 1024
+T = TypeVar("T")
 
+_GLOB_MARK = re.compile(r"[\\*?\[\]{}]")
 
-def probe_files(files: DataFrame) -> DataFrame:
-    """Add the ``file_size_bytes`` of each ``path``; null if there is no such file."""
-    locator = _locator()
-
-    def measure(batches):
-        locate = locator()
-        for batch in batches:
-            sizes = [system.get_file_info(path).size for system, path in map(locate, batch["_uri"].to_pylist())]
-            yield batch.drop_columns("_uri").append_column("file_size_bytes", pa.array(sizes, pa.int64()))
 
-    return _with_uri(files, F.col("path")).mapInArrow(measure, f"{files.schema.toDDL()}, file_size_bytes bigint")
+@dataclass(frozen=True)
+class FileList:
+    """Listed files, and what their ``folders`` hold. Like any file source of Spark's, it keeps names but no content.
 
+    Each entry has the list's columns, its ``uri``, its ``file_size_bytes`` unless it is absent, and the ``error``
+    if its folder could not be listed.
+    """
 
-def fetch_lines(ranges: DataFrame) -> DataFrame:
-    """Add the ``content`` of the lines of ``path`` that begin in the bytes ``[start, end)``, and its ``offset``.
+    spark: SparkSession
+    columns: str
+    entries: list[dict]
+    folders: Mapping[str, Collection[str]]
 
-    The content is null if the file cannot be opened or no longer has its ``file_size_bytes``.
-    """
-    locator = _locator()
-
-    def line_start(file, position):
-        while 0 < position < file.size():
-            if found := re.search(rb"[\r\n]", file.read_at(SEARCH_BYTES, position - 1)):
-                return position + found.start()
-            position += SEARCH_BYTES
-        return min(position, file.size())
-
-    def read(locate, uri, size, start, end):
-        system, path = locate(uri)
-        try:
-            with system.open_input_file(path) as file:
-                if file.size() != size:
-                    return start, None
-                offset = line_start(file, start)
-                return offset, file.read_at(line_start(file, end) - offset, offset)
-        except (FileNotFoundError, PermissionError):
-            return start, None
-
-    def fetch(batches):
-        locate = locator()
-        for batch in batches:
-            offsets, contents, size = [], [], 0
-            wanted = batch.select(["_uri", "file_size_bytes", "start", "end"]).to_pylist()
-            for done, row in enumerate(wanted, start=1):
-                offset, content = read(locate, *row.values())
-                offsets.append(offset)
-                contents.append(content)
-                size += len(content or b"")
-                if size >= BATCH_BYTES or done == len(batch):
-                    rows = batch[done - len(contents) : done].drop_columns("_uri")
-                    rows = rows.append_column("offset", pa.array(offsets, pa.int64()))
-                    yield rows.append_column("content", pa.array(contents, pa.binary()))
-                    offsets, contents, size = [], [], 0
-
-    return _with_uri(ranges, F.col("path")).mapInArrow(fetch, f"{ranges.schema.toDDL()}, offset bigint, content binary")
-
-
-def write_files(rows: DataFrame, path: Column, text: str) -> DataFrame:
-    """The rows without their ``text`` column, which is written to ``path`` as they are computed, unless null.
-
-    A task that is retried writes the same bytes to the same paths again.
-    """
-    locator = _locator()
+    @classmethod
+    def of(cls, files: DataFrame) -> "FileList":
+        """Look up every ``path``, with one listing for each folder."""
+        spark, entries, folders = files.sparkSession, files.toArrow().to_pylist(), {}
 
-    def write(batches):
-        locate = locator(create_folders=True)
-        for batch in batches:
-            for uri, content in zip(batch["_uri"].to_pylist(), batch[text], strict=True):
-                if content.is_valid:
-                    system, target = locate(uri)
-                    with system.open_output_stream(target, compression=None) as stream:
-                        stream.write(content.as_buffer())
-            yield batch.drop_columns(["_uri", text])
+        @cache
+        def look_into(path: str) -> tuple[str, dict, str | None]:
+            try:
+                folder = Folder(spark, path)
+                folders[folder.uri] = folder.entries()
+            except Py4JJavaError as error:
+                return path, {}, _described(error.java_exception)
+            return folder.uri, folders[folder.uri], None
+
+        for entry in entries:
+            parent, name = entry["path"].rsplit("/", 1)
+            uri, sizes, error = look_into(parent)
+            entry.update(uri=f"{uri}/{name}", file_size_bytes=sizes.get(name), error=error)
+        return cls(spark, files.schema.toNullable().toDDL(), entries, folders)
+
+    def to_frame(self, errors: Mapping[str, str] | None = None) -> DataFrame:
+        """The entries, with any further ``errors`` by URI."""
+        rows = [entry | {"error": (errors or {}).get(entry["uri"], entry["error"])} for entry in self.entries]
+        return literal_rows(self.spark, rows, f"{self.columns}, uri string, file_size_bytes bigint, error string")
+
+    def read_lines(self, action: Callable[[DataFrame], T]) -> tuple[T, dict[str, str]]:
+        """Run an action on the lines of all readable files, and return its result and the errors of the others.
+
+        A line has its file's ``uri``, its ``text`` up to the next line feed, and a ``block`` and ``number`` that give
+        its order. When Spark has given up retrying a file, the action starts again without that file.
+        """
+        errors: dict[str, str] = {}
+        while True:
+            wanted = {entry["uri"] for entry in self.entries if entry["file_size_bytes"]} - errors.keys()
+            try:
+                return action(self._lines(wanted)), errors
+            except Py4JJavaError as error:
+                uri, cause = _unreadable_file(error)
+                if uri not in wanted:
+                    raise
+                errors[uri] = cause
+
+    def _lines(self, wanted: set[str]) -> DataFrame:
+        if not wanted:
+            return literal_rows(self.spark, [], "uri string, block bigint, number bigint, text string")
+        paths = []
+        for folder, names in self.folders.items():
+            inside = [uri for name in names if (uri := f"{folder}/{name}") in wanted]
+            paths += [folder] if len(inside) == len(names) > 0 else inside
+        lines = self.spark.read.text([_GLOB_MARK.sub(r"\\\g<0>", path) for path in paths], lineSep="\n")
+        return lines.selectExpr(
+            "url_decode(replace(_metadata.file_path, '+', '%2B')) AS uri",
+            "_metadata.file_block_start AS block",
+            "monotonically_increasing_id() AS number",
+            "value AS text",
+        )
+
+
+def _described(exception) -> str:
+    return f"the file could not be read: {exception.toString()}"
+
+
+def _unreadable_file(error: Py4JJavaError) -> tuple[str | None, str | None]:
+    """The file whose reading failed a job, if one did, and why."""
+    cause = error.java_exception
+    while cause is not None:
+        if (cause.getMessage() or "").startswith("[FAILED_READ_FILE"):
+            uri = unquote(cause.getMessageParameters()["path"]).replace(":///", ":/", 1)
+            return uri, _described(cause.getCause() or cause)
+        cause = cause.getCause()
+    return None, None
 
-    return _with_uri(rows, path).mapInArrow(write, rows.drop(text).schema)
 
+def probe_files(files: DataFrame) -> DataFrame:
+    """Add the ``file_size_bytes`` of each ``path``; null if there is no such file."""
+    return FileList.of(files).to_frame().drop("uri", "error")
 
-def _with_uri(rows: DataFrame, path: Column) -> DataFrame:
-    """Add Arrow's spelling of a Hadoop path: local paths have no scheme, and S3 has only one."""
-    return rows.withColumn("_uri", F.regexp_replace(F.regexp_replace(path, "^file:/+", "/"), "^s3[an]:", "s3:"))
 
+def write_files(rows: DataFrame, path: Column, content: str) -> DataFrame:
+    """The rows without their ``content`` column, which is written to ``path`` as they are computed, unless null.
 
-def _locator():
-    """Code for tasks that splits a URI into file system and path. It is nested so that Spark ships it by value."""
+    Spark's writers choose their own file names, so this goes through Arrow's file systems. A task that is retried
+    writes the same bytes to the same paths again.
+    """
 
-    def new_locator(create_folders=False):
+    def write(batches):
         @cache
         def open_folder(uri):
             system, folder = FileSystem.from_uri(uri)
-            if create_folders:
-                system.create_dir(folder)
+            system.create_dir(folder)
             return system, folder
 
-        def locate(uri):
-            parent, name = uri.rsplit("/", 1)
-            system, folder = open_folder(parent)
-            return system, f"{folder}/{name}"
-
-        return locate
-
-    return new_locator
+        for batch in batches:
+            for uri, value in zip(batch["_uri"].to_pylist(), batch[content], strict=True):
+                if value.is_valid:
+                    parent, name = uri.rsplit("/", 1)
+                    system, folder = open_folder(parent)
+                    with system.open_output_stream(f"{folder}/{name}", compression=None) as stream:
+                        stream.write(value.as_buffer())
+            yield batch.drop_columns(["_uri", content])
+
+    # In Arrow's spelling local paths have no scheme, and S3 has only one.
+    uri = F.regexp_replace(F.regexp_replace(path, "^file:/+", "/"), "^s3[an]:", "s3:")
+    return rows.withColumn("_uri", uri).mapInArrow(write, rows.drop(content).schema)

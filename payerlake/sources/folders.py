@@ -32,6 +32,11 @@ class Folder:
         matches = self._files.globStatus(self._child(pattern)) or []
         return [match.getPath().toString().removeprefix(f"{self.uri}/") for match in matches]
 
+    def entries(self) -> dict[str, int | None]:
+        """The size of each file directly in this folder, by name. Folders have none."""
+        listed = self._files.listStatus(self._child("")) if self.has() else []
+        return {entry.getPath().getName(): entry.getLen() if entry.isFile() else None for entry in listed}
+
     def size_bytes(self, name: str) -> int:
         """The size of all files at or under a path."""
         return self._files.getContentSummary(self._child(name)).getLength()

@@ -5,6 +5,8 @@ for it, ``source_file``, and the ``path`` at which it lies if it came. Two layou
 
 - `LandingZone` takes any number of files per day, announced by manifests;
 - `DropFolder` is a plain folder with one file of a fixed name per entity.
+
+A file may be compressed in any way that Spark recognises by its suffix, such as ``.gz``.
 """
 
 import uuid
@@ -38,9 +40,9 @@ class LandingZone:
         self.folder.create("manifests")
         self._manifests = f"{self.folder.uri}/manifests"
 
-    def deliver(self, deliveries: DataFrame) -> None:
+    def deliver(self, deliveries: DataFrame, suffix: str = ".csv") -> None:
         """Unpack an archive of deliveries: each non-null ``file_text`` lands as a file, and all are announced."""
-        path = F.concat(F.lit(f"files/{uuid.uuid4().hex}/"), "batch_date", F.lit("/"), "file_id", F.lit(".csv"))
+        path = F.concat(F.lit(f"files/{uuid.uuid4().hex}/"), "batch_date", F.lit("/"), "file_id", F.lit(suffix))
         addressed = deliveries.select("file_id", "batch_date", "entity", "source_file", path.alias("path"), "file_text")
         write_files(addressed, self._absolute_path(), "file_text").write.mode("append").parquet(self._manifests)
 

@@ -1,11 +1,8 @@
-"""A written table: numbered Parquet folders, each made by one ordinary Spark write.
+"""Written tables. Both kinds are plain Parquet that any reader sees as it is.
 
-Parquet cannot be updated in place, and overwriting a path that is being read destroys it. So a write only
-ever adds a folder, a *commit*, which counts once Spark has left its ``_SUCCESS`` marker there. A write that
-stops half way changes nothing, and a DataFrame keeps showing the table as it was when it was read.
-
-An upsert writes only the incoming rows, so its cost follows the batch and not the table. Reading leaves out the
-rows that they replace, with an anti-join that in a bucketed table shuffles none of the stored rows.
+A `Log` is one partitioned folder that Spark appends to. A `Table` changes by key, and as Parquet cannot be updated
+in place, each write makes a whole new version in a numbered folder; the current one is the highest that Spark has
+marked with ``_SUCCESS``. A write that stops half way therefore changes nothing.
 
 A table has one writing application at a time. Nothing here deletes files.
 """
@@ -13,27 +10,24 @@ A table has one writing application at a time. Nothing here deletes files.
 import re
 import threading
 import uuid
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
 from datetime import date
 from functools import cached_property, lru_cache
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from payerlake.operators.merge import absent_from, upsert
+from payerlake.operators.merge import INCOMING, absent_from, upsert
 from payerlake.sources.buckets import bucket_count, read_bucketed, save_bucketed
 from payerlake.sources.folders import Folder
 
-# Upserts that may pile up before the next one first folds them into a snapshot. Partitioned tables are exempt,
-# as they are read a few partitions at a time.
-COMPACT_AFTER = 16
-
-# Up to this many bytes of upserts per bucket, their keys are looked up in memory and no stored row is sorted.
-HASHED_BYTES = 64 * 1024 * 1024
+# Every task writes a file for each partition that it holds. Beyond this many, rows are first gathered by partition.
+MAX_PERIODS_PER_TASK = 7
 
-_COMMIT_NAME = re.compile(r"commit=(\d+)\.(snapshot|append|upsert)\.(\d+)\.\w+\.([\w-]+)")
+_VERSION_NAME = re.compile(r"version-(\d+)-buckets-(\d+)")
 
 
 @dataclass(frozen=True)
@@ -45,7 +39,6 @@ class TableSpec:
 
     columns: str
     key: Sequence[str] = ()
-    partition_by: Sequence[str] = ()
     bucketed: bool = False
     optional: Sequence[str] = ()
 
@@ -53,167 +46,179 @@ class TableSpec:
     def schema(self) -> StructType:
         return StructType.fromDDL(self.columns)
 
-    def typed(self, as_null: Collection[str] = ()) -> list[str]:
-        """SQL that casts every column to its type."""
+    def typed(self, rows: DataFrame) -> DataFrame:
+        """Just the table's columns, in their order and types."""
+        return rows.selectExpr(*self._casts(as_null=set(self.optional) - set(rows.columns)))
+
+    def empty(self, spark: SparkSession) -> DataFrame:
+        return spark.sql(f"SELECT {', '.join(self._casts(as_null=self.schema.names))} WHERE false")
+
+    def _casts(self, as_null: Collection[str]) -> list[str]:
         return [
             f"CAST({'NULL' if name in as_null else name} AS {self.schema[name].dataType.simpleString()}) AS {name}"
             for name in self.schema.names
         ]
 
 
-@dataclass(frozen=True, order=True)
-class Commit:
-    """One write's folder, named ``commit=<number>.<kind>.<buckets>.<attempt>.<label>``.
+@dataclass(frozen=True)
+class LogSpec(TableSpec):
+    """A log has a partition for each month of its ``batch_date``, or each day if ``daily``, divided by ``split_by``."""
 
-    ``rows`` is the number of rows that the call which returned this commit wrote.
-    """
+    daily: bool = False
+    split_by: Sequence[str] = ()
 
-    number: int
-    name: str
-    kind: str
-    buckets: int
-    label: str
-    rows: int = 0
 
-    @classmethod
-    def named(cls, name: str) -> "Commit":
-        parts = _COMMIT_NAME.fullmatch(name)
-        if not parts:
-            raise ValueError(f"not the name of a commit: {name!r}")
-        return cls(int(parts[1]), name, parts[2], int(parts[3]), parts[4])
+class Version(NamedTuple):
+    number: int = 0
+    buckets: int = 0
+
+    @property
+    def name(self) -> str:
+        return f"version-{self.number:08d}-buckets-{self.buckets}"
+
+
+class Written(NamedTuple):
+    """The ``rows`` that a table has after a write, and how many rows were ``incoming``."""
+
+    rows: int
+    incoming: int
 
 
 class Table:
-    """Every write takes a ``label`` of letters, digits and dashes, and is skipped if a commit has that label."""
+    """``on_write`` is called after every write. Merging into a bucketed table shuffles none of its stored rows."""
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, on_write: Callable[[], None] = lambda: None):
         self.spark = spark
         self.spec = spec
         self.folder = Folder(spark, path)
-        self._numbering = threading.Lock()
-        self._last_number = 0
-        # Commits never change, so the listing of their files can be kept.
-        self._scan = lru_cache(maxsize=8)(self._plan_scan)
-
-    def commits(self) -> list[Commit]:
-        """The finished writes, oldest first."""
-        return sorted(Commit.named(path.removesuffix("/_SUCCESS")) for path in self.folder.find("commit=*/_SUCCESS"))
+        self._on_write = on_write
+        # Versions never change, so the listing of their files and their size can be kept.
+        self._scan = lru_cache(maxsize=1)(self._plan_scan)
+        self._sizes: dict[Version, int] = {}
 
     @property
-    def version(self) -> int:
-        """The number of the newest commit, or 0 if nothing was ever written."""
-        return max((commit.number for commit in self.commits()), default=0)
-
-    def labelled(self, label: str) -> Commit | None:
-        return next((commit for commit in self.commits() if commit.label == label), None)
-
-    def read(self, as_of: int | None = None, changed_after: int = 0) -> DataFrame:
-        """The table's rows now or at a `version`, or only those written after one. Unwritten, it is empty."""
-        commits = [commit for commit in self.commits() if as_of is None or commit.number <= as_of]
-        rows = self._latest_rows([commit for commit in _since_snapshot(commits) if commit.number > changed_after])
-        if changed_after:
-            rows = rows.where(f"_commit > {changed_after}")
-        return rows.selectExpr(*self.spec.schema.names)
-
-    def read_partitions(self, column: str, values: Sequence[date | int]) -> DataFrame:
-        """The rows with these values of a key column that is partitioned by. No other commit's files are listed."""
-        outer = "*/" * self.spec.partition_by.index(column)
-        wanted = {f"{column}={value}" for value in values}
-        paths = [path.split("/") for path in self.folder.find(f"commit=*/{outer}" + "{" + ",".join(wanted) + "}")]
-        holding = {path[0] for path in paths if path[-1] in wanted}
-        rows = self._latest_rows([commit for commit in _since_snapshot(self.commits()) if commit.name in holding])
-        return rows.where(F.col(column).isin(list(values))).selectExpr(*self.spec.schema.names)
-
-    def read_commit(self, commit: Commit) -> DataFrame:
-        """The rows that one write brought."""
-        return self._scan(commit).selectExpr(*self.spec.schema.names)
-
-    def append(self, rows: DataFrame, label: str | None = None) -> Commit:
-        return self._write("append", rows, label)
-
-    def append_new(self, rows: DataFrame, label: str | None = None) -> Commit:
-        """Add the rows whose key is not yet stored."""
-        return self.append(absent_from(rows, self.read(), self.spec.key) if self.version else rows, label)
-
-    def upsert(self, rows: DataFrame, label: str | None = None) -> Commit:
-        """Let rows replace all stored rows of their keys."""
-        piled_up = sum(commit.kind == "upsert" for commit in _since_snapshot(self.commits()))
-        if piled_up >= COMPACT_AFTER and not self.spec.partition_by:
-            self.compact()
-        return self._write("upsert", rows, label)
-
-    def merge(self, rows: DataFrame, label: str | None = None) -> Commit:
-        """Upsert by rewriting the table, which is cheaper to read afterwards when most keys are incoming."""
-        return self.replace(upsert(self.read(), rows, self.spec.key) if self.version else rows, label)
-
-    def replace(self, rows: DataFrame, label: str | None = None) -> Commit:
-        """Make these rows the whole table."""
-        return self._write("snapshot", rows, label)
-
-    def compact(self) -> Commit:
-        """Rewrite the table as one snapshot."""
-        rows = self._latest_rows(_since_snapshot(self.commits()))
-        return self._write("snapshot", rows if self.spec.bucketed else rows.hint("rebalance", *self.spec.partition_by))
+    def current(self) -> Version:
+        """The newest finished version; number 0 if nothing was ever written."""
+        return max(self._versions("version-*/_SUCCESS"), default=Version())
+
+    def read(self) -> DataFrame:
+        """The current version, which later writes leave as it is. An unwritten table is empty."""
+        return self._scan(self.current)
+
+    def count(self) -> int:
+        return self._sizes.get(self.current) or self.read().count()
+
+    def aligned(self, rows: DataFrame) -> DataFrame:
+        """Rows partitioned like the stored ones, so that joining the two on the key moves only these."""
+        buckets = self.current.buckets
+        return rows.repartition(buckets, *self.spec.key) if buckets else rows
+
+    def upsert(self, rows: DataFrame, order: Sequence[str] = ()) -> Written:
+        """Merge in one row per key; see `payerlake.operators.merge.upsert`."""
+        if not self.current.number:
+            return self.replace(rows)
+        return self._write(upsert(self.read(), self.aligned(self.spec.typed(rows)), self.spec.key, order), True)
+
+    def replace(self, rows: DataFrame, is_aligned: bool = False) -> Written:
+        """Make these rows the whole table. Rows that are still partitioned like the stored ones are not moved."""
+        return self._write(self.spec.typed(rows).withColumn(INCOMING, F.lit(True)), is_aligned)
 
     def superseded_folders(self) -> list[str]:
-        """The folders from before the newest snapshot. They may be deleted once no running query reads them."""
-        commits = self.commits()
-        return [f"{self.folder.uri}/{commit.name}" for commit in commits[: -len(_since_snapshot(commits))]]
-
-    def _latest_rows(self, live: Sequence[Commit]) -> DataFrame:
-        """The rows of these commits that no later one among them replaces."""
-        rows = self._scan(*live)
-        upserts = [commit for commit in live[1:] if commit.kind == "upsert"]
-        if not upserts:
-            return rows
-        newer = self._scan(*upserts).groupBy(*self.spec.key).agg(F.max("_commit").alias("_commit"))
-        if sum(self.folder.size_bytes(commit.name) for commit in upserts) < HASHED_BYTES * live[0].buckets:
-            newer = newer.hint("shuffle_hash")
-        replaced = [*[f"old.{key} = new.{key}" for key in self.spec.key], "old._commit < new._commit"]
-        return rows.alias("old").join(newer.alias("new"), F.expr(" AND ".join(replaced)), "left_anti")
-
-    def _plan_scan(self, *commits: Commit) -> DataFrame:
-        if not commits:
-            nulls = ", ".join(self.spec.typed(as_null=self.spec.schema.names))
-            return self.spark.sql(f"SELECT {nulls}, 0L AS _commit WHERE false")
-        columns = f"{self.spec.columns}, _commit bigint"
-        root, names, buckets = self.folder.uri, [commit.name for commit in commits], commits[0].buckets
+        """The folders of earlier versions. They may be deleted once no running query reads them."""
+        current = self.current
+        return [f"{self.folder.uri}/{old.name}" for old in sorted(self._versions("version-*")) if old < current]
+
+    def _versions(self, pattern: str) -> list[Version]:
+        return [Version(*map(int, _VERSION_NAME.match(path).groups())) for path in self.folder.find(pattern)]
+
+    def _plan_scan(self, version: Version) -> DataFrame:
+        path = f"{self.folder.uri}/{version.name}"
+        if version.buckets:
+            return read_bucketed(self.spark, path, self.spec.columns, self.spec.key, version.buckets)
+        return self.spark.read.schema(self.spec.schema).parquet(path) if version.number else self.spec.empty(self.spark)
+
+    def _write(self, rows: DataFrame, is_aligned: bool) -> Written:
+        stored_buckets = self.current.buckets
+        buckets = max(bucket_count(rows), stored_buckets) if self.spec.bucketed else 0
+        if buckets and not (is_aligned and buckets == stored_buckets):
+            rows = rows.repartition(buckets, *self.spec.key)
+        # Numbers of attempts that never finished are not used again.
+        version = Version(max(self._versions("version-*"), default=Version()).number + 1, buckets)
+        seen, path = Observation(), f"{self.folder.uri}/{version.name}"
+        counted = rows.observe(seen, F.count("*").alias("rows"), F.count_if(INCOMING).alias("incoming"))
+        writer = counted.drop(INCOMING).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         if buckets:
-            return read_bucketed(self.spark, root + "/{" + ",".join(names) + "}", columns, self.spec.key, buckets)
-        return self.spark.read.schema(columns).option("basePath", root).parquet(*[f"{root}/{name}" for name in names])
-
-    def _write(self, kind: str, rows: DataFrame, label: str | None = None) -> Commit:
-        if label and (done := self.labelled(label)):
-            return done
-        commit = self._next_commit(kind, rows, label)
-        present = rows.columns
-        # Compacted rows keep the number of the commit that brought them.
-        stamp = "_commit" if "_commit" in present else f"{commit.number}L AS _commit"
-        rows = rows.selectExpr(*self.spec.typed(as_null=set(self.spec.optional) - set(present)), stamp)
-        if commit.buckets:
-            rows = rows.repartition(commit.buckets, *self.spec.key)
-        seen, path = Observation(), f"{self.folder.uri}/{commit.name}"
-        writer = rows.observe(seen, F.count("*").alias("written")).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        if commit.buckets:
-            save_bucketed(self.spark, writer, path, self.spec.key, commit.buckets)
-        else:
-            writer.parquet(path, partitionBy=list(self.spec.partition_by) or None)
-        return replace(commit, rows=seen.get["written"])
-
-    def _next_commit(self, kind: str, rows: DataFrame, label: str | None) -> Commit:
-        """A name that no earlier attempt has used. Only a snapshot may change the number of buckets."""
-        with self._numbering:
-            commits = self.commits()
-            number = self._last_number = max([self._last_number, *[commit.number for commit in commits]]) + 1
-        if commits and kind != "snapshot":
-            buckets = commits[-1].buckets
+            save_bucketed(self.spark, writer, path, self.spec.key, buckets)
         else:
-            buckets = bucket_count(rows) if self.spec.bucketed else 0
-        return Commit.named(f"commit={number:08d}.{kind}.{buckets}.{uuid.uuid4().hex[:8]}.{label or '-'}")
+            writer.parquet(path)
+        written = Written(**seen.get)
+        self._sizes = {version: written.rows}
+        self._on_write()
+        return written
 
 
-def _since_snapshot(commits: list[Commit]) -> list[Commit]:
-    """The newest snapshot and what came after it."""
-    snapshots = [place for place, commit in enumerate(commits) if commit.kind == "snapshot"]
-    return commits[max(snapshots, default=0) :]
+class Log:
+    """Writers append only what is absent, so repeating one that was interrupted completes it."""
+
+    def __init__(self, spark: SparkSession, path: str, spec: LogSpec, on_write: Callable[[], None] = lambda: None):
+        self.spark = spark
+        self.spec = spec
+        self.folder = Folder(spark, path)
+        self._on_write = on_write
+        self._period = "batch_date" if spec.daily else "batch_month"
+        # Two Spark jobs that append to one folder would share its staging area.
+        self._appending = threading.Lock()
+
+    @property
+    def is_written(self) -> bool:
+        return bool(self.folder.find(f"{self._period}=*"))
+
+    def read(self) -> DataFrame:
+        return self._scan([self.folder.uri] if self.folder.has() else [])
+
+    def read_days(self, days: Collection[date]) -> DataFrame:
+        """The rows of these batch dates. No other partition is listed."""
+        paths = [f"{self.folder.uri}/{name}" for name in self._partitions(days) if self.folder.has(name)]
+        listed = ", ".join(f"DATE '{day}'" for day in days)
+        return self._scan(paths).where(f"batch_date IN ({listed})" if paths else "false")
+
+    def append(self, rows: DataFrame, days: Collection[date] = ()) -> int:
+        """Add rows and return their number. Knowing their ``days`` keeps the files of a long span few."""
+        with self._appending:
+            count = self._write(rows, self.folder.uri, days)
+        self._on_write()
+        return count
+
+    def append_new(self, rows: DataFrame, days: Collection[date]) -> int:
+        """Add one row for each key that these batch dates do not hold yet."""
+        distinct = rows.dropDuplicates(list(self.spec.key))
+        return self.append(absent_from(distinct, self.read_days(days), self.spec.key), days)
+
+    def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
+        """Make these the rows of some days of a daily log. What they replace is kept under ``_replaced``."""
+        attempt = f"_replaced/{uuid.uuid4().hex}"
+        self._write(rows, f"{self.folder.uri}/{attempt}/new", days)
+        with self._appending:
+            for name in self._partitions(days):
+                for source, target in ((name, f"{attempt}/{name}"), (f"{attempt}/new/{name}", name)):
+                    if self.folder.has(source):
+                        self.folder.move(source, target)
+        self._on_write()
+
+    def _partitions(self, days: Collection[date]) -> list[str]:
+        return sorted({f"{self._period}={day if self.spec.daily else day.replace(day=1)}" for day in days})
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return self.spec.empty(self.spark)
+        reader = self.spark.read.schema(self.spec.schema).option("basePath", self.folder.uri)
+        return reader.parquet(*paths).selectExpr(*self.spec.schema.names)
+
+    def _write(self, rows: DataFrame, path: str, days: Collection[date]) -> int:
+        rows, layout, seen = self.spec.typed(rows), [self._period, *self.spec.split_by], Observation()
+        if not self.spec.daily:
+            rows = rows.withColumn(self._period, F.trunc("batch_date", "month"))
+        if len(self._partitions(days)) > MAX_PERIODS_PER_TASK:
+            rows = rows.hint("rebalance", *layout)
+        rows.observe(seen, F.count("*").alias("rows")).write.parquet(path, mode="append", partitionBy=layout)
+        return seen.get["rows"]

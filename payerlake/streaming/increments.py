@@ -1,41 +1,31 @@
-"""What the streaming jobs share: saved progress, labelled increments and out-of-order upserts."""
+"""What the streaming jobs share: saved progress, and a run for each increment."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from payerlake.plans.entities import ARRIVAL
+from payerlake.plans.audit import Run
 from payerlake.plans.warehouse import Warehouse
-from payerlake.sources.table import Table
 
 
 def for_each_increment(
-    stream: DataFrame, warehouse: Warehouse, job_name: str, apply: Callable[[DataFrame, str], object]
+    stream: DataFrame, warehouse: Warehouse, job_name: str, apply: Callable[[DataFrame, Run], object]
 ) -> DataStreamWriter:
     """A job that hands each increment to ``apply`` and saves its progress in the warehouse.
 
-    Spark delivers an increment again if a job stopped in the middle of it. ``apply`` then gets the same label
-    again, with which `Table` skips the writes that were already made.
+    Spark delivers an increment again if a job stopped in the middle of it. ``apply`` then gets the same run id
+    again, and must leave the tables as one undisturbed call would.
     """
 
-    def apply_labelled(increment: DataFrame, number: int) -> None:
+    def apply_as_run(increment: DataFrame, number: int) -> None:
         query_id = increment.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        apply(increment, f"{query_id}-{number}")
+        apply(increment, Run(f"{query_id}-{number}"))
 
     writer = stream.writeStream.option("checkpointLocation", f"{warehouse.path}/progress/{job_name}")
-    return writer.outputMode("update").foreachBatch(apply_labelled)
+    return writer.outputMode("update").foreachBatch(apply_as_run)
 
 
 def drain(job: DataStreamWriter) -> None:
     """Resume a job from its saved progress, let it work off what has arrived, and stop it."""
     job.trigger(availableNow=True).start().awaitTermination()
-
-
-def newer_than_stored(table: Table, incoming: DataFrame) -> DataFrame:
-    """The incoming rows, one per key, that were delivered after the stored one. That one is added as ``stored``."""
-    keys = list(table.spec.key)
-    stored = table.read().select(*keys, F.struct("*").alias("stored"))
-    is_later = F.struct(*ARRIVAL) > F.struct(*[f"stored.{name}" for name in ARRIVAL])
-    return incoming.join(stored, keys, "left").where(F.isnull("stored.batch_date") | is_later)

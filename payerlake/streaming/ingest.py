@@ -8,9 +8,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from payerlake.functions.numbers import or_zero
 from payerlake.operators.history import versions_from
+from payerlake.operators.merge import last_per_key
 from payerlake.plans import bronze
 from payerlake.plans.audit import Run
-from payerlake.plans.entities import ENTITIES, ENTITY_NAMES, PATIENTS, Entity
+from payerlake.plans.entities import ARRIVAL, ENTITIES, ENTITY_NAMES, PATIENTS, Entity, batch_dates
 from payerlake.plans.quarantine import all_rejects, quarantine, rejects_of
 from payerlake.plans.schemas import PATIENT_FIELDS, VERSION_COLUMNS
 from payerlake.plans.silver import latest_rows, patient_sightings
@@ -18,13 +19,13 @@ from payerlake.plans.warehouse import Warehouse
 from payerlake.runtime import run_together
 from payerlake.sources.landing import LandingZone
 from payerlake.sources.table import Table, TableSpec
-from payerlake.streaming.increments import for_each_increment, newer_than_stored
+from payerlake.streaming.increments import for_each_increment
 
 PATIENT_HISTORY = TableSpec(f"{PATIENT_FIELDS}, {VERSION_COLUMNS}", key=("patient_id",), bucketed=True)
 PATIENT_SIGHTINGS = TableSpec(
     f"""{PATIENT_FIELDS}, batch_date date, file_id bigint, record_no bigint, attribute_hash string,
     effective_from timestamp""",
-    key=("patient_id", "batch_date"),
+    key=("patient_id",),
     bucketed=True,
 )
 
@@ -32,11 +33,9 @@ PATIENT_SIGHTINGS = TableSpec(
 def ingest_landed_files(warehouse: Warehouse, zone: LandingZone) -> DataStreamWriter:
     """Load each newly landed file into bronze, log it, and quarantine the invalid ones among its new records."""
 
-    def apply(expected: DataFrame, label: str) -> None:
-        run = Run()
-        bronze.load_files(warehouse, expected, run, label=label)
-        inserted = warehouse.bronze.read_commit(warehouse.bronze.labelled(label))
-        quarantine(warehouse, all_rejects(bronze.expand_all(inserted)), run)
+    def apply(expected: DataFrame, run: Run) -> None:
+        days = batch_dates(bronze.load_files(warehouse, expected, run))
+        quarantine(warehouse, all_rejects(bronze.expand_all(bronze.rows_of_run(warehouse, run, days))), run, days)
 
     return for_each_increment(zone.arrivals().where(F.col("entity").isin(*ENTITY_NAMES)), warehouse, "landing", apply)
 
@@ -64,8 +63,8 @@ def upsert_latest(warehouse: Warehouse, entity: Entity, raw: DataFrame) -> DataS
     """Keep silver claims or encounters current. A row that arrives after a later version of itself is ignored."""
     table = warehouse[entity.name]
 
-    def apply(accepted: DataFrame, label: str) -> None:
-        table.upsert(newer_than_stored(table, latest_rows(entity, accepted)), label)
+    def apply(accepted: DataFrame) -> None:
+        table.upsert(latest_rows(entity, accepted), order=ARRIVAL)
 
     return _for_each_accepted(raw, warehouse, entity, f"silver-{entity.name}", apply)
 
@@ -78,28 +77,28 @@ def maintain_patient_history(warehouse: Warehouse, raw: DataFrame) -> DataStream
     """Keep a type 2 history in `patient_history_table`.
 
     A late row can split a version or make an unchanged resend matter. So each patient's row of every batch is
-    kept, and the versions of the patients in an increment are derived from those afresh.
+    kept, and the versions are derived from those afresh, bucket by bucket.
     """
     sightings = warehouse.job_table("silver", "patient_sightings", PATIENT_SIGHTINGS)
     history = patient_history_table(warehouse)
 
-    def apply(accepted: DataFrame, label: str) -> None:
-        news = sightings.read_commit(sightings.upsert(newer_than_stored(sightings, patient_sightings(accepted)), label))
-        touched = sightings.read().join(news.select(PATIENTS.key), PATIENTS.key, "left_semi")
-        history.upsert(versions_from(touched, PATIENTS.key), label)
+    def apply(accepted: DataFrame) -> None:
+        news = sightings.aligned(PATIENT_SIGHTINGS.typed(patient_sightings(accepted)))
+        sightings.replace(last_per_key(sightings.read().union(news), [PATIENTS.key, "batch_date"], ARRIVAL))
+        history.replace(versions_from(sightings.read(), PATIENTS.key))
 
     return _for_each_accepted(raw, warehouse, PATIENTS, "patient-history", apply)
 
 
 def _for_each_accepted(
-    raw: DataFrame, warehouse: Warehouse, entity: Entity, job_name: str, apply: Callable[[DataFrame, str], None]
+    raw: DataFrame, warehouse: Warehouse, entity: Entity, job_name: str, apply: Callable[[DataFrame], None]
 ) -> DataStreamWriter:
     """A job that quarantines each increment's invalid rows and hands the valid ones to ``apply``."""
 
-    def validate(increment: DataFrame, label: str) -> None:
+    def validate(increment: DataFrame, run: Run) -> None:
         actions = [
-            lambda: quarantine(warehouse, rejects_of(entity, increment), Run()),
-            lambda: apply(entity.contract.validate(increment).accepted(), label),
+            lambda: quarantine(warehouse, rejects_of(entity, increment), run),
+            lambda: apply(entity.contract.validate(increment).accepted()),
         ]
         run_together(warehouse.spark, actions)
 

@@ -1,4 +1,4 @@
-"""Running counts for on-call dashboards, backed by Spark's state store and written as they change."""
+"""Running counts for on-call dashboards, written as they change."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,18 +6,20 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from payerlake.functions.dates import utc_hour
 from payerlake.functions.numbers import or_zero, ratio
-from payerlake.plans.entities import ARRIVAL, Entity
+from payerlake.plans.audit import Run
+from payerlake.plans.entities import ARRIVAL, Entity, batch_dates
 from payerlake.plans.gate import MAX_REJECTION_RATE
 from payerlake.plans.warehouse import Warehouse
-from payerlake.runtime import materialize
-from payerlake.sources.table import Table, TableSpec
+from payerlake.sources.table import LogSpec, Table, TableSpec
 from payerlake.streaming.increments import for_each_increment
 
 ANY_FIELD = "(any)"
 
 FIELD_FAILURES = TableSpec(
-    "batch_date date, field_name string, rows_seen bigint, rows_failed bigint, failure_rate double, alert boolean"
+    "batch_date date, field_name string, rows_seen bigint, rows_failed bigint, failure_rate double, alert boolean",
+    key=("batch_date", "field_name"),
 )
+ROWS_SEEN = LogSpec("batch_date date, file_id bigint, record_no bigint, failed_fields string", key=ARRIVAL)
 STEP_HEALTH = TableSpec(
     """
     hour_start timestamp, step_name string, step_count bigint, failed_count bigint, rows_in bigint,
@@ -35,47 +37,29 @@ def monitor_quality(
 ) -> DataStreamWriter:
     """Count each batch's failures per field in `field_failures_table`, with an alert above the threshold.
 
-    A redelivered row counts once. The state holds the first and last increment that brought each row: unlike
-    `dropDuplicates`, that aggregate merges copies before they are shuffled.
+    A redelivered row counts once. The rows seen are written to a log, not held in memory, and only the batch dates
+    that an increment touches are looked up there and counted anew.
     """
     table = field_failures_table(warehouse, entity)
-    rows = (
-        entity.contract.validate(raw)
-        .outcomes()
-        .withColumn("increment_at", F.current_timestamp())
-        .groupBy(*ARRIVAL, "failed_fields")
-        .agg(F.expr("min(increment_at) = max(increment_at) AS is_new"))
-    )
-
-    def apply(increment: DataFrame, label: str) -> None:
-        # Computing an increment saves its state, so it is computed even if its counts are already in the table.
-        added = materialize(_failure_counts(increment.where("is_new")), "field-failures")
-        batch_rows = F.max(F.when(F.col("field_name") == ANY_FIELD, F.col("rows_seen")))
-        totals = (
-            added.unionByName(table.read().select(*added.columns))
-            .coalesce(1)
-            .groupBy("batch_date", "field_name")
-            .agg(F.sum("rows_seen").alias("rows_seen"), F.sum("rows_failed").alias("rows_failed"))
-            .withColumn("rows_seen", batch_rows.over(Window.partitionBy("batch_date")))
-            .withColumn("failure_rate", ratio("rows_failed", "rows_seen"))
-            .withColumn("alert", F.col("failure_rate") > threshold)
-        )
-        table.replace(totals, label)
+    seen = warehouse.job_log("audit", f"{entity.contract.name}_rows_seen", ROWS_SEEN)
 
-    return for_each_increment(rows, warehouse, f"quality-{entity.name}", apply)
+    def apply(increment: DataFrame, _: Run) -> None:
+        days = batch_dates(increment)
+        seen.append_new(entity.contract.validate(increment).outcomes().select(*ROWS_SEEN.schema.names), days)
+        table.upsert(_failure_rates(seen.read_days(days)).withColumn("alert", F.col("failure_rate") > threshold))
 
+    return for_each_increment(raw, warehouse, f"quality-{entity.name}", apply)
 
-def _failure_counts(outcomes: DataFrame) -> DataFrame:
-    """List every row under `ANY_FIELD` and under each field that it fails, and count them per batch.
 
-    One row per day and field fits one task, and in a stateful stream Spark merges no partitions by itself.
-    """
+def _failure_rates(outcomes: DataFrame) -> DataFrame:
+    """List every row under `ANY_FIELD` and under each field that it fails, and count them per batch."""
     field_names = F.split(F.concat_ws(",", F.lit(ANY_FIELD), "failed_fields"), ",")
     return (
         outcomes.withColumn("field_name", F.explode(field_names))
         .groupBy("batch_date", "field_name")
         .agg(F.count("*").alias("rows_seen"), F.count("failed_fields").alias("rows_failed"))
-        .coalesce(1)
+        .withColumn("rows_seen", F.max("rows_seen").over(Window.partitionBy("batch_date")))
+        .withColumn("failure_rate", ratio("rows_failed", "rows_seen"))
     )
 
 

@@ -1,5 +1,7 @@
 """Reports kept current from streams in which a later row can take back what an earlier one counted."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -8,23 +10,25 @@ from payerlake.functions.clinical import is_denied
 from payerlake.functions.dates import REPORTING_CALENDAR, Calendar, month_start
 from payerlake.functions.numbers import percent
 from payerlake.functions.text import null_if_token
-from payerlake.operators.merge import absent_from, last_per_key
-from payerlake.plans.entities import ARRIVAL, CLAIMS
+from payerlake.operators.merge import last_per_key
+from payerlake.operators.skew import find_hot_keys, look_up
+from payerlake.plans.audit import Run
+from payerlake.plans.entities import ARRIVAL, CLAIMS, batch_dates
 from payerlake.plans.warehouse import Warehouse
-from payerlake.sources.table import Table, TableSpec
-from payerlake.streaming.increments import for_each_increment, newer_than_stored
+from payerlake.sources.table import LogSpec, Table, TableSpec
+from payerlake.streaming.increments import for_each_increment
 
 DENIAL_REPORT = TableSpec(
     """
     month date, provider_id string, denied_claims bigint, total_claims bigint, denial_rate_pct decimal(4,1),
-    denied_amount decimal(22,2)""",
+    denied_amount decimal(22,2), run_id string""",
     key=("month", "provider_id"),
 )
 _COUNTED_FIELDS = "claim_date date, provider_id string, claim_status string, claim_amount decimal(12,2)"
 COUNTED_CLAIMS = TableSpec(
     f"""
     claim_id string, {_COUNTED_FIELDS}, replaced struct<{_COUNTED_FIELDS}>,
-    batch_date date, file_id bigint, record_no bigint""",
+    batch_date date, file_id bigint, record_no bigint, run_id string""",
     key=("claim_id",),
     bucketed=True,
 )
@@ -33,7 +37,7 @@ CLAIM_MATCHES = TableSpec(
     key=("row_id",),
     bucketed=True,
 )
-ENCOUNTER_MENTIONS = TableSpec(
+ENCOUNTER_MENTIONS = LogSpec(
     "is_claim boolean, row_id bigint, batch_date date, encounter_id string, claim_id string", key=("is_claim", "row_id")
 )
 
@@ -44,7 +48,7 @@ def _denial_totals(warehouse: Warehouse) -> Table:
 
 def denial_report(warehouse: Warehouse) -> DataFrame:
     """The written report, without the months of providers that corrections have left with no claim."""
-    return _denial_totals(warehouse).read().where("total_claims > 0")
+    return _denial_totals(warehouse).read().where("total_claims > 0").drop("run_id")
 
 
 def maintain_denial_report(
@@ -52,8 +56,8 @@ def maintain_denial_report(
 ) -> DataStreamWriter:
     """Keep `denial_report` current by subtracting each claim's old version and adding its new one.
 
-    Each claim is written together with the version that it replaces, and the report is updated from that write.
-    So a job that stops in between finds the same changes again, and counts them once.
+    Each claim is written together with the version that it replaces, and rows of both tables name the run that
+    wrote them. So a job that stops in between finds the same changes again, and counts them once.
     """
     report = _denial_totals(warehouse)
     counted = warehouse.job_table("gold", "live_denial_claims", COUNTED_CLAIMS)
@@ -69,22 +73,26 @@ def maintain_denial_report(
             F.when(is_denied(), F.col("claim_amount") * sign).alias("denied_amount"),
         )
 
-    def apply(increment: DataFrame, label: str) -> None:
+    def apply(increment: DataFrame, run: Run) -> None:
         accepted = CLAIMS.contract.validate(increment).accepted().select("claim_id", *counted_fields, *ARRIVAL)
-        newer = newer_than_stored(counted, last_per_key(accepted, ["claim_id"], ARRIVAL))
-        replaced = F.when(F.isnotnull("stored"), F.struct(*[f"stored.{name}" for name in counted_fields]))
-        changes = counted.read_commit(counted.upsert(newer.withColumn("replaced", replaced), label))
+        stored = counted.read().select(
+            "claim_id", F.struct(*counted_fields).alias("replaced"), F.struct(*ARRIVAL).alias("arrival")
+        )
+        incoming = counted.aligned(last_per_key(accepted, ["claim_id"], ARRIVAL)).join(stored, "claim_id", "left")
+        newer = incoming.where(F.isnull("arrival") | (F.struct(*ARRIVAL) > F.col("arrival")))
+        counted.upsert(newer.withColumn("run_id", F.lit(run.run_id)))
+        is_own = F.col("run_id").eqNullSafe(run.run_id)
+        changes = counted.read().where(is_own)
         deltas = contribution(changes, 1).unionByName(contribution(changes.select("replaced.*"), -1))
         totals = (
-            deltas.withColumn("is_touched", F.lit(True))
-            .unionByName(report.read(), allowMissingColumns=True)
+            deltas.unionByName(report.read(), allowMissingColumns=True)
             .groupBy(*DENIAL_REPORT.key)
-            .agg(F.max("is_touched").alias("is_touched"), *[F.sum(name).alias(name) for name in sums])
-            .where("is_touched")
+            .agg(F.bool_or(is_own).alias("is_done"), *[F.sum(name).alias(name) for name in sums])
+            .where("NOT is_done")
             .withColumn("denial_rate_pct", percent("denied_claims", "total_claims"))
             .withColumn("denied_amount", F.expr("if(denied_claims > 0, denied_amount, NULL)"))
         )
-        report.upsert(totals, label)
+        report.upsert(totals.withColumn("run_id", F.lit(run.run_id)))
 
     return for_each_increment(raw_claims, warehouse, "denial-report", apply)
 
@@ -100,25 +108,26 @@ def match_claims_to_encounters(
 
     A stream-stream join could report an unmatched claim only behind a watermark, and would emit every pair of
     a busy encounter. Instead the rows are kept, and the claims of the encounters in an increment counted anew.
-    Only rows dated near the increment are read for that, so its cost does not grow with the history.
+    Only rows dated near the increment are read for that.
     """
     matches = claim_matches_table(warehouse)
-    mentions = warehouse.job_table("silver", "encounter_mentions", ENCOUNTER_MENTIONS)
+    mentions = warehouse.job_log("silver", "encounter_mentions", ENCOUNTER_MENTIONS)
     line = ["row_id", "batch_date", null_if_token("encounter_id").alias("encounter_id")]
     claims = claim_feed.select(F.lit(True).alias("is_claim"), *line, null_if_token("claim_id").alias("claim_id"))
     encounters = encounter_feed.select(F.lit(False).alias("is_claim"), *line)
 
-    def apply(increment: DataFrame, label: str) -> None:
-        first_day, last_day = map(F.lit, increment.agg(F.min("batch_date"), F.max("batch_date")).first())
+    def apply(increment: DataFrame, _: Run) -> None:
+        days = batch_dates(increment)
 
-        def within(days: int) -> DataFrame:
-            is_near = F.col("batch_date").between(F.date_sub(first_day, days), F.date_add(last_day, days))
-            return mentions.read().where(is_near)
+        def within(reach: int) -> DataFrame:
+            return mentions.read_days({day + timedelta(step) for day in days for step in range(-reach, reach + 1)})
 
-        fresh = absent_from(increment.dropDuplicates(list(mentions.spec.key)), within(0), mentions.spec.key)
-        touched = mentions.read_commit(mentions.append(fresh, label)).select("encounter_id").distinct()
-        per_day = _matches_per_day(within(2 * within_days), touched, within_days)
-        matches.upsert(within(within_days).where("is_claim").join(per_day, ["encounter_id", "batch_date"]), label)
+        mentions.append_new(increment, days)
+        per_day = _matches_per_day(within(2 * within_days), increment.select("encounter_id").distinct(), within_days)
+        mention = F.struct("encounter_id", "batch_date").alias("mention")
+        nearby = within(within_days).where("is_claim").select("*", mention)
+        figures = per_day.select(mention, "matches", "wait_days")
+        matches.upsert(look_up(nearby, figures, "mention", "row_id", find_hot_keys(nearby, "mention"), "inner"))
 
     both = claims.unionByName(encounters, allowMissingColumns=True).where("encounter_id IS NOT NULL")
     return for_each_increment(both, warehouse, "claim-encounter-match", apply)

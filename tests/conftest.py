@@ -50,6 +50,8 @@ def data_folder(spark, tmp_path_factory):
     def named(name: str) -> str:
         kind, _, seed = name.partition(":")
         if kind not in ("made-up", "empty"):
+            if "TEST_DATA_DIR" not in os.environ:
+                pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
             return str(Path(os.environ["TEST_DATA_DIR"], name))
         if name not in written:
             tables = odd_tables(int(seed or 0)) if kind == "made-up" else {}

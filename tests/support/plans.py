@@ -8,3 +8,14 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain(mode)
     return printed.getvalue()
+
+
+def steps_above(plan: str, mark: str) -> list[str]:
+    """The steps of a printed plan that the rows of every step with this mark pass through."""
+    path, found = {}, []
+    for line in plan.splitlines():
+        step = line.lstrip(" :+-")
+        depth = len(line) - len(step)
+        path = {level: earlier for level, earlier in path.items() if level < depth} | {depth: step}
+        found += path.values() if mark in step else []
+    return found

@@ -6,11 +6,13 @@ import pytest
 
 from payerlake.analytics import queries as analytics
 from payerlake.catalog import QUERIES
-from payerlake.plans import bronze
+from payerlake.plans import bronze, gold
 from payerlake.plans.audit import Run
-from payerlake.plans.entities import CLAIMS
+from payerlake.plans.entities import CLAIMS, PATIENTS
+from payerlake.plans.silver import load_silver
 from payerlake.reports import queries as reports
-from tests.support.plans import plan_of
+from payerlake.sources import table
+from tests.support.plans import plan_of, steps_above
 from tests.support.samples import BATCH, raw_rows
 
 # HotSpot interprets methods longer than this instead of compiling them.
@@ -68,3 +70,30 @@ def test_validating_a_bronze_batch_opens_one_partition_and_stays_compiled(spark,
     assert re.search(r"PartitionFilters: .*batch_date#\d+ = 2026-03-01", plan_of(validation.accepted(), "formatted"))
     assert longest_method(validation.accepted()) < JIT_LIMIT_BYTES
     assert longest_method(validation.rejected()) < JIT_LIMIT_BYTES
+
+
+def test_merges_shuffle_only_what_is_incoming(spark, warehouse, settings, monkeypatch):
+    def load_and_publish():
+        for entity in (PATIENTS, CLAIMS):
+            load_silver(warehouse, entity, raw_rows(spark, entity, {}), Run())
+        gold.build_dim_patient(warehouse, warehouse.read("patients"), BATCH)
+        gold.refresh_facts(warehouse, CLAIMS)
+
+    def record_and_save(session, writer, *arguments, save=table.save_bucketed):
+        plans.append(plan_of(writer._df))
+        save(session, writer, *arguments)
+
+    plans = []
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    gold.build_dim_date(warehouse)
+    load_and_publish()
+    monkeypatch.setattr(table, "save_bucketed", record_and_save)
+    load_and_publish()
+    assert len(plans) == 4
+    for plan in plans:
+        above = steps_above(plan, "Bucketed: true")
+        assert above and not any(step.startswith("Exchange") for step in above), plan
+
+
+def test_the_gate_scans_each_feed_once(spark, data_folder):
+    assert plan_of(QUERIES["quality_gate"](spark, data_folder("made-up"))).count("FileScan") == 3

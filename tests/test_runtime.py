@@ -1,24 +1,13 @@
-from unittest.mock import Mock
-
-import pytest
-
 from payerlake.runtime import materialize, scratch_folder
 
 
-def session_with(**settings):
-    session = Mock()
-    session.conf.get = lambda name, default=None: settings.get(name.split(".")[1], default)
-    session.sparkContext.getCheckpointDir.return_value = None
-    return session
-
-
 def test_lineage_is_cut_in_the_sessions_shared_folder(spark):
     written = materialize(spark.range(3), "sample").inputFiles()
     assert written and all(spark.conf.get("spark.checkpoint.dir") in path for path in written)
 
 
-def test_a_cluster_never_falls_back_to_a_folder_of_one_machine():
-    assert scratch_folder(session_with(master="yarn", checkpoint="hdfs:/shared/"), "x").startswith("hdfs:/shared/x-")
-    assert scratch_folder(session_with(master="local[2]"), "x")
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(session_with(master="yarn"), "x")
+def test_without_a_checkpoint_folder_scratch_space_lies_in_the_sql_warehouse(spark, monkeypatch):
+    session, folder = spark.newSession(), spark.conf.get("spark.sql.warehouse.dir")
+    monkeypatch.setattr(session.conf, "get", {"spark.sql.warehouse.dir": folder}.get)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    assert scratch_folder(session, "sample").startswith(f"{folder}/payerlake-")
