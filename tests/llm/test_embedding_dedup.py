@@ -21,7 +21,7 @@ def check_classes(found, rows, threshold=0.98):
         return one[0] @ two[0] / np.sqrt((one[0] @ one[0]) * (two[0] @ two[0])) >= threshold
 
     classes = plain_classes({row[0]: usable(row[1], row[2]) for row in rows if row[0] is not None}, linked)
-    assert sorted(found.collect()) == [(key, links, root, key == root) for key, (root, links) in sorted(classes.items())]
+    assert sorted(found.collect()) == sorted((key, links, root, key == root) for key, (root, links) in classes.items())
 
 
 @pytest.mark.parametrize("length", [1, 3, 64, 1500])

@@ -79,7 +79,8 @@ def test_a_hosts_other_pages_correct_one_that_is_misled(spark, without_broadcast
 def test_the_query_returns_the_articles(spark, corpus_dir):
     def article(page):
         blocks = re.split("</?(?:p|h1|br)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        return "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+        texts = (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)
+        return "\n".join(filter(None, texts))
 
     pages = read_table(spark, corpus_dir, "pages").collect()
     found = queries.page_main_text(spark, corpus_dir).select("page_id", "text").collect()

@@ -16,7 +16,7 @@ def plain_targets(sizes):
     open_sources, targets = {source: 1 + at % 3 for at, source in enumerate(order)}, {}
     while True:
         unit = (sum(sizes.values()) - sum(targets.values())) / sum(open_sources.values())
-        full = {source: 3 * sizes[source] for source, weight in open_sources.items() if weight * unit > 3 * sizes[source]}
+        full = {name: 3 * sizes[name] for name, weight in open_sources.items() if weight * unit > 3 * sizes[name]}
         if not full:
             return targets | {source: weight * unit for source, weight in open_sources.items()}
         targets |= full
