@@ -61,12 +61,23 @@ def _alone(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return firsts, np.diff(firsts, append=len(ordered)) == 1
 
 
+def _packed(part: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    """One row of lists for each run of equal ``part``, which Spark moves far faster than a row for each entry."""
+    starts = _alone(part)[0]
+    cuts = np.append(starts, len(part))
+    return pa.record_batch({"part": part[starts]} | {name: lists(values, cuts) for name, values in columns.items()})
+
+
+def _unpacked(rows: pa.Table, *names: str) -> list[pa.Array]:
+    return [rows[name].combine_chunks().flatten() for name in names]
+
+
 def count_unshared(docs: DataFrame, size: int, share: float, fragments: int) -> DataFrame:
     """``doc_id`` and ``n_unshared``: its shingles in the first ``share`` of the hash order that no other row has.
 
     That part of the order is cut into ``fragments``, which are examined separately. A shingle leaves a slice of input
     at most once, with its holder if it has only one there, so the commonest shingle costs no more than one entry
-    for each slice.
+    for each slice. The fragments' counts, at most one for each such entry, are then summed by document.
     """
     width = max(int(min(share, 1.0) * 2**62) // fragments, 1)
 
@@ -78,26 +89,27 @@ def count_unshared(docs: DataFrame, size: int, share: float, fragments: int) ->
             firsts, alone = _alone(hashes[wanted])
             wanted = wanted[firsts]
             holders = pa.array(batch["doc_id"].to_numpy()[owners(offsets)[wanted]], mask=~alone)
-            fragment = ((hashes[wanted] >> 2) + 2**61) // width
-            starts = _alone(fragment)[0]
-            cuts = np.append(starts, len(wanted))
-            yield pa.record_batch(
-                {"fragment": fragment[starts], "shingles": lists(hashes[wanted], cuts), "holders": lists(holders, cuts)}
-            )
+            yield _packed(((hashes[wanted] >> 2) + 2**61) // width, shingles=hashes[wanted], holders=holders)
 
     def examine(fragment: pa.Table) -> pa.Table:
-        hashes, holders = (fragment[name].combine_chunks().flatten() for name in ("shingles", "holders"))
+        hashes, holders = _unpacked(fragment, "shingles", "holders")
         order = np.argsort(hashes.to_numpy())
         firsts, alone = _alone(hashes.to_numpy()[order])
         doc_ids, counts = np.unique(holders.take(order[firsts[alone]]).drop_null().to_numpy(), return_counts=True)
-        return pa.table({"doc_id": doc_ids, "n_unshared": counts})
+        part = (scramble(doc_ids.view(np.uint64)) % np.uint64(fragments)).view(np.int64)
+        order = np.argsort(part, kind="stable")
+        return pa.table(_packed(part[order], doc_ids=doc_ids[order], counts=counts[order]))
+
+    def add_up(part: pa.Table) -> pa.Table:
+        counts = pa.table(_unpacked(part, "doc_ids", "counts"), names=["doc_id", "count"])
+        sums = counts.group_by("doc_id", use_threads=False).aggregate([("count", "sum")])
+        return sums.rename_columns({"count_sum": "n_unshared"})
 
     return (
         docs.select("doc_id", "text")
-        .mapInArrow(deal, "fragment bigint, shingles array<bigint>, holders array<bigint>")
-        .groupBy("fragment")
-        .applyInArrow(examine, "doc_id bigint, n_unshared bigint")
-        .groupBy("doc_id")
-        .sum("n_unshared")
-        .toDF("doc_id", "n_unshared")
+        .mapInArrow(deal, "part bigint, shingles array<bigint>, holders array<bigint>")
+        .groupBy("part")
+        .applyInArrow(examine, "part bigint, doc_ids array<bigint>, counts array<bigint>")
+        .groupBy("part")
+        .applyInArrow(add_up, "doc_id bigint, n_unshared bigint")
     )
