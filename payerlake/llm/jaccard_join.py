@@ -6,7 +6,7 @@ summed. Three filters, none of which can lose a link, decide which pairs are cou
 
 1. Documents with equal sets become one *node*.
 2. A set with more shingles of its own than it may lack in a partner links with nothing. The first fragments prove
-   that for nearly every original document, so only the rest have their whole sets shuffled.
+   that for most original documents, so only the rest have their whole sets shuffled.
 3. Linked sets share a shingle among the rarest few of each, their *prefixes*. Every such shingle is assigned to one
    *group*, and a set is compared within the groups of its prefix, usually just one.
 
@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from payerlake.llm.batches import owners
@@ -57,30 +57,33 @@ class JaccardSettings:
         return 100 * overlap >= self.percent * (sizes - overlap)
 
 
-def _members(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
-    largest = F.max(F.struct("n_shingles", "digest")).alias("set")
-    described = shingled(docs, settings.shingle_size, with_sets=False).groupBy("doc_id").agg(largest)
-    return materialize(with_copies(materialize(described.select("doc_id", "set.*"), "digests"), "doc_id"), "members")
+def _members(docs: DataFrame, settings: JaccardSettings) -> tuple[DataFrame, dict]:
+    """Each document with its node, and what was seen meanwhile: all ``shingles``, and the ``repeated_ids``."""
+    seen = Observation()
+    described = (
+        shingled(docs, settings.shingle_size, with_sets=False)
+        .groupBy("doc_id")
+        .agg(F.max(F.struct("n_shingles", "digest")).alias("set"), F.count("*").alias("rows"))
+        .observe(seen, F.sum("set.n_shingles").alias("shingles"), F.expr("count_if(rows > 1) AS repeated_ids"))
+    )
+    return with_copies(materialize(described.select("doc_id", "set.*"), "digests"), "doc_id"), seen.get
 
 
-def _sets_that_may_link(docs: DataFrame, members: DataFrame, settings: JaccardSettings) -> DataFrame:
-    # Twice the share that a partner may lack is enough to rule out an original of any but the smallest size.
-    share = max(2 * (100 - settings.percent), 10) / 100
-    total = members.agg(F.sum("n_shingles")).first()[0] or 0
+def _sets_that_may_link(docs: DataFrame, members: DataFrame, seen: dict, settings: JaccardSettings) -> DataFrame:
+    # Three times the share that a partner may lack rules out most sets of which over a third is their own.
+    share = min(max(3 * (100 - settings.percent), 10), 100) / 100
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fragments = max(int(total * share / settings.task_shingles), partitions)
-    unshared = count_unshared(docs, settings.shingle_size, share, fragments)
+    fragments = max(int((seen["shingles"] or 0) * share / settings.task_shingles), partitions)
     hopeful = (
         members.where("doc_id = node AND n_shingles > 0")
-        .join(unshared, "doc_id", "left")
+        .join(count_unshared(docs, settings.shingle_size, share, fragments), "doc_id", "left")
         .where(F.coalesce("n_unshared", F.lit(0)) <= settings.slack())
-        .select("doc_id", "digest", "copies")
+        .select("doc_id", "copies", F.col("digest").alias("counted"))
     )
-    hopeful = materialize(hopeful, "hopeful")
-    texts = attach(docs, hopeful.select("doc_id"), "doc_id", how="inner")
-    sets = shingled(texts, settings.shingle_size, with_sets=True).join(hopeful, ["doc_id", "digest"])
-    once = sets.dropDuplicates(["doc_id", "digest"])
-    return materialize(once.selectExpr("doc_id AS node", "copies", "n_shingles", "shingles"), "shingle-sets")
+    sets = shingled(attach(docs, hopeful, "doc_id", how="inner"), settings.shingle_size, with_sets=True)
+    if seen["repeated_ids"]:
+        sets = sets.where("digest = counted").dropDuplicates(["doc_id"])
+    return materialize(sets.selectExpr("doc_id AS node", "copies", "n_shingles", "shingles"), "shingle-sets")
 
 
 def _prefixes(sets: DataFrame, settings: JaccardSettings) -> DataFrame:
@@ -118,7 +121,7 @@ def _with_groups(sets: DataFrame, settings: JaccardSettings) -> DataFrame:
         .groupBy("node")
         .agg(F.sort_array(F.collect_set("group")).alias("groups"))
     )
-    return sets.join(materialize(groups, "groups"), "node")
+    return materialize(sets.join(groups, "node"), "grouped-sets")
 
 
 def _join_segments(grouped: DataFrame, settings: JaccardSettings) -> DataFrame:
@@ -189,8 +192,9 @@ def jaccard_classes(docs: DataFrame, settings: JaccardSettings = JaccardSettings
     should their texts differ, the largest set counts. No rows give no rows, and other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
-    members = _members(docs, settings)
-    sets = _with_groups(_sets_that_may_link(docs, members, settings), settings).withColumn("group", F.explode("groups"))
+    members, seen = _members(docs, settings)
+    hopeful = _sets_that_may_link(docs, members, seen, settings)
+    sets = _with_groups(hopeful, settings).withColumn("group", F.explode("groups"))
     sizes = sets.groupBy("group").agg(F.count("*").alias("sets"), F.sum("n_shingles").alias("volume"))
     grouped = attach(sets, sizes, "group", spread_by="node", how="inner")
     small = F.col("sets") <= settings.small_group

@@ -39,7 +39,8 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def shingled(docs: DataFrame, size: int, with_sets: bool) -> DataFrame:
-    """``doc_id``, ``n_shingles``, a 128-bit ``digest`` of the set unless it is empty, and optionally ``shingles``."""
+    """Replace ``text`` by ``n_shingles``, a 128-bit ``digest`` of a set that is not empty, and maybe ``shingles``."""
+    others = docs.drop("text").schema.toNullable()
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced_batches(batches):
@@ -48,11 +49,12 @@ def shingled(docs: DataFrame, size: int, with_sets: bool) -> DataFrame:
                 hashlib.blake2b(hashes[start:end], digest_size=16).digest() if end > start else None
                 for start, end in pairwise(offsets.tolist())
             ]
-            rows = {"doc_id": batch["doc_id"], "n_shingles": np.diff(offsets), "digest": pa.array(digests, pa.binary())}
+            rows = {name: batch[name] for name in others.names}
+            rows |= {"n_shingles": np.diff(offsets), "digest": pa.array(digests, pa.binary())}
             yield pa.record_batch(rows | ({"shingles": lists(hashes, offsets)} if with_sets else {}))
 
-    schema = "doc_id bigint, n_shingles bigint, digest binary" + (", shingles array<bigint>" if with_sets else "")
-    return docs.select("doc_id", "text").mapInArrow(describe, schema)
+    schema = f"{others.toDDL()}, n_shingles bigint, digest binary" + (", shingles array<bigint>" if with_sets else "")
+    return docs.mapInArrow(describe, schema)
 
 
 def _alone(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
