@@ -4,13 +4,13 @@ Trusted documents are the positives, and the whole corpus is unlabelled. The sha
 estimated as in Garg et al., "Mixture Proportion Estimation and PU Learning" (2021). A linear model then minimises the
 non-negative unbiased risk of Kiryo et al., "Positive-Unlabeled Learning with Non-Negative Risk Estimator" (2017).
 
-Texts are read once, into a few numbers each. Weights are fitted to a bounded sample of those; the class prior and
-the scores are SQL over all of them.
+Texts are read once, into a few numbers each. The class prior, the unlabelled risk and the scores are SQL over all of
+them. The optimiser steps on a bounded sample, whose risk it corrects by that of the whole corpus between its runs.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -30,26 +30,45 @@ SCORE_BINS = 1000
 
 @dataclass(frozen=True)
 class ClassifierSettings:
-    """Weights are fitted to at most ``max_examples`` trusted and as many unlabelled documents, chosen by hash."""
+    """The sample has at most ``max_examples`` trusted and as many unlabelled documents, chosen by hash."""
 
     threshold: float = 0.3
     max_examples: int = 20_000
+    corrections: int = 2
     l2: float = 2e-3
 
 
 @dataclass(frozen=True)
 class LinearModel:
-    """The log-odds of good quality are ``bias + evidence * weights . (features - centre)``."""
+    """The log-odds of good quality are ``weights`` times the inputs: standardised features by evidence, and a 1."""
 
     centre: np.ndarray
+    spread: np.ndarray
     weights: np.ndarray
-    bias: float
+
+    @classmethod
+    def blank(cls, positives: pa.Table) -> "LinearModel":
+        features = _features(positives) if len(positives) else np.zeros((1, len(FEATURES)))
+        # The floor under the spread keeps a feature that is constant in trusted text from outweighing all others.
+        return cls(features.mean(axis=0), features.std(axis=0) + 0.05, np.zeros(len(FEATURES) + 1))
+
+    def inputs_of(self, sample: pa.Table) -> np.ndarray:
+        standard = (_features(sample) - self.centre) / self.spread
+        return np.c_[standard * sample["evidence"].to_numpy()[:, None], np.ones(len(sample))]
+
+    def inputs(self) -> list[Column]:
+        scales = enumerate(zip(self.centre.tolist(), self.spread.tolist()))
+        return [*(F.expr(f"(features[{at}] - {mean}D) / {size}D * evidence") for at, (mean, size) in scales), F.lit(1)]
+
+    def log_odds(self) -> Column:
+        return sum(value * weight for value, weight in zip(self.inputs(), self.weights.tolist()))
 
     def score(self) -> Column:
-        terms = (F.get("features", at) * weight for at, weight in enumerate(self.weights.tolist()))
-        deviation = sum(terms, F.lit(-float(self.centre @ self.weights)))
-        probability = 1 / (1 + F.exp(-self.bias - F.col("evidence") * deviation))
-        return F.when(F.col("evidence") > 0, probability).otherwise(0.0)
+        return F.when(F.col("evidence") > 0, 1 / (1 + F.exp(-self.log_odds()))).otherwise(0.0)
+
+
+def _features(sample: pa.Table) -> np.ndarray:
+    return sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES)).astype(float)
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,58 +78,80 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield rows.append_column("features", lists(features.ravel(), len(FEATURES) * np.arange(len(batch) + 1)))
 
 
-def _risk_slopes(good: np.ndarray, unlabelled: np.ndarray, prior: float | None) -> tuple[np.ndarray, np.ndarray]:
-    """The derivatives of the logistic risk by the log-odds of the positives and of the unlabelled examples.
+def _risk_as_bad(inputs: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
+    """The mean logistic loss of calling these examples bad, and its gradient."""
+    log_odds = inputs @ weights
+    return np.logaddexp(0, log_odds).mean(), sigmoid(log_odds) @ inputs / len(inputs)
+
+
+def _corpus_risk_as_bad(corpus: DataFrame, model: LinearModel) -> tuple[float, np.ndarray]:
+    loss, score = F.expr("greatest(odds, 0) + log1p(exp(-abs(odds)))"), F.expr("1 / (1 + exp(-odds))")
+    scored = corpus.withColumn("odds", model.log_odds())
+    risk, *gradient = scored.agg(F.avg(loss), *(F.avg(score * value) for value in model.inputs())).first()
+    return risk, np.array(gradient)
 
-    The risk is ``prior * R+(P) + max(0, R-(U) - prior * R-(P))``. Without a prior it is that of telling P from U.
-    """
-    as_good, as_bad = -sigmoid(-good) / len(good), sigmoid(unlabelled) / len(unlabelled)
-    if prior is None:
-        return as_good, as_bad
-    if np.logaddexp(0, unlabelled).mean() <= prior * np.logaddexp(0, good).mean():
-        return prior * as_good, np.zeros_like(as_bad)
-    return prior * (as_good - sigmoid(good) / len(good)), as_bad
 
+def _penalty(positives: pa.Table, l2: float) -> np.ndarray:
+    return np.append(np.full(len(FEATURES), l2 + 1 / len(positives)), 0)
 
-def _fit(positives: pa.Table, unlabelled: pa.Table, prior: float | None, l2: float) -> LinearModel:
+
+def _fit_against_unlabelled(positives: pa.Table, unlabelled: pa.Table, l2: float) -> LinearModel:
+    """Plain logistic regression of trusted against all text. It ranks well, but its scores are no probabilities."""
+    model = LinearModel.blank(positives)
     if not len(positives) or not len(unlabelled):
-        return LinearModel(np.zeros(len(FEATURES)), np.zeros(len(FEATURES)), 0.0)
+        return model
+    good, mixed, penalty = model.inputs_of(positives), model.inputs_of(unlabelled), _penalty(positives, l2)
 
-    def features(sample: pa.Table) -> np.ndarray:
-        return sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES)).astype(float)
+    def gradient(weights: np.ndarray) -> np.ndarray:
+        return _risk_as_bad(mixed, weights)[1] - _risk_as_bad(good, -weights)[1] + penalty * weights
+
+    return replace(model, weights=minimise(gradient, model.weights, rate=0.1))
 
-    # The floor under the spread keeps a feature that is constant in trusted text from outweighing all others.
-    centre, spread = features(positives).mean(axis=0), features(positives).std(axis=0) + 0.05
-    good, mixed = (
-        np.c_[(features(sample) - centre) / spread * sample["evidence"].to_numpy()[:, None], np.ones(len(sample))]
-        for sample in (positives, unlabelled)
-    )
-    penalty = np.append(np.full(len(FEATURES), l2 + 1 / len(good)), 0)
 
-    def gradient(point: np.ndarray) -> np.ndarray:
-        of_good, of_mixed = _risk_slopes(good @ point, mixed @ point, prior)
-        return of_good @ good + of_mixed @ mixed + penalty * point
+def _fit_non_negative(
+    corpus: DataFrame, positives: pa.Table, unlabelled: pa.Table, prior: float, settings: ClassifierSettings
+) -> LinearModel:
+    """Minimise ``prior * R+(P) + max(0, R-(U) - prior * R-(P))``, where U is the whole corpus.
+
+    The sample's R-(U) is shifted by a linear term that gives it the corpus's value and gradient at the last weights.
+    """
+    model = LinearModel.blank(positives)
+    good, mixed, penalty = model.inputs_of(positives), model.inputs_of(unlabelled), _penalty(positives, settings.l2)
+    mean_good, shift, tilt = good.mean(axis=0), 0.0, np.zeros_like(model.weights)
 
-    point = minimise(gradient, np.zeros(len(FEATURES) + 1), rate=0.1)
-    return LinearModel(centre, point[:-1] / spread, float(point[-1]))
+    def gradient(weights: np.ndarray) -> np.ndarray:
+        (of_mixed, mixed_slope), (of_good, good_slope) = _risk_as_bad(mixed, weights), _risk_as_bad(good, weights)
+        slope = prior * (good_slope - mean_good) + penalty * weights
+        is_positive = of_mixed + shift + tilt @ (weights - model.weights) > prior * of_good
+        return slope + is_positive * (mixed_slope + tilt - prior * good_slope)
+
+    for run in range(settings.corrections + 1):
+        if run:
+            shift, tilt = map(np.subtract, _corpus_risk_as_bad(corpus, model), _risk_as_bad(mixed, model.weights))
+        model = replace(model, weights=minimise(gradient, model.weights, rate=0.1))
+    return model
 
 
 def _estimate_prior(described: DataFrame, positives: pa.Table, unlabelled: pa.Table, l2: float) -> float:
     """Among the documents that look most trusted, the share of all documents over the share of trusted ones.
 
-    Each half of the corpus is ranked by a model of the other half. The cut minimises an upper confidence bound.
+    Each half of the corpus is ranked by a model of the other half. The cut minimises an upper confidence bound. Two
+    standard errors are added, because a prior that is too low makes the model look for junk among clean documents.
     """
-    even, odd = (
-        _fit(*(sample.filter(sample["draw"].to_numpy() % 2 != half) for sample in (positives, unlabelled)), None, l2)
-        for half in (0, 1)
-    )
+
+    def without(half: int) -> LinearModel:
+        others = (sample.filter(sample["draw"].to_numpy() % 2 != half) for sample in (positives, unlabelled))
+        return _fit_against_unlabelled(*others, l2)
+
+    even, odd = without(0), without(1)
     score = F.when(F.pmod("draw", F.lit(2)) == 0, even.score()).otherwise(odd.score())
     bins = described.groupBy(F.floor(score * SCORE_BINS)).agg(F.count("*"), F.count_if("trusted")).collect()
     _, everything, trusted = np.cumsum(sorted(map(tuple, bins), reverse=True), axis=0).T
     share_all, share_trusted = everything[trusted > 0] / everything[-1], trusted[trusted > 0] / trusted[-1]
     margin = sum(math.sqrt(math.log(40) / (2 * count)) for count in (everything[-1], trusted[-1]))
     cut = np.argmin((share_all + margin) / share_trusted)
-    return min(float(share_all[cut] / share_trusted[cut]), 1.0)
+    relative_error = math.sqrt((1 - share_trusted[cut]) / (share_trusted[cut] * trusted[-1]))
+    return min(float(share_all[cut] / share_trusted[cut]) * (1 + 2 * relative_error), 1.0)
 
 
 def score_quality(
@@ -132,9 +173,11 @@ def score_quality(
         rows.orderBy("draw").limit(settings.max_examples).select("draw", "evidence", "features").toArrow()
         for rows in (usable.where("trusted"), usable)
     )
-    prior = _estimate_prior(usable, positives, unlabelled, settings.l2) if len(positives) else None
-    score = _fit(positives, unlabelled, prior, settings.l2).score()
-    return described.select("doc_id", "text_hash", score.alias("score")).withColumns(
+    prior, model = None, LinearModel.blank(positives)
+    if len(positives):
+        prior = _estimate_prior(usable, positives, unlabelled, settings.l2)
+        model = _fit_non_negative(usable, positives, unlabelled, prior, settings)
+    return described.select("doc_id", "text_hash", model.score().alias("score")).withColumns(
         {"predicted": (F.col("score") >= settings.threshold).cast("int"), "class_prior": F.lit(prior).cast("double")}
     )
 
