@@ -4,6 +4,7 @@ Parsing, rules, features and scores are SQL expressions, so judging a table is o
 features of a bounded number of labelled URLs leave Spark, to fit the weights.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -84,14 +85,14 @@ def fit_url_model(labelled: DataFrame, buckets: int = 2**15, l2: float = 1e-4, m
     example = np.repeat(np.arange(len(rows)), sizes)
     bucket = np.array([feature for row in rows for feature in row.features], dtype=np.int64)
     blocked, scale = np.array([row.blocked for row in rows]), 1 / np.sqrt(np.maximum(sizes, 1))
+    # A fitted bias would trade off against the n-grams that all examples share, and misjudge URLs that lack those.
+    bias = math.log((blocked.sum() + 1) / ((~blocked).sum() + 1))
 
-    def gradient(point: np.ndarray) -> np.ndarray:
-        weights, bias = point[:-1], point[-1]
+    def gradient(weights: np.ndarray) -> np.ndarray:
         errors = (sigmoid(bias + scale * np.bincount(example, weights[bucket], len(rows))) - blocked) / len(rows)
-        return np.append(np.bincount(bucket, (errors * scale)[example], buckets) + l2 * weights, errors.sum())
+        return np.bincount(bucket, (errors * scale)[example], buckets) + l2 * weights
 
-    *weights, bias = minimise(gradient, np.zeros(buckets + 1)).round(4).tolist()
-    return UrlModel(weights, bias)
+    return UrlModel(minimise(gradient, np.zeros(buckets)).round(4).tolist(), bias)
 
 
 def _longest_rule(rules: Sequence[UrlRule]) -> Column:
@@ -104,7 +105,7 @@ def judge_urls(urls: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = (),
     """Add ``host``, ``path``, ``rule``, ``verdict`` and the model's ``block_score`` to every row with a ``url``.
 
     The longest rule that fits decides; of equally long ones, a blocking one. Where none fits, ``rule`` is null and
-    a score above ``threshold`` blocks; names that the model has never seen score about 0.5 and so stay allowed.
+    a score above ``threshold`` blocks; names that the model has never seen score about the share of blocked labels.
 
     A URL that is null or has no ``://`` has an empty host and path, and the score of the bias alone. Long URLs are
     read whole. Rows are judged one by one, so repeated rows get equal results and no rows give no rows. Other
