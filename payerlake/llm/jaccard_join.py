@@ -66,7 +66,7 @@ def _members(docs: DataFrame, settings: JaccardSettings) -> tuple[DataFrame, dic
         .agg(F.max(F.struct("n_shingles", "digest")).alias("set"), F.count("*").alias("rows"))
         .observe(seen, F.sum("set.n_shingles").alias("shingles"), F.expr("count_if(rows > 1) AS repeated_ids"))
     )
-    return with_copies(materialize(described.select("doc_id", "set.*"), "digests"), "doc_id"), seen.get
+    return with_copies(materialize(described.select("doc_id", "rows", "set.*"), "digests"), "doc_id"), seen.get
 
 
 def _sets_that_may_link(docs: DataFrame, members: DataFrame, seen: dict, settings: JaccardSettings) -> DataFrame:
@@ -77,7 +77,7 @@ def _sets_that_may_link(docs: DataFrame, members: DataFrame, seen: dict, setting
     hopeful = (
         members.where("doc_id = node AND n_shingles > 0")
         .join(count_unshared(docs, settings.shingle_size, share, fragments), "doc_id", "left")
-        .where(F.coalesce("n_unshared", F.lit(0)) <= settings.slack())
+        .where(F.expr("rows > 1 OR n_unshared IS NULL") | (F.col("n_unshared") <= settings.slack()))
         .select("doc_id", "copies", F.col("digest").alias("counted"))
     )
     sets = shingled(attach(docs, hopeful, "doc_id", how="inner"), settings.shingle_size, with_sets=True)

@@ -9,12 +9,10 @@ from typing import NamedTuple
 from zlib import crc32
 
 # HTML elements by what they mean for text.
-CONTAINERS = frozenset("article aside center dialog div footer form header main nav section td".split())
+CONTAINERS = frozenset("article aside center dialog div fieldset footer form header main nav section td".split())
 LISTS = frozenset("dl menu ol table ul".split())
-PARAGRAPHS = frozenset(
-    """address blockquote caption dd details dt fieldset figcaption figure
-    h1 h2 h3 h4 h5 h6 li p pre summary th tr""".split()
-)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PARAGRAPHS = HEADINGS.union("address blockquote caption dd details dt figcaption figure li p pre summary th tr".split())
 BLOCKS = CONTAINERS | LISTS | PARAGRAPHS
 VOID = frozenset("area base body br col embed head hr html img input link meta param source track wbr".split())
 INVISIBLE = frozenset("audio button canvas datalist label object select svg template video".split())
@@ -33,8 +31,11 @@ FURNITURE_WORDS = frozenset(
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
 
 PATH_STEPS = 6
-# The part of a container's score that counts for its parent as well.
+# The part of a container's score that counts for its parent as well. Less is passed up by each of a row of like
+# containers, which are usually comments or teasers, and a container gains by holding the headline.
 PASSED_UP = 0.6
+PASSED_UP_BY_ITEMS = 0.2
+HEADLINE_BOOST = 2.0
 
 _MARKUP = re.compile(
     r"""<(?: !--(?:-?>|.*?(?:-->|\Z))
@@ -65,8 +66,8 @@ def _read_tag(name: str, markup: str) -> Tag:
     attributes = {key.lower(): "".join(values) for key, *values in _ATTRIBUTE.findall(markup)}
     names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
     names = [part for part in names if not _VARYING_CLASS.match(part)]
-    # The id of a heading is made from its words, and says nothing about its role.
-    telling = attributes.get("class", "") if name in PARAGRAPHS else " ".join(names)
+    # A heading's id is made from its words, and its class may well call it a header.
+    telling = "" if name in HEADINGS else " ".join(names)
     described = f"{telling} {attributes.get('role', '')} {attributes.get('itemprop', '')}"
     words = {word.lower() for word in _NAME_WORD.findall(described)}
     return Tag(
@@ -158,13 +159,16 @@ class Outline:
                 pieces, linked = [], 0
 
     def _score(self) -> None:
+        alike = Counter((element.parent, element.tag.step) for element in self._elements)
+        headed = {element.parent for element in self._elements if element.tag.name == "h1"}
         for element in reversed(self._elements[1:]):
             name, parent = element.tag.name, element.parent
             if name not in PARAGRAPHS and name != "td" and 3 * element.linked > 2 * element.characters:
                 element.is_furniture = True
             if not element.is_furniture:
                 stands_alone = name in CONTAINERS and (element.blocks > 1 or element.tag.names or name == "article")
-                parent.score += element.score * (PASSED_UP if stands_alone else 1)
+                is_item = name != "section" and element.tag.names and alike[parent, element.tag.step] > 2
+                parent.score += element.score * ((PASSED_UP_BY_ITEMS if is_item else PASSED_UP) if stands_alone else 1)
                 parent.blocks += element.blocks
                 parent.characters += element.characters
                 parent.linked += element.linked
@@ -174,7 +178,8 @@ class Outline:
             own = (0.5 if element.tag.name == "form" else 0.0) if element.is_furniture else 1.0
             trust[element] = trust[element.parent] * own
             weight = trust[element] or 0.05 * (element.tag.boost > 1)
-            element.score *= element.tag.boost * weight * (not element.is_furniture)
+            boost = element.tag.boost * (HEADLINE_BOOST if element in headed and element.parent else 1)
+            element.score *= boost * weight * (not element.is_furniture)
         self._in_furniture = {element for element in self._elements if not trust[element]}
 
     def best(self, path_codes: Sequence[int] = ()) -> Element:

@@ -1,11 +1,11 @@
 -- The counts behind the quality rules, with windows compared as text.
 WITH split AS (
     SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
-           list_filter(string_split(body, chr(10)), line -> regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
+           list_filter(string_split(body, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
     FROM documents
 ), windows AS (
     SELECT doc_id, unnest(range(1, len(words) - 6)) AS first_word,
-           unnest(list_transform(range(1, len(words) - 6), i -> array_to_string(words[i:i + 7], ' '))) AS run
+           unnest(list_transform(range(1, len(words) - 6), lambda i: array_to_string(words[i:i + 7], ' '))) AS run
     FROM split
 ), repeated AS (
     SELECT doc_id, count(DISTINCT place) AS covered

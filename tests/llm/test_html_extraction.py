@@ -28,6 +28,12 @@ PAGES = {
         f"<div class=x>{STORY}<div class='ad-slot'>Buy</div><ul><li><a href=a>More</a><li><a href=b>Yet</a></ul></div>",
         TEXT,
     ),
+    "meaningless class names": (
+        f"<div class=a1><div class=a2>{STORY * 2}</div><div class=a3>"
+        + f"<div class=a4><p>Someone</p>{CHATTER}</div>" * 5,
+        f"{TEXT}\n{TEXT}",
+    ),
+    "sections": ("<div>" + f"<section class=part>{STORY}</section>" * 3, "\n".join([TEXT] * 3)),
     "layout table": (f"<table><tr><td><a href=/>Home</a><td>{STORY}<tr><td>(c) us</table>", TEXT),
     "all in a form": (f"<form><div id=a>{STORY}</div><input value='a>b'><button>Go</button></form>", TEXT),
     "headline in a header": ("<article><header><h1>Title</h1>Share</header><p>Body</p></article>", "Title\nBody"),

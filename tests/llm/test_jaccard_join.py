@@ -67,6 +67,7 @@ def test_one_row_of_each_class_stays_even_on_the_threshold(spark):
     stay = [(1, " ".join(words), 0), (3, " ".join(words[3:]), None), (4, long, 1), (6, None, 2), (7, None, 2)]
     stay += [(None, " ".join(words), 3)] * 2
     go = [(2, " ".join(words[:12]), 4), (5, long.upper() + " end", 5), stay[0], (3, "shorter", 6)]
+    go.append((2, "a b c d e f g h i j k", 7))
     kept = drop_near_duplicates(frame(spark, go + stay, "doc_id bigint, text string, node int"))
     assert Counter(map(tuple, kept.collect())) == Counter(stay)
 
