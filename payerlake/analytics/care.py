@@ -7,6 +7,7 @@ from payerlake.functions.clinical import encounter_kind
 from payerlake.functions.numbers import money_total_or_zero, or_zero, ratio
 from payerlake.operators.graph import page_rank
 from payerlake.operators.sequence import Sequences
+from payerlake.operators.skew import join_spread
 
 
 def derived_readmissions(encounters: DataFrame, within_days: int = 30) -> DataFrame:
@@ -64,7 +65,7 @@ def care_episodes(encounters: DataFrame) -> DataFrame:
         .select("patient_id", "admit_date", F.max("opens").over(in_time).alias("episode_start"))
     )
     return (
-        covered.join(starts, ["patient_id", "admit_date"])
+        join_spread(covered, starts, ["patient_id", "admit_date"], spread_by="encounter_id")
         .groupBy("patient_id", "episode_start")
         .agg(
             F.max("last_day").alias("episode_end"),

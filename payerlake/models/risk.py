@@ -11,6 +11,7 @@ from payerlake.functions.columns import ColumnOrName, as_column
 from payerlake.functions.dates import utc_date
 from payerlake.functions.numbers import or_zero
 from payerlake.models.classifier import RiskClassifier
+from payerlake.operators.skew import join_spread
 
 DECIDED_STATUSES = ("APPROVED", "PAID", "DENIED")
 HIGH_COST = Decimal(10_000)
@@ -96,9 +97,9 @@ def readmission_examples(encounters: DataFrame, patients: DataFrame, within_days
         F.last("version", ignorenulls=True).over(in_time).alias("version"),
     )
     counted_itself = F.when(F.datediff("admit_date", "discharge_date").between(0, within_days), flagged).otherwise(0)
+    admitted = join_spread(encounters, at_admission, ["patient_id", "admit_date"], spread_by="encounter_id")
     return (
-        encounters.join(at_admission, ["patient_id", "admit_date"])
-        .join(at_discharge, ["patient_id", "discharge_date"])
+        join_spread(admitted, at_discharge, ["patient_id", "discharge_date"], spread_by="encounter_id", like=encounters)
         .select(
             "encounter_id",
             "discharge_date",

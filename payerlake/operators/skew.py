@@ -52,6 +52,16 @@ def look_up(
     return spread.drop("_salts").join(copies.drop("_salts"), [key, SALT], how).drop(SALT)
 
 
+def join_spread(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, like: DataFrame | None = None
+) -> DataFrame:
+    """An inner `look_up` on several keys. It finds the hot ones in the rows, or in a cheaper table ``like`` them."""
+    key = F.struct(*keys).alias("_key")
+    hot_keys = find_hot_keys((like or rows).select(key), "_key")
+    keyed, entries = rows.dropna(subset=list(keys)).select("*", key), table.select("*", key).drop(*keys)
+    return look_up(keyed, entries, "_key", spread_by, hot_keys, "inner").drop("_key")
+
+
 def with_group_value(
     rows: DataFrame,
     keys: Sequence[str],

@@ -11,7 +11,7 @@ from payerlake.functions.dates import REPORTING_CALENDAR, Calendar, month_start
 from payerlake.functions.numbers import percent
 from payerlake.functions.text import null_if_token
 from payerlake.operators.merge import last_per_key
-from payerlake.operators.skew import find_hot_keys, look_up
+from payerlake.operators.skew import join_spread
 from payerlake.plans.audit import Run
 from payerlake.plans.entities import ARRIVAL, CLAIMS, batch_dates
 from payerlake.plans.warehouse import Warehouse
@@ -124,10 +124,8 @@ def match_claims_to_encounters(
 
         mentions.append_new(increment, days)
         per_day = _matches_per_day(within(2 * within_days), increment.select("encounter_id").distinct(), within_days)
-        mention = F.struct("encounter_id", "batch_date").alias("mention")
-        nearby = within(within_days).where("is_claim").select("*", mention)
-        figures = per_day.select(mention, "matches", "wait_days")
-        matches.upsert(look_up(nearby, figures, "mention", "row_id", find_hot_keys(nearby, "mention"), "inner"))
+        nearby = within(within_days).where("is_claim")
+        matches.upsert(join_spread(nearby, per_day, ["encounter_id", "batch_date"], spread_by="row_id"))
 
     both = claims.unionByName(encounters, allowMissingColumns=True).where("encounter_id IS NOT NULL")
     return for_each_increment(both, warehouse, "claim-encounter-match", apply)
