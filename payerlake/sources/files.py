@@ -1,7 +1,7 @@
 """Measure, read and write files from a list of paths."""
 
 import re
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import cache
 from typing import TypeVar
@@ -31,7 +31,7 @@ class FileList:
     spark: SparkSession
     columns: str
     entries: list[dict]
-    folders: Mapping[str, Collection[str]]
+    folders: Mapping[str, Mapping[str, int | None]]
 
     @classmethod
     def of(cls, files: DataFrame) -> "FileList":
@@ -79,9 +79,10 @@ class FileList:
         if not wanted:
             return literal_rows(self.spark, [], "uri string, block bigint, number bigint, text string")
         paths = []
-        for folder, names in self.folders.items():
-            inside = [uri for name in names if (uri := f"{folder}/{name}") in wanted]
-            paths += [folder] if len(inside) == len(names) > 0 else inside
+        for folder, sizes in self.folders.items():
+            # Spark looks up each path by itself, so a folder that holds nothing else with content is named whole.
+            filled = {f"{folder}/{name}" for name, size in sizes.items() if size != 0}
+            paths += [folder] if filled and filled <= wanted else sorted(filled & wanted)
         lines = self.spark.read.text([_GLOB_MARK.sub(r"\\\g<0>", path) for path in paths], lineSep="\n")
         return lines.selectExpr(
             "url_decode(replace(_metadata.file_path, '+', '%2B')) AS uri",
