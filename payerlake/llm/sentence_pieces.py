@@ -20,11 +20,11 @@ from payerlake.llm.batches import Texts, lists, offsets_of, ranges, sliced_colum
 from payerlake.llm.byte_pairs import NO_TOKEN, Merges, broadcast_tokenizer, code_points, cut_bytes, replace_words
 from payerlake.llm.frames import carried, or_empty, with_results
 
-SPACE_MARK = "▁"
+SPACE_MARK = "\u2581"
 BATCH_BYTES = 2 << 20
 
 # Made-up text that any normalising, or any other kind of model, would encode differently.
-_PROBE = "  The ﬁrst  Ｗide unbelievably\ttokenized 12345 \U0001f9ff​ straße "
+_PROBE = "  The \ufb01rst  \uff37ide\u00a0unbelievably\ttokenized 12345 \U0001f9ff\u200b stra\u00dfe "
 
 
 def suffix_array(symbols: np.ndarray, depth: int) -> np.ndarray:
@@ -135,7 +135,7 @@ class PieceModel:
             return joined.cast(pa.string())
         except pa.ArrowInvalid:
             escaped = (text.decode(errors="surrogateescape") for text in joined.to_pylist())
-            return pa.array([re.sub("[\udc80-\udcff]", "�", text) for text in escaped])
+            return pa.array([re.sub("[\udc80-\udcff]", "\ufffd", text) for text in escaped])
 
 
 def encode_pieces(docs: DataFrame, model_path: str, verify: bool = False) -> DataFrame:

@@ -25,7 +25,8 @@ OTHER, LETTER, NUMBER, SPACE = range(4)
 _KIND_PATTERNS = {LETTER: r"\p{L}+", NUMBER: r"\p{N}+", SPACE: r"\p{White_Space}+"}
 CONTRACTIONS = ("'s", "'t", "'m", "'d", "'re", "'ve", "'ll")
 
-_SEPARATOR = "Ā"
+# Words are matched as Latin-1, so this first character beyond it is in no token.
+_SEPARATOR = "\u0100"
 
 
 def _kinds_by_code_point() -> np.ndarray:
