@@ -22,12 +22,16 @@ HEAD_KEYS = 2**19
 HEAD_KEY_BYTES = 64
 
 # A task merges its partial counts, and passes them on, whenever it holds this many.
-PARTIAL_COUNTS = 1_500_000
+PARTIAL_COUNTS = 1_000_000
 
 
-def _merged(parts: list[pa.Table]) -> list[pa.RecordBatch]:
+def _drain(parts: list[pa.Table]) -> list[pa.RecordBatch]:
+    """Merge and empty the partial counts, and give their memory back, which Arrow would keep for itself."""
     sums = pa.concat_tables(parts).group_by("key", use_threads=False).aggregate([("n_all", "sum"), ("n_train", "sum")])
-    return sums.select(["key", "n_all_sum", "n_train_sum"]).rename_columns(["key", "n_all", "n_train"]).to_batches()
+    parts.clear()
+    pa.default_memory_pool().release_unused()
+    merged = sums.select(["key", "n_all_sum", "n_train_sum"]).rename_columns(["key", "n_all", "n_train"])
+    return merged.to_batches(max_chunksize=2**16)
 
 
 def count_keys(docs: DataFrame, keys_of: KeysOf, key_type: str) -> DataFrame:
@@ -41,10 +45,9 @@ def count_keys(docs: DataFrame, keys_of: KeysOf, key_type: str) -> DataFrame:
                 keys, counts = keys_of(batch["text"].filter(training == is_training))[0].value_counts().flatten()
                 parts.append(pa.table({"key": keys, "n_all": counts, "n_train": counts.to_numpy() * is_training}))
             if sum(map(len, parts)) > PARTIAL_COUNTS:
-                yield from _merged(parts)
-                parts = []
+                yield from _drain(parts)
         if parts:
-            yield from _merged(parts)
+            yield from _drain(parts)
 
     partial = docs.select("text", "training").mapInArrow(count, f"key {key_type}, n_all bigint, n_train bigint")
     return partial.groupBy("key").agg(F.sum("n_all").alias("n_all"), F.sum("n_train").alias("n_train"))
