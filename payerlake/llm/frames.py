@@ -1,7 +1,7 @@
 """DataFrame steps that the corpus operators share. None of them runs Python on executors."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +31,15 @@ def constant(value: Sequence, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def using_constant(value: Sequence, data_type: str, use: Callable[[Column], Column]) -> Column:
+    """``use`` applied to a `constant`, for expressions that read it inside a loop.
+
+    Spark evaluates a projection of in-memory rows before it folds constants, and would parse the text again in every
+    turn of the loop. Bound outside it, the text is parsed once for each such row, and once in all for stored rows.
+    """
+    return F.get(F.transform(F.array(constant(value, data_type)), use), 0)
+
+
 def carried(rows: DataFrame) -> Column:
     """All columns as one struct, ``row``, so that none can clash with an operator's working columns."""
     return F.struct(*map(quoted, rows.columns)).alias("row")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payerlake.functions.columns import select_once
-from payerlake.llm.frames import WORD, carried, constant, or_empty, with_results, with_trust, words
+from payerlake.llm.frames import WORD, carried, or_empty, using_constant, with_results, with_trust, words
 
 # Weights are whole thousandths of a nat, which makes a document's sum exact.
 UNITS_PER_NAT = 1000
@@ -85,12 +85,14 @@ def fit_log_ratios(docs: DataFrame, trusted_ids: DataFrame, buckets: int = 2**15
 
 
 def _mean_log_ratio(log_ratios: list[int]) -> Column:
-    weights = constant(log_ratios, "array<bigint>")
-    total = F.aggregate(
-        _features(),
-        F.lit(0).cast("long"),
-        lambda so_far, gram: so_far + F.get(weights, F.pmod(gram, F.lit(len(log_ratios))).cast("int")),
-    )
+    def add_up(weights: Column) -> Column:
+        return F.aggregate(
+            _features(),
+            F.lit(0).cast("long"),
+            lambda so_far, gram: so_far + F.get(weights, F.pmod(gram, F.lit(len(log_ratios))).cast("int")),
+        )
+
+    total = using_constant(log_ratios, "array<bigint>", add_up)
     return total / UNITS_PER_NAT / F.greatest(2 * F.size("grams_1") + F.size("grams_2"), F.lit(1))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from payerlake.functions.columns import select_once
 from payerlake.llm.fitting import minimise, sigmoid
-from payerlake.llm.frames import carried, constant, or_empty, with_results
+from payerlake.llm.frames import carried, or_empty, using_constant, with_results
 
 ALLOW, BLOCK = "allow", "block"
 NGRAM_SIZES = (3, 4, 5)
@@ -111,8 +111,11 @@ def judge_urls(urls: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = (),
     read whole. Rows are judged one by one, so repeated rows get equal results and no rows give no rows. Other
     columns pass through unless they have the name of a result.
     """
-    weights = constant(model.weights, "array<double>")
-    total = F.aggregate("features", F.lit(0.0), lambda so_far, bucket: so_far + F.get(weights, bucket))
+
+    def add_up(weights: Column) -> Column:
+        return F.aggregate("features", F.lit(0.0), lambda so_far, bucket: so_far + F.get(weights, bucket))
+
+    total = using_constant(model.weights, "array<double>", add_up)
     log_odds = model.bias + total / F.sqrt(F.greatest(F.size("features"), F.lit(1)))
     scored = select_once(
         _with_features(urls, carried(urls), len(model.weights)),

@@ -1,11 +1,13 @@
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
 
 from payerlake.llm import queries
 from payerlake.llm.quality_rules import COUNTS, QualityLimits, fit_log_ratios, judge_documents, keep_passing
+from payerlake.runtime import materialize
 from tests.llm.support import ODD_TEXTS, documents, frame, junk, plain_words, prose, stated_rows
 from tests.support.plans import plan_of
 
@@ -44,6 +46,16 @@ def test_junk_goes_and_clean_rows_stay_as_they_are(spark, without_broadcasts):
     assert Counter(map(tuple, keep_passing(docs, trusted).collect())) == Counter(clean + clean[:3])
 
 
+def test_rows_in_memory_are_judged_like_stored_ones_without_parsing_the_weights_for_each_ngram(spark):
+    chance = random.Random(6)
+    docs, log_ratios = documents(spark, [prose(chance, 30_000)]), chance.choices(range(-999, 999), k=2**15)
+    stored = judge_documents(materialize(docs, "docs"), log_ratios).collect()
+    began = time.monotonic()
+    assert judge_documents(docs, log_ratios).collect() == stored
+    # Parsing them for each of the 90,000 n-grams takes minutes.
+    assert time.monotonic() - began < 30
+
+
 def test_without_trusted_text_every_ratio_is_zero(spark):
     nothing = documents(spark, [])
     assert set(fit_log_ratios(documents(spark, ODD_TEXTS), nothing)) == {0}
