@@ -4,8 +4,9 @@ Trusted documents are the positives, and the whole corpus is unlabelled. The sha
 estimated as in Garg et al., "Mixture Proportion Estimation and PU Learning" (2021). A linear model then minimises the
 non-negative unbiased risk of Kiryo et al., "Positive-Unlabeled Learning with Non-Negative Risk Estimator" (2017).
 
-Texts are read once, into a few numbers each. The class prior, the unlabelled risk and the scores are SQL over all of
+Fitting reads the texts once, into a few numbers each. The class prior and the unlabelled risk are SQL over all of
 them. The optimiser steps on a bounded sample, whose risk it corrects by that of the whole corpus between its runs.
+A fitted model is applied within a scan, so filtering a corpus or a stream shuffles no text.
 """
 
 import math
@@ -17,9 +18,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payerlake.llm.batches import lists, sliced_batches
+from payerlake.functions.columns import select_once
+from payerlake.llm.batches import lists, sliced_columns
 from payerlake.llm.fitting import minimise, sigmoid
-from payerlake.llm.frames import attach, carried, with_trust
+from payerlake.llm.frames import carried, or_empty, with_results, with_trust
 from payerlake.llm.text_shape import FEATURES, shape_features
 from payerlake.runtime import materialize
 
@@ -71,11 +73,16 @@ def _features(sample: pa.Table) -> np.ndarray:
     return sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES)).astype(float)
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in sliced_batches(batches):
-        n_words, features = shape_features(batch["text"])
-        rows = batch.drop_columns("text").append_column("evidence", pa.array(n_words / (n_words + HALF_EVIDENCE_WORDS)))
-        yield rows.append_column("features", lists(features.ravel(), len(FEATURES) * np.arange(len(batch) + 1)))
+def _shape_of(text: str) -> Column:
+    @F.arrow_udf("evidence double, features array<float>")
+    def describe(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in sliced_columns(columns):
+            n_words, features = shape_features(texts)
+            evidence = pa.array(n_words / (n_words + HALF_EVIDENCE_WORDS))
+            rows = lists(features.ravel(), len(FEATURES) * np.arange(len(texts) + 1))
+            yield pa.StructArray.from_arrays([evidence, rows], ["evidence", "features"])
+
+    return describe(or_empty(text)).alias("shape")
 
 
 def _risk_as_bad(inputs: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
@@ -152,6 +159,28 @@ def _estimate_prior(described: DataFrame, positives: pa.Table, unlabelled: pa.Ta
     return min(float(share_all[cut] / share_trusted[cut]), 1.0)
 
 
+def _described(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
+    shapes = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), _shape_of("text"))
+    return materialize(with_trust(shapes.select("doc_id", "text_hash", "shape.*"), trusted_ids), "text-shapes")
+
+
+def _fit(described: DataFrame, settings: ClassifierSettings) -> tuple[LinearModel, float | None]:
+    usable = described.where("evidence > 0").withColumn("draw", F.xxhash64("doc_id", "text_hash"))
+    positives, unlabelled = (
+        rows.orderBy("draw").limit(settings.max_examples).select("draw", "evidence", "features").toArrow()
+        for rows in (usable.where("trusted"), usable)
+    )
+    if not len(positives):
+        return LinearModel.blank(positives), None
+    prior = _estimate_prior(usable, positives, unlabelled, settings.l2)
+    return _fit_non_negative(usable, positives, unlabelled, prior, settings), prior
+
+
+def _with_verdicts(shapes: DataFrame, model: LinearModel, settings: ClassifierSettings) -> DataFrame:
+    scored = shapes.withColumn("score", model.score())
+    return scored.withColumn("predicted", (F.col("score") >= settings.threshold).cast("int"))
+
+
 def score_quality(
     docs: DataFrame, trusted_ids: DataFrame, settings: ClassifierSettings = ClassifierSettings()
 ) -> DataFrame:
@@ -163,28 +192,33 @@ def score_quality(
     A text that is null or has no words scores 0 and is not learnt from. A row without ``doc_id`` is unlabelled. With
     no trusted text every other text scores 0.5 and the prior is null. No rows give no rows; other columns are ignored.
     """
-    schema = "doc_id bigint, text_hash bigint, evidence double, features array<float>"
-    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
-    described = materialize(with_trust(texts.mapInArrow(_describe, schema), trusted_ids), "text-shapes")
-    usable = described.where("evidence > 0").withColumn("draw", F.xxhash64("doc_id", "text_hash"))
-    positives, unlabelled = (
-        rows.orderBy("draw").limit(settings.max_examples).select("draw", "evidence", "features").toArrow()
-        for rows in (usable.where("trusted"), usable)
-    )
-    prior, model = None, LinearModel.blank(positives)
-    if len(positives):
-        prior = _estimate_prior(usable, positives, unlabelled, settings.l2)
-        model = _fit_non_negative(usable, positives, unlabelled, prior, settings)
-    return described.select("doc_id", "text_hash", model.score().alias("score")).withColumns(
-        {"predicted": (F.col("score") >= settings.threshold).cast("int"), "class_prior": F.lit(prior).cast("double")}
-    )
+    described = _described(docs, trusted_ids)
+    model, prior = _fit(described, settings)
+    class_prior = F.lit(prior).cast("double").alias("class_prior")
+    return _with_verdicts(described, model, settings).select("doc_id", "text_hash", "score", "predicted", class_prior)
+
+
+def fit_quality_model(
+    docs: DataFrame, trusted_ids: DataFrame, settings: ClassifierSettings = ClassifierSettings()
+) -> LinearModel:
+    """The model that `score_quality` fits to these documents, for `with_quality` to apply to any others."""
+    return _fit(_described(docs, trusted_ids), settings)[0]
+
+
+def with_quality(docs: DataFrame, model: LinearModel, settings: ClassifierSettings = ClassifierSettings()) -> DataFrame:
+    """Add to every row of a table or a stream the ``score`` and ``predicted`` of its whole ``text``.
+
+    Odd texts and ties fare as in `score_quality`. Rows are scored one by one, so repeated rows get equal results and
+    no rows give no rows. Other columns pass through unless they have the name of a result.
+    """
+    shapes = select_once(docs, carried(docs), _shape_of("text")).select("row", "shape.*")
+    return with_results(_with_verdicts(shapes, model, settings), "score", "predicted")
 
 
 def keep_predicted(
     docs: DataFrame, trusted_ids: DataFrame, settings: ClassifierSettings = ClassifierSettings()
 ) -> DataFrame:
     """The rows, unchanged, for which `score_quality` predicts good quality."""
-    name = F.struct(F.col("doc_id").cast("long").alias("doc_id"), "text_hash").alias("name")
-    rejected = score_quality(docs, trusted_ids, settings).where("predicted = 0").select(name, "predicted").distinct()
-    named = docs.select(carried(docs), "doc_id", F.xxhash64("text").alias("text_hash")).select("row", name)
-    return attach(named, rejected, "name").where("predicted IS NULL").select("row.*")
+    model = fit_quality_model(docs, trusted_ids, settings)
+    wrapped = docs.select(carried(docs).alias("document"), "text")
+    return with_quality(wrapped, model, settings).where("predicted = 1").select("document.*")

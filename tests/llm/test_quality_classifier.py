@@ -1,12 +1,20 @@
 import random
+import re
 from collections import Counter
 
 import pytest
 
 from payerlake.llm import queries
-from payerlake.llm.quality_classifier import ClassifierSettings, keep_predicted, score_quality
+from payerlake.llm.quality_classifier import (
+    ClassifierSettings,
+    fit_quality_model,
+    keep_predicted,
+    score_quality,
+    with_quality,
+)
 from payerlake.llm.tables import read_table
 from tests.llm.support import ODD_TEXTS, documents, frame, junk, prose
+from tests.support.plans import plan_of
 
 
 def first_ids(spark, count):
@@ -50,3 +58,20 @@ def test_the_query_predicts_held_out_labels(spark, data_folder, folder):
     rows = queries.quality_scores(spark, data_dir).join(read_table(spark, data_dir, "labels"), "doc_id")
     outcomes = Counter((row.quality, row.predicted) for row in rows.where("held_out").collect())
     assert outcomes[1, 0] <= 0.02 * outcomes[1, 1] and outcomes[0, 1] <= 0.15 * outcomes[0, 0]
+
+
+def test_filtering_is_one_scan_that_describes_each_text_once(spark, corpus_dir, without_broadcasts):
+    plan = plan_of(keep_predicted(read_table(spark, corpus_dir, "documents"), first_ids(spark, 50)))
+    assert not re.search("Exchange|Join", plan) and plan.count("ArrowEvalPython") == plan.count("FileScan") == 1
+
+
+def test_a_fitted_model_scores_a_stream_as_it_scored_the_corpus(spark, tmp_path):
+    chance = random.Random(6)
+    docs = documents(spark, [*(make(chance, 60) for make in [prose] * 80 + [junk] * 20), *ODD_TEXTS])
+    arrived, scored, progress = (str(tmp_path / name) for name in ("arrived", "scored", "progress"))
+    docs.write.parquet(arrived)
+    model = fit_quality_model(docs, first_ids(spark, 40))
+    writer = with_quality(spark.readStream.schema(docs.schema).parquet(arrived), model).writeStream
+    writer.trigger(availableNow=True).start(scored, checkpointLocation=progress).awaitTermination()
+    wanted = dict(score_quality(docs, first_ids(spark, 40)).select("doc_id", "score").collect())
+    assert dict(spark.read.parquet(scored).select("doc_id", "score").collect()) == pytest.approx(wanted)
