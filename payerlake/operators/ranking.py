@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payerlake.functions.numbers import or_zero
-from payerlake.operators.skew import SALT, salted
+from payerlake.operators.skew import MAX_HOT_KEYS, ROWS_PER_SALT, SALT, salted
 
 # A band is 1/64 of its values wide, so 38-digit numbers of either sign make fewer than 12,000 bands.
 BANDS_PER_E_FOLD = 64
@@ -23,39 +23,48 @@ def _band(value: Column, descending: bool) -> Column:
     return F.coalesce(F.floor(F.signum(number) * F.log1p(F.abs(number)) * BANDS_PER_E_FOLD), F.lit(-BEYOND_ALL_BANDS))
 
 
-def rank_values(
-    rows: DataFrame, value: str, within: Sequence[str] = (), keeping: Sequence[str] = (), descending: bool = True
-) -> DataFrame:
+def _levels(rows: DataFrame, value: str, by: Sequence[str], descending: bool) -> DataFrame:
+    """Each distinct value with its ``ties``, their ``_sum`` and its ``_band``."""
+    amount = F.col(value)
+    return (
+        rows.groupBy(*by, value)
+        .agg(F.count("*").alias("ties"))
+        .withColumns({"_band": _band(amount, descending), "_sum": amount * F.col("ties").cast("decimal(15,0)")})
+    )
+
+
+def _offsets(levels: DataFrame, within: Sequence[str], stretch: Sequence[str]) -> DataFrame:
+    """For each stretch of the ranking order: what comes before it, its own sum, and the totals of its group."""
+    in_order = Window.partitionBy(*within).orderBy(*stretch)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    every = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        levels.groupBy(*within, *stretch)
+        .agg(F.sum("ties").alias("ties"), F.sum("_sum").alias("_own_sum"))
+        .select(
+            *within,
+            *stretch,
+            "_own_sum",
+            or_zero(F.sum("ties").over(earlier)).alias("_rows_before"),
+            or_zero(F.sum("_own_sum").over(earlier)).alias("_sum_before"),
+            F.sum("ties").over(every).alias("population"),
+            F.sum("_own_sum").over(every).alias("grand_total"),
+        )
+    )
+
+
+def rank_values(rows: DataFrame, value: str, within: Sequence[str] = (), descending: bool = True) -> DataFrame:
     """Rank the values of a numeric column, nulls first, in each group of the non-null ``within`` columns.
 
-    Ties are counted before anything is shuffled. There is one row per group, value and ``keeping`` columns:
+    Ties are counted before anything is shuffled. There is one row per group and value:
 
     - ``ties``: the input rows that it stands for;
     - ``rank``: 1 plus the input rows strictly before it;
     - ``running_total``: the sum of the input values up to it, all its ties included;
     - ``population`` and ``grand_total``: the group's input rows and their sum.
     """
-    amount = F.col(value)
-    levels = (
-        rows.groupBy(*within, value, *keeping)
-        .agg(F.count("*").alias("ties"))
-        .withColumns({"_band": _band(amount, descending), "_sum": amount * F.col("ties").cast("decimal(15,0)")})
-    )
-    band = [*within, "_band"]
-    all_bands = Window.partitionBy(*within).orderBy("_band")
-    earlier_bands = all_bands.rowsBetween(Window.unboundedPreceding, -1)
-    every_band = all_bands.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        levels.groupBy(*band)
-        .agg(F.sum("ties").alias("ties"), F.sum("_sum").alias("_sum"))
-        .select(
-            *band,
-            or_zero(F.sum("ties").over(earlier_bands)).alias("_rows_before"),
-            or_zero(F.sum("_sum").over(earlier_bands)).alias("_sum_before"),
-            F.sum("ties").over(every_band).alias("population"),
-            F.sum("_sum").over(every_band).alias("grand_total"),
-        )
-    )
+    amount, band = F.col(value), [*within, "_band"]
+    levels = _levels(rows, value, within, descending)
     in_band = Window.partitionBy(*band).orderBy(amount.desc() if descending else amount.asc())
     through_ties = in_band.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     only_ties = in_band.rangeBetween(Window.currentRow, Window.currentRow)
@@ -66,11 +75,10 @@ def rank_values(
                 "_sum_through": F.sum("_sum").over(through_ties),
             }
         )
-        .join(offsets, band)
+        .join(_offsets(levels, within, ["_band"]), band)
         .selectExpr(
             *within,
             value,
-            *keeping,
             "ties",
             "_rows_before + _rows_ahead + 1 AS rank",
             "_sum_before + _sum_through AS running_total",
@@ -80,11 +88,39 @@ def rank_values(
     )
 
 
-def with_rank(rows: DataFrame, value: str, identity: str, descending: bool = True) -> DataFrame:
-    """Add the columns of `rank_values` to every row. A salt from ``identity`` splits values that many share."""
-    spread = salted(rows, identity)
-    ranks = rank_values(spread, value, keeping=[SALT], descending=descending).withColumnsRenamed(
-        {value: "_ranked_value", SALT: "_ranked_salt"}
+def with_rank(
+    rows: DataFrame, value: str, identity: str, descending: bool = True, rows_per_salt: int = ROWS_PER_SALT
+) -> DataFrame:
+    """Add ``rank``, ``running_total``, ``population`` and ``grand_total``, as in `rank_values`, to every row.
+
+    The rows are shuffled once, by band. A value with more than ``rows_per_salt`` ties is cut out of its band, as a
+    stretch of its own. Its rows need only that stretch's totals, so a salt from ``identity`` can split them.
+    """
+    amount, stretch = F.col(value), ["_band", "_hot_ahead", "_is_hot"]
+    levels = _levels(rows, value, [], descending)
+    hottest = levels.where(F.col("ties") > rows_per_salt).orderBy(F.desc("ties"), value).limit(MAX_HOT_KEYS)
+    hot_by_band = F.broadcast(hottest.groupBy("_band").agg(F.collect_list(value).alias("_hot")))
+
+    def in_stretches(banded: DataFrame) -> DataFrame:
+        hot = F.coalesce("_hot", F.array())
+        ahead = F.filter(hot, lambda other: other > amount if descending else other < amount)
+        is_hot = amount.isNull() | F.array_contains(hot, amount)
+        return banded.join(hot_by_band, "_band", "left").withColumns({"_hot_ahead": F.size(ahead), "_is_hot": is_hot})
+
+    # One row for each band, and up to two more for each hot value.
+    offsets = F.broadcast(_offsets(in_stretches(levels), [], stretch))
+    placed = salted(in_stretches(rows.withColumn("_band", _band(amount, descending))), identity)
+    in_stretch = Window.partitionBy(*stretch, SALT).orderBy(amount.desc() if descending else amount.asc())
+    sum_through = F.when(F.col("_is_hot"), F.col("_own_sum")).otherwise(F.col("_sum_through"))
+    return (
+        placed.withColumn(SALT, F.when(F.col("_is_hot"), F.col(SALT)))
+        .withColumns({"_place": F.rank().over(in_stretch), "_sum_through": F.sum(value).over(in_stretch)})
+        .join(offsets, stretch, "left")
+        .select(
+            *rows.columns,
+            (F.col("_rows_before") + F.col("_place")).alias("rank"),
+            (F.col("_sum_before") + sum_through).alias("running_total"),
+            "population",
+            "grand_total",
+        )
     )
-    same_level = F.col(value).eqNullSafe(F.col("_ranked_value")) & (F.col(SALT) == F.col("_ranked_salt"))
-    return spread.join(ranks, same_level).drop(SALT, "_ranked_value", "_ranked_salt", "ties")

@@ -64,6 +64,13 @@ def test_only_bands_of_the_ranking_meet_in_one_task(spark, data_folder):
     assert all("HashAggregate(keys=[_band" in line for line in gathered)
 
 
+def test_ranking_shuffles_the_members_once_after_joining_their_spend(spark, data_folder, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    plan = plan_of(reports.patient_cost_ranking(spark, data_folder("made-up")))
+    assert len(re.findall(r"- Exchange hashpartitioning\(.*_salt", plan)) == 1
+    assert all("patient_id" in keys for keys in re.findall(r"SortMergeJoin \[(.*?)\]", plan))
+
+
 def test_validating_a_bronze_batch_opens_one_partition_and_stays_compiled(spark, warehouse):
     bronze.append_rows(warehouse, CLAIMS, raw_rows(spark, CLAIMS, {}), Run())
     validation = CLAIMS.contract.validate(bronze.read_batch(warehouse, CLAIMS, BATCH))
