@@ -7,7 +7,7 @@ Commas separate cells, and LF, CRLF or CR ends a record. A cell that starts with
 commas, line breaks and doubled quotes up to its closing quote; any other quote is an ordinary character.
 A leading byte order mark and empty lines are skipped.
 
-Files of every size take one path. Spark's text source splits and reads them, once, and their lines are gathered
+Spark's file sources read each file once, a large one in splits. Whatever its size, its lines are then gathered
 into *pieces*. Where a piece ends inside a quoted cell, the rest of that record is moved to it. Each piece is then
 parsed, and a few numbers per piece decide whether its file is sound.
 """

@@ -1,10 +1,11 @@
 """Measure, read and write files from a list of paths."""
 
 import re
-from collections.abc import Callable, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
-from functools import cache
-from typing import TypeVar
+from functools import cache, partial, reduce
+from typing import NamedTuple, TypeVar
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
@@ -12,46 +13,89 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payerlake.runtime import literal_rows
+from payerlake.runtime import literal_rows, run_together
 from payerlake.sources.folders import Folder
 
 T = TypeVar("T")
 
+# Up to so many files of a folder are looked up one by one. For more, Spark lists the folder.
+FEW_FILES = 32
+
+# Spark takes every file for megabytes of work, and would start a task for each handful of small ones.
+FILES_PER_TASK = 2_000
+BYTES_PER_TASK = 16 * 1024 * 1024
+
+# Setting up Spark's line reader costs far more than reading a small file, so uncompressed ones are read whole.
+SMALL_FILE_BYTES = 1024 * 1024
+PLAIN_SUFFIXES = (".csv", ".tsv", ".txt")
+
 _GLOB_MARK = re.compile(r"[\\*?\[\]{}]")
+_URI = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
+
+
+class Listing(NamedTuple):
+    """A ``folder`` as Spark has listed it: a ``scan`` of its whole files, and their ``sizes`` by name."""
+
+    folder: str
+    scan: DataFrame
+    sizes: dict[str, int]
+
+    @classmethod
+    def of(cls, spark: SparkSession, folder: str, expected_files: int) -> "Listing":
+        """No file is opened. Empty and hidden ones are left out."""
+        scan = _scan(spark, "binaryFile", [folder])
+        found = _in_full_tasks(scan.selectExpr(f"{_name_in(folder)} AS name", "length"), expected_files).toArrow()
+        return cls(folder, scan, dict(zip(found["name"].to_pylist(), found["length"].to_pylist(), strict=True)))
+
+    def only(self, names: set[str]) -> str:
+        """A filter that Spark applies before it opens any file. Names are given in hex, which needs no escaping."""
+        others = self.sizes.keys() - names
+        test, shorter = ("IN", names) if len(names) < len(others) else ("NOT IN", others)
+        listed = ", ".join(f"'{name.encode().hex().upper()}'" for name in sorted(shorter))
+        return f"hex({_name_in(self.folder)}) {test} ({listed})" if others else "true"
 
 
 @dataclass(frozen=True)
 class FileList:
-    """Listed files, and what their ``folders`` hold. Like any file source of Spark's, it keeps names but no content.
+    """Listed files. Like any file source of Spark's, it keeps names but no content.
 
     Each entry has the list's columns, its ``uri``, its ``file_size_bytes`` unless it is absent, and the ``error``
-    if its folder could not be listed.
+    if its folder could not be listed. The folders that hold many of them have ``listings``.
     """
 
     spark: SparkSession
     columns: str
     entries: list[dict]
-    folders: Mapping[str, Mapping[str, int | None]]
+    listings: Mapping[str, Listing]
 
     @classmethod
     def of(cls, files: DataFrame) -> "FileList":
-        """Look up every ``path``, with one listing for each folder."""
-        spark, entries, folders = files.sparkSession, files.toArrow().to_pylist(), {}
+        """Look up every ``path``, with at most one listing for each folder."""
+        spark, entries = files.sparkSession, files.toArrow().to_pylist()
+        by_parent, listings = defaultdict(list), {}
+        for entry in entries:
+            parent, name = entry["path"].rsplit("/", 1)
+            by_parent[parent].append((name, entry))
 
-        @cache
-        def look_into(path: str) -> tuple[str, dict, str | None]:
+        def measure(folder: Folder, names: set[str]) -> dict[str, int]:
+            if not folder.has():
+                return {}
+            if len(names) <= FEW_FILES:
+                return folder.file_sizes(names)
+            listing = listings[folder.uri] = Listing.of(spark, folder.uri, len(names))
+            return listing.sizes | folder.file_sizes(names - listing.sizes.keys())
+
+        def look_into(parent: str) -> None:
             try:
-                folder = Folder(spark, path)
-                folders[folder.uri] = folder.entries()
-            except Py4JJavaError as error:
-                return path, {}, _described(error.java_exception)
-            return folder.uri, folders[folder.uri], None
+                folder = Folder(spark, parent)
+                uri, sizes, error = folder.uri, measure(folder, {name for name, _ in by_parent[parent]}), None
+            except Py4JJavaError as failure:
+                uri, sizes, error = parent, {}, _described(failure.java_exception)
+            for name, entry in by_parent[parent]:
+                entry.update(uri=f"{uri}/{name}", file_size_bytes=sizes.get(name), error=error)
 
-        for entry in entries:
-            parent, name = entry["path"].rsplit("/", 1)
-            uri, sizes, error = look_into(parent)
-            entry.update(uri=f"{uri}/{name}", file_size_bytes=sizes.get(name), error=error)
-        return cls(spark, files.schema.toNullable().toDDL(), entries, folders)
+        run_together(spark, [partial(look_into, parent) for parent in by_parent])
+        return cls(spark, files.schema.toNullable().toDDL(), entries, listings)
 
     def to_frame(self, errors: Mapping[str, str] | None = None) -> DataFrame:
         """The entries, with any further ``errors`` by URI."""
@@ -78,18 +122,54 @@ class FileList:
     def _lines(self, wanted: set[str]) -> DataFrame:
         if not wanted:
             return literal_rows(self.spark, [], "uri string, block bigint, number bigint, text string")
-        paths = []
-        for folder, sizes in self.folders.items():
-            # Spark looks up each path by itself, so a folder that holds nothing else with content is named whole.
-            filled = {f"{folder}/{name}" for name, size in sizes.items() if size != 0}
-            paths += [folder] if filled and filled <= wanted else sorted(filled & wanted)
-        lines = self.spark.read.text([_GLOB_MARK.sub(r"\\\g<0>", path) for path in paths], lineSep="\n")
-        return lines.selectExpr(
-            "url_decode(replace(_metadata.file_path, '+', '%2B')) AS uri",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS number",
-            "value AS text",
-        )
+        parts, single = [], set(wanted)
+        for folder, listing in sorted(self.listings.items()):
+            sizes = {name: size for name, size in listing.sizes.items() if f"{folder}/{name}" in single}
+            taken = {name for name, size in sizes.items() if size <= SMALL_FILE_BYTES and name.endswith(PLAIN_SUFFIXES)}
+            if taken:
+                parts.append(_lines_of_whole(listing.scan.where(listing.only(taken))))
+            # Spark starts a task to look up each path, so many files are named by their folder.
+            if len(rest := sizes.keys() - taken) > FEW_FILES:
+                parts.append(_lines_of_text(_scan(self.spark, "text", [folder]).where(listing.only(rest))))
+                taken |= rest
+            single -= {f"{folder}/{name}" for name in taken}
+        if single:
+            parts.append(_lines_of_text(_scan(self.spark, "text", sorted(single))))
+        size = sum(entry["file_size_bytes"] for entry in self.entries if entry["uri"] in wanted)
+        return _in_full_tasks(reduce(DataFrame.union, parts), len(wanted), size)
+
+
+def _scan(spark: SparkSession, source: str, paths: Collection[str]) -> DataFrame:
+    literal = [_GLOB_MARK.sub(r"\\\g<0>", path) for path in paths]
+    # Without this lookup, a subfolder named like a partition would hide the files beside it.
+    return spark.read.load(literal, source, lineSep="\n", recursiveFileLookup=True)
+
+
+def _name_in(folder: str) -> str:
+    """SQL for the path of a scanned file, relative to a folder."""
+    return f"substr({_URI}, {len(folder) + 2})"
+
+
+def _lines_of_text(scan: DataFrame) -> DataFrame:
+    order = ["_metadata.file_block_start AS block", "monotonically_increasing_id() AS number"]
+    return scan.selectExpr(f"{_URI} AS uri", *order, "value AS text")
+
+
+def _lines_of_whole(scan: DataFrame) -> DataFrame:
+    """The text source's lines, without a byte order mark. Splitting would repair bad UTF-8, so that stays one line."""
+    text = "string(if(substr(content, 1, 3) = X'EFBBBF', substr(content, 4), content)) AS text"
+    lines = F.when(F.is_valid_utf8("text"), F.split("text", "\n")).otherwise(F.array("text"))
+    return (
+        scan.selectExpr(f"{_URI} AS uri", text)
+        .select("uri", lines.alias("lines"))
+        .selectExpr("uri", "posexplode(slice(lines, 1, size(lines) - int(element_at(lines, -1) = '')))")
+        .selectExpr("uri", "0L AS block", "bigint(pos) AS number", "col AS text")
+    )
+
+
+def _in_full_tasks(scan: DataFrame, files: int, size: int = 0) -> DataFrame:
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.coalesce(max(cores, files // FILES_PER_TASK + size // BYTES_PER_TASK))
 
 
 def _described(exception) -> str:

@@ -1,6 +1,7 @@
 """The few folder operations that Spark's readers and writers lack, on any file system that Spark can use."""
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -32,10 +33,10 @@ class Folder:
         matches = self._files.globStatus(self._child(pattern)) or []
         return [match.getPath().toString().removeprefix(f"{self.uri}/") for match in matches]
 
-    def entries(self) -> dict[str, int | None]:
-        """The size of each file directly in this folder, by name. Folders have none."""
-        listed = self._files.listStatus(self._child("")) if self.has() else []
-        return {entry.getPath().getName(): entry.getLen() if entry.isFile() else None for entry in listed}
+    def file_sizes(self, names: Iterable[str]) -> dict[str, int]:
+        """The size of each of these that is a file, by name. Every name costs several calls to the JVM."""
+        found = {name: self._files.getFileStatus(self._child(name)) for name in names if self.has(name)}
+        return {name: status.getLen() for name, status in found.items() if status.isFile()}
 
     def size_bytes(self, name: str) -> int:
         """The size of all files at or under a path."""
