@@ -67,8 +67,8 @@ def run_daily_load(
         warehouse.set_up()
     with RunLog(warehouse, settings.job_name, batch_date) as trail:
         load = _DailyLoad(warehouse, batch_date, settings, trail)
-        load.to_bronze(landing.expected_files(batch_date))
-        load.check_gate(load.to_silver())
+        extracted = load.to_bronze(landing.expected_files(batch_date))
+        load.check_gate(load.to_silver(extracted))
         load.to_gold()
     return trail.run.run_id
 
@@ -80,7 +80,7 @@ class _DailyLoad:
     settings: LoadSettings
     trail: RunLog
 
-    def to_bronze(self, expected: DataFrame) -> None:
+    def to_bronze(self, expected: DataFrame) -> Mapping[str, StepCounts]:
         outcomes = {name: self._failure("bronze", f"{name}: no file is expected") for name in ENTITY_NAMES}
 
         def extract() -> list[StepCounts | LoadFailed]:
@@ -96,11 +96,13 @@ class _DailyLoad:
         problems = [str(outcome) for outcome in outcomes.values() if isinstance(outcome, LoadFailed)]
         if problems:
             raise self._failure("bronze", "; ".join(problems))
+        return outcomes
 
-    def to_silver(self) -> list[StepCounts]:
+    def to_silver(self, extracted: Mapping[str, StepCounts]) -> list[StepCounts]:
         def merge(entity: Entity) -> StepCounts:
             raw = bronze.read_batch(self.warehouse, entity, self.batch_date)
-            return load_silver(self.warehouse, entity.with_null_tokens(self.settings.null_tokens), raw, self.trail.run)
+            entity, is_repeat = entity.with_null_tokens(self.settings.null_tokens), not extracted[entity.name].rows_out
+            return load_silver(self.warehouse, entity, raw, self.trail.run, is_repeat)
 
         return self._run_steps({f"silver_{entity.name}": partial(merge, entity) for entity in ENTITIES})
 
@@ -121,7 +123,7 @@ class _DailyLoad:
             return StepCounts(rows_out=gold.build_dim_patient(warehouse, warehouse.read("patients"), self.batch_date))
 
         def facts(entity: Entity) -> StepCounts:
-            return StepCounts(rows_out=gold.refresh_facts(warehouse, entity).published)
+            return StepCounts(rows_out=gold.refresh_stale_facts(warehouse, entity).published)
 
         fact_steps = {f"gold_fact_{entity.name}": partial(facts, entity) for entity in ENTITIES if entity.fact_date}
         self._run_step("gold_dim_date", days)

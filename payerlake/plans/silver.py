@@ -6,7 +6,7 @@ day by day would give. No row overrides one of a later batch, so an earlier day
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from payerlake.functions.clinical import length_of_stay
@@ -23,10 +23,11 @@ from payerlake.runtime import materialize, run_together
 log = logging.getLogger(__name__)
 
 
-def load_silver(warehouse: Warehouse, entity: Entity, raw: DataFrame, run: Run) -> StepCounts:
+def load_silver(warehouse: Warehouse, entity: Entity, raw: DataFrame, run: Run, is_repeat: bool = False) -> StepCounts:
     """Validate raw rows, which are read once, quarantine the invalid ones and merge the rest.
 
-    ``rows_out`` counts the patient versions opened, or the distinct valid claims or encounters.
+    ``rows_out`` counts the patient versions opened, or the distinct valid claims or encounters. For ``is_repeat``,
+    see `merge_valid_rows`.
     """
     seen, sent = Observation(), F.struct(*entity.contract.field_names)
     outcomes = entity.contract.validate(raw.withColumn("sent", sent)).outcomes()
@@ -43,7 +44,7 @@ def load_silver(warehouse: Warehouse, entity: Entity, raw: DataFrame, run: Run)
 
     def merge() -> int:
         has_valid_rows = found["rows_in"] > found["rows_rejected"]
-        return merge_valid_rows(warehouse, entity, checked.where("is_valid")) if has_valid_rows else 0
+        return merge_valid_rows(warehouse, entity, checked.where("is_valid"), is_repeat) if has_valid_rows else 0
 
     rows_out, _ = run_together(warehouse.spark, [merge, set_aside])
     counts = StepCounts(found["rows_in"], rows_out, found["rows_rejected"])
@@ -51,14 +52,20 @@ def load_silver(warehouse: Warehouse, entity: Entity, raw: DataFrame, run: Run)
     return counts
 
 
-def merge_valid_rows(warehouse: Warehouse, entity: Entity, accepted: DataFrame) -> int:
+def merge_valid_rows(warehouse: Warehouse, entity: Entity, accepted: DataFrame, is_repeat: bool = False) -> int:
     """Merge typed rows, and return the patient versions opened or the distinct claims or encounters.
 
-    A row replaces a stored one of its own batch date, as a corrected file must.
+    A row replaces a stored one of its own batch date, as a corrected file must. ``is_repeat`` changes no result: it
+    has claims and encounters compared with the stored ones first, and their table rewritten only if it would change.
     """
     if entity.name == PATIENTS.name:
         return _merge_history(warehouse, accepted)
-    return warehouse[entity.name].upsert(latest_rows(entity, accepted), order=["batch_date"]).incoming
+    table, latest = warehouse[entity.name], latest_rows(entity, accepted)
+    if is_repeat:
+        incoming, changed = _count_changes(table.read(), table.spec.typed(latest), entity.key)
+        if not changed:
+            return incoming
+    return table.upsert(latest, order=["batch_date"]).incoming
 
 
 def latest_rows(entity: Entity, accepted: DataFrame) -> DataFrame:
@@ -77,6 +84,14 @@ def patient_sightings(accepted: DataFrame) -> DataFrame:
     )
 
 
+def _count_changes(stored: DataFrame, latest: DataFrame, key: str) -> Row:
+    """The number of rows, and of those that a merge would add or change. Stored rows of earlier batches never match."""
+    recent = stored.where(F.col("batch_date") >= latest.agg(F.min("batch_date")).scalar())
+    old, new = (rows.select(key, F.struct("*").alias(side)) for side, rows in (("old", recent), ("new", latest)))
+    is_change = "old IS NULL OR (old.batch_date <= new.batch_date AND NOT (old <=> new))"
+    return new.join(old, key, "left").selectExpr("count(*)", f"count_if({is_change})").first()
+
+
 def _merge_history(warehouse: Warehouse, accepted: DataFrame) -> int:
     """Open and close versions in one write, so that no reader sees a patient without a current one."""
     table, seen = warehouse[PATIENTS.name], Observation()
