@@ -117,11 +117,13 @@ class Table:
         """Merge in one row per key; see `payerlake.operators.merge.upsert`."""
         if not self.current.number:
             return self.replace(rows)
-        return self._write(upsert(self.read(), self.aligned(self.spec.typed(rows)), self.spec.key, order), True)
+        stored, incoming = self.read(), self.spec.typed(rows)
+        # Both sides may hold the same keys. Sized by their sum, a table would outgrow the buckets of its source.
+        return self._write(upsert(stored, self.aligned(incoming), self.spec.key, order), True, [stored, incoming])
 
     def replace(self, rows: DataFrame, is_aligned: bool = False) -> Written:
         """Make these rows the whole table. Rows that are still partitioned like the stored ones are not moved."""
-        return self._write(self.spec.typed(rows).withColumn(INCOMING, F.lit(True)), is_aligned)
+        return self._write(self.spec.typed(rows).withColumn(INCOMING, F.lit(True)), is_aligned, [rows])
 
     def superseded_folders(self) -> list[str]:
         """The folders of earlier versions. They may be deleted once no running query reads them."""
@@ -137,9 +139,9 @@ class Table:
             return read_bucketed(self.spark, path, self.spec.columns, self.spec.key, version.buckets)
         return self.spark.read.schema(self.spec.schema).parquet(path) if version.number else self.spec.empty(self.spark)
 
-    def _write(self, rows: DataFrame, is_aligned: bool) -> Written:
+    def _write(self, rows: DataFrame, is_aligned: bool, sized_by: Sequence[DataFrame]) -> Written:
         stored_buckets = self.current.buckets
-        buckets = max(bucket_count(rows), stored_buckets) if self.spec.bucketed else 0
+        buckets = max(*map(bucket_count, sized_by), stored_buckets) if self.spec.bucketed else 0
         if buckets and not (is_aligned and buckets == stored_buckets):
             rows = rows.repartition(buckets, *self.spec.key)
         # Numbers of attempts that never finished are not used again.
