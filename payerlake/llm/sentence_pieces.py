@@ -130,6 +130,10 @@ class PieceModel:
         firsts = visible[np.searchsorted(visible, offsets[:-1])]
         ids[firsts[firsts < offsets[1:]]] += size
         data, bounds = texts_of(self._surfaces.take(ids))
+        # A control piece ends a run of bytes, so a continuation byte after it is swapped for one that is never valid.
+        breaks = bounds[:-1][(np.diff(bounds) == 0) & (bounds[:-1] < len(data))]
+        data = data.copy()
+        data[breaks[data[breaks] & 0xC0 == 0x80]] = 0xFF
         joined = Texts(data, bounds[offsets]).to_arrow()
         try:
             return joined.cast(pa.string())

@@ -105,6 +105,11 @@ def test_any_ids_decode_as_in_the_library(model, library, ids):
     assert model.decode(pa.array(ids, pa.list_(pa.int64()))).to_pylist() == [library.decode(one) or "" for one in ids]
 
 
+def test_bytes_on_either_side_of_a_control_piece_make_no_character(model, library):
+    ids = [[197, 1, 131], [229, 133, 2, 175], [1, 197, 131, 2], [131], [197, 131, 1]]
+    assert model.decode(pa.array(ids, pa.list_(pa.int64()))).to_pylist() == [library.decode(one) for one in ids]
+
+
 def test_odd_rows_make_the_round_trip(spark, odd_docs, model_file, library):
     encoded = encode_pieces(odd_docs, model_file, verify=True).withColumnRenamed("text", "original")
     rows = decode_pieces(encoded, model_file).collect()
