@@ -5,6 +5,7 @@ day by day would give. No row overrides one of a later batch, so an earlier day
 """
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
@@ -43,8 +44,8 @@ def load_silver(warehouse: Warehouse, entity: Entity, raw: DataFrame, run: Run,
             quarantine(warehouse, rejects_of(entity, invalid), run, found["days"])
 
     def merge() -> int:
-        has_valid_rows = found["rows_in"] > found["rows_rejected"]
-        return merge_valid_rows(warehouse, entity, checked.where("is_valid"), is_repeat) if has_valid_rows else 0
+        valid = found["rows_in"] - found["rows_rejected"]
+        return merge_valid_rows(warehouse, entity, checked.where("is_valid"), is_repeat, valid) if valid else 0
 
     rows_out, _ = run_together(warehouse.spark, [merge, set_aside])
     counts = StepCounts(found["rows_in"], rows_out, found["rows_rejected"])
@@ -52,20 +53,23 @@ def load_silver(warehouse: Warehouse, entity: Entity, raw: DataFrame, run: Run,
     return counts
 
 
-def merge_valid_rows(warehouse: Warehouse, entity: Entity, accepted: DataFrame, is_repeat: bool = False) -> int:
+def merge_valid_rows(
+    warehouse: Warehouse, entity: Entity, accepted: DataFrame, is_repeat: bool = False, at_most: int | None = None
+) -> int:
     """Merge typed rows, and return the patient versions opened or the distinct claims or encounters.
 
     A row replaces a stored one of its own batch date, as a corrected file must. ``is_repeat`` changes no result: it
     has claims and encounters compared with the stored ones first, and their table rewritten only if it would change.
+    Knowing that the rows number ``at_most`` a few saves sorting the stored ones.
     """
     if entity.name == PATIENTS.name:
-        return _merge_history(warehouse, accepted)
+        return _merge_history(warehouse, accepted, at_most)
     table, latest = warehouse[entity.name], latest_rows(entity, accepted)
     if is_repeat:
         incoming, changed = _count_changes(table.read(), table.spec.typed(latest), entity.key)
         if not changed:
             return incoming
-    return table.upsert(latest, order=["batch_date"]).incoming
+    return table.upsert(latest, order=["batch_date"], at_most=at_most).incoming
 
 
 def latest_rows(entity: Entity, accepted: DataFrame) -> DataFrame:
@@ -92,11 +96,12 @@ def _count_changes(stored: DataFrame, latest: DataFrame, key: str) -> Row:
     return new.join(old, key, "left").selectExpr("count(*)", f"count_if({is_change})").first()
 
 
-def _merge_history(warehouse: Warehouse, accepted: DataFrame) -> int:
+def _merge_history(warehouse: Warehouse, accepted: DataFrame, at_most: int | None) -> int:
     """Open and close versions in one write, so that no reader sees a patient without a current one."""
     table, seen = warehouse[PATIENTS.name], Observation()
     history, sightings = table.read(), table.aligned(patient_sightings(accepted))
     changes = history_changes(history, sightings, PATIENTS.key).observe(seen, F.count_if("opens").alias("opened"))
-    merged = apply_changes(history, materialize(changes, "versions"), PATIENTS.key, table.aligned)
+    for_lookup = partial(table.aligned, at_most=at_most)
+    merged = apply_changes(history, materialize(changes, "versions"), PATIENTS.key, table.aligned, for_lookup)
     table.replace(merged, is_aligned=True)
     return seen.get["opened"]

@@ -7,13 +7,13 @@ Commas separate cells, and LF, CRLF or CR ends a record. A cell that starts with
 commas, line breaks and doubled quotes up to its closing quote; any other quote is an ordinary character.
 A leading byte order mark and empty lines are skipped.
 
-Spark's file sources read each file once, a large one in splits. Whatever its size, its lines are then gathered
+Spark's file sources read each file once, a large one in splits. Whatever its size, its lines are then joined
 into *pieces*. Where a piece ends inside a quoted cell, the rest of that record is moved to it. Each piece is then
 parsed, and a few numbers per piece decide whether its file is sound.
 """
 
 from collections.abc import Sequence
-from functools import cache, partial
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, Window
@@ -53,7 +53,7 @@ def read_csv_files(
     files: FileList, null_tokens: Sequence[str] = NULL_TOKENS, piece_lines: int = PIECE_LINES
 ) -> CsvScan:
     """Read the listed files, whose paths differ. What becomes of one file never affects another."""
-    (pieces, has_open_quotes), errors = files.read_lines(partial(_gather, piece_lines=piece_lines))
+    (pieces, has_open_quotes), errors = files.read_lines(_write_pieces, piece_lines)
     parsed = materialize(_parse(_mend(pieces) if has_open_quotes else pieces), "csv-records")
     listed = files.to_frame(errors)
     verdicts = materialize(_judge(listed.join(parsed.drop("records"), "uri", "left")), "csv-verdicts")
@@ -98,12 +98,11 @@ def _cells(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(as_written, unquoted)).otherwise(F.split(record, ","))
 
 
-def _gather(lines: DataFrame, piece_lines: int) -> tuple[DataFrame, bool]:
+def _write_pieces(lines: DataFrame) -> tuple[DataFrame, bool]:
     """The written pieces, and whether any ``opens`` a quote that it does not close."""
-    seen, text = Observation(), F.array_join(F.sort_array(F.collect_list(F.struct("number", "text")))["text"], "\n")
+    seen = Observation()
     pieces = (
-        lines.groupBy("uri", F.expr(f"struct(block, number div {piece_lines} AS part) AS piece"))
-        .agg(F.concat(text, F.lit("\n")).alias("text"))
+        lines.selectExpr("uri", "struct(block, number AS part) AS piece", "concat(text, chr(10)) AS text")
         .withColumns({"is_text": F.is_valid_utf8("text"), "opens": _ends_in_quotes(F.col("text"))})
         .observe(seen, F.count_if("opens").alias("open"))
     )

@@ -102,41 +102,53 @@ class FileList:
         rows = [entry | {"error": (errors or {}).get(entry["uri"], entry["error"])} for entry in self.entries]
         return literal_rows(self.spark, rows, f"{self.columns}, uri string, file_size_bytes bigint, error string")
 
-    def read_lines(self, action: Callable[[DataFrame], T]) -> tuple[T, dict[str, str]]:
+    def read_lines(self, action: Callable[[DataFrame], T], per_row: int = 1) -> tuple[T, dict[str, str]]:
         """Run an action on the lines of all readable files, and return its result and the errors of the others.
 
-        A line has its file's ``uri``, its ``text`` up to the next line feed, and a ``block`` and ``number`` that give
-        its order. When Spark has given up retrying a file, the action starts again without that file.
+        A row has its file's ``uri``, the ``text`` of up to ``per_row`` lines without the last line feed, and a
+        ``block`` and ``number`` that give its order. When Spark has given up retrying a file, the action starts again
+        without that file.
         """
         errors: dict[str, str] = {}
         while True:
             wanted = {entry["uri"] for entry in self.entries if entry["file_size_bytes"]} - errors.keys()
             try:
-                return action(self._lines(wanted)), errors
+                return action(self._lines(wanted, per_row)), errors
             except Py4JJavaError as error:
                 uri, cause = _unreadable_file(error)
                 if uri not in wanted:
                     raise
                 errors[uri] = cause
 
-    def _lines(self, wanted: set[str]) -> DataFrame:
+    def _lines(self, wanted: set[str], per_row: int) -> DataFrame:
         if not wanted:
             return literal_rows(self.spark, [], "uri string, block bigint, number bigint, text string")
-        parts, single = [], set(wanted)
+        whole, by_line, small, single = [], [], set(), set(wanted)
         for folder, listing in sorted(self.listings.items()):
             sizes = {name: size for name, size in listing.sizes.items() if f"{folder}/{name}" in single}
             taken = {name for name, size in sizes.items() if size <= SMALL_FILE_BYTES and name.endswith(PLAIN_SUFFIXES)}
             if taken:
-                parts.append(_lines_of_whole(listing.scan.where(listing.only(taken))))
+                whole.append(_lines_of_whole(listing.scan.where(listing.only(taken)), per_row))
+                small |= {f"{folder}/{name}" for name in taken}
             # Spark starts a task to look up each path, so many files are named by their folder.
             if len(rest := sizes.keys() - taken) > FEW_FILES:
-                parts.append(_lines_of_text(_scan(self.spark, "text", [folder]).where(listing.only(rest))))
+                by_line.append(_lines_of_text(_scan(self.spark, "text", [folder]).where(listing.only(rest))))
                 taken |= rest
             single -= {f"{folder}/{name}" for name in taken}
         if single:
-            parts.append(_lines_of_text(_scan(self.spark, "text", sorted(single))))
-        size = sum(entry["file_size_bytes"] for entry in self.entries if entry["uri"] in wanted)
-        return _in_full_tasks(reduce(DataFrame.union, parts), len(wanted), size)
+            by_line.append(_lines_of_text(_scan(self.spark, "text", sorted(single))))
+        parts = []
+        if whole:
+            rows = self._as_one(whole, small)
+            # Spark deals out files in order of size, which would leave all the longest rows to one task.
+            parts.append(rows.repartition("uri", "number") if per_row > 1 else rows)
+        if by_line:
+            parts.append(_joined(self._as_one(by_line, wanted - small), per_row))
+        return reduce(DataFrame.union, parts)
+
+    def _as_one(self, scans: list[DataFrame], uris: set[str]) -> DataFrame:
+        size = sum(entry["file_size_bytes"] for entry in self.entries if entry["uri"] in uris)
+        return _in_full_tasks(reduce(DataFrame.union, scans), len(uris), size)
 
 
 def _scan(spark: SparkSession, source: str, paths: Collection[str]) -> DataFrame:
@@ -155,14 +167,25 @@ def _lines_of_text(scan: DataFrame) -> DataFrame:
     return scan.selectExpr(f"{_URI} AS uri", *order, "value AS text")
 
 
-def _lines_of_whole(scan: DataFrame) -> DataFrame:
+def _joined(lines: DataFrame, per_row: int) -> DataFrame:
+    if per_row == 1:
+        return lines
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("number", "text")))["text"], "\n")
+    rows = lines.groupBy("uri", "block", F.expr(f"number div {per_row} AS part")).agg(text.alias("text"))
+    return rows.withColumnRenamed("part", "number")
+
+
+def _lines_of_whole(scan: DataFrame, per_row: int) -> DataFrame:
     """The text source's lines, without a byte order mark. Splitting would repair bad UTF-8, so that stays one line."""
     text = "string(if(substr(content, 1, 3) = X'EFBBBF', substr(content, 4), content)) AS text"
     lines = F.when(F.is_valid_utf8("text"), F.split("text", "\n")).otherwise(F.array("text"))
+    joined = f"first -> array_join(slice(lines, first, {per_row}), chr(10))"
+    rows = f"if(size(lines) = 0, lines, transform(sequence(1, size(lines), {per_row}), {joined}))"
     return (
         scan.selectExpr(f"{_URI} AS uri", text)
         .select("uri", lines.alias("lines"))
-        .selectExpr("uri", "posexplode(slice(lines, 1, size(lines) - int(element_at(lines, -1) = '')))")
+        .selectExpr("uri", "slice(lines, 1, size(lines) - int(element_at(lines, -1) = '')) AS lines")
+        .selectExpr("uri", f"posexplode({rows})")
         .selectExpr("uri", "0L AS block", "bigint(pos) AS number", "col AS text")
     )
 

@@ -102,5 +102,29 @@ def test_merges_shuffle_only_what_is_incoming(spark, warehouse, settings, monkey
         assert above and not any(step.startswith("Exchange") for step in above), plan
 
 
+@pytest.mark.parametrize("is_few", [True, False])
+def test_stored_rows_are_sorted_only_for_a_batch_too_large_to_look_up(spark, warehouse, settings, monkeypatch, is_few):
+    def load_and_publish(*claims):
+        load_silver(warehouse, PATIENTS, raw_rows(spark, PATIENTS, {}), Run())
+        load_silver(warehouse, CLAIMS, raw_rows(spark, CLAIMS, *claims), Run())
+        gold.refresh_facts(warehouse, CLAIMS)
+
+    def record_and_save(session, writer, *arguments, save=table.save_bucketed):
+        sorts.append(any(step.startswith("Sort") for step in steps_above(plan_of(writer._df), "Bucketed: true")))
+        save(session, writer, *arguments)
+
+    sorts = []
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    gold.build_dim_date(warehouse)
+    load_and_publish({})
+    monkeypatch.setattr(table, "save_bucketed", record_and_save)
+    if not is_few:
+        monkeypatch.setattr(table, "MAX_HASHED_ROWS", 0)
+    load_and_publish({"claim_date": "2001-01-01"}, {"claim_id": "C2"})
+    assert sorts == [not is_few] * 3
+    facts = warehouse.read("fact_claims").selectExpr("claim_id", "year(claim_date)")
+    assert sorted(facts.collect()) == [("C1", 2026), ("C2", 2026)]
+
+
 def test_the_gate_scans_each_feed_once(spark, data_folder):
     assert plan_of(QUERIES["quality_gate"](spark, data_folder("made-up"))).count("FileScan") == 3
